@@ -1,7 +1,7 @@
 """What the queries return, stated independently as plain DuckDB SQL. The tests compare the two.
 
 Each file is named after its query and reads the tables as views under their own names. It aims to
-be obviously right, not fast. ``$name`` stands for the common table expressions in ``shared/<name>.sql``.
+be obviously right, not fast. ``$name`` stands for the text of ``shared/<name>.sql``.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from importlib.resources import files
 def expected_results_sql() -> dict[str, str]:
     """A complete statement for each query that has one, by query name."""
     scripts = sorted((entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql")), key=str)
-    return {script.name.removesuffix(".sql"): _with_shared_parts(script.read_text("utf-8")) for script in scripts}
+    return {script.name.removesuffix(".sql"): _assemble(script.name) for script in scripts}
 
 
-def _with_shared_parts(sql: str) -> str:
-    shared = files(__name__) / "shared"
-    return re.sub(r"\$(\w+)", lambda name: (shared / f"{name[1]}.sql").read_text("utf-8").strip(), sql)
+def _assemble(script: str) -> str:
+    text = files(__name__).joinpath(script).read_text("utf-8").strip()
+    return re.sub(r"\$(\w+)", lambda part: _assemble(f"shared/{part[1]}.sql"), text)
