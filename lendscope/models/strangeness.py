@@ -2,7 +2,7 @@
 
 Every field is cut into a bounded number of levels, and one pass counts each pair of fields. From
 those counts follows the tree of dependencies that describes the book best (Chow and Liu, 1968). A
-record's strangeness is its negative log-probability under that tree. So a low rate is ordinary
+value's surprise is its negative log-probability given the field it depends on. So a low rate is ordinary
 beside a good credit score and strange beside a poor one, although each value alone passes every check.
 """
 
@@ -30,28 +30,31 @@ _PRIOR_LOANS = 20
 
 @dataclass(frozen=True)
 class _Dependency:
-    """The surprise, in nats, of each level of a field given the level of its parent, and its mean over the book."""
+    """The squared excess surprise of each level of a field (columns), given the level of its parent (rows)."""
 
     field: str
     parent: str
-    surprise: np.ndarray
-    usual_surprise: float
+    penalties: np.ndarray
 
     def of_record(self) -> Column:
-        return F.get(constants(self.surprise.ravel()), F.expr(_cell_sql(self.parent, self.field)))
+        return F.get(constants(self.penalties.ravel()), F.expr(_cell_sql(self.parent, self.field)))
 
 
 def rank_by_strangeness(loans: DataFrame) -> DataFrame:
-    """Add each record's ``strangeness``, its rank from the strangest, and the field that contributes most unusually."""
+    """Add each record's ``strangeness``, its rank from the strangest, and the field that adds most to it.
+
+    Strangeness is the Euclidean length of the fields' surprises beyond their usual ones. In a plain sum,
+    many typical values would hide a single gross error.
+    """
     levelled, fields = _with_levels(null_non_finite(loans))
     levelled = materialize(levelled)
     tree = _dependency_tree(fields, _pair_counts(levelled, fields))
 
-    excess = F.array(*(F.col(f"_surprise_{link.field}") - link.usual_surprise for link in tree))
-    strangest = F.array_position(excess, F.array_max(excess)).cast("int")
-    judged = levelled.withColumns({f"_surprise_{link.field}": link.of_record() for link in tree}).select(
+    penalties = {f"_penalty_{link.field}": link.of_record() for link in tree}
+    strangest = F.array_position(F.array(*penalties), F.greatest(*penalties)).cast("int")
+    judged = levelled.withColumns(penalties).select(
         *loans.columns,
-        sum(F.col(f"_surprise_{link.field}") for link in tree).alias("strangeness"),
+        F.sqrt(sum(map(F.col, penalties))).alias("strangeness"),
         F.element_at(F.lit([link.field for link in tree]), strangest).alias("strangest_field"),
         F.lit(1).alias("n"),
     )
@@ -112,7 +115,8 @@ def _dependency_tree(fields: list[str], counts: dict[tuple[str, str], np.ndarray
 
 def _dependency(field: str, parent: str, table: np.ndarray, probabilities: np.ndarray) -> _Dependency:
     surprise = -np.log(probabilities)
-    return _Dependency(field, parent, surprise, float((table * surprise).sum() / max(table.sum(), 1)))
+    usual = (table * surprise).sum() / max(table.sum(), 1)
+    return _Dependency(field, parent, np.maximum(surprise - usual, 0) ** 2)
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

@@ -16,6 +16,8 @@ FILE_LIST_BYTES = 512 * 1024**2
 
 # Bounds the number of salted keys. Adaptive execution splits the partitions of lighter keys.
 _LEAST_HOT_SHARE = 0.002
+# Salts are hashed to tasks, so with only one per task some tasks would get several and others none.
+_SALTS_PER_TASK = 4
 
 
 def lookup_join(
@@ -45,8 +47,9 @@ def lookup_join(
     if limit >= 0 and _size_in_bytes(lookup) <= limit:
         return _join(rows, F.broadcast(lookup), on, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows if keys_like is None else keys_like, on, salts))
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = tasks * _SALTS_PER_TASK
+    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows if keys_like is None else keys_like, on, tasks))
     # A row's partition tells exact copies apart and, unlike rand(), is the same when a task is repeated.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -48,16 +48,16 @@ def running_totals(rows: DataFrame, order: str, sums: Sequence[str], by: Sequenc
     are read several times, so pass a plain scan or a materialized table.
     """
     ranged = _with_range(rows, order)
-    placed = lookup_join(ranged, materialize(_range_totals(ranged, sums, by)), [*by, "_range"])
     one_value = F.col("_range") % 2 == 1
+    spread = ranged.withColumn("_spread", F.when(one_value, F.spark_partition_id()))
+    placed = lookup_join(spread, materialize(_range_totals(ranged, sums, by)), [*by, "_range"])
     so_far = Window.partitionBy(*by, "_range", "_spread").orderBy(order)
     running = {
         f"running_{name}": F.col(f"_before_{name}")
         + F.when(one_value, F.col(f"_within_{name}")).otherwise(F.sum(name).over(so_far))
         for name in sums
     }
-    spread = placed.withColumn("_spread", F.when(one_value, F.spark_partition_id()))
-    return spread.withColumns(running).select(*rows.columns, *running, *(f"total_{name}" for name in sums))
+    return placed.withColumns(running).select(*rows.columns, *running, *(f"total_{name}" for name in sums))
 
 
 def values_at(counts: DataFrame, positions: Callable[[Column], Sequence[Column]], by: Sequence[str] = ()) -> DataFrame:

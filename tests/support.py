@@ -54,6 +54,20 @@ def frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Str
     return small_table(spark, [[record.get(name) for name in schema.names] for record in records], schema)
 
 
+def three_loan_extract(spark: SparkSession) -> DataFrame:
+    """Three clean loans with only eight columns, whole credit scores and dates as text."""
+    return small_table(
+        spark,
+        [
+            ("LOAN001", "CUST001", 10000.0, 5.0, "2023-01-01", "2024-01-01", 700, 0.3),
+            ("LOAN002", "CUST002", 20000.0, 7.0, "2023-02-01", "2024-02-01", 650, 0.4),
+            ("LOAN003", "CUST003", 15000.0, 6.0, "2023-03-01", "2024-03-01", 800, 0.2),
+        ],
+        "loan_id string, customer_id string, loan_amount double, interest_rate double,"
+        " start_date string, end_date string, credit_score bigint, debt_to_income_ratio double",
+    )
+
+
 def changes_frame(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
     return frame(spark, records, CHANGE_SCHEMA)
 
