@@ -11,25 +11,27 @@ from pyspark.sql import functions as F
 _CELL_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def raw_cells(line: Column) -> Column:
-    """The array of a line's cells, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_PATTERN), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def unquote(cell: Column) -> Column:
-    """A raw cell without its CSV quoting."""
-    length = F.length(cell)
-    inner = F.replace(F.substr(cell, F.lit(2), length - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"') & (length > 1), inner).otherwise(cell)
+def split_cells(line: Column) -> Column:
+    """The array of a line's cells, without their CSV quoting."""
+    return F.when(line.contains('"'), F.transform(_raw_cells(line), _unquote)).otherwise(F.split(line, ","))
 
 
 def header_names(line: Column) -> Column:
     """The array of column names in a header line, without outer spaces and in lower case."""
-    return F.transform(raw_cells(line), lambda cell: F.lower(F.trim(unquote(F.trim(cell)))))
+    return F.transform(_raw_cells(line), lambda cell: F.lower(F.trim(_unquote(F.trim(cell)))))
 
 
 def positions_of(names: Sequence[str], header: Column) -> Column:
     """For each name, the index of the first header cell that bears it, or -1 if none does."""
     wanted = F.lit([name.lower() for name in names])
     return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+
+def _raw_cells(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_PATTERN), 1)
+
+
+def _unquote(cell: Column) -> Column:
+    length = F.length(cell)
+    inner = F.replace(F.substr(cell, F.lit(2), length - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"') & (length > 1), inner).otherwise(cell)

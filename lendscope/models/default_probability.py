@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.models.features import LOAN_FEATURES, with_features
 from lendscope.operators.backtest import with_outcomes
 from lendscope.operators.cleaning import null_non_finite
-from lendscope.scratch import materialize
+from lendscope.scratch import cached, materialize
 from lendscope.session import small_table
 
 # Keeps the coefficients of rare flags finite without noticeably flattening the others.
@@ -23,11 +23,12 @@ def train_default_model(loans: DataFrame, outcomes: DataFrame) -> LogisticRegres
 
     Half a blank loan of each class is added as a prior, so a book without defaults still gives a model.
     """
-    decided = with_outcomes(null_non_finite(loans), outcomes, "inner")
+    decided = with_outcomes(null_non_finite(loans), outcomes, "inner").drop("loan_id", "customer_id")
     examples = decided.withColumns({"label": F.col("defaulted").cast("double"), "weight": F.lit(1.0)})
     prior = small_table(loans.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
-    training = with_features(examples.unionByName(prior, allowMissingColumns=True), LOAN_FEATURES)
-    return LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-5, family="binomial").fit(training)
+    with cached(examples.unionByName(prior, allowMissingColumns=True)) as training:
+        regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-5, family="binomial")
+        return regression.fit(with_features(training, LOAN_FEATURES))
 
 
 def predict_defaults(model: LogisticRegressionModel, loans: DataFrame) -> DataFrame:

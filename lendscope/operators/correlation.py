@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, product
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.statistics import pearson
 from lendscope.functions.values import any_null
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals, value_counts
+from lendscope.operators.shaping import aggregate_to_rows
 from lendscope.scratch import materialize
 from lendscope.session import small_table
 
@@ -27,8 +28,29 @@ MEASURES = (
 
 
 def correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """The Pearson matrix in long form, from one scan. Each pair uses the rows that have both its values."""
-    matrix = _pearson_pairs(table, product(columns, repeat=2))
+    """The Pearson matrix in long form, from one scan. Each pair uses the rows that have both its values.
+
+    Pairs are rows, not columns: one wide aggregate would be too large for Spark to compile.
+    """
+    pairs = list(combinations_with_replacement(columns, 2))
+    xs, ys = (F.array(*names).cast("array<double>") for names in zip(*pairs, strict=True))
+    measured = (
+        table.select(xs.alias("xs"), ys.alias("ys"))
+        .select("ys", F.posexplode("xs").alias("pair", "x"))
+        .withColumn("y", F.get("ys", "pair"))
+        .where(~any_null(["x", "y"]))
+        .groupBy("pair")
+        .agg(F.count("*").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
+    )
+    cells = [(*cell, number) for number, (x, y) in enumerate(pairs) for cell in {(x, y), (y, x)}]
+    names = small_table(table.sparkSession, sorted(cells), "column_x string, column_y string, pair int")
+    exact_diagonal = F.when(F.col("column_x") == F.col("column_y"), F.signum("correlation"))
+    matrix = names.join(F.broadcast(measured), "pair", "left").select(
+        "column_x",
+        "column_y",
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+        F.coalesce(exact_diagonal, "correlation").alias("correlation"),
+    )
     return matrix.withColumn("correlation_label", F.bround("correlation", 2))
 
 
@@ -36,42 +58,29 @@ def rank_correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> Da
     """Spearman's correlation of each pair, over the rows that have all values. Ties share their mean rank.
 
     Only distinct values are ranked, and then joined back. For most measures they are few enough to broadcast.
+    Ranks are counted from the middle one, so that plain sums of their products give the correlations.
     """
     complete = table.select(*(F.col(name).cast("double") for name in columns)).where(~any_null(columns))
     counted = running_totals(materialize(value_counts(complete, columns)), "value", ["n"], by=["column_name"])
-    mean_rank = F.col("running_n") - (F.col("n") - 1) / 2
-    ranks = materialize(counted.select("column_name", "value", mean_rank.alias("rank")))
+    rank = F.col("running_n") - (F.col("n") + F.col("total_n")) / 2
+    ranks = materialize(counted.select("column_name", "value", rank.alias("rank")))
 
     ranked = complete
     for name in columns:
         column_ranks = ranks.where(F.col("column_name") == name).select(F.col("value").alias(name), "rank")
-        ranked = lookup_join(ranked, column_ranks, [name], keys_like=complete).drop(name).withColumnRenamed("rank", name)
-    pairs = _pearson_pairs(ranked, combinations(columns, 2))
-    return pairs.withColumnsRenamed({"n_pairs": "n_rows", "correlation": "rank_correlation"})
+        ranked = lookup_join(ranked, column_ranks, [name], keys_like=complete)
+        ranked = ranked.drop(name).withColumnRenamed("rank", name)
 
+    def products(x: str, y: str) -> Column:
+        return F.sum(F.col(x) * F.col(y))
 
-def _pearson_pairs(table: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """(column_x, column_y, n_pairs, correlation) for every pair. A pair and its mirror image are computed once.
-
-    Pairs are rows, not columns: one wide aggregate would be too large for Spark to compile.
-    """
-    numbers: dict[tuple[str, ...], int] = {}
-    wanted = [(x, y, numbers.setdefault(tuple(sorted((x, y))), len(numbers))) for x, y in pairs]
-    xs, ys = (F.array(*names).cast("array<double>") for names in zip(*numbers, strict=True))
-    points = (
-        table.select(xs.alias("xs"), ys.alias("ys"))
-        .select("ys", F.posexplode("xs").alias("pair", "x"))
-        .withColumn("y", F.get("ys", "pair"))
-        .where(~any_null(["x", "y"]))
-    )
-    measured = points.groupBy("pair").agg(
-        F.count("*").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation")
-    )
-    names = small_table(table.sparkSession, wanted, "column_x string, column_y string, pair int")
-    exact_diagonal = F.when(F.col("column_x") == F.col("column_y"), F.signum("correlation"))
-    return names.join(F.broadcast(measured), "pair", "left").select(
-        "column_x",
-        "column_y",
-        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-        F.coalesce(exact_diagonal, "correlation").alias("correlation"),
+    pairs = (
+        {
+            "column_x": x,
+            "column_y": y,
+            "n_rows": F.count("*"),
+            "rank_correlation": F.try_divide(products(x, y), F.sqrt(products(x, x) * products(y, y))),
+        }
+        for x, y in combinations(columns, 2)
     )
+    return aggregate_to_rows(ranked, pairs)

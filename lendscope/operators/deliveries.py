@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.csv_cells import header_names, positions_of, raw_cells, unquote
+from lendscope.functions.csv_cells import header_names, positions_of, split_cells
 from lendscope.functions.values import INTEGER_PATTERN, any_of, named, names_where, parse_as, parse_date, parse_number
 from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
 from lendscope.operators.moments import with_group_moments
@@ -64,8 +64,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     cells = (
         _records(lines, headers.drop("header"))
-        .select("file_name", F.posexplode(raw_cells(F.col("line_text"))).alias("position", "text"))
-        .withColumn("text", F.trim(unquote(text)))
+        .select("file_name", F.posexplode(split_cells(F.col("line_text"))).alias("position", "text"))
+        .withColumn("text", F.trim(text))
         .where(text != "")
     )
     fits = {
@@ -142,7 +142,7 @@ def _named_cells(lines: DataFrame, headers: DataFrame, names: Sequence[str]) ->
         F.size("header").alias("_width"),
         positions_of(names, F.col("header")).alias("_positions"),
     )
-    records = _records(lines, layouts).withColumn("_cells", raw_cells(F.col("line_text")))
+    records = _records(lines, layouts).withColumn("_cells", split_cells(F.col("line_text")))
     picked = records.select(
         "file_name",
         "line_no",
@@ -150,4 +150,4 @@ def _named_cells(lines: DataFrame, headers: DataFrame, names: Sequence[str]) ->
         (F.size("_cells") != F.col("_width")).alias("_misshapen"),
         *(F.get("_cells", F.get("_positions", index)).alias(name) for index, name in enumerate(names)),
     )
-    return picked.withColumns({name: F.nullif(unquote(named(name)), F.lit("")) for name in names})
+    return picked.withColumns({name: F.when(named(name) != "", named(name)) for name in names})

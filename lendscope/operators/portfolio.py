@@ -14,6 +14,7 @@ from lendscope.functions.dates import month_label, month_of, months_apart
 from lendscope.functions.money import money_sum, total_amount
 from lendscope.functions.values import names_where
 from lendscope.operators.shaping import one_row_per_month
+from lendscope.session import shuffle_partitions
 
 CUBE_DIMENSIONS = ("risk_category", "loan_purpose", "payment_frequency", "start_year")
 
@@ -21,10 +22,9 @@ CUBE_DIMENSIONS = ("risk_category", "loan_purpose", "payment_frequency", "start_
 def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """The summary figures and the exact number of customers for every subset of the dimensions.
 
-    A plain cube with a distinct count would shuffle each loan once per subset. Here the book is
-    first reduced to one row per customer and finest cell, so no customer has more rows than the
-    cube itself. Those rows are spread by customer and only then multiplied, which lets each task
-    count its own customers without another large shuffle.
+    A plain cube with a distinct count would shuffle each loan once per subset. Here the book is first
+    reduced to one row per customer and finest cell, so no customer has more rows than the cube itself.
+    Each task then numbers its customers, and only bitmaps of those numbers are rolled up.
     """
     score, duration = F.col("risk_score"), F.col("loan_duration_days")
     parts = {
@@ -38,17 +38,26 @@ def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
     added_up = [amount, *(F.sum(name).alias(name) for name in parts)]
     in_subset = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(dimensions)}
 
-    cells = (
+    n_lanes = shuffle_partitions(scored.sparkSession)
+    number = F.dense_rank().over(Window.partitionBy("lane").orderBy("customer_id"))
+    numbered = (
         scored.withColumn("start_year", F.year("start_date"))
         .groupBy("customer_id", *dimensions)
         .agg(amount, *(part.alias(name) for name, part in parts.items()))
-        .repartition("customer_id")
+        .withColumn("lane", F.pmod(F.xxhash64("customer_id"), F.lit(n_lanes)).cast("int"))
+        .repartitionById(n_lanes, "lane")
+        .withColumn("number", number)
+    )
+    bit = F.when(F.isnotnull("customer_id"), F.bitmap_bit_position("number"))
+    cells = (
+        numbered.groupBy("lane", F.bitmap_bucket_number("number").alias("page"), *dimensions)
+        .agg(F.bitmap_construct_agg(bit).alias("customers"), *added_up)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
         .withColumns({name: F.when(chosen, F.col(name)) for name, chosen in in_subset.items()})
-        .groupBy("customer_id", "subset", *dimensions)
-        .agg(*added_up)
+        .groupBy("lane", "page", "subset", *dimensions)
+        .agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n_customers"), *added_up)
         .groupBy("subset", *dimensions)
-        .agg(F.count("customer_id").alias("n_customers"), *added_up)
+        .agg(F.sum("n_customers").alias("n_customers"), *added_up)
     )
     return cells.select(
         names_where(in_subset).alias("grouped_by"),

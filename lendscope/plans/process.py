@@ -13,10 +13,10 @@ from lendscope.operators.validation import Validation, split_incomplete, validat
 from lendscope.plans.publish import publish_dashboard, publish_summary
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.scratch import materialize
-from lendscope.session import run_together
+from lendscope.session import run_together, spread_out
 from lendscope.sources.csv_files import CsvOptions
 from lendscope.sources.files import CSV, PARQUET, load_table, save_json, save_table, table_format
-from lendscope.sources.paths import require_apart
+from lendscope.sources.paths import escape_glob, matching_paths, require_apart
 
 logger = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def process_loans(
     validation = validate(loans, rules) if gate is Gate.FAIL else None
     if validation and not validation.passed:
         raise ValidationError(validation)
-    written = save_table(scored, output_path)
+    written = save_table(spread_out(scored) if input_format == PARQUET else scored, output_path)
     logger.info("Saved the scored loans of %s to %s", input_path, output_path)
 
     def publish_validation() -> Validation:
@@ -98,6 +98,15 @@ def process_loans(
         save_json(findings.report(spark).coalesce(1), f"{report_folder}/validation.json")
         return findings
 
+    def publish_quarantine() -> DataFrame | None:
+        path = f"{report_folder}/quarantine.parquet"
+        if rejected is not None:
+            return save_table(rejected, path)
+        if matching_paths(spark, escape_glob(path)):
+            # What an earlier run set aside would pass for part of this run's output.
+            save_table(split_incomplete(loans, rules)[1].limit(0), path)
+        return None
+
     reported = written if output_format == PARQUET else scored
     reports = run_together(
         spark,
@@ -105,7 +114,7 @@ def process_loans(
             "validation": publish_validation,
             "summary": lambda: publish_summary(reported, f"{report_folder}/summary.json", rules),
             "dashboard": lambda: publish_dashboard(reported, f"{report_folder}/dashboard"),
-            "quarantine": lambda: rejected and save_table(rejected, f"{report_folder}/quarantine.parquet"),
+            "quarantine": publish_quarantine,
         },
     )
     logger.info("Saved the reports to %s", report_folder)

@@ -20,10 +20,15 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mappings do for header names, and loading those of ICU takes seconds in every JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Rows are shuffled to idle cores only if there are at least this many cores for each task.
+_IDLE_FACTOR = 4
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``SETTINGS`` and the given overrides."""
@@ -42,6 +47,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Share a scan's rows among the cores if it has far fewer tasks, as that of one compressed file has.
+
+    This pays before costly work per row, such as writing. A large input is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * _IDLE_FACTOR <= cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a few Python rows into a DataFrame. Going through Arrow spares starting Python workers."""
     if isinstance(schema, str):

@@ -21,6 +21,7 @@ from lendscope.functions.values import parse_as
 from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from lendscope.scratch import materialize
+from lendscope.session import spread_out
 
 # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -75,7 +76,7 @@ def read_csv(
         parse_as(F.get("cells", F.get("positions", index)), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    placed = lookup_join(records, layouts, ["path"], broadcast_bytes=FILE_LIST_BYTES)
+    placed = lookup_join(spread_out(records), layouts, ["path"], broadcast_bytes=FILE_LIST_BYTES, keys_like=records)
     return placed.select("file_name", *values) if with_file_name else placed.select(*values)
 
 

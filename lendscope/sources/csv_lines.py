@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Write archived deliveries back out as CSV files, so that they can be processed again.
 
     A delivery is cut into parts under ``delivery=<name>/first_line=<n>``, so that no task has to
