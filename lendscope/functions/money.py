@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Above this a double no longer resolves single cents.
 _LARGEST_IN_CENTS = 1e13
 
+# Powers of two, so that taking them out of a value is exact.
+_DENOMINATIONS = {"huge": 2.0**52, "large": 2.0**20, "units": 1.0}
+
 
 def money_sum(amount: Column) -> Column:
     """Aggregate: the sum of the amounts, null if there are none.
@@ -32,40 +35,44 @@ def total_amount(where: Column | None = None) -> Column:
 def mean_in_cents(amount: Column) -> Column:
     """Aggregate: the exact mean of the amounts, each taken at 4 decimals, rounded half-even to 2.
 
-    Decimal division rounds its own result, which can move a mean onto a tie. So the
-    remainder of the division decides instead.
+    Units and ten-thousandths are added as whole numbers, and only what is left after dividing the
+    units is rounded. So no error can move a mean onto a tie or off it.
     """
+    # ``round`` goes through decimal text, so it is only called for the amounts that need it.
+    taken = F.when(F.rint(amount * 1e4) / 1e4 == amount, amount).otherwise(F.round(amount, 4))
+    units, fractions = F.sum(F.rint(amount)), F.sum(F.rint((taken - F.rint(amount)) * 1e4))
     count = F.nullif(F.count(amount), F.lit(0))
-    cents = F.sum(amount.try_cast(DecimalType(24, 4))) * 100
-    remainder = F.pmod(cents, count)
-    whole = (cents - remainder) / count
-    rounds_up = (remainder * 2 > count) | ((remainder * 2 == count) & (whole % 2 != 0))
-    exact = ((whole + rounds_up.cast("int")) / 100).cast("double")
-    return F.when(F.max(F.abs(amount)) < 1e20, exact).otherwise(F.bround(F.avg(amount), 2))
+    left_over = F.pmod(units, count)
+    whole = (units - left_over) / count
+    cents = F.rint((left_over * 1e4 + fractions) / (count * 100.0))
+    return F.when(F.abs(whole) < _LARGEST_IN_CENTS, (whole * 100.0 + cents) / 100.0).otherwise(whole + cents / 100.0)
 
 
 class Ledger(NamedTuple):
-    """A pair of columns for a sum from which values are later taken out again.
+    """A few columns for a sum from which values are later taken out again.
 
-    Subtracting doubles leaves rounding dust that can exceed what remains, so values are booked
-    as decimals. One too large for that goes to a second column, and cannot fail the job.
-    Both columns can be summed freely, also in windows and across stored batches.
+    Subtracting doubles leaves rounding dust that can exceed what remains, and decimals are slow. So a
+    value is booked like cash, as whole numbers of a few denominations down to 1e-10, and doubles add
+    whole numbers without error. The columns can be summed freely, also in windows and across stored batches.
     """
 
     name: str
 
     @property
-    def types(self) -> dict[str, str]:
-        """The names of the two columns, and their types once they are summed."""
-        return {f"{self.name}_exact": "decimal(38, 10)", f"{self.name}_oversized": "double"}
+    def columns(self) -> list[str]:
+        """The names of the columns, which all hold doubles."""
+        return [f"{self.name}_{part}" for part in (*_DENOMINATIONS, "fraction")]
 
     def entries(self, value: Column) -> dict[str, Column]:
-        """The two columns that book a value; a null is booked as 0."""
-        exact = value.try_cast(DecimalType(28, 10))
-        oversized = F.when(F.abs(value) >= 1e18, value).otherwise(0.0)
-        return dict(zip(self.types, (F.coalesce(exact, F.lit(0)), oversized), strict=True))
+        """The columns that book a value; a null is booked as 0."""
+        rest = value = F.coalesce(value, F.lit(0.0))
+        counts = []
+        for worth in _DENOMINATIONS.values():
+            counts.append(F.rint(rest * (1 / worth)))
+            rest = value - F.rint(value * (1 / worth)) * worth
+        return dict(zip(self.columns, [*counts, F.rint(rest * 1e10)], strict=True))
 
     def balance(self) -> Column:
-        """What the two columns hold together, as a double."""
-        exact, oversized = map(F.col, self.types)
-        return exact.cast("double") + oversized
+        """What the columns hold together."""
+        *counts, fraction = map(F.col, self.columns)
+        return sum(map(mul, counts, _DENOMINATIONS.values())) + fraction / 1e10

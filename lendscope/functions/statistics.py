@@ -21,12 +21,6 @@ def deviation(value: Column) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: the correlation of two columns without nulls; null unless both vary."""
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
-
-
 class Moments(NamedTuple):
     """The mean and ``deviation`` that a column's values are judged against."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +52,8 @@ def estimate_credit_scores(loans: DataFrame, held_out: Column) -> DataFrame:
         return marked.withColumn("predicted_score", F.lit(None).cast("double"))
 
     featured = with_features(marked, _CREDIT_SCORE_FEATURES)
-    model = LinearRegression(labelCol="credit_score", solver="normal", regParam=1e-3).fit(featured.where(trains))
+    # LinearRegression finds the same line, but reads all rows a second time for a summary.
+    model = GeneralizedLinearRegression(labelCol="credit_score", regParam=1e-3).fit(featured.where(trains))
     estimate = clip(F.col("prediction"), *RANGES["credit_score"])
     return model.transform(featured.where(~trains)).select(*marked.columns, estimate.alias("predicted_score"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lendscope.models.features import LOAN_FEATURES, plausible
 from lendscope.operators.backtest import with_outcomes
 from lendscope.operators.cleaning import null_non_finite
-from lendscope.operators.ordering import with_buckets
+from lendscope.operators.shaping import with_buckets
 from lendscope.schema import LABELS
 from lendscope.scratch import cached
 from lendscope.session import small_table

@@ -13,19 +13,21 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.values import constants, in_domain
 from lendscope.operators.cleaning import null_non_finite
-from lendscope.operators.ordering import running_totals, with_buckets
+from lendscope.operators.shaping import with_buckets
 from lendscope.schema import ID_FORMATS, LABELS, RANGES
-from lendscope.scratch import materialize
 
 # Every field has fewer levels than this. Level 0 stands for a missing value.
 _N_LEVELS = 32
 # So many loans of a level count as much as the book-wide shares in judging what goes with it.
 _PRIOR_LOANS = 20
+# Strangeness grows only with the logarithm of the book's size and stays below 300. So in steps this
+# fine there are at most 300,000 values to rank, and the records themselves need no sorting.
+_STEPS_PER_UNIT = 1_000
 
 
 @dataclass(frozen=True)
@@ -47,19 +49,21 @@ def rank_by_strangeness(loans: DataFrame) -> DataFrame:
     many typical values would hide a single gross error.
     """
     levelled, fields = _with_levels(null_non_finite(loans))
-    levelled = materialize(levelled)
     tree = _dependency_tree(fields, _pair_counts(levelled, fields))
 
     penalties = {f"_penalty_{link.field}": link.of_record() for link in tree}
+    steps = F.rint(F.sqrt(sum(map(F.col, penalties))) * _STEPS_PER_UNIT).cast("int")
+    judged = levelled.withColumns(penalties).withColumn("_steps", steps)
+
+    rank = F.sum("count").over(Window.orderBy(F.desc("_steps"))) - F.col("count") + 1
+    ranks = judged.groupBy("_steps").count().select("_steps", rank.alias("strangeness_rank"))
     strangest = F.array_position(F.array(*penalties), F.greatest(*penalties)).cast("int")
-    judged = levelled.withColumns(penalties).select(
+    return judged.join(F.broadcast(ranks), "_steps", "left").select(
         *loans.columns,
-        F.sqrt(sum(map(F.col, penalties))).alias("strangeness"),
+        (F.col("_steps") / _STEPS_PER_UNIT).alias("strangeness"),
+        "strangeness_rank",
         F.element_at(F.lit([link.field for link in tree]), strangest).alias("strangest_field"),
-        F.lit(1).alias("n"),
     )
-    rank = (F.col("total_n") - F.col("running_n") + 1).alias("strangeness_rank")
-    return running_totals(judged, "strangeness", ["n"]).select(*loans.columns, "strangeness", rank, "strangest_field")
 
 
 def _with_levels(loans: DataFrame) -> tuple[DataFrame, list[str]]:

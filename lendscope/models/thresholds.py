@@ -8,88 +8,52 @@ is refined until that is within the tolerance.
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.statistics import varies
-from lendscope.operators.ordering import with_buckets
+from lendscope.operators.histograms import Histogram, Span, Split, measure_histograms, refine_histograms
 from lendscope.session import small_table
 
 _BAND_SCHEMA = "band int, n_loans bigint, min_score double, max_score double, mean_score double, squared_error double"
 
 
-class _Histogram(NamedTuple):
-    """Non-empty bins in ascending order. ``squared_error`` sums a bin's squared distances from its mean."""
-
-    count: np.ndarray
-    least: np.ndarray
-    greatest: np.ndarray
-    mean: np.ndarray
-    squared_error: np.ndarray
-
-    def merged(self, start: int, stop: int) -> tuple[int, float, float, float, float]:
-        """The same five figures for a run of bins."""
-        count, least, greatest, mean, squared_error = (figures[start:stop] for figures in self)
-        centre = mean[0] + np.average(mean - mean[0], weights=count)
-        error = squared_error.sum() + count @ (mean - centre) ** 2
-        return int(count.sum()), float(least[0]), float(greatest[-1]), float(centre), float(error)
-
-
 def natural_bands(scored: DataFrame, sigmas: float = 3.0, tolerance: float = 0.01, n_bins: int = 2_048) -> DataFrame:
     """Three bands of scores whose squared error exceeds the least possible by at most the tolerance.
 
     Scores more than ``sigmas`` deviations from the mean are left out. The ``max_score`` of the first two
     bands are the proposed thresholds. There are no bands for fewer than three distinct scores.
     """
-    scores = scored.select("risk_score").where(F.isnotnull("risk_score"))
-    histogram = _histogram(scores.withColumn("bin", F.lit(0)))
-    if histogram.squared_error.any():
-        count, least, greatest, mean, squared_error = histogram.merged(0, 1)
-        reach = sigmas * math.sqrt(squared_error / (count - 1))
-        scores = scores.where(F.col("risk_score").between(mean - reach, mean + reach))
-        histogram = histogram._replace(least=[max(least, mean - reach)], greatest=[min(greatest, mean + reach)])
-
-    bands: list[tuple] = []
-    while histogram.squared_error.any():
-        edges = _finer_edges(histogram, n_bins)
-        histogram = _histogram(with_buckets(scores, {"bin": (F.col("risk_score"), edges)}))
-        if len(histogram.count) < 3:
-            continue
-        bands = _best_bands(histogram)
-        error, within_bins = sum(band[-1] for band in bands), histogram.squared_error.sum()
-        # Moving every score to its bin's mean changes the root of any split's error by at most that of within_bins.
-        least_root = math.sqrt(max(error - within_bins, 0.0)) - math.sqrt(within_bins)
-        if not math.sqrt(error) > math.sqrt(1 + tolerance) * least_root:
-            break
+    [whole] = measure_histograms(scored, ["risk_score"], F.signum).values()
+    scores, bands = whole.between(), []
+    if scores.std_dev:
+        reach = sigmas * scores.std_dev
+        lower, upper = max(scores.least, scores.mean - reach), min(scores.greatest, scores.mean + reach)
+        used, width = scored.where(F.col("risk_score").between(lower, upper)), (upper - lower) / n_bins or 1.0
+        [histogram] = measure_histograms(used, ["risk_score"], lambda score: F.floor((score - lower) / width)).values()
+        while not _is_close_enough(bands := _best_bands(histogram), histogram, tolerance):
+            split = Split.by_need(histogram, histogram.squared_error, n_bins)
+            [histogram] = refine_histograms(used, {"risk_score": split}).values()
     return small_table(scored.sparkSession, [(number, *band) for number, band in enumerate(bands, 1)], _BAND_SCHEMA)
 
 
-def _histogram(binned: DataFrame) -> _Histogram:
-    score = F.col("risk_score")
-    bins = binned.groupBy("bin").agg(
-        F.count("*"),
-        F.min(score),
-        F.max(score),
-        F.when(varies(score), F.avg(score)).otherwise(F.min(score)),
-        F.when(varies(score), F.var_pop(score) * F.count("*")).otherwise(0.0),
-    )
-    table = np.array(sorted(bins.collect()), dtype=float).reshape(-1, len(bins.columns))
-    return _Histogram(*table.T[1:])
-
-
-def _finer_edges(histogram: _Histogram, n_new_bins: int) -> np.ndarray:
-    """Edges that keep the bins apart and share out new ones by error. Every bin with two values gets split."""
-    shares = np.nan_to_num(histogram.squared_error / histogram.squared_error.sum(), nan=1.0)
-    n_edges = 1 + np.ceil(shares * n_new_bins).astype(int)
-    return np.unique(np.concatenate(list(map(np.linspace, histogram.least, histogram.greatest, n_edges))))
+def _is_close_enough(bands: list[Span], histogram: Histogram, tolerance: float) -> bool:
+    """Whether no split through a bin could beat the bands by more than the tolerance."""
+    error, within_bins = sum(band.squared_error for band in bands), histogram.squared_error.sum()
+    if not bands or not within_bins:
+        return not within_bins
+    # Moving every score to its bin's mean changes the root of any split's error by at most that of within_bins.
+    least_root = math.sqrt(max(error - within_bins, 0.0)) - math.sqrt(within_bins)
+    return not math.sqrt(error) > math.sqrt(1 + tolerance) * least_root
 
 
-def _best_bands(histogram: _Histogram) -> list[tuple]:
+def _best_bands(histogram: Histogram) -> list[Span]:
     """The three runs of bins whose means lie furthest apart, which leaves the least error within them."""
     n_bins = len(histogram.count)
+    if n_bins < 3:
+        return []
     offsets = histogram.mean - np.average(histogram.mean, weights=histogram.count)
     counts, sums = (np.concatenate([[0.0], np.cumsum(x)]) for x in (histogram.count, histogram.count * offsets))
 
@@ -102,4 +66,4 @@ def _best_bands(histogram: _Histogram) -> list[tuple]:
         return totals.max(), first, seconds[totals.argmax()]
 
     _, first, second = max(map(best_with, range(1, n_bins - 1)))
-    return [histogram.merged(0, first), histogram.merged(first, second), histogram.merged(second, n_bins)]
+    return [histogram.span(slice(start, stop)) for start, stop in pairwise([0, first, second, n_bins])]

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.statistics import pearson
 from lendscope.functions.values import any_null
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.joins import fixed_width_bytes, lookup_join
+from lendscope.operators.moments import Covariance
 from lendscope.operators.ordering import running_totals, value_counts
 from lendscope.operators.shaping import aggregate_to_rows
-from lendscope.scratch import materialize
+from lendscope.scratch import materialize, store_by
 from lendscope.session import small_table
 
 # The measures that the dashboard correlates.
@@ -26,32 +27,33 @@ MEASURES = (
     "loan_duration_days",
 )
 
+# Bounds the patterns of missing values, which are collected, to 4,096.
+_MOST_COLUMNS = 12
+
 
 def correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """The Pearson matrix in long form, from one scan. Each pair uses the rows that have both its values.
+    """The Pearson matrix in long form. Each pair uses the rows that have both its values; null unless both vary.
 
-    Pairs are rows, not columns: one wide aggregate would be too large for Spark to compile.
+    One scan measures the rows per pattern of missing values, and each pair merges the patterns that have it.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    xs, ys = (F.array(*names).cast("array<double>") for names in zip(*pairs, strict=True))
-    measured = (
-        table.select(xs.alias("xs"), ys.alias("ys"))
-        .select("ys", F.posexplode("xs").alias("pair", "x"))
-        .withColumn("y", F.get("ys", "pair"))
-        .where(~any_null(["x", "y"]))
-        .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
-    )
-    cells = [(*cell, number) for number, (x, y) in enumerate(pairs) for cell in {(x, y), (y, x)}]
-    names = small_table(table.sparkSession, sorted(cells), "column_x string, column_y string, pair int")
-    exact_diagonal = F.when(F.col("column_x") == F.col("column_y"), F.signum("correlation"))
-    matrix = names.join(F.broadcast(measured), "pair", "left").select(
-        "column_x",
-        "column_y",
-        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-        F.coalesce(exact_diagonal, "correlation").alias("correlation"),
-    )
-    return matrix.withColumn("correlation_label", F.bround("correlation", 2))
+    if len(columns) > _MOST_COLUMNS:
+        raise ValueError(f"Cannot correlate more than {_MOST_COLUMNS} columns at once")
+    present = sum(F.isnotnull(name).cast("int") * 2**bit for bit, name in enumerate(columns))
+    measured = table.groupBy(present.alias("present")).agg(Covariance.measure(columns).alias("spread")).collect()
+    patterns = {row.present: Covariance.from_row(row.spread) for row in sorted(measured)}
+
+    def pair_figures(x: int, y: int) -> tuple[int, float | None]:
+        both = 2**x | 2**y
+        parts = [spread for pattern, spread in patterns.items() if pattern & both == both]
+        if not parts:
+            return 0, None
+        spread = reduce(Covariance.merged, parts)
+        matrix = spread.correlations
+        return spread.n_rows, float(matrix[x, y]) if matrix[x, x] and matrix[y, y] else None
+
+    cells = [(columns[x], columns[y], *pair_figures(x, y)) for x, y in product(range(len(columns)), repeat=2)]
+    schema = "column_x string, column_y string, n_pairs bigint, correlation double"
+    return small_table(table.sparkSession, cells, schema).withColumn("correlation_label", F.bround("correlation", 2))
 
 
 def rank_correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -63,12 +65,14 @@ def rank_correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> Da
     complete = table.select(*(F.col(name).cast("double") for name in columns)).where(~any_null(columns))
     counted = running_totals(materialize(value_counts(complete, columns)), "value", ["n"], by=["column_name"])
     rank = F.col("running_n") - (F.col("n") + F.col("total_n")) / 2
-    ranks = materialize(counted.select("column_name", "value", rank.alias("rank")))
+    ranks = store_by(counted.select("column_name", "value", rank.alias("rank")), "column_name")
+    n_distinct = dict(ranks.groupBy("column_name").count().collect())
 
     ranked = complete
     for name in columns:
         column_ranks = ranks.where(F.col("column_name") == name).select(F.col("value").alias(name), "rank")
-        ranked = lookup_join(ranked, column_ranks, [name], keys_like=complete)
+        size = fixed_width_bytes(n_distinct.get(name, 0), n_columns=2)
+        ranked = lookup_join(ranked, column_ranks, [name], lookup_bytes=size, keys_like=complete)
         ranked = ranked.drop(name).withColumnRenamed("rank", name)
 
     def products(x: str, y: str) -> Column:

@@ -1,7 +1,7 @@
 """The book seen per customer.
 
-A pooled account can hold a large part of all loans. So loans are always aggregated first, and a
-customer's window runs over its days, not over its loans.
+A pooled account can hold a large part of all loans. So its loans are always aggregated first, and its
+window runs over its days, not over its loans.
 """
 
 from __future__ import annotations
@@ -13,12 +13,17 @@ from lendscope.functions.money import Ledger, money_sum, total_amount
 from lendscope.functions.risk import category_name, category_order
 from lendscope.functions.values import any_null
 from lendscope.operators.cleaning import null_non_finite
+from lendscope.operators.hot_keys import HotKeys
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals
-from lendscope.operators.shaping import as_rows, with_overall_category
+from lendscope.operators.shaping import as_rows, window_per_id, with_overall_category
 from lendscope.schema import HIGH_RISK
 from lendscope.scratch import materialize
 
+_BOOKING = ["loan_id", "customer_id", "loan_amount", "start_date", "end_date"]
+_OPEN_AMOUNT = Ledger("open_amount")
+_BALANCE = ["open_loans", *_OPEN_AMOUNT.columns]
+
 
 def customer_exposure(scored: DataFrame) -> DataFrame:
     """Per customer its loans, amount, high-risk amount, amount-weighted rate, worst category and start dates."""
@@ -71,31 +76,37 @@ def open_loans_at_origination(loans: DataFrame) -> DataFrame:
     A booking counts from the day after its start until the day before its end. So it adds itself
     to its customer's balance on one day and takes itself out on another, and no pairs are formed.
     """
-    columns = ["loan_id", "customer_id", "loan_amount", "start_date", "end_date"]
-    amount, start, end = F.col("loan_amount"), F.col("start_date"), F.col("end_date")
-    valid = null_non_finite(loans.select(columns)).where(~any_null(columns) & (amount > 0) & (end > start))
-    bookings = materialize(valid.distinct())
-
-    ledger, sign = Ledger("amount"), F.col("sign")
-    moves = bookings.select("customer_id", amount, as_rows([{"day": start, "sign": 1}, {"day": end, "sign": -1}]))
-    measures = ["sign", *ledger.types]
-    # On one day the ends (-1) come before the starts (1), and a start sees only what comes before it.
-    earlier = Window.partitionBy("customer_id").orderBy("day", "is_start").rowsBetween(Window.unboundedPreceding, -1)
-    balances = (
-        moves.withColumns(ledger.entries(amount * sign))
-        .groupBy("customer_id", "day", (sign > 0).alias("is_start"))
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({name: F.sum(name).over(earlier) for name in measures})
-        .where(F.col("is_start") & (sign > 0))
-        .select(
-            "customer_id",
-            F.col("day").alias("start_date"),
-            sign.alias("open_loans"),
-            ledger.balance().alias("open_amount"),
-        )
+    is_booking = ~any_null(_BOOKING) & (F.col("loan_amount") > 0) & (F.col("end_date") > F.col("start_date"))
+    rows = null_non_finite(loans.select(_BOOKING)).where(is_booking)
+    pooled, ordinary = HotKeys.of(rows, ["customer_id"]).split(rows)
+
+    # An ordinary customer fits in a task, so one shuffle does for both its repeats and its balance.
+    of_ordinary = _balances_at_starts(_moves(ordinary.repartition("customer_id").distinct()))
+
+    pooled = materialize(pooled.distinct())
+    days = _moves(pooled).groupBy("customer_id", "day", "is_start").agg(*(F.sum(name).alias(name) for name in _BALANCE))
+    of_pooled = lookup_join(pooled, materialize(_balances_at_starts(days)), ["customer_id", "start_date"])
+    return of_pooled.unionByName(of_ordinary)
+
+
+def _moves(bookings: DataFrame) -> DataFrame:
+    """Each booking twice: with what it adds to the balance on its first ``day``, and takes out on its last."""
+    ends = as_rows([{"day": F.col("start_date"), "is_start": True}, {"day": F.col("end_date"), "is_start": False}])
+    sign = F.when(F.col("is_start"), 1).otherwise(-1)
+    entries = {"open_loans": sign, **_OPEN_AMOUNT.entries(F.col("loan_amount") * sign)}
+    return bookings.select("*", ends).withColumns(entries)
+
+
+def _balances_at_starts(moves: DataFrame) -> DataFrame:
+    """The starts among the moves, each with its customer's balance after that day's ends and before its starts."""
+    moment = F.unix_date("day") * 2 + F.col("is_start").cast("int")
+    earlier = window_per_id("customer_id").orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        moves.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in _BALANCE})
+        .where("is_start")
+        .withColumns({"start_date": F.col("day"), "open_amount": _OPEN_AMOUNT.balance()})
+        .drop("day", "is_start", *_OPEN_AMOUNT.columns)
     )
-    found = lookup_join(bookings, materialize(balances), ["customer_id", "start_date"])
-    return found.fillna(0, ["open_loans", "open_amount"])
 
 
 def borrower_transitions(scored: DataFrame) -> DataFrame:

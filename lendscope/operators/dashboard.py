@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -62,18 +62,17 @@ def monthly_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_datasets(scored: DataFrame) -> dict[str, DataFrame]:
-    """The four datasets by name, each in ascending key order and not yet computed."""
-    return {
-        "risk_distribution": risk_distribution(scored).orderBy("risk_category"),
-        "amount_heatmap": amount_heatmap(scored).orderBy("risk_category", "loan_purpose"),
-        "monthly_metrics": monthly_metrics(scored).orderBy("start_month"),
-        "correlation": correlations(scored).orderBy("column_x", "column_y"),
-    }
+# How each of the dashboard's datasets is built from a scored book, in ascending key order.
+DASHBOARD_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "risk_distribution": lambda scored: risk_distribution(scored).orderBy("risk_category"),
+    "amount_heatmap": lambda scored: amount_heatmap(scored).orderBy("risk_category", "loan_purpose"),
+    "monthly_metrics": lambda scored: monthly_metrics(scored).orderBy("start_month"),
+    "correlation": lambda scored: correlations(scored).coalesce(1).orderBy("column_x", "column_y"),
+}
 
 
 def dashboard_cells(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """All plotted values of ``dashboard_datasets`` as (dataset, row_label, column_label, cell_value)."""
+    """All plotted values of the ``DASHBOARD_DATASETS`` as (dataset, row_label, column_label, cell_value)."""
     layouts = {
         "risk_distribution": ("risk_category", [("count", "n_loans")]),
         "amount_heatmap": ("risk_category", [(F.col("loan_purpose"), "avg_amount")]),

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from lendscope.operators.hot_keys import SALT, HotKeys
 from lendscope.session import broadcast_limit, shuffle_partitions
 
 # The broadcast limit for tables with a row per input file, which covers some two million files.
 # It is generous because the other way shuffles every line of those files.
 FILE_LIST_BYTES = 512 * 1024**2
 
-# Bounds the number of salted keys. Adaptive execution splits the partitions of lighter keys.
-_LEAST_HOT_SHARE = 0.002
-# Salts are hashed to tasks, so with only one per task some tasks would get several and others none.
-_SALTS_PER_TASK = 4
+# Spark holds its own limit against compressed files. Measured in memory, their rows are about this much larger.
+_GROWTH_IN_MEMORY = 8
 
 
 def lookup_join(
@@ -27,33 +26,38 @@ def lookup_join(
     how: str = "left",
     *,
     broadcast_bytes: int | None = None,
+    lookup_bytes: int | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table with at most one row per key. A null key matches a null key.
 
-    The lookup is measured first, and broadcast if it is small. Otherwise both sides are
-    shuffled, with the rows of frequent keys spread over all tasks. Either way the lookup is
-    read twice, so pass one that is stored or materialized.
+    The lookup is measured first, so pass one that is stored or materialized. A small one is broadcast.
+    Otherwise both sides are shuffled, with the rows of hot keys spread over many tasks, and they are
+    sorted only if even one task's part of the lookup is too large to hold in memory.
 
     Args:
         rows: The table whose keys may be skewed.
         lookup: The table with unique keys.
         on: The key columns, named alike on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        broadcast_bytes: The largest lookup to broadcast; by default the session's limit.
-        keys_like: A table with the same keys as ``rows`` that is cheaper to search for frequent ones.
+        broadcast_bytes: How much of the lookup a task may hold; by default it follows from the session's limit.
+        lookup_bytes: The lookup's size in memory, if the caller has measured it already.
+        keys_like: A table with the same keys as ``rows`` that is cheaper to search for hot ones.
     """
-    limit = broadcast_limit(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
-    if limit >= 0 and _size_in_bytes(lookup) <= limit:
+    spark = rows.sparkSession
+    limit = broadcast_limit(spark) * _GROWTH_IN_MEMORY if broadcast_bytes is None else broadcast_bytes
+    size = _size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= limit:
         return _join(rows, F.broadcast(lookup), on, how)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = tasks * _SALTS_PER_TASK
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows if keys_like is None else keys_like, on, tasks))
-    # A row's partition tells exact copies apart and, unlike rand(), is the same when a task is repeated.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hot = HotKeys.of(rows if keys_like is None else keys_like, on)
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    return _join(hot.with_one_salt(rows), hot.with_every_salt(lookup).hint(strategy), [*on, SALT], how).drop(SALT)
+
+
+def fixed_width_bytes(n_rows: int, n_columns: int) -> int:
+    """The size in memory of rows that hold only numbers and dates: a word per column, and one to mark nulls."""
+    return n_rows * 8 * (n_columns + 1)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -63,18 +67,10 @@ def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> Da
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """Measure a table's size in memory: a word per row and column, plus what does not fit in a word."""
     lengths = [
         F.sum(F.octet_length(F.col(field.name).cast(StringType())))
         for field in table.schema
         if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
     ]
     [(n_rows, *variable_sizes)] = table.agg(F.count("*"), *lengths).collect()
-    return n_rows * 8 * (len(table.columns) + 1) + sum(size or 0 for size in variable_sizes)
-
-
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """Hashes of all keys with more than half of a task's fair share of rows, and maybe of a few others."""
-    share = max(0.5 / tasks, _LEAST_HOT_SHARE)
-    [(hashes,)] = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], share).collect()
-    return hashes
+    return fixed_width_bytes(n_rows, len(table.columns)) + sum(size or 0 for size in variable_sizes)

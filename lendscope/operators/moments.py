@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -42,33 +42,32 @@ def with_group_moments(table: DataFrame, columns: Sequence[str], by: str) -> tup
 
 @dataclass(frozen=True)
 class Covariance:
-    """The joint spread of a few columns. A constant column has deviation 0 and correlates with nothing."""
+    """The joint spread of a few columns. ``products`` sums, for each two, the products of their offsets from the mean."""
 
     n_rows: int
+    least: np.ndarray
+    greatest: np.ndarray
     means: np.ndarray
-    deviations: np.ndarray
-    correlations: np.ndarray
+    products: np.ndarray
 
     @staticmethod
     def measure(columns: Sequence[str]) -> Column:
-        """Aggregate over rows without nulls; ``from_row`` reads its result."""
+        """Aggregate over rows in which each column is always or never null; ``from_row`` reads its result."""
+        pairs = combinations_with_replacement(columns, 2)
         return F.struct(
             F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*(deviation(F.col(name)) for name in columns)),
-            F.array(*(F.covar_samp(x, y) for x, y in combinations(columns, 2))),
+            *(F.array(*map(measure, columns)) for measure in (F.min, F.max, F.sum)),
+            F.array(*(F.var_pop(x) if x == y else F.covar_pop(x, y) for x, y in pairs)),
         )
 
     @classmethod
     def from_row(cls, row: Row) -> Covariance:
-        """Read a result of ``measure``."""
+        """Read a result of ``measure``. A column without values reads as a constant 0."""
         n_rows, *figures = row
-        means, deviations, covariances = (np.array([value or 0.0 for value in values]) for values in figures)
-        correlations = np.diag((deviations > 0).astype(float))
-        for (x, y), covariance in zip(combinations(range(len(means)), 2), covariances, strict=True):
-            if 0 < deviations[x] * deviations[y] < np.inf:
-                correlations[x, y] = correlations[y, x] = covariance / (deviations[x] * deviations[y])
-        return cls(n_rows, means, deviations, correlations)
+        least, greatest, sums, covariances = (np.array([x or 0 for x in values], dtype=float) for values in figures)
+        products, upper = np.zeros((len(sums), len(sums))), np.triu_indices(len(sums))
+        products[upper] = products.T[upper] = covariances * n_rows
+        return cls(n_rows, least, greatest, np.clip(sums / max(n_rows, 1), least, greatest), products)
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Covariance:
@@ -76,6 +75,31 @@ class Covariance:
         [(row,)] = table.agg(cls.measure(columns).alias("covariance")).collect()
         return cls.from_row(row)
 
+    def merged(self, other: Covariance) -> Covariance:
+        """The spread of two non-empty sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        n_rows, gaps = self.n_rows + other.n_rows, other.means - self.means
+        return Covariance(
+            n_rows,
+            np.minimum(self.least, other.least),
+            np.maximum(self.greatest, other.greatest),
+            self.means + gaps * (other.n_rows / n_rows),
+            self.products + other.products + np.outer(gaps, gaps) * (self.n_rows * other.n_rows / n_rows),
+        )
+
+    @property
+    def deviations(self) -> np.ndarray:
+        """The sample standard deviations; exactly 0 for a constant column."""
+        return np.where(self.least < self.greatest, np.sqrt(np.diag(self.products) / max(self.n_rows - 1, 1)), 0.0)
+
+    @property
+    def correlations(self) -> np.ndarray:
+        """The Pearson matrix, in which a constant column has 0 with every column and with itself."""
+        scale = np.outer(self.deviations, self.deviations) * max(self.n_rows - 1, 1)
+        defined = (scale > 0) & (scale < np.inf)
+        matrix = np.divide(self.products, scale, out=np.zeros_like(scale), where=defined).clip(-1, 1)
+        np.fill_diagonal(matrix, np.diag(defined))
+        return matrix
+
 
 def is_singular(correlations: np.ndarray) -> bool:
     """Whether one of the columns is constant or follows linearly from the others."""

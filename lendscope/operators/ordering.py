@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and quantiles without sorting a table in one task.
+"""Exact ranks, running totals and grouped medians without sorting a table or a group in one task.
 
 The number line is cut into ranges that hold about equally many rows. A small aggregate tells
 how much lies before each range, and then every range is sorted on its own. A value that is
@@ -8,30 +8,21 @@ frequent enough to overload a task gets a range to itself, which needs no sortin
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import lookup_join
+from lendscope.operators.shaping import with_buckets
 from lendscope.scratch import materialize
 from lendscope.session import shuffle_partitions
 
-_RANGES_PER_TASK = 4
-_SAMPLES_PER_RANGE = 20
-
-
-def with_buckets(table: DataFrame, buckets: Mapping[str, tuple[Column, Iterable[float]]]) -> DataFrame:
-    """Add a column for each ``name: (value, ascending edges)``: the number of edges at or below the value.
-
-    A null value gives null. Every list needs at least one edge.
-    """
-    inputs = {f"{name}_input": value.cast("double") + 0.0 for name, (value, _) in buckets.items()}
-    splits = [[-math.inf, *(float(edge) + 0.0 for edge in edges), math.inf] for _, edges in buckets.values()]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=list(buckets))
-    bucketed = bucketizer.transform(table.withColumns(inputs)).drop(*inputs)
-    return bucketed.withColumns({name: F.col(name).cast("int") for name in buckets})
+# Ranges are hashed to tasks, which evens out only if each task gets many.
+_RANGES_PER_TASK = 32
+# Bounds the collected sample and the broadcast totals on any cluster.
+_MOST_RANGES = 100_000
+_SAMPLES_PER_RANGE = 10
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -41,17 +32,20 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 
 def running_totals(rows: DataFrame, order: str, sums: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``running_<name>`` and ``total_<name>`` for each column in ``sums``.
+    """Add ``running_<name>``, the sum over the group's rows up to this ``order``, and the group's ``total_<name>``.
 
-    The first is the sum over the group's rows whose ``order`` is at most this row's, the second
-    the sum over the whole group. Neither ``order`` nor the summed columns may be null. The rows
-    are read several times, so pass a plain scan or a materialized table.
+    Args:
+        rows: A plain scan or a materialized table, without nulls in the columns named here.
+        order: The number column to run along. Equal values share their running totals.
+        sums: The columns to add up.
+        by: Columns with a fixed handful of values, such as the risk category. Each group's totals
+            per range are broadcast.
     """
     ranged = _with_range(rows, order)
     one_value = F.col("_range") % 2 == 1
     spread = ranged.withColumn("_spread", F.when(one_value, F.spark_partition_id()))
-    placed = lookup_join(spread, materialize(_range_totals(ranged, sums, by)), [*by, "_range"])
-    so_far = Window.partitionBy(*by, "_range", "_spread").orderBy(order)
+    placed = spread.join(F.broadcast(_range_totals(ranged, sums, by)), [*by, "_range"], "left")
+    so_far = Window.partitionBy("_range", *by, "_spread").orderBy(order)
     running = {
         f"running_{name}": F.col(f"_before_{name}")
         + F.when(one_value, F.col(f"_within_{name}")).otherwise(F.sum(name).over(so_far))
@@ -60,49 +54,35 @@ def running_totals(rows: DataFrame, order: str, sums: Sequence[str], by: Sequenc
     return placed.withColumns(running).select(*rows.columns, *running, *(f"total_{name}" for name in sums))
 
 
-def values_at(counts: DataFrame, positions: Callable[[Column], Sequence[Column]], by: Sequence[str] = ()) -> DataFrame:
-    """Find the values at given positions of each group's ascending order.
-
-    Only the ranges that hold a wanted position are shuffled and sorted.
-
-    Args:
-        counts: A plain scan or a materialized table with a non-null ``value`` that stands for ``n`` rows.
-        positions: Given a group's row count, returns the wanted positions, counted from 1.
-        by: The grouping columns.
+def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's exact (n_values, median) from materialized ``value_counts``, for any number of groups.
 
-    Returns:
-        A row of (``by``, n_values, value) for each group and wanted position.
+    Of an even count it is the mean of the middle two. Only the ranges that hold those are shuffled and sorted.
     """
+    n_values, before = F.col("total_n"), F.col("_before_n")
+    middle = F.array(F.shiftright(n_values + 1, 1), F.shiftright(n_values + 2, 1))
+    holds_middle = F.exists(middle, lambda position: position.between(before + 1, before + F.col("_within_n")))
+
     ranged = _with_range(counts, "value")
-    ranges = _range_totals(ranged, ["n"], by).withColumn("_wanted", F.array(*positions(F.col("total_n"))))
-    before, within = F.col("_before_n"), F.col("_within_n")
-    hit_ranges = ranges.where(F.exists("_wanted", lambda position: position.between(before + 1, before + within)))
-    candidates = (
-        lookup_join(ranged, materialize(hit_ranges), [*by, "_range"], "inner")
-        .groupBy(*by, "_range", "_before_n", "total_n", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    last = before + F.sum("n").over(Window.partitionBy(*by, "_range").orderBy("value"))
+    middle_ranges = materialize(_range_totals(ranged, ["n"], by).where(holds_middle))
     return (
-        candidates.withColumn("_last", last)
-        .withColumn("_position", F.explode(F.array(*positions(F.col("total_n")))))
+        lookup_join(ranged, middle_ranges, [*by, "_range"], "inner")
+        .groupBy(*by, "_range", before, n_values, "value")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("_last", before + F.sum("n").over(Window.partitionBy("_range", *by).orderBy("value")))
+        .withColumn("_position", F.explode(middle))
         .where(F.col("_position").between(F.col("_last") - F.col("n") + 1, F.col("_last")))
-        .select(*by, F.col("total_n").alias("n_values"), "value")
+        .groupBy(*by, n_values.alias("n_values"))
+        .agg(F.avg("value").alias("median"))
     )
 
 
-def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's exact (n_values, median) from ``value_counts``; of an even count, the mean of the middle two."""
-    middle = values_at(counts, lambda n: [F.shiftright(n + 1, 1), F.shiftright(n + 2, 1)], by)
-    return middle.groupBy(*by, "n_values").agg(F.avg("value").alias("median"))
-
-
 def _with_range(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_range``, which rises with ``order``. Each odd range holds a single value.
 
     The sample only balances the ranges; results are the same wherever the edges fall.
     """
-    wanted = shuffle_partitions(rows.sparkSession) * _RANGES_PER_TASK * _SAMPLES_PER_RANGE
+    wanted = min(shuffle_partitions(rows.sparkSession) * _RANGES_PER_TASK, _MOST_RANGES) * _SAMPLES_PER_RANGE
     values = rows.select(F.col(order).cast("double"))
     sample = sorted(value for (value,) in values.sample(wanted / max(values.count(), wanted), seed=0).collect())
     edges: list[float] = []

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.statistics import Moments
 from lendscope.functions.values import any_null, any_of
 from lendscope.operators.cleaning import null_non_finite
+from lendscope.operators.histograms import Histogram, answer_exactly
 from lendscope.operators.moments import Covariance, is_singular, table_moments, with_group_moments
-from lendscope.operators.ordering import medians, value_counts
-from lendscope.operators.shaping import as_rows, one_row_per_name
+from lendscope.operators.shaping import as_rows
 from lendscope.rules import DEFAULT_RULES, Rules
-from lendscope.scratch import materialize
 from lendscope.session import small_table
 
 # The standard deviation of a normal law, in units of its median absolute deviation.
@@ -57,26 +55,24 @@ def outliers_within(loans: DataFrame, group: str, rules: Rules = DEFAULT_RULES)
 
 
 def robust_fences(table: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Limits from the exact median and median absolute deviation, which outliers cannot widen.
+    """Limits from the exact median and median absolute deviation, which outliers cannot widen."""
+
+    def fences(values: Histogram) -> tuple:
+        if not values.n_values:
+            return 0, None, None, None, None, 0
+        median = values.median()
+        deviation = values.median_distance(median)
+        reach = rules.outlier_sigmas * DEVIATIONS_PER_MAD * deviation
+        lower, upper = median - reach, median + reach
+        n_outliers = values.n_values - values.between(lower, upper).count if deviation else 0
+        return values.n_values, median, deviation, lower, upper, n_outliers
 
-    The table is read once; all later steps work on its distinct values.
-    """
-    counts = materialize(value_counts(_as_doubles(table, rules.numerical_fields), rules.numerical_fields))
-    centres = medians(counts, ["column_name"]).withColumnRenamed("median", "median_value")
-    centred = counts.join(F.broadcast(materialize(centres)), "column_name")
-    value, centre, spread = F.col("value"), F.col("median_value"), F.col("median_deviation")
-    distances = centred.select("column_name", F.abs(value - centre).alias("value"), "n")
-    spreads = medians(distances, ["column_name"]).select("column_name", F.col("median").alias("median_deviation"))
-
-    fences = Moments(centre, spread)
-    reach = rules.outlier_sigmas * DEVIATIONS_PER_MAD
-    lower, upper = fences.limits(reach)
-    report = (
-        centred.join(F.broadcast(spreads), "column_name")
-        .groupBy("column_name", "n_values", centre, spread, lower.alias("lower_limit"), upper.alias("upper_limit"))
-        .agg(F.sum(F.when(fences.is_outlier(value, reach), F.col("n"))).alias("n_outliers"))
+    return small_table(
+        table.sparkSession,
+        [(name, *figures) for name, figures in answer_exactly(table, rules.numerical_fields, fences).items()],
+        "column_name string, n_values bigint, median_value double, median_deviation double,"
+        " lower_limit double, upper_limit double, n_outliers bigint",
     )
-    return one_row_per_name(report, "column_name", rules.numerical_fields, counts=["n_values", "n_outliers"])
 
 
 def multivariate_outliers(
@@ -98,85 +94,24 @@ def multivariate_outliers(
 def trim_outliers(table: DataFrame, rules: Rules = DEFAULT_RULES, max_trims: int = 50) -> DataFrame:
     """Remove each column's outliers again and again until none is left, and describe what remains.
 
-    The table is read once. What remains of a column is always an interval, so each further step
-    is one small aggregate over the distinct values, shared by all unfinished columns.
+    What remains is always an interval, whose moments a histogram tells. So all trims together take a few scans.
     """
-    counts = materialize(value_counts(_as_doubles(table, rules.numerical_fields), rules.numerical_fields))
-    trims = {name: _Trim(rules.outlier_sigmas, max_trims) for name in rules.numerical_fields}
-    unfinished = trims
-    while unfinished:
-        measured = _measure_intervals(counts, unfinished)
-        unfinished = {row.column_name: trims[row.column_name] for row in measured if trims[row.column_name].step(row)}
+
+    def trimmed(values: Histogram) -> tuple:
+        lower, upper, n_trims = -math.inf, math.inf, 0
+        kept = values.between(lower, upper)
+        while kept.std_dev and n_trims < max_trims:
+            reach = rules.outlier_sigmas * kept.std_dev
+            lower, upper = max(lower, kept.mean - reach), min(upper, kept.mean + reach)
+            if lower <= kept.least and kept.greatest <= upper:
+                break
+            kept, n_trims = values.between(lower, upper), n_trims + 1
+        n_removed = values.n_values - kept.count
+        return values.n_values, n_trims, n_removed, kept.mean, kept.std_dev, kept.least, kept.greatest
+
     return small_table(
         table.sparkSession,
-        [(name, trim.n_values, trim.n_trims, trim.n_values - trim.n_kept, *trim.kept) for name, trim in trims.items()],
+        [(name, *figures) for name, figures in answer_exactly(table, rules.numerical_fields, trimmed).items()],
         "column_name string, n_values bigint, n_rounds int, n_removed bigint,"
         " mean_value double, std_dev double, min_value double, max_value double",
     )
-
-
-@dataclass
-class _Trim:
-    """The trimming of one column. ``kept`` is the mean, deviation, least and greatest of what remains."""
-
-    sigmas: float
-    max_trims: int
-    lower: float = -math.inf
-    upper: float = math.inf
-    centre: float = 0.0
-    n_trims: int = 0
-    n_values: int = 0
-    n_kept: int = 0
-    kept: tuple[float | None, ...] = (None, None, None, None)
-
-    def step(self, measured: Row) -> bool:
-        """Take in the measures of the current interval, and tell whether it has to be measured again."""
-        n, least, greatest = measured.n, measured.least, measured.greatest
-        self.n_values, self.n_kept = max(self.n_values, n), n
-        if least == greatest:
-            self.kept = (least, 0.0 if n > 1 else None, least, greatest)
-            return False
-
-        shift = measured.offsets / n
-        variance = (measured.squares - shift * measured.offsets) / (n - 1)
-        previous, self.centre = self.centre, self.centre + shift
-        if shift * shift > 1e4 * variance and self.centre != previous:
-            # Squares taken this far from the mean have lost the variance to rounding.
-            return True
-
-        std_dev = math.sqrt(max(variance, 0.0))
-        self.kept = (self.centre, std_dev, least, greatest)
-        lower, upper = self.centre - self.sigmas * std_dev, self.centre + self.sigmas * std_dev
-        if self.n_trims == self.max_trims or not (least < lower or greatest > upper):
-            return False
-        self.lower, self.upper = max(self.lower, lower), min(self.upper, upper)
-        self.n_trims, self.n_kept, self.kept = self.n_trims + 1, 0, (None, None, None, None)
-        return True
-
-
-def _measure_intervals(counts: DataFrame, trims: Mapping[str, _Trim]) -> list[Row]:
-    """Count, range, and the sums of offsets and squared offsets from the centre, for each column's interval."""
-
-    def per_column(values: list[float]) -> Column:
-        return F.map_from_arrays(F.lit(list(trims)), F.lit(values))[F.col("column_name")]
-
-    value, n = F.col("value"), F.col("n")
-    lower = per_column([trim.lower for trim in trims.values()])
-    upper = per_column([trim.upper for trim in trims.values()])
-    offset = value - per_column([trim.centre for trim in trims.values()])
-    return (
-        counts.where(value.between(lower, upper))
-        .groupBy("column_name")
-        .agg(
-            F.sum(n).alias("n"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-            F.sum(offset * n).alias("offsets"),
-            F.sum(offset * offset * n).alias("squares"),
-        )
-        .collect()
-    )
-
-
-def _as_doubles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return null_non_finite(table.select(*(F.col(name).cast("double") for name in columns)))

@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from lendscope.functions.dates import month_label, month_of, months_apart
 from lendscope.functions.money import money_sum, total_amount
 from lendscope.functions.values import names_where
-from lendscope.operators.shaping import one_row_per_month
-from lendscope.session import shuffle_partitions
+from lendscope.operators.shaping import one_row_per_month, window_per_id
 
 CUBE_DIMENSIONS = ("risk_category", "loan_purpose", "payment_frequency", "start_year")
 
+# Nearly all customers have their loans in at most this many of the cube's finest cells.
+_FEW_CELLS = 6
+# A bigint needs a bit for each subset of the dimensions.
+_MOST_DIMENSIONS = 5
+
 
 def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """The summary figures and the exact number of customers for every subset of the dimensions.
 
-    A plain cube with a distinct count would shuffle each loan once per subset. Here the book is first
-    reduced to one row per customer and finest cell, so no customer has more rows than the cube itself.
-    Each task then numbers its customers, and only bitmaps of those numbers are rolled up.
+    A plain cube with a distinct count would shuffle each loan once per subset. Here an ordinary customer
+    is counted only by the first of its rows in each cell, which makes the count a plain sum. Only
+    the few customers that are spread over many cells keep their ids for a distinct count.
     """
+    if len(dimensions) > _MOST_DIMENSIONS:
+        raise ValueError(f"A cube can have at most {_MOST_DIMENSIONS} dimensions")
     score, duration = F.col("risk_score"), F.col("loan_duration_days")
     parts = {
         "n_loans": F.count("*"),
@@ -38,26 +44,20 @@ def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
     added_up = [amount, *(F.sum(name).alias(name) for name in parts)]
     in_subset = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(dimensions)}
 
-    n_lanes = shuffle_partitions(scored.sparkSession)
-    number = F.dense_rank().over(Window.partitionBy("lane").orderBy("customer_id"))
-    numbered = (
+    customer_cells = (
         scored.withColumn("start_year", F.year("start_date"))
         .groupBy("customer_id", *dimensions)
         .agg(amount, *(part.alias(name) for name, part in parts.items()))
-        .withColumn("lane", F.pmod(F.xxhash64("customer_id"), F.lit(n_lanes)).cast("int"))
-        .repartitionById(n_lanes, "lane")
-        .withColumn("number", number)
     )
-    bit = F.when(F.isnotnull("customer_id"), F.bitmap_bit_position("number"))
+    n_first = F.col("n_rows") * F.bit_get("first_in", "subset")
     cells = (
-        numbered.groupBy("lane", F.bitmap_bucket_number("number").alias("page"), *dimensions)
-        .agg(F.bitmap_construct_agg(bit).alias("customers"), *added_up)
+        _with_first_appearances(customer_cells, dimensions)
+        .groupBy("widespread_customer", "first_in", *dimensions)
+        .agg(F.count("*").alias("n_rows"), *added_up)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
         .withColumns({name: F.when(chosen, F.col(name)) for name, chosen in in_subset.items()})
-        .groupBy("lane", "page", "subset", *dimensions)
-        .agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n_customers"), *added_up)
         .groupBy("subset", *dimensions)
-        .agg(F.sum("n_customers").alias("n_customers"), *added_up)
+        .agg((F.sum(n_first) + F.count_distinct("widespread_customer")).alias("n_customers"), *added_up)
     )
     return cells.select(
         names_where(in_subset).alias("grouped_by"),
@@ -70,6 +70,31 @@ def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
     )
 
 
+def _with_first_appearances(customer_cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Add ``first_in``, with a bit for each subset of the dimensions in which no earlier row of the customer is equal.
+
+    A customer with more than a few rows gets no bits, but its id as ``widespread_customer``.
+    """
+    subsets = range(2 ** len(dimensions))
+    subsets_within = F.lit([sum(2**inner for inner in subsets if inner & outer == inner) for outer in subsets])
+    customer = window_per_id("customer_id").orderBy(*dimensions)
+    earlier_cells = {f"earlier_{back}": F.lag("cell", back).over(customer) for back in range(1, _FEW_CELLS)}
+
+    seen_in = F.lit(0).cast("bigint")
+    for earlier in map(F.col, earlier_cells):
+        equal = sum(F.equal_null(earlier[name], name).cast("int") * 2**bit for bit, name in enumerate(dimensions))
+        seen_in = seen_in.bitwiseOR(F.when(F.isnotnull(earlier), F.get(subsets_within, equal)).otherwise(0))
+
+    n_cells = F.count("*").over(customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_ordinary = F.isnotnull("customer_id") & (F.col("n_cells") <= _FEW_CELLS)
+    return (
+        customer_cells.withColumn("cell", F.struct(*dimensions))
+        .withColumns({**earlier_cells, "n_cells": n_cells})
+        .withColumn("first_in", F.when(is_ordinary, F.bitwise_not(seen_in)).otherwise(0))
+        .withColumn("widespread_customer", F.when(~is_ordinary, F.col("customer_id")))
+    )
+
+
 def monthly_trend(loans: DataFrame) -> DataFrame:
     """Lending per month without gaps, with its running total, three-month average and growth on the year before."""
     timeline = Window.orderBy("month")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.dates import month_label, month_of
 from lendscope.functions.statistics import varies
 from lendscope.functions.values import any_null
-from lendscope.operators.ordering import running_totals, values_at
+from lendscope.operators.histograms import Histogram, answer_exactly
+from lendscope.operators.ordering import running_totals
 from lendscope.operators.scoring import weighted_column
 from lendscope.operators.shaping import as_rows, with_overall_category
 from lendscope.rules import DEFAULT_RULES, Rules
@@ -47,11 +48,15 @@ def score_drift(scored: DataFrame, n_bins: int = 10) -> DataFrame:
 
     The bins are the book's exact score quantiles, and one more for loans without a score.
     """
+
+    def quantiles(scores: Histogram) -> list[float]:
+        positions = ((scores.n_values * k + n_bins - 1) // n_bins for k in range(1, n_bins))
+        return [scores.value_at(position) for position in positions if position]
+
     dated = scored.where(F.isnotnull("start_date"))
     score = F.col("risk_score")
-    scores = dated.where(F.isnotnull(score)).select(score.alias("value"), F.lit(1).alias("n"))
-    cuts = values_at(scores, lambda n: [F.ceil(n * k / n_bins) for k in range(1, n_bins)]).collect()
-    cuts_below = sum(((score > cut.value).cast("int") for cut in cuts), F.lit(0))
+    cuts = answer_exactly(dated, ["risk_score"], quantiles)["risk_score"]
+    cuts_below = sum(((score > cut).cast("int") for cut in cuts), F.lit(0))
 
     bins = list(range(n_bins + 1))
     months = (

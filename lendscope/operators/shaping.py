@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from lendscope.functions.dates import month_of, months_apart
 from lendscope.session import small_table
@@ -41,5 +44,25 @@ def one_row_per_month(table: DataFrame, name: str, first: Column, last: Column)
     return repeated.withColumn(name, F.add_months(month_of(first), F.col(name)))
 
 
+def with_buckets(table: DataFrame, buckets: Mapping[str, tuple[Column, Iterable[float]]]) -> DataFrame:
+    """Add a column for each ``name: (value, ascending edges)``: the number of edges at or below the value.
+
+    A null value gives null. Every list needs at least one edge.
+    """
+    inputs = {f"{name}_input": value.cast("double") + 0.0 for name, (value, _) in buckets.items()}
+    splits = [[-math.inf, *(float(edge) + 0.0 for edge in edges), math.inf] for _, edges in buckets.values()]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=list(buckets))
+    bucketed = bucketizer.transform(table.withColumns(inputs)).drop(*inputs)
+    return bucketed.withColumns({name: F.col(name).cast("int") for name in buckets})
+
+
+def window_per_id(name: str, *others: str) -> WindowSpec:
+    """A window over the rows that share an id.
+
+    Spark sorts quickly only by the first eight bytes of the first key, and ids all start alike. So their hash leads.
+    """
+    return Window.partitionBy(F.xxhash64(name), name, *others)
+
+
 def _array_of(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records))

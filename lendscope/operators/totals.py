@@ -15,8 +15,7 @@ _TYPES = {
     "n_scores": "bigint",
     "n_durations": "bigint",
     "duration_sum": "bigint",
-    **_AMOUNTS.types,
-    **_SCORES.types,
+    **dict.fromkeys([*_AMOUNTS.columns, *_SCORES.columns], "double"),
 }
 TOTALS = tuple(_TYPES)
 TOTALS_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TYPES.items())

@@ -60,21 +60,12 @@ class LoanStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored. A batch that has none writes nothing."""
         version = self.version() + 1
-        stored = (
-            self._table.rows()
-            .where(F.isnotnull("update_id"))
-            .groupBy("loan_id")
-            .agg(
-                F.max("version").alias("replaces"),
-                F.max_by("changed_at", "version").alias("stored_at"),
-                F.max_by("update_id", "version").alias("stored_id"),
-            )
-        )
-        is_newer = F.isnull("replaces") | (F.struct("changed_at", "update_id") > F.struct("stored_at", "stored_id"))
-        winners = materialize(latest_changes(changes).join(stored, "loan_id", "left").where(is_newer))
+        winners = materialize(latest_changes(changes)).withColumn("replaces", F.lit(OPENING_VERSION))
+        if version > OPENING_VERSION + 1:
+            winners = materialize(self._newer_than_stored(winners.drop("replaces")))
         if not winners.isEmpty():
-            rows = score(winners, self.rules).fillna({"replaces": OPENING_VERSION})
-            self._table.append(version, rows.withColumns({"deleted": is_delete(), "version": F.lit(version)}))
+            rows = score(winners, self.rules).withColumns({"deleted": is_delete(), "version": F.lit(version)})
+            self._table.append(version, rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The book now or as of a version, with each changed loan's winning ``update_id``."""
@@ -92,6 +83,24 @@ class LoanStore:
         version = self.version()
         self._table.write_snapshot(version, self._current_rows(version))
 
+    def _newer_than_stored(self, latest: DataFrame) -> DataFrame:
+        """The changes that beat their loan's stored one, each with the version that it ``replaces``.
+
+        Stored changes are narrowed to the batch's loans first, so a small batch shuffles little of a large store.
+        """
+        changed = self._table.rows().where(F.isnotnull("update_id"))
+        stored = (
+            lookup_join(changed, latest.select("loan_id"), ["loan_id"], "left_semi")
+            .groupBy("loan_id")
+            .agg(
+                F.max("version").alias("replaces"),
+                F.max_by("changed_at", "version").alias("stored_at"),
+                F.max_by("update_id", "version").alias("stored_id"),
+            )
+        )
+        is_newer = F.isnull("replaces") | (F.struct("changed_at", "update_id") > F.struct("stored_at", "stored_id"))
+        return latest.join(stored, "loan_id", "left").where(is_newer).fillna({"replaces": OPENING_VERSION})
+
     def _current_rows(self, version: int | None) -> DataFrame:
         version = self.version() if version is None else version
         return _replaced_by(self._table.rows(version), self._table.rows(version, with_snapshot=False), "left_anti")

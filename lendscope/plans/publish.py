@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lendscope.operators.cleaning import with_loan_types
-from lendscope.operators.dashboard import dashboard_datasets
+from lendscope.operators.dashboard import DASHBOARD_DATASETS
 from lendscope.operators.summary import summarize
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.session import run_together
@@ -24,6 +24,9 @@ def publish_dashboard(scored: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     All four are written even for a book that lacks columns, so none is ever left over from an earlier run.
     """
-    datasets = dashboard_datasets(with_loan_types(scored, add_absent=True))
-    writes = {name: partial(save_table, table, f"{folder}/{name}.parquet") for name, table in datasets.items()}
-    return run_together(scored.sparkSession, writes)
+    book = with_loan_types(scored, add_absent=True)
+
+    def publish(name: str) -> DataFrame:
+        return save_table(DASHBOARD_DATASETS[name](book), f"{folder}/{name}.parquet")
+
+    return run_together(scored.sparkSession, {name: partial(publish, name) for name in DASHBOARD_DATASETS})

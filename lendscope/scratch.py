@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.sources.paths import escape_glob
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -39,6 +41,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store_by(table: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, as a Parquet folder per value of a column, for plans that each read only one of them."""
+    spark = table.sparkSession
+    folder = scratch_folder(spark)
+    table.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(table.schema).parquet(escape_glob(folder))
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the passes of one loop. Partitions lost with an executor are computed again."""
