@@ -13,15 +13,18 @@ from pyspark.sql import SparkSession
 
 from lendscope.operators.validation import validate
 from lendscope.plans.generate import generate_book
+from lendscope.plans.loan_store import LoanStore
 from lendscope.plans.process import Gate, ValidationError, process_loans
 from lendscope.queries.catalog import all_queries
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.session import get_session
 from lendscope.sources.csv_files import CsvOptions
-from lendscope.sources.files import load_table, save_table
+from lendscope.sources.files import PARQUET, load_table, save_table
 from lendscope.sources.paths import require_apart
 from lendscope.sources.rule_files import load_rules
 from lendscope.sources.synthetic import DEFAULT_SEED
+from lendscope.streaming.inbox import CsvInbox
+from lendscope.streaming.runtime import StreamSettings
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-file", help="also write the log to this local file")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reading = argparse.ArgumentParser(add_help=False)
+    with_rules = argparse.ArgumentParser(add_help=False)
+    with_rules.add_argument("--rules", help="a JSON or YAML rules file; by default the standard rules")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[with_rules])
     reading.add_argument("input", help="a .csv or .parquet file or folder")
-    reading.add_argument("--rules", help="a JSON or YAML rules file; by default the standard rules")
     reading.add_argument("--infer-types", action="store_true", help="infer CSV column types from the values")
     reading.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV cells")
 
@@ -62,6 +67,21 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
     generate.set_defaults(run=_generate)
 
+    merge = commands.add_parser("merge", parents=[with_rules], help="merge a batch of changes into the stored book")
+    merge.add_argument("changes", help="a .parquet file or folder of changes")
+    merge.add_argument("store", help="the folder of the stored book")
+    merge.add_argument("--book", help="the opening book, needed only the first time")
+    merge.add_argument("--compact", action="store_true", help="then rewrite the store without its replaced rows")
+    merge.add_argument("--export", help="then save the current book at this .csv or .parquet path")
+    merge.set_defaults(run=_merge)
+
+    watch = commands.add_parser("watch", parents=[with_rules], help="score each new CSV file of a folder once")
+    watch.add_argument("inbox", help="the folder in which deliveries appear")
+    watch.add_argument("table", help="the folder that collects their scored records")
+    watch.add_argument("checkpoint", help="the folder in which the job notes its progress")
+    watch.add_argument("--interval", help="keep looking this often, such as '1 minute'; by default end when done")
+    watch.set_defaults(run=_watch)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the tables")
@@ -97,6 +117,29 @@ def _generate(arguments: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _merge(arguments: argparse.Namespace) -> int:
+    spark = get_session()
+    require_apart(spark, *filter(None, [arguments.changes, arguments.store, arguments.book, arguments.export]))
+    store = LoanStore(spark, arguments.store, _rules(spark, arguments))
+    if arguments.book:
+        store.create(load_table(spark, arguments.book))
+    store.merge(load_table(spark, arguments.changes, file_format=PARQUET))
+    if arguments.compact:
+        store.compact()
+    if arguments.export:
+        save_table(store.read(), arguments.export)
+    logger.info("The book at %s is at version %d", arguments.store, store.version())
+    return SUCCESS
+
+
+def _watch(arguments: argparse.Namespace) -> int:
+    spark = get_session()
+    require_apart(spark, arguments.inbox, arguments.table, arguments.checkpoint)
+    inbox = CsvInbox(spark, arguments.inbox, arguments.table, _rules(spark, arguments))
+    inbox.start(StreamSettings(arguments.checkpoint, arguments.interval)).awaitTermination()
+    return SUCCESS
+
+
 def _query(arguments: argparse.Namespace) -> int:
     spark, query = get_session(), all_queries()[arguments.name]
     if arguments.output:

@@ -24,11 +24,6 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def constants(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles. Sent as one text, because ``lit`` makes several JVM calls per element."""
-    return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")
-
-
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < math.inf, number)

@@ -64,8 +64,9 @@ def with_features(loans: DataFrame, names: Sequence[str]) -> DataFrame:
         value = F.col(f"_plausible_{name}")
         filled = F.coalesce(value, F.lit(_STAND_INS[name]))
         parts += [F.log(filled) if name in _LONG_TAILED else filled, _flag(F.isnull(value))]
-    for name in names:
-        parts += [_flag(F.col(name) == label) for label in LABELS.get(name, ())]
+    for name in filter(LABELS.get, names):
+        # The first label is the baseline. With a flag for it too, fitting would take twice the passes.
+        parts += [_flag(F.isnull(plausible(name))), *(_flag(F.col(name) == label) for label in LABELS[name][1:])]
     checked = loans.withColumns({f"_plausible_{name}": plausible(name) for name in numbers})
     return checked.select(*loans.columns, array_to_vector(F.array(parts)).alias("features"))
 

@@ -82,7 +82,8 @@ class Band:
 
     def joined(self, above: Band) -> Band:
         """This band and the next one as a single band."""
-        return Band(self.field, self.first, above.last, self.n_loans + above.n_loans, self.n_defaults + above.n_defaults)
+        n_loans, n_defaults = self.n_loans + above.n_loans, self.n_defaults + above.n_defaults
+        return Band(self.field, self.first, above.last, n_loans, n_defaults)
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,21 @@ class Scorecard:
         )
         return small_table(spark, rows, schema)
 
-    def apply(self, loans: DataFrame) -> DataFrame:
-        """Add each loan's ``scorecard_points`` and the ``default_probability`` that they stand for."""
-        points = sum(_per_field(self.bands, "points")).alias("scorecard_points")
+    def apply(self, loans: DataFrame, n_reasons: int = 3) -> DataFrame:
+        """Add each loan's ``scorecard_points``, the ``default_probability`` that they stand for, and ``reasons``.
+
+        Those are the fields on which it loses the most points against their best band, the costliest first.
+        """
+        best = {field: max(band.points for band in bands) for field, bands in groupby(self.bands, lambda b: b.field)}
+        points = dict(zip(best, _per_field(self.bands, "points"), strict=True))
+        gaps = F.array(*(F.struct((points[f] - best[f]).alias("gap"), F.lit(f).alias("field")) for f in best))
+        losses = F.filter(F.slice(F.sort_array(gaps), 1, n_reasons), lambda entry: entry["gap"] < 0)
         odds = F.exp((F.col("scorecard_points") - ANCHOR_POINTS) / _POINTS_PER_LOG_ODDS) * ANCHOR_ODDS
-        return _with_fine_bands(loans).select(*loans.columns, points).withColumn("default_probability", 1 / (odds + 1))
+        return (
+            _with_fine_bands(loans)
+            .withColumns({"scorecard_points": sum(points.values()), "reasons": F.array_join(losses["field"], ",")})
+            .select(*loans.columns, "scorecard_points", (1 / (odds + 1)).alias("default_probability"), "reasons")
+        )
 
 
 def learn_scorecard(loans: DataFrame, outcomes: DataFrame) -> Scorecard:

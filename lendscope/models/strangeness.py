@@ -9,20 +9,21 @@ beside a good credit score and strange beside a poor one, although each value al
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.values import constants, in_domain
+from lendscope.functions.values import in_domain
 from lendscope.operators.cleaning import null_non_finite
 from lendscope.operators.shaping import with_buckets
 from lendscope.schema import ID_FORMATS, LABELS, RANGES
 
-# Every field has fewer levels than this. Level 0 stands for a missing value.
-_N_LEVELS = 32
+Pair = tuple[str, str]
+
 # So many loans of a level count as much as the book-wide shares in judging what goes with it.
 _PRIOR_LOANS = 20
 # Strangeness grows only with the logarithm of the book's size and stays below 300. So in steps this
@@ -38,9 +39,6 @@ class _Dependency:
     parent: str
     penalties: np.ndarray
 
-    def of_record(self) -> Column:
-        return F.get(constants(self.penalties.ravel()), F.expr(_cell_sql(self.parent, self.field)))
-
 
 def rank_by_strangeness(loans: DataFrame) -> DataFrame:
     """Add each record's ``strangeness``, its rank from the strangest, and the field that adds most to it.
@@ -48,16 +46,22 @@ def rank_by_strangeness(loans: DataFrame) -> DataFrame:
     Strangeness is the Euclidean length of the fields' surprises beyond their usual ones. In a plain sum,
     many typical values would hide a single gross error.
     """
-    levelled, fields = _with_levels(null_non_finite(loans))
-    tree = _dependency_tree(fields, _pair_counts(levelled, fields))
-
-    penalties = {f"_penalty_{link.field}": link.of_record() for link in tree}
-    steps = F.rint(F.sqrt(sum(map(F.col, penalties))) * _STEPS_PER_UNIT).cast("int")
-    judged = levelled.withColumns(penalties).withColumn("_steps", steps)
+    levelled, n_levels = _with_levels(null_non_finite(loans))
+    tree = _dependency_tree(list(n_levels), _pair_counts(levelled, n_levels))
+
+    all_penalties = F.lit(np.concatenate([link.penalties.ravel() for link in tree]))
+    cells = _cells([(link.parent, link.field) for link in tree], n_levels)
+    penalties = F.col("_penalties")
+    steps = F.rint(F.sqrt(F.aggregate(penalties, F.lit(0.0), lambda x, y: x + y)) * _STEPS_PER_UNIT).cast("int")
+    judged = (
+        levelled.select(*loans.columns, cells.alias("_cells"))
+        .withColumn("_penalties", F.transform("_cells", lambda cell: F.get(all_penalties, cell)))
+        .withColumn("_steps", steps)
+    )
 
     rank = F.sum("count").over(Window.orderBy(F.desc("_steps"))) - F.col("count") + 1
     ranks = judged.groupBy("_steps").count().select("_steps", rank.alias("strangeness_rank"))
-    strangest = F.array_position(F.array(*penalties), F.greatest(*penalties)).cast("int")
+    strangest = F.array_position(penalties, F.array_max(penalties)).cast("int")
     return judged.join(F.broadcast(ranks), "_steps", "left").select(
         *loans.columns,
         (F.col("_steps") / _STEPS_PER_UNIT).alias("strangeness"),
@@ -66,51 +70,63 @@ def rank_by_strangeness(loans: DataFrame) -> DataFrame:
     )
 
 
-def _with_levels(loans: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add ``_level_<field>`` for each field. Values beyond a documented range get levels of their own."""
+def _with_levels(loans: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``_level_<field>`` for each field, and tell how many levels it has.
+
+    Level 0 stands for a missing value. Values beyond a documented range get levels of their own.
+    """
     numbers = {
-        name: (F.col(name), np.linspace(low, math.nextafter(high, math.inf), 15)) for name, (low, high) in RANGES.items()
+        name: (F.col(name), np.linspace(low, math.nextafter(high, math.inf), 15))
+        for name, (low, high) in RANGES.items()
     }
     numbers["loan_amount"] = (F.col("loan_amount"), [math.ulp(0.0), *(2.0**power for power in range(4, 28))])
     numbers["start_year"] = (F.year("start_date"), [1971, 2000, 2010, *range(2015, 2036), 2050])
     numbers["loan_duration_days"] = (F.datediff("end_date", "start_date"), [1, *range(30, 1300, 60), 1900, 3700])
+    bucketed = with_buckets(loans, {f"_level_{name}": bucket for name, bucket in numbers.items()})
 
-    kinds = {name: in_domain(name).cast("int") for name in ID_FORMATS}
-    kinds |= {name: F.array_position(F.lit(list(labels)), F.col(name)).cast("int") for name, labels in LABELS.items()}
-    kinds["start_weekday"] = F.weekday("start_date")
+    # Each field as a number from 0 up to a highest one.
+    codes = {name: (F.col(f"_level_{name}"), len(edges)) for name, (_, edges) in numbers.items()}
+    codes |= {name: (in_domain(name), 1) for name in ID_FORMATS}
+    codes |= {name: (F.array_position(F.lit(list(known)), F.col(name)), len(known)) for name, known in LABELS.items()}
+    codes["start_weekday"] = (F.weekday("start_date"), 6)
 
-    bucketed = with_buckets(loans, {f"_level_{name}": bucket for name, bucket in numbers.items()})
-    levels = {name: F.col(f"_level_{name}") for name in numbers} | kinds
-    shifted = {f"_level_{name}": F.coalesce(level + 1, F.lit(0)) for name, level in levels.items()}
-    return bucketed.withColumns(shifted), list(levels)
+    levels = {f"_level_{name}": F.coalesce(code.cast("int") + 1, F.lit(0)) for name, (code, _) in codes.items()}
+    return bucketed.withColumns(levels), {name: highest + 2 for name, (_, highest) in codes.items()}
 
 
-def _cell_sql(first: str, second: str) -> str:
-    """The place of a record in the flattened table of two fields' levels."""
-    return f"_level_{first} * {_N_LEVELS} + _level_{second}"
+def _table_starts(pairs: list[Pair], n_levels: Mapping[str, int]) -> list[int]:
+    """Where each pair's table of levels starts if all are flattened into one row, and where the last one ends."""
+    return list(accumulate((n_levels[x] * n_levels[y] for x, y in pairs), initial=0))
 
 
-def _pair_counts(levelled: DataFrame, fields: list[str]) -> dict[tuple[str, str], np.ndarray]:
-    """For each ordered pair of fields, the table of how many records have each two levels."""
-    pairs = list(combinations(fields, 2))
-    cells = ", ".join(f"{number * _N_LEVELS**2} + {_cell_sql(*pair)}" for number, pair in enumerate(pairs))
-    counted = levelled.select(F.expr(f"explode(array({cells}))").alias("cell")).groupBy("cell").count()
-    tables = np.zeros((len(pairs), _N_LEVELS, _N_LEVELS))
-    for cell, count in counted.collect():
-        tables.flat[cell] = count
-    counts = dict(zip(pairs, tables, strict=True))
-    return counts | {(second, first): table.T for (first, second), table in counts.items()}
+def _cells(pairs: list[Pair], n_levels: Mapping[str, int]) -> Column:
+    """A record's place in that row for each pair."""
+    starts = dict(zip(pairs, _table_starts(pairs, n_levels)[:-1], strict=True))
+    return F.array(*(F.expr(f"{starts[x, y]} + _level_{x} * {n_levels[y]} + _level_{y}") for x, y in pairs))
 
 
-def _dependency_tree(fields: list[str], counts: dict[tuple[str, str], np.ndarray]) -> list[_Dependency]:
+def _pair_counts(levelled: DataFrame, n_levels: Mapping[str, int]) -> dict[Pair, np.ndarray]:
+    """For each ordered pair of fields, the table of how many records have each two levels."""
+    pairs = list(combinations(n_levels, 2))
+    starts = _table_starts(pairs, n_levels)
+    row = np.zeros(starts[-1])
+    cells = levelled.select(F.explode(_cells(pairs, n_levels)).alias("cell"))
+    for cell, count in cells.groupBy("cell").count().collect():
+        row[cell] = count
+    parts = dict(zip(pairs, np.split(row, starts[1:-1]), strict=True))
+    counts = {(x, y): part.reshape(n_levels[x], n_levels[y]) for (x, y), part in parts.items()}
+    return counts | {(y, x): table.T for (x, y), table in counts.items()}
+
+
+def _dependency_tree(fields: list[str], counts: dict[Pair, np.ndarray]) -> list[_Dependency]:
     """Grow the spanning tree with the most mutual information. Its root is its own parent."""
     root, other = fields[:2]
     root_counts = counts[root, other].sum(axis=1)
-    tree = [_dependency(root, root, np.diag(root_counts), np.tile(_shares(root_counts), (_N_LEVELS, 1)))]
+    tree = [_dependency(root, root, np.diag(root_counts), np.tile(_shares(root_counts), (len(root_counts), 1)))]
     information = {pair: _mutual_information(table) for pair, table in counts.items()}
     while len(tree) < len(fields):
         placed = {link.field for link in tree}
-        parent, field = max((pair for pair in counts if pair[0] in placed and pair[1] not in placed), key=information.get)
+        parent, field = max(((x, y) for x, y in counts if x in placed and y not in placed), key=information.get)
         table = counts[parent, field]
         smoothed = table + _PRIOR_LOANS * _shares(table.sum(axis=0))
         tree.append(_dependency(field, parent, table, smoothed / smoothed.sum(axis=1, keepdims=True)))
@@ -124,7 +140,7 @@ def _dependency(field: str, parent: str, table: np.ndarray, probabilities: np.nd
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    return (counts + 1 / _N_LEVELS) / (counts.sum() + 1)
+    return (counts + 1 / len(counts)) / (counts.sum() + 1)
 
 
 def _mutual_information(table: np.ndarray) -> float:

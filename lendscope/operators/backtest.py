@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions.dates import months_apart
 from lendscope.functions.money import total_amount
 from lendscope.functions.values import clip
 from lendscope.operators.joins import lookup_join
@@ -18,9 +21,11 @@ from lendscope.scratch import materialize
 _LARGEST_CUTOFF = 9e18
 
 
-def with_outcomes(loans: DataFrame, outcomes: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``defaulted`` from a table with one row per loan id. An inner join keeps only the decided loans."""
-    decided = outcomes.where(F.isnotnull("loan_id") & F.isnotnull("defaulted")).select("loan_id", "defaulted")
+def with_outcomes(
+    loans: DataFrame, outcomes: DataFrame, how: str = "left", columns: Sequence[str] = ("defaulted",)
+) -> DataFrame:
+    """Add columns of the outcomes, which have one row per loan id. An inner join keeps only the decided loans."""
+    decided = outcomes.where(F.isnotnull("loan_id") & F.isnotnull("defaulted")).select("loan_id", *columns)
     return lookup_join(loans, decided, ["loan_id"], how)
 
 
@@ -40,6 +45,30 @@ def default_rates(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def vintage_curves(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each start quarter, the share of its loans that default within so many months (Kaplan and Meier, 1958).
+
+    A plain default rate flatters young loans, which have had less time to default. Here a sound loan counts
+    only up to its last review, so quarters can be compared at equal age. Outcomes from before the start are left out.
+    """
+    start, observed = F.col("start_date"), F.col("observed_on")
+    exits = (
+        with_outcomes(loans, outcomes, "inner", ["defaulted", "observed_on"])
+        .where(observed >= start)
+        .groupBy(F.trunc(start, "quarter").alias("quarter"), months_apart(start, observed).alias("months_on_book"))
+        .agg(F.count("*").alias("n_exits"), F.count_if("defaulted").alias("n_defaults"))
+    )
+    vintage = Window.partitionBy("quarter")
+    survival = F.product(1 - F.col("n_defaults") / F.col("n_at_risk")).over(vintage.orderBy("months_on_book"))
+    return exits.withColumn("n_at_risk", F.sum("n_exits").over(vintage.orderBy(F.desc("months_on_book")))).select(
+        F.format_string("%04d-Q%d", F.year("quarter"), F.quarter("quarter")).alias("start_quarter"),
+        "months_on_book",
+        "n_at_risk",
+        "n_defaults",
+        (1 - survival).alias("cumulative_default_rate"),
+    )
+
+
 def discrimination(scored: DataFrame, outcomes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The exact area under the ROC curve and Kolmogorov-Smirnov distance of the score and of each weighted factor.
 

@@ -16,14 +16,21 @@ from lendscope.functions.dates import SECONDS_PER_HOUR, month_label, month_of, u
 from lendscope.functions.risk import category_name, category_order
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.scoring import score
-from lendscope.operators.shaping import as_rows
+from lendscope.operators.shaping import as_rows, window_per_id
 from lendscope.operators.totals import TOTALS, add_up_totals, figures_of_totals, loan_totals
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.scratch import materialize
 
+NOT_IN_BOOK = "Not in book"
+
 _DELETED = 0
 
 
+def is_insert() -> Column:
+    """Whether a change announces a new loan."""
+    return F.col("change_type") == "insert"
+
+
 def is_delete() -> Column:
     """Whether a change removes its loan. Any other change replaces or adds it."""
     return F.col("change_type") == "delete"
@@ -48,6 +55,35 @@ def batches_by_receipt(changes: DataFrame, n_batches: int) -> list[DataFrame]:
     return [changes.where((received_at >= start) & (received_at < stop)) for start, stop in pairwise(limits)]
 
 
+def migration_matrix(book: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many loans the feed moves from each category to each other, and what share of their old category that is.
+
+    A loan starts in the worst category of its rows. New loans come from ``NOT_IN_BOOK``, and deleted ones go there.
+    """
+    opening = (
+        score(book.where(F.isnotnull("loan_id")), rules)
+        .groupBy("loan_id")
+        .agg(F.max(category_order(F.col("risk_category"))).alias("before"))
+    )
+    states = score(changes, rules).select("loan_id", "changed_at", "update_id", _state().alias("after"))
+    moves = (
+        opening.join(latest_changes(states), "loan_id", "full")
+        .groupBy(F.coalesce("before", F.lit(_DELETED)).alias("before"), F.coalesce("after", "before").alias("after"))
+        .agg(F.count("*").alias("n_loans"))
+    )
+
+    def label(state: str) -> Column:
+        return F.when(F.col(state) == _DELETED, NOT_IN_BOOK).otherwise(category_name(F.col(state)))
+
+    share = F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy("before"))
+    return moves.select(
+        label("before").alias("from_category"),
+        label("after").alias("to_category"),
+        "n_loans",
+        share.alias("loan_share"),
+    )
+
+
 def category_history(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The periods in which each loan kept its risk category. A delete ends a period and starts none.
 
@@ -55,14 +91,13 @@ def category_history(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     each hour. Only the first and last run of an hour can go on in another one, and only those meet
     in the loan's own task.
     """
-    state = F.when(is_delete(), _DELETED).otherwise(category_order(F.col("risk_category")))
     moments = (
         score(changes.where(F.isnotnull("loan_id")), rules)
         .groupBy("loan_id", F.col("changed_at").alias("valid_from"))
-        .agg(F.max_by(state, "update_id").alias("state"))
+        .agg(F.max_by(_state(), "update_id").alias("state"))
         .withColumns({"hour": F.floor(F.unix_seconds("valid_from") / SECONDS_PER_HOUR), "n_changes": F.lit(1)})
     )
-    timeline = Window.partitionBy("loan_id", "hour").orderBy("valid_from")
+    timeline = Window.partitionBy("hour", "loan_id").orderBy("valid_from")
     runs = _merge_runs(moments.withColumn("valid_to", F.lead("valid_from").over(timeline)), timeline)
 
     is_inner_run = (F.col("run") > 1) & F.isnotnull("valid_to")
@@ -73,6 +108,11 @@ def category_history(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return periods.select("loan_id", "valid_from", "valid_to", category, "n_changes")
 
 
+def _state() -> Column:
+    """The ``category_order`` in which a scored change leaves its loan, or ``_DELETED``."""
+    return F.when(is_delete(), _DELETED).otherwise(category_order(F.col("risk_category")))
+
+
 def _merge_runs(spans: DataFrame, timeline: WindowSpec) -> DataFrame:
     """Merge each span into the one before it on the timeline, if that has the same state and ends where it starts."""
     goes_on = (F.lag("state").over(timeline) == F.col("state")) & (
@@ -135,7 +175,7 @@ def _versions_by_month(scored_changes: DataFrame, effective_months: Mapping[str,
         "changed_at", "update_id", is_delete().alias("deleted"), "loan_amount", "risk_score", "loan_duration_days"
     )
     bases = as_rows({"basis": basis, "added": month} for basis, month in effective_months.items())
-    timeline = Window.partitionBy("loan_id", "basis").orderBy("added")
+    timeline = window_per_id("loan_id", "basis").orderBy("added")
     return (
         scored_changes.select("loan_id", version.alias("version"), bases)
         .groupBy("loan_id", "basis", "added")

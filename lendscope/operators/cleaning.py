@@ -52,8 +52,12 @@ def standardize(loans: DataFrame) -> DataFrame:
 
 
 def _standard_id(text: Column, id_format: IdFormat) -> Column:
-    digits = F.regexp_extract(text, rf"\A *(?i:{id_format.prefix})?(?:0(?=[0-9]))*+([0-9]+) *\z", 1)
-    return F.coalesce(format_id(F.nullif(digits, F.lit("")), id_format), text)
+    prefix, width = id_format.prefix, len(id_format.prefix) + id_format.digits
+    # Most ids would stay as they are whatever follows their prefix, and are spared the regular expression.
+    fits = (F.length(text) == width) | ((F.length(text) > width) & ~text.startswith(f"{prefix}0"))
+    stays = text.startswith(prefix) & fits & ~text.endswith(" ")
+    digits = F.regexp_extract(text, rf"\A *(?i:{prefix})?(?:0(?=[0-9]))*+([0-9]+) *\z", 1)
+    return F.when(stays, text).otherwise(F.coalesce(format_id(F.nullif(digits, F.lit("")), id_format), text))
 
 
 def _standard_label(text: Column, labels: tuple[str, ...]) -> Column:

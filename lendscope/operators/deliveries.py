@@ -122,6 +122,21 @@ def validate_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat, line for line, one whose name sorts earlier. Loading both would count their loans twice.
+
+    Files are compared by a 128-bit fingerprint to which each line adds its part wherever it lies, so no
+    file is gathered and no two are paired. Files with only a header are left out.
+    """
+    content = ["n_lines", "fingerprint"]
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (1, 2))
+    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.array(*halves).alias("fingerprint"))
+    files = materialize(files.where(F.col("n_lines") > 1))
+    repeated = files.groupBy(*content).agg(F.min("file_name").alias("original_name"), F.count("*").alias("n_files"))
+    copies = lookup_join(files, materialize(repeated.where(F.col("n_files") > 1)), content, "inner")
+    return copies.where(F.col("file_name") != F.col("original_name")).select("file_name", "original_name", "n_lines")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's (file_name, header_no, header), the last as an array of column names."""
     names = header_names(F.col("header_text")).alias("header")

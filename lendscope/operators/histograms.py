@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.values import constants, finite, named
+from lendscope.functions.values import finite, named
 from lendscope.operators.shaping import as_rows, with_buckets
 
 T = TypeVar("T")
@@ -88,7 +88,7 @@ class Histogram:
         return self._middle(nearest, farthest)
 
     def _middle(self, lows: np.ndarray, highs: np.ndarray) -> float:
-        return sum(self._select((self.n_values + offset) // 2, lows, highs) / 2 for offset in (1, 2))
+        return sum(self._select((self.n_values + offset) // 2, lows, highs) for offset in (1, 2)) / 2
 
     def _select(self, position: int, lows: np.ndarray, highs: np.ndarray) -> float:
         """The so-manyth smallest of some quantity, given its lowest and highest possible value in each bin."""
@@ -148,7 +148,8 @@ def refine_histograms(table: DataFrame, splits: Mapping[str, Split]) -> dict[str
         edges[f"_cut_{number}"] = (_value(name), least)
         new_bins[name] = _part_number(_value(name), F.col(f"_cut_{number}") - 1, least, greatest, parts)
     found = _measure_bins(with_buckets(table, edges), new_bins)
-    return {name: Histogram(np.vstack([old.bins[n_parts == 0], found[name]])) for name, (old, n_parts) in splits.items()}
+    uncut = {name: histogram.bins[n_parts == 0] for name, (histogram, n_parts) in splits.items()}
+    return {name: Histogram(np.vstack([uncut[name], found[name]])) for name in splits}
 
 
 def _value(name: str) -> Column:
@@ -163,7 +164,7 @@ def _bin_by_magnitude(value: Column) -> Column:
 def _part_number(value: Column, cut: Column, least: np.ndarray, greatest: np.ndarray, n_parts: np.ndarray) -> Column:
     """The number of a value's part, counted through all cut bins; null outside them. A greatest value is set apart."""
     first_numbers = np.cumsum(n_parts + 1) - (n_parts + 1)
-    low, high, parts, first = (F.get(constants(figures), cut) for figures in (least, greatest, n_parts, first_numbers))
+    low, high, parts, first = (F.get(F.lit(figures), cut) for figures in (least, greatest, n_parts, first_numbers))
     return F.when(value <= high, first + F.floor((value - low) / (high - low) * parts))
 
 

@@ -39,10 +39,14 @@ class HotKeys:
         hot = salt_counts.where(F.col("_n_salts") > _SALTS_PER_TASK / 2)
         return cls(on, small_table(spark, hot.collect(), hot.schema))
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row's key is hot."""
+        return self._with_salt_count(rows).withColumn(name, F.col("_n_salts") > 1).drop("_n_salts")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, and all the others."""
-        marked, is_hot = self._with_salt_count(rows), F.col("_n_salts") > 1
-        return marked.where(is_hot).drop("_n_salts"), marked.where(~is_hot).drop("_n_salts")
+        marked, is_hot = self.mark(rows, "_is_hot"), F.col("_is_hot")
+        return marked.where(is_hot).drop(is_hot), marked.where(~is_hot).drop(is_hot)
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
         """Add a ``SALT`` that spreads the rows of each hot key."""

@@ -42,7 +42,7 @@ def with_group_moments(table: DataFrame, columns: Sequence[str], by: str) -> tup
 
 @dataclass(frozen=True)
 class Covariance:
-    """The joint spread of a few columns. ``products`` sums, for each two, the products of their offsets from the mean."""
+    """The joint spread of a few columns. ``products`` sums the products of each two columns' centred values."""
 
     n_rows: int
     least: np.ndarray

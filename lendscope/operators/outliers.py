@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.statistics import Moments
@@ -25,20 +25,22 @@ DEVIATIONS_PER_MAD = 1.4826
 SQUARED_DISTANCE_LIMIT = 16.25
 
 
-def outlying_values(
-    table: DataFrame, moments: Mapping[str, Moments], sigmas: float, keep: Sequence[str]
-) -> DataFrame:
+def has_outlier(moments: Mapping[str, Moments], sigmas: float) -> Column:
+    """Whether a row holds an outlier in any of the columns."""
+    return any_of(moments[name].is_outlier(F.col(name), sigmas) for name in moments)
+
+
+def outlying_values(table: DataFrame, moments: Mapping[str, Moments], sigmas: float, keep: Sequence[str]) -> DataFrame:
     """A row of (``keep``, column_name, column_value, z_score) for each outlier. Also works on a stream."""
-    outlying = {name: moments[name].is_outlier(F.col(name), sigmas) for name in moments}
     values = as_rows(
         {
             "column_name": name,
             "column_value": F.col(name).cast("double"),
-            "z_score": F.when(outlying[name], moments[name].z_score(F.col(name))),
+            "z_score": F.when(usual.is_outlier(F.col(name), sigmas), usual.z_score(F.col(name))),
         }
-        for name in moments
+        for name, usual in moments.items()
     )
-    return table.where(any_of(outlying.values())).select(*keep, values).where(F.isnotnull("z_score"))
+    return table.where(has_outlier(moments, sigmas)).select(*keep, values).where(F.isnotnull("z_score"))
 
 
 def outliers_within(loans: DataFrame, group: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scored book cut by its dimensions and followed over time.
 
-Windows here run over months or month ends, so the calendar bounds them however large the book is.
+The windows over time run over months, so the calendar bounds them however large the book is.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.dates import month_label, month_of, months_apart
 from lendscope.functions.money import money_sum, total_amount
 from lendscope.functions.values import names_where
+from lendscope.operators.hot_keys import HotKeys
 from lendscope.operators.shaping import one_row_per_month, window_per_id
 
 CUBE_DIMENSIONS = ("risk_category", "loan_purpose", "payment_frequency", "start_year")
@@ -51,7 +52,7 @@ def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
     )
     n_first = F.col("n_rows") * F.bit_get("first_in", "subset")
     cells = (
-        _with_first_appearances(customer_cells, dimensions)
+        _with_first_appearances(HotKeys.of(scored, ["customer_id"]).mark(customer_cells, "is_pooled"), dimensions)
         .groupBy("widespread_customer", "first_in", *dimensions)
         .agg(F.count("*").alias("n_rows"), *added_up)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
@@ -73,11 +74,12 @@ def portfolio_cube(scored: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
 def _with_first_appearances(customer_cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Add ``first_in``, with a bit for each subset of the dimensions in which no earlier row of the customer is equal.
 
-    A customer with more than a few rows gets no bits, but its id as ``widespread_customer``.
+    A customer with more than a few rows gets no bits, but its id as ``widespread_customer``. So does one
+    that ``is_pooled``, whose rows are not even brought together.
     """
     subsets = range(2 ** len(dimensions))
     subsets_within = F.lit([sum(2**inner for inner in subsets if inner & outer == inner) for outer in subsets])
-    customer = window_per_id("customer_id").orderBy(*dimensions)
+    customer = window_per_id("customer_id", F.when(F.col("is_pooled"), F.xxhash64(*dimensions))).orderBy(*dimensions)
     earlier_cells = {f"earlier_{back}": F.lag("cell", back).over(customer) for back in range(1, _FEW_CELLS)}
 
     seen_in = F.lit(0).cast("bigint")
@@ -86,7 +88,7 @@ def _with_first_appearances(customer_cells: DataFrame, dimensions: Sequence[str]
         seen_in = seen_in.bitwiseOR(F.when(F.isnotnull(earlier), F.get(subsets_within, equal)).otherwise(0))
 
     n_cells = F.count("*").over(customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_ordinary = F.isnotnull("customer_id") & (F.col("n_cells") <= _FEW_CELLS)
+    is_ordinary = F.isnotnull("customer_id") & ~F.col("is_pooled") & (F.col("n_cells") <= _FEW_CELLS)
     return (
         customer_cells.withColumn("cell", F.struct(*dimensions))
         .withColumns({**earlier_cells, "n_cells": n_cells})

@@ -56,7 +56,7 @@ def with_buckets(table: DataFrame, buckets: Mapping[str, tuple[Column, Iterable[
     return bucketed.withColumns({name: F.col(name).cast("int") for name in buckets})
 
 
-def window_per_id(name: str, *others: str) -> WindowSpec:
+def window_per_id(name: str, *others: Column | str) -> WindowSpec:
     """A window over the rows that share an id.
 
     Spark sorts quickly only by the first eight bytes of the first key, and ids all start alike. So their hash leads.

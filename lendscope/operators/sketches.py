@@ -27,10 +27,11 @@ def approximate_quantiles(
     scored: DataFrame, columns: Sequence[str], percent_points: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
     """Percentiles of each column per category and overall. Each is a value of the column, within 0.1% of its rank."""
+    values = {name: F.col(name).cast("double") for name in columns}
     sketches = (
         _with_lane(scored)
         .groupBy("risk_category", "lane")
-        .agg(*(F.kll_sketch_agg_double(F.col(name).cast("double"), _QUANTILE_SKETCH_SIZE).alias(name) for name in columns))
+        .agg(*(F.kll_sketch_agg_double(values[name], _QUANTILE_SKETCH_SIZE).alias(name) for name in columns))
         .unpivot("risk_category", list(columns), "column_name", "sketch")
     )
     merged = (

@@ -81,11 +81,9 @@ def row_checks(table: DataFrame, rules: Rules = DEFAULT_RULES) -> RowChecks:
     typed = with_loan_types(table)
     numeric = {field.name for field in typed.schema if isinstance(field.dataType, NumericType)}
     moments = table_moments(typed, [name for name in rules.numerical_fields if name in numeric])
-    return RowChecks(
-        table,
-        nulls={name: F.isnull(_checked_value(table, name)) for name in rules.required_fields},
-        outliers={name: moments[name].is_outlier(_checked_value(table, name), rules.outlier_sigmas) for name in moments},
-    )
+    nulls = {name: F.isnull(_checked_value(table, name)) for name in rules.required_fields}
+    outliers = {name: moments[name].is_outlier(_checked_value(table, name), rules.outlier_sigmas) for name in moments}
+    return RowChecks(table, nulls, outliers)
 
 
 def validate(table: DataFrame, rules: Rules = DEFAULT_RULES) -> Validation:

@@ -72,6 +72,7 @@ def process_loans(
 
     Raises:
         ValueError: For an unsupported suffix, overlapping paths or an absent weighted column.
+        FileExistsError: If an output folder holds anything but earlier output.
         ValidationError: If the gate is ``Gate.FAIL`` and the input does not pass.
     """
     gate = Gate(gate)

@@ -15,6 +15,7 @@ from lendscope.plans.loan_store import LoanStore
 from lendscope.plans.stored_totals import StoredTotals
 from lendscope.queries.inputs import delivery_folder
 from lendscope.scratch import scratch_folder
+from lendscope.session import spread_out
 from lendscope.sources.files import save_table
 from lendscope.sources.tables import read_table, table_path
 from lendscope.streaming import feed
@@ -49,6 +50,11 @@ def risk_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(history, f"{scratch_folder(spark)}/category_history.parquet")
 
 
+def risk_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed has moved loans between the risk categories, and into and out of the book."""
+    return changes.migration_matrix(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_updates"))
+
+
 def summary_as_of_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's totals at past month ends, as known at the time and as restated by late changes."""
     book, updates = read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_updates")
@@ -102,7 +108,7 @@ def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_store(spark: SparkSession, data_dir: str) -> LoanStore:
     store = LoanStore(spark, f"{scratch_folder(spark)}/processed_loans")
-    store.create(read_table(spark, data_dir, "loans"))
+    store.create(spread_out(read_table(spark, data_dir, "loans")))
     return store
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.operators import duplicates, outliers, quality, validation
+from lendscope.operators import duplicates, integrity, outliers, quality, validation
 from lendscope.rules import Rules
 from lendscope.schema import NUMBER_COLUMNS
 from lendscope.sources.tables import read_table
@@ -87,3 +87,13 @@ def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def iterative_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each column when outliers are removed until none is left."""
     return outliers.trim_outliers(read_table(spark, data_dir, "loans"))
+
+
+def feed_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose changes are out of sequence, such as an update after a delete or without any insert."""
+    return integrity.feed_faults(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_updates"))
+
+
+def outcome_label_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes that match no loan or several rows, or that were observed before their loan started."""
+    return integrity.outcome_faults(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_outcomes"))

@@ -33,6 +33,11 @@ def validate_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.validate_files(read_table(spark, data_dir, "loan_csv_lines"))
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that were sent again under another name, each with the name of the original."""
+    return deliveries.resent_files(read_table(spark, data_dir, "loan_csv_lines"))
+
+
 def standardize_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book with ids, labels and numbers in their documented formats."""
     return cleaning.standardize(read_table(spark, data_dir, "loans"))

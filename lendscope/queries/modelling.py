@@ -65,6 +65,13 @@ def binned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.learn_scorecard(loans, read_table(spark, data_dir, "loan_outcomes")).report(spark)
 
 
+def scorecard_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's points on that scorecard, and the fields that cost it the most, to explain a decision."""
+    loans = single_row_loans(read_table(spark, data_dir, "loans"))
+    card = scorecard.learn_scorecard(loans, read_table(spark, data_dir, "loan_outcomes"))
+    return card.apply(loans).select("loan_id", "scorecard_points", "default_probability", "reasons")
+
+
 def unusual_loan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the book, ranked by how strange its numbers, dates and labels are together."""
     return strangeness.rank_by_strangeness(read_table(spark, data_dir, "loans"))

@@ -60,3 +60,8 @@ def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
 def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans, amount and default rate that each candidate threshold would let through."""
     return backtest.cutoff_tradeoff(scored_book(spark, data_dir), read_table(spark, data_dir, "loan_outcomes"))
+
+
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How defaults build up over the life of each start quarter's loans, comparable at equal age."""
+    return backtest.vintage_curves(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_outcomes"))

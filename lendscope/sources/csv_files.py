@@ -112,4 +112,5 @@ def _schema_of(headers: DataFrame) -> StructType:
     found = [row.name for row in ordered.take(_MOST_COLUMNS + 1)] or LOAN_COLUMNS
     if len(found) > _MOST_COLUMNS:
         raise ValueError(f"The headers name more than {_MOST_COLUMNS} columns; give a schema to choose among them")
-    return StructType([LOAN_SCHEMA[name] if name in LOAN_COLUMNS else StructField(name, StringType()) for name in found])
+    fields = [LOAN_SCHEMA[name] if name in LOAN_COLUMNS else StructField(name, StringType()) for name in found]
+    return StructType(fields)

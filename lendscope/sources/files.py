@@ -1,15 +1,15 @@
 """Loading and saving tables, with the format taken from the path's suffix.
 
-Every ``save_`` function replaces earlier output, including what a stopped run left behind, and
-returns the table as read back from its files.
+Every ``save_`` function replaces earlier output, including what a stopped run left behind, but refuses
+a folder that holds other files. It returns the table as read back from its files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lendscope.sources.csv_files import CSV_DIALECT, CsvOptions, read_csv
-from lendscope.sources.paths import escape_glob
+from lendscope.sources.paths import escape_glob, require_replaceable
 
 CSV, PARQUET = FORMATS = ("csv", "parquet")
 _CODECS = {"gz": "gzip", "bz2": "bzip2", "snappy": "snappy", "lz4": "lz4", "zst": "zstd"}
@@ -41,7 +41,7 @@ def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -
 
     CSV keeps outer spaces, quotes and line breaks in text. Only empty text comes back as null.
     """
-    writer = table.write.mode("overwrite")
+    writer = replacing_writer(table, path)
     reader = table.sparkSession.read.schema(table.schema)
     codec = _split_suffixes(path)[1]
     if table_format(path, file_format) == PARQUET:
@@ -55,10 +55,20 @@ def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -
 
 def save_json(table: DataFrame, path: str) -> DataFrame:
     """Save a table as JSON records, one per line, with explicit nulls and dates as ``yyyy-MM-dd``."""
-    table.write.mode("overwrite").json(path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
+    replacing_writer(table, path).json(path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
     return table.sparkSession.read.schema(table.schema).json(escape_glob(path))
 
 
+def replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at a path.
+
+    Raises:
+        FileExistsError: If the path is a folder that holds other files.
+    """
+    require_replaceable(table.sparkSession, path)
+    return table.write.mode("overwrite")
+
+
 def _split_suffixes(path: str) -> tuple[str, str | None]:
     """A path's format suffix (empty if it has none), and the codec that a further suffix names."""
     _, *suffixes = path.rstrip("/").rpartition("/")[2].lower().split(".")

@@ -8,6 +8,9 @@ from itertools import permutations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Matches the names that Spark's writers never give: they make only ``part-*``, ``_*`` and ``.*``.
+_FOREIGN_NAME = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches only this path. Spark's readers take every path as a pattern."""
@@ -41,6 +44,16 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"The paths {outer} and {inner} overlap")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but earlier output, so that a mistyped path costs nobody their files.
+
+    Raises:
+        FileExistsError: If the folder holds a file or folder that Spark did not name.
+    """
+    if foreign := matching_paths(spark, f"{escape_glob(path)}/{_FOREIGN_NAME}"):
+        raise FileExistsError(f"Not replacing {path}, because {foreign[0]} is not the output of an earlier run")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

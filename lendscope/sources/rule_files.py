@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from lendscope.rules import Rules
 from lendscope.session import small_table
+from lendscope.sources.files import replacing_writer
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def load_rules(spark: SparkSession, path: str) -> Rules:
 def save_rules(spark: SparkSession, rules: Rules, path: str) -> None:
     """Save rules as JSON for ``load_rules``, replacing earlier ones."""
     document = small_table(spark, [(json.dumps(asdict(rules), indent=2),)], "value string")
-    document.write.mode("overwrite").text(path)
+    replacing_writer(document, path).text(path)
 
 
 def _parse_yaml(text: str) -> dict[str, Any]:

@@ -5,6 +5,10 @@ They set no watermark: a change counts however late it comes, and only once howe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.functions.dates import utc_date
 from lendscope.functions.money import total_amount
 from lendscope.functions.values import any_null
-from lendscope.operators.changes import is_delete
+from lendscope.operators.changes import is_delete, is_insert
 from lendscope.operators.cleaning import null_non_finite
 from lendscope.operators.moments import table_moments
-from lendscope.operators.outliers import outlying_values
+from lendscope.operators.outliers import has_outlier, outlying_values
 from lendscope.operators.scoring import SCORE_COLUMNS, score
 from lendscope.plans.stored_totals import StoredTotals
 from lendscope.rules import DEFAULT_RULES, Rules
@@ -33,6 +37,20 @@ def read_feed(spark: SparkSession, path: str, settings: StreamSettings) -> DataF
     return settings.reader(spark).schema(CHANGE_SCHEMA).parquet(as_pattern(path))
 
 
+def without_redeliveries(changes: DataFrame) -> DataFrame:
+    """Let each ``update_id`` of a stream through once.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a storm of redeliveries of one change would
+    all go to one task. The copies within each Arrow batch are therefore dropped where they are read.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return changes.mapInArrow(first_copies, changes.schema).dropDuplicates(["update_id"])
+
+
 def score_changes(
     feed: DataFrame, table_path: str, settings: StreamSettings, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
@@ -40,7 +58,7 @@ def score_changes(
     scored = score(feed.where(~is_delete()), rules).select(
         "update_id", "loan_id", "changed_at", *SCORE_COLUMNS, (~any_null(rules.required_fields)).alias("is_complete")
     )
-    return settings.append_to(scored.dropDuplicates(["update_id"]), table_path)
+    return settings.append_to(without_redeliveries(scored), table_path)
 
 
 def alert_on_outliers(
@@ -48,10 +66,11 @@ def alert_on_outliers(
 ) -> StreamingQuery:
     """Append an alert for each incoming value beyond the book's outlier limits. Only alerts are kept as state."""
     moments = table_moments(null_non_finite(book), rules.numerical_fields)
-    changes = null_non_finite(feed.where(~is_delete()))
-    alerts = outlying_values(changes, moments, rules.outlier_sigmas, keep=["update_id", "loan_id"])
-    once = alerts.dropDuplicates(["update_id", "column_name"])
-    return settings.append_to(once.select("update_id", "column_name", "loan_id", "column_value", "z_score"), table_path)
+    changes = null_non_finite(feed.where(~is_delete()).select("update_id", "loan_id", *moments))
+    alarming = without_redeliveries(changes.where(has_outlier(moments, rules.outlier_sigmas)))
+    alerts = outlying_values(alarming, moments, rules.outlier_sigmas, keep=["update_id", "loan_id"])
+    columns = ["update_id", "column_name", "loan_id", "column_value", "z_score"]
+    return settings.append_to(alerts.select(columns), table_path)
 
 
 def validate_by_day(
@@ -67,7 +86,7 @@ def validate_by_day(
         (~is_delete() & any_null(rules.required_fields)).alias("incomplete"),
     )
     # Every delivery comes as a bare day, and every change once more with its id and flags.
-    rows = deliveries.dropDuplicates(["update_id"]).unionByName(deliveries.select("change_day"), True)
+    rows = without_redeliveries(deliveries).unionByName(deliveries.select("change_day"), allowMissingColumns=True)
     days = rows.groupBy("change_day").agg(
         F.count_if(F.isnull("update_id")).alias("n_received"),
         F.count("update_id").alias("n_changes"),
@@ -80,10 +99,9 @@ def track_originations(
     feed: DataFrame, report_path: str, settings: StreamSettings, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep a report of new lending and its high-risk share, in windows of seven UTC days that start daily."""
-    inserts = score(feed.where(F.col("change_type") == "insert"), rules)
+    inserts = score(feed.where(is_insert()), rules)
     windows = (
-        inserts.select("update_id", "changed_at", "loan_amount", "risk_score", "risk_category")
-        .dropDuplicates(["update_id"])
+        without_redeliveries(inserts.select("update_id", "changed_at", "loan_amount", "risk_score", "risk_category"))
         .groupBy(F.window("changed_at", f"{ORIGINATION_WINDOW_DAYS} days", "1 day").alias("window_start"))
         .agg(
             F.count("*").alias("n_loans"),
@@ -95,7 +113,9 @@ def track_originations(
     return settings.keep_current(windows.withColumn("window_start", utc_date("window_start.start")), report_path)
 
 
-def keep_book_live(feed: DataFrame, summary_path: str, settings: StreamSettings, totals: StoredTotals) -> StreamingQuery:
+def keep_book_live(
+    feed: DataFrame, summary_path: str, settings: StreamSettings, totals: StoredTotals
+) -> StreamingQuery:
     """Merge every batch into the store behind the totals, and publish them at the start and after each batch.
 
     The stream itself holds no state. Merging and refreshing do nothing the second time, so a batch

@@ -11,7 +11,14 @@ from pathlib import Path
 
 import pyarrow as pa
 
-from lendscope.schema import CHANGE_SCHEMA, LOAN_COLUMNS, LOAN_PURPOSES, LOAN_SCHEMA, NUMBER_COLUMNS, PAYMENT_FREQUENCIES
+from lendscope.schema import (
+    CHANGE_SCHEMA,
+    LOAN_COLUMNS,
+    LOAN_PURPOSES,
+    LOAN_SCHEMA,
+    NUMBER_COLUMNS,
+    PAYMENT_FREQUENCIES,
+)
 from tests.support import Record, change, loan, utc, write_parquet
 
 TEXT, NUMBER, WHOLE = pa.string(), pa.float64(), pa.int64()
@@ -40,9 +47,11 @@ SCHEMAS = {
     ),
 }
 
+NON_ASCII_IDS = ["LOAN٣", "\uffee", "😀"]
+NEARLY_STANDARD_IDS = ["CUST12345 ", "CUST1234567 ", "CUST12x456"]
 ODD_VALUES = {
-    "loan_id": ["", " loan7 ", "0000000012", "LOAN0", "LOAN123456789", "LOAN00000003\n", "LOAN٣", "\uffee", "😀", "UNKNOWN"],
-    "customer_id": ["", "cust5", " 42", "CUST", "CUST0000001", "LOAN000001"],
+    "loan_id": ["", " loan7 ", "0000000012", "LOAN0", "LOAN123456789", "LOAN00000003\n", *NON_ASCII_IDS, "UNKNOWN"],
+    "customer_id": ["", "cust5", " 42", "CUST", "CUST0000001", "LOAN000001", *NEARLY_STANDARD_IDS],
     "loan_amount": [0.0, -0.0, -250.5, 0.004, 2.675, 2.665, 1234.56785, 3300.0, 3700.0, 2_500_000.0],
     "interest_rate": [0.0, -1.0, 0.995, 15.005, 49.9],
     "start_date": [date(1970, 1, 1), date(2023, 1, 31), date(2024, 2, 29), date(2023, 12, 31)],
@@ -76,8 +85,8 @@ def awkward_tables(seed: int = 7, n_loans: int = 700) -> dict[str, list[Record]]
         "legacy_loans": [_as_legacy(draw, row) for row in loans[::3] + [dirty_loan(draw, 9_999) for _ in range(30)]],
         "loan_csv_lines": _csv_lines(draw, n_loans),
         "loan_outcomes": [
-            {"loan_id": loan_id, "observed_on": date(2024, 12, 31), "defaulted": draw.choice([True, False, False, None])}
-            for loan_id in [*draw.sample(loan_ids, len(loan_ids) * 3 // 4), "NO SUCH LOAN"]
+            _outcome(loan_id, draw.choice([True, False, False, None]), days_ago=number * 3)
+            for number, loan_id in enumerate([*draw.sample(loan_ids, len(loan_ids) * 3 // 4), "NO SUCH LOAN"])
         ],
         "config_rules": _config_rules(),
         "events": [
@@ -96,7 +105,7 @@ def uniform_tables() -> dict[str, list[Record]]:
         "loan_updates": [change(number, "delete", "2025-01-31 23:59:59", number) for number in range(613)],
         "legacy_loans": [{"loan_id": loans[0]["loan_id"]}],
         "loan_csv_lines": [{"file_name": "only_header.csv", "line_no": 1, "line_text": "loan_id"}],
-        "loan_outcomes": [{"loan_id": row["loan_id"], "observed_on": date(2024, 1, 1), "defaulted": False} for row in loans],
+        "loan_outcomes": [_outcome(row["loan_id"], False, days_ago=365) for row in loans],
         "config_rules": _config_rules(),
         "events": [{"event_id": 1, "value": 0.7}],
     }
@@ -131,12 +140,17 @@ def csv_line(cells: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return line.getvalue().replace("\r", " ").replace("\n", " ")
 
 
+def _outcome(loan_id: str, defaulted: bool | None, days_ago: int) -> Record:
+    return {"loan_id": loan_id, "observed_on": date(2024, 12, 31) - timedelta(days_ago), "defaulted": defaulted}
+
+
 def _changes(draw: random.Random, n_loans: int) -> list[Record]:
     changes = []
     for update_id in draw.sample(range(10 * n_loans), n_loans):
         row = dirty_loan(draw, n_loans // 4)
         change_type = draw.choice(["insert", "insert", "update", "update", "update", "delete", "DELETE"])
-        changed_at = utc("2025-01-31 20:00") + timedelta(minutes=5 * draw.randrange(80), days=draw.choice([0, 0, 9, 89]))
+        offset = timedelta(minutes=5 * draw.randrange(80), days=draw.choice([0, 0, 9, 89]))
+        changed_at = utc("2025-01-31 20:00") + offset
         delay = timedelta(hours=draw.choice([0, 0, -30, 24, 24.001, 700]))
         stamps = {"changed_at": changed_at, "received_at": changed_at + delay}
         values = {"loan_id": row["loan_id"]} if change_type == "delete" else row
@@ -178,6 +192,9 @@ def _csv_lines(draw: random.Random, n_loans: int) -> list[Record]:
         for text in texts:
             line_no += draw.choice([1, 1, 1, 3])
             lines.append({"file_name": file_name, "line_no": line_no, "line_text": text})
+    resent = [line for line in lines if line["file_name"] == "unknown_columns.csv"]
+    lines += [line | {"file_name": file_name} for file_name in ("resent.csv", "sent_again.csv") for line in resent]
+    lines += [line | {"file_name": "resent_in_part.csv"} for line in resent[:-1]]
     draw.shuffle(lines)
     return lines
 
@@ -198,4 +215,5 @@ def _config_rules() -> list[Record]:
         ("weightless", "risk_weights", "loan_amount", None),
         ("other", "colours", "loan_amount", None),
     ]
-    return [dict(zip(SCHEMAS["config_rules"].names, (-number, *entry), strict=True)) for number, entry in enumerate(entries)]
+    columns = SCHEMAS["config_rules"].names
+    return [dict(zip(columns, (-number, *entry), strict=True)) for number, entry in enumerate(entries)]

@@ -9,13 +9,16 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendscope.schema import CHANGE_SCHEMA, LOAN_SCHEMA
+from lendscope.scratch import materialize
 from lendscope.session import small_table
 
 Record = dict[str, Any]
@@ -90,6 +93,15 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(table: DataFrame) -> float:
+    sizes = [row["count"] for row in materialize(table).groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def area_under_curve(values: pd.Series, positive: pd.Series) -> float:
+    return (values.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in data_dir.glob("*.parquet"):
@@ -124,5 +136,5 @@ def _close(got: Any, wanted: Any) -> bool:
 
 def _sort_key(record: Record) -> tuple:
     values = [record[name] for name in sorted(record)]
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in values if type(value) is not float]
+    exact = [str(x.timestamp() if isinstance(x, datetime) else x) for x in values if type(x) is not float]
     return exact, [value is None for value in values], [value for value in values if type(value) is float]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from bisect import bisect_right
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
 import pytest
@@ -20,20 +20,17 @@ from lendscope.operators.ordering import medians, running_totals, value_counts
 from lendscope.scratch import materialize, shared_folder
 from lendscope.session import broadcast_limit, small_table
 from tests.awkward_tables import awkward_tables
-from tests.support import frame, physical_plan, records_of
+from tests.support import frame, largest_task_share, physical_plan, records_of
 
 
 def numbers(spark, values) -> DataFrame:
     return small_table(spark, [(value,) for value in values], "x double")
 
 
-def largest_task_share(table: DataFrame) -> float:
-    sizes = [row["count"] for row in materialize(table).groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize(("broadcast_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (50, "ShuffledHashJoin"), (10, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_if_small_and_joins_alike_either_way(spark, how, broadcast_bytes, strategy):
     keys, found = ["hot"] * 50 + [None, "a", "b"], {"hot": 1, None: 2, "a": 3, "unused": 4}
     rows = small_table(spark, [(key,) for key in keys], "key string")
@@ -72,7 +69,8 @@ def test_running_totals_are_exact_with_ties_and_spread_a_hot_value(strained_spar
 def test_medians_are_exact_in_every_group(spark):
     draw = random.Random(2)
     groups = {size: [float(round(draw.expovariate(0.01))) for _ in range(size)] for size in (1, 2, 3, 4, 999, 5_000)}
-    table = small_table(spark, [(size, x) for size, values in groups.items() for x in [*values, None]], "size int, x double")
+    rows = [(size, x) for size, values in groups.items() for x in [*values, None]]
+    table = small_table(spark, rows, "size int, x double")
     found = medians(materialize(value_counts(table, ["x"], by=["size"])), ["size"]).collect()
     assert sorted(map(tuple, found)) == [(size, size, statistics.median(values)) for size, values in groups.items()]
 
@@ -86,12 +84,30 @@ def test_money_sums_are_exact(spark, amounts, total):
 
 @pytest.mark.parametrize(
     ("amounts", "mean"),
-    [([0.01, 0.02], 0.02), ([0.02, 0.03], 0.02), ([-0.02, -0.03], -0.02), ([0.025] * 999 + [0.0251], 0.03), ([1e30], 1e30)],
+    [
+        ([0.01, 0.02], 0.02),
+        ([0.02, 0.03], 0.02),
+        ([-0.02, -0.03], -0.02),
+        ([0.025] * 999 + [0.0251], 0.03),
+        ([1e30], 1e30),
+    ],
 )
 def test_the_mean_in_cents_rounds_only_true_ties_to_even(spark, amounts, mean):
     assert numbers(spark, amounts).agg(mean_in_cents(F.col("x"))).first()[0] == mean
 
 
+def test_the_mean_in_cents_equals_decimal_arithmetic(spark):
+    draw = random.Random(3)
+    groups = [
+        [round(draw.uniform(-1, 3) * 10 ** draw.randrange(9), decimals) for _ in range(draw.choice([1, 2, 4, 7]))]
+        for decimals in draw.choices([2, 3, 5], k=3_000)
+    ]
+    table = small_table(spark, [(i, x) for i, group in enumerate(groups) for x in group], "i int, x double")
+    means = [mean for _, mean in sorted(table.groupBy("i").agg(mean_in_cents(F.col("x"))).collect())]
+    taken = [[Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for x in group] for group in groups]
+    assert means == [float((sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for group in taken]
+
+
 def test_a_ledger_forgets_what_was_taken_out(spark):
     ledger = Ledger("x")
     entries = ledger.entries(F.col("x"))
@@ -112,7 +128,9 @@ def test_standardizing_twice_changes_nothing_more(spark):
     assert records_of(standardize(once)) == records_of(once)
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("1024", 1024), ("10485760b", 10 << 20), ("64MB", 64 << 20)])
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("-1", -1), ("1024", 1024), ("10485760b", 10 << 20), ("64MB", 64 << 20)]
+)
 def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)

@@ -34,7 +34,12 @@ def archive(spark):
 
 @pytest.mark.parametrize(
     ("path", "expected"),
-    [("a.csv", "csv"), ("x.parquet/a.CSV.gz", "csv"), ("s3a://b/a.parquet/", "parquet"), ("a.snappy.parquet", "parquet")],
+    [
+        ("a.csv", "csv"),
+        ("x.parquet/a.CSV.gz", "csv"),
+        ("s3a://b/a.parquet/", "parquet"),
+        ("a.snappy.parquet", "parquet"),
+    ],
 )
 def test_the_suffix_names_the_format(path, expected):
     assert table_format(path) == expected
@@ -64,6 +69,16 @@ def test_a_saved_table_loads_unchanged_and_replaces_the_earlier_one(spark, tmp_p
     assert_same_records(records_of(load_table(spark, str(tmp_path / name))), loans)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "payments.csv", "partners.csv", "2024/part-0.csv"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    foreign = tmp_path / "a[1].csv" / name
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError, match="Not replacing"):
+        save_table(frame(spark, [loan()]), str(tmp_path / "a[1].csv"))
+    assert foreign.read_text() == "keep me"
+
+
 def test_csv_keeps_any_text(spark, tmp_path):
     texts = garbled_texts(["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\t", "é", "\0"], 2_000)
     loans = [loan(number, loan_id=text, loan_purpose=text) for number, text in enumerate(texts)]

@@ -98,7 +98,8 @@ def test_totals_catch_up_with_missed_merges_and_equal_a_rebuild(store, tmp_path,
     totals.refresh()
     merge(store, change(1, "update", "2025-01-01", 1, loan_amount=1e25), change(2, "insert", "2025-01-01", 4))
     store.compact()
-    merge(store, change(3, "update", "2025-01-02", 1, loan_amount=0.07), change(4, "update", "2025-01-02", 2, start_date=None))
+    undated = change(4, "update", "2025-01-02", 2, start_date=None)
+    merge(store, change(3, "update", "2025-01-02", 1, loan_amount=0.07), undated)
     merge(store, change(5, "update", "2025-01-03", 4, start_date=MAY, loan_amount=None, end_date=None))
     totals.refresh()
     assert_same_records(records_of(totals.read().drop("n_loans")), records_of(monthly_metrics(store.read())))

@@ -21,8 +21,9 @@ from lendscope.models.strangeness import rank_by_strangeness
 from lendscope.models.thresholds import natural_bands
 from lendscope.plans.training import forecast_defaults, publish_fitted_rules
 from lendscope.schema import LOAN_PURPOSES
+from lendscope.scratch import materialize
 from lendscope.session import small_table
-from tests.support import frame, loan, outcomes_frame
+from tests.support import area_under_curve, frame, loan, outcomes_frame
 
 FACTORS = list(DEFAULT_RULES.weighted_fields)
 NEW_YEAR = date(2024, 1, 1)
@@ -54,16 +55,13 @@ def book() -> pd.DataFrame:
 
 
 def loans_of(spark, table: pd.DataFrame, extra: list[dict] = ODD_ROWS):
-    return frame(spark, table.to_dict("records") + extra)
+    return materialize(frame(spark, table.to_dict("records") + extra))
 
 
 def outcomes_of(spark, table: pd.DataFrame):
     odd = [(row["loan_id"], True) for row in ODD_ROWS]
-    return outcomes_frame(spark, [*zip(table.loan_id, table.defaulted, strict=True), *odd, ("UNDECIDED", None)])
-
-
-def area_under_curve(values: pd.Series, defaulted: pd.Series) -> float:
-    return (values.rank()[defaulted].mean() - (defaulted.sum() + 1) / 2) / (~defaulted).sum()
+    decided = zip(table.loan_id, table.defaulted, strict=True)
+    return materialize(outcomes_frame(spark, [*decided, *odd, ("UNDECIDED", None)]))
 
 
 class TestRiskWeights:
@@ -275,6 +273,23 @@ class TestScorecard:
         assert area_under_curve(-scored.scorecard_points[held_out.index], held_out.defaulted) > baseline + 0.02
         assert scored.default_probability.mean() == pytest.approx(held_out.defaulted.mean(), abs=0.02)
 
+    def test_reasons_are_the_fields_that_cost_a_loan_the_most_points(self, spark, book, card):
+        def holds(band, value) -> bool:
+            if isinstance(value, str) or band.label == "missing or invalid":
+                return band.label == value
+            lower, upper = band.bounds
+            return (lower is None or lower <= value) and (upper is None or value < upper)
+
+        best = pd.DataFrame(card.bands).groupby("field").points.max()
+        rows = book[:200].assign(loan_duration_days=lambda b: [span.days for span in b.end_date - b.start_date])
+        rows = [*rows.to_dict("records"), {"loan_id": "BLANK", **dict.fromkeys(best.index, "missing or invalid")}]
+        found = {row.loan_id: row for row in card.apply(loans_of(spark, book[:200])).collect()}
+        for row in rows:
+            points = {band.field: band.points for band in card.bands if holds(band, row[band.field])}
+            losses = sorted((points[field] - best[field], field) for field in points if points[field] < best[field])
+            assert found[row["loan_id"]].scorecard_points == sum(points.values())
+            assert found[row["loan_id"]].reasons == ",".join(field for _, field in losses[:3])
+
 
 def test_planted_errors_rank_among_the_strangest_records(spark, book):
     usual = {"loan_amount": 8_000.0, "credit_score": 680.0, "interest_rate": 7.0, "debt_to_income_ratio": 0.4}
@@ -285,8 +300,8 @@ def test_planted_errors_rank_among_the_strangest_records(spark, book):
         loan(900_012, **usual | {"loan_purpose": "educatoin"}),
         loan(900_013, **usual | {"credit_score": 845.0, "interest_rate": 11.5, "payment_history_score": 99.0}),
     ]
-    ranked = rank_by_strangeness(loans_of(spark, book, [*ODD_ROWS, *planted, loan(900_014, **usual)]))
-    ranked = ranked.toArrow().to_pandas().set_index("loan_id")
+    in_memory = frame(spark, [*book.to_dict("records"), *ODD_ROWS, *planted, loan(900_014, **usual)])
+    ranked = rank_by_strangeness(in_memory).toArrow().to_pandas().set_index("loan_id")
 
     assert list(ranked.strangeness_rank) == list(ranked.strangeness.rank(method="min", ascending=False))
     found = ranked.loc[[row["loan_id"] for row in planted]]

@@ -65,8 +65,10 @@ def test_trimming_matches_a_plain_loop(spark):
 
 def test_trimming_stops_at_its_limit_and_copes_with_too_few_values(spark):
     values = 2.0 ** np.arange(40)
-    table = small_table(spark, [(x, x if x == 1 else None, None) for x in values.tolist()], "x double, one double, none double")
-    x, one, none = (row[1:] for row in trim_outliers(table, Rules(numerical_fields=table.columns), max_trims=3).collect())
+    rows = [(x, x if x == 1 else None, None) for x in values.tolist()]
+    table = small_table(spark, rows, "x double, one double, none double")
+    report = trim_outliers(table, Rules(numerical_fields=table.columns), max_trims=3)
+    x, one, none = (row[1:] for row in report.collect())
     assert x == pytest.approx(trimmed(values, max_trims=3))
     assert one == (1, 0, 0, 1.0, None, 1.0, 1.0)
     assert none == (0, 0, 0, None, None, None, None)

@@ -9,8 +9,9 @@ from lendscope import Gate, ValidationError, process_loans, save_table, score
 from lendscope.cli import SUCCESS, VALIDATION_FAILED, main
 from lendscope.plans.publish import publish_dashboard
 from lendscope.queries.processing import REDUCED_RULES
+from lendscope.streaming.inbox import CsvInbox
 from tests.awkward_tables import awkward_tables
-from tests.support import frame, loan, three_loan_extract
+from tests.support import change, changes_frame, frame, loan, three_loan_extract
 
 
 @pytest.fixture
@@ -102,3 +103,20 @@ def test_the_command_line_lists_and_runs_queries(spark, data_root, tmp_path, cap
     output = tmp_path / "result.parquet"
     assert main(["query", "risk_distribution", str(data_root / "sf0.001"), "--output", str(output)]) == SUCCESS
     assert pq.read_table(output).num_rows == 3
+
+
+def test_the_command_line_merges_changes_into_a_stored_book(spark, tmp_path):
+    book, store, export = (str(tmp_path / name) for name in ("book.parquet", "store", "current.parquet"))
+    save_table(frame(spark, [loan(1), loan(2)]), book)
+    for number, kind in ((2, "delete"), (3, "insert")):
+        batch = str(tmp_path / f"{kind}.parquet")
+        save_table(changes_frame(spark, [change(number, kind, "2025-01-01", number)]), batch)
+        assert main(["merge", batch, store, "--book", book, "--compact", "--export", export]) == SUCCESS
+    assert sorted(pq.read_table(export)["loan_id"].to_pylist()) == ["LOAN00000001", "LOAN00000003"]
+
+
+def test_the_command_line_works_off_an_inbox_once(spark, incomplete_csv, tmp_path):
+    table = str(tmp_path / "processed")
+    for _ in range(2):
+        assert main(["watch", incomplete_csv, table, str(tmp_path / "checkpoint")]) == SUCCESS
+    assert CsvInbox(spark, incomplete_csv, table).read().count() == 3

@@ -32,7 +32,8 @@ def test_adds_its_columns_after_the_input_in_the_order_of_the_weights(spark):
 
 def test_a_score_on_a_threshold_belongs_to_the_safer_category(spark):
     amounts = [30.0, math.nextafter(30, 31), 70.0, math.nextafter(70, 71)]
-    scored = score(frame(spark, [loan(loan_amount=amount) for amount in amounts]), Rules(risk_weights={"loan_amount": 1}))
+    loans = frame(spark, [loan(loan_amount=amount) for amount in amounts])
+    scored = score(loans, Rules(risk_weights={"loan_amount": 1}))
     assert [row.risk_category for row in scored.collect()] == ["Low Risk", "Medium Risk", "Medium Risk", "High Risk"]
 
 
@@ -64,7 +65,8 @@ def test_an_absent_weighted_column_is_named(spark):
 
 
 def test_scoring_neither_shuffles_nor_reads_unused_columns(spark, data_root):
-    plan = physical_plan(score(spark.read.parquet(str(data_root / "sf0.001/loans.parquet"))).select("loan_duration_days"))
+    loans = spark.read.parquet(str(data_root / "sf0.001/loans.parquet"))
+    plan = physical_plan(score(loans).select("loan_duration_days"))
     assert "Exchange" not in plan
     assert "struct<start_date:date,end_date:date>" in plan
 

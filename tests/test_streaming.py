@@ -65,7 +65,8 @@ def test_a_resumed_stream_neither_loses_nor_doubles_changes(spark, tmp_path, nam
 def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
-    query = feed.validate_by_day(feed.read_feed(spark, str(tmp_path / "feed"), settings), str(tmp_path / "days"), settings)
+    changes = feed.read_feed(spark, str(tmp_path / "feed"), settings)
+    query = feed.validate_by_day(changes, str(tmp_path / "days"), settings)
     try:
         write_parquet(tmp_path / "new.parquet", [change(1, "insert", "2025-01-01")] * 2, CHANGE_SCHEMA)
         (tmp_path / "new.parquet").rename(tmp_path / "feed/new.parquet")
@@ -79,6 +80,19 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark,
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    storm = [change(0, "insert", "2025-01-01")] * 5_000
+    others = [change(number, "insert", "2025-01-01", number) for number in range(1, 100)]
+    for part in range(2):
+        write_parquet(tmp_path / f"feed/{part}.parquet", storm + others[part::2], CHANGE_SCHEMA)
+    settings = StreamSettings(str(tmp_path / "checkpoint"))
+    query = feed.score_changes(feed.read_feed(spark, str(tmp_path / "feed"), settings), str(tmp_path / "out"), settings)
+    query.awaitTermination()
+
+    assert sorted(row.update_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(100))
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_inbox_appends_each_file_once_and_warns_of_incomplete_ones(spark, tmp_path, caplog):
     folder = tmp_path / "inbox"
     folder.mkdir()

@@ -29,7 +29,8 @@ def test_a_clean_table_passes_without_a_warning(spark, caplog):
 
 def test_an_untyped_column_of_nulls_fails_with_a_warning(spark, caplog):
     validation = validate(three_loan_extract(spark).withColumn("loan_amount", F.lit(None)), REDUCED_RULES)
-    assert (validation.passed, validation.null_counts["loan_amount"], validation.outliers["loan_amount"]) == (False, 3, 0)
+    assert not validation.passed
+    assert (validation.null_counts["loan_amount"], validation.outliers["loan_amount"]) == (3, 0)
     assert "loan_amount has 3 null(s)" in caplog.text
 
 
