@@ -19,6 +19,7 @@ from lendscope.queries.catalog import all_queries
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.session import get_session
 from lendscope.sources.csv_files import CsvOptions
+from lendscope.sources.csv_lines import restore_files
 from lendscope.sources.files import PARQUET, load_table, save_table
 from lendscope.sources.paths import require_apart
 from lendscope.sources.rule_files import load_rules
@@ -82,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help="keep looking this often, such as '1 minute'; by default end when done")
     watch.set_defaults(run=_watch)
 
+    restore = commands.add_parser("restore", help="write archived deliveries back out, to process them again")
+    restore.add_argument("archive", help="a .parquet table of file_name, line_no and line_text")
+    restore.add_argument("output", help="a new .csv folder")
+    restore.set_defaults(run=_restore)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the tables")
@@ -140,6 +146,11 @@ def _watch(arguments: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _restore(arguments: argparse.Namespace) -> int:
+    restore_files(load_table(get_session(), arguments.archive, file_format=PARQUET), arguments.output)
+    return SUCCESS
+
+
 def _query(arguments: argparse.Namespace) -> int:
     spark, query = get_session(), all_queries()[arguments.name]
     if arguments.output:

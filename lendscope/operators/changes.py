@@ -17,7 +17,7 @@ from lendscope.functions.risk import category_name, category_order
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.scoring import score
 from lendscope.operators.shaping import as_rows, window_per_id
-from lendscope.operators.totals import TOTALS, add_up_totals, figures_of_totals, loan_totals
+from lendscope.operators.totals import FIGURES, TOTALS, add_up_totals, loan_totals, with_figures
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.scratch import materialize
 
@@ -165,7 +165,8 @@ def month_end_summaries(book: DataFrame, changes: DataFrame, rules: Rules = DEFA
         .agg(F.bool_or("is_report").alias("is_report"), *add_up_totals())
         .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
         .where("is_report")
-        .select(month_label("month").alias("report_month"), "basis", *figures_of_totals())
+        .transform(with_figures)
+        .select(month_label("month").alias("report_month"), "basis", "n_loans", *FIGURES)
     )
 
 

@@ -14,7 +14,7 @@ from lendscope.operators.joins import fixed_width_bytes, lookup_join
 from lendscope.operators.moments import Covariance
 from lendscope.operators.ordering import running_totals, value_counts
 from lendscope.operators.shaping import aggregate_to_rows
-from lendscope.scratch import materialize, store_by
+from lendscope.scratch import materialize, stage
 from lendscope.session import small_table
 
 # The measures that the dashboard correlates.
@@ -65,7 +65,7 @@ def rank_correlations(table: DataFrame, columns: Sequence[str] = MEASURES) -> Da
     complete = table.select(*(F.col(name).cast("double") for name in columns)).where(~any_null(columns))
     counted = running_totals(materialize(value_counts(complete, columns)), "value", ["n"], by=["column_name"])
     rank = F.col("running_n") - (F.col("n") + F.col("total_n")) / 2
-    ranks = store_by(counted.select("column_name", "value", rank.alias("rank")), "column_name")
+    ranks = stage(counted.select("column_name", "value", rank.alias("rank")), "column_name")
     n_distinct = dict(ranks.groupBy("column_name").count().collect())
 
     ranked = complete

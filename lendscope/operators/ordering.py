@@ -22,6 +22,7 @@ from lendscope.session import shuffle_partitions
 _RANGES_PER_TASK = 32
 # Bounds the collected sample and the broadcast totals on any cluster.
 _MOST_RANGES = 100_000
+_LEAST_ROWS_PER_RANGE = 200
 _SAMPLES_PER_RANGE = 10
 
 
@@ -82,9 +83,10 @@ def _with_range(rows: DataFrame, order: str) -> DataFrame:
 
     The sample only balances the ranges; results are the same wherever the edges fall.
     """
-    wanted = min(shuffle_partitions(rows.sparkSession) * _RANGES_PER_TASK, _MOST_RANGES) * _SAMPLES_PER_RANGE
     values = rows.select(F.col(order).cast("double"))
-    sample = sorted(value for (value,) in values.sample(wanted / max(values.count(), wanted), seed=0).collect())
+    n_rows, tasks = values.count(), shuffle_partitions(rows.sparkSession)
+    wanted = min(tasks * _RANGES_PER_TASK, n_rows // _LEAST_ROWS_PER_RANGE + 1, _MOST_RANGES) * _SAMPLES_PER_RANGE
+    sample = sorted(value for (value,) in values.sample(wanted / max(n_rows, wanted), seed=0).collect())
     edges: list[float] = []
     for value in sample[::_SAMPLES_PER_RANGE]:
         following = math.nextafter(value, math.inf)

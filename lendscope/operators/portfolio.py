@@ -79,12 +79,13 @@ def _with_first_appearances(customer_cells: DataFrame, dimensions: Sequence[str]
     """
     subsets = range(2 ** len(dimensions))
     subsets_within = F.lit([sum(2**inner for inner in subsets if inner & outer == inner) for outer in subsets])
-    customer = window_per_id("customer_id", F.when(F.col("is_pooled"), F.xxhash64(*dimensions))).orderBy(*dimensions)
+    customer = window_per_id("customer_id", F.when(F.col("is_pooled"), F.xxhash64("cell"))).orderBy("cell")
     earlier_cells = {f"earlier_{back}": F.lag("cell", back).over(customer) for back in range(1, _FEW_CELLS)}
 
+    own = {name: F.col("cell")[name] for name in dimensions}
     seen_in = F.lit(0).cast("bigint")
     for earlier in map(F.col, earlier_cells):
-        equal = sum(F.equal_null(earlier[name], name).cast("int") * 2**bit for bit, name in enumerate(dimensions))
+        equal = sum(F.equal_null(earlier[name], own[name]).cast("int") * 2**bit for bit, name in enumerate(own))
         seen_in = seen_in.bitwiseOR(F.when(F.isnotnull(earlier), F.get(subsets_within, equal)).otherwise(0))
 
     n_cells = F.count("*").over(customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -92,6 +93,7 @@ def _with_first_appearances(customer_cells: DataFrame, dimensions: Sequence[str]
     return (
         customer_cells.withColumn("cell", F.struct(*dimensions))
         .withColumns({**earlier_cells, "n_cells": n_cells})
+        .withColumns(own)
         .withColumn("first_in", F.when(is_ordinary, F.bitwise_not(seen_in)).otherwise(0))
         .withColumn("widespread_customer", F.when(~is_ordinary, F.col("customer_id")))
     )

@@ -19,6 +19,7 @@ _TYPES = {
 }
 TOTALS = tuple(_TYPES)
 TOTALS_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TYPES.items())
+FIGURES = ("total_amount", "avg_risk_score", "avg_duration_days")
 
 
 def loan_totals(scored: DataFrame, *keys: Column | str, sign: Column | None = None) -> DataFrame:
@@ -42,11 +43,13 @@ def add_up_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
-def figures_of_totals() -> list[Column]:
-    """What a row of ``TOTALS`` says: the loan count, and a sum and two means that are null without values."""
-    return [
-        F.coalesce("n_loans", F.lit(0)).alias("n_loans"),
-        F.when(F.col("n_amounts") > 0, _AMOUNTS.balance()).alias("total_amount"),
-        F.try_divide(_SCORES.balance(), "n_scores").alias("avg_risk_score"),
-        F.try_divide("duration_sum", "n_durations").alias("avg_duration_days"),
-    ]
+def with_figures(totals: DataFrame) -> DataFrame:
+    """Add the ``FIGURES`` that rows of ``TOTALS`` stand for: a sum and two means, which are null without values."""
+    return totals.withColumns(
+        {
+            "n_loans": F.coalesce("n_loans", F.lit(0)),
+            "total_amount": F.when(F.col("n_amounts") > 0, _AMOUNTS.balance()),
+            "avg_risk_score": F.try_divide(_SCORES.balance(), "n_scores"),
+            "avg_duration_days": F.try_divide("duration_sum", "n_durations"),
+        }
+    )

@@ -12,7 +12,7 @@ from lendscope.operators.scoring import score
 from lendscope.operators.validation import Validation, split_incomplete, validate
 from lendscope.plans.publish import publish_dashboard, publish_summary
 from lendscope.rules import DEFAULT_RULES, Rules
-from lendscope.scratch import materialize
+from lendscope.scratch import stage
 from lendscope.session import run_together, spread_out
 from lendscope.sources.csv_files import CsvOptions
 from lendscope.sources.files import CSV, PARQUET, load_table, save_json, save_table, table_format
@@ -84,14 +84,14 @@ def process_loans(
     loans = load_table(spark, input_path, csv=csv)
     validates_output = gate is Gate.WARN and output_format == PARQUET
     if input_format == CSV and not validates_output:
-        loans = materialize(loans)
+        loans = stage(loans)
     accepted, rejected = split_incomplete(loans, rules) if gate is Gate.QUARANTINE else (loans, None)
     scored = score(accepted, rules)
 
     validation = validate(loans, rules) if gate is Gate.FAIL else None
     if validation and not validation.passed:
         raise ValidationError(validation)
-    written = save_table(spread_out(scored) if input_format == PARQUET else scored, output_path)
+    written = save_table(spread_out(scored) if (input_format, output_format) == (PARQUET, CSV) else scored, output_path)
     logger.info("Saved the scored loans of %s to %s", input_path, output_path)
 
     def publish_validation() -> Validation:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendscope.functions.dates import month_label
-from lendscope.operators.totals import TOTALS_SCHEMA, add_up_totals, figures_of_totals, loan_totals
+from lendscope.operators.totals import FIGURES, TOTALS_SCHEMA, add_up_totals, loan_totals, with_figures
 from lendscope.plans.loan_store import LoanStore
 from lendscope.sources.versions import VersionedTable
 
@@ -19,13 +19,15 @@ class StoredTotals:
     """Loan count, amount, mean score and mean duration per value of a text expression.
 
     Each version of the store is applied exactly once, and writes only the groups that it touches.
+    Beside its figures, a stored row holds the exact sums that later corrections start from.
     """
 
     def __init__(self, store: LoanStore, path: str, name: str, group: Column) -> None:
         self.store = store
         self._name = name
         self._group = group.alias(name)
-        schema = StructType.fromDDL(f"{name} string, version int, {TOTALS_SCHEMA}")
+        figures = ", ".join(f"{figure} double" for figure in FIGURES)
+        schema = StructType.fromDDL(f"{name} string, version int, {figures}, {TOTALS_SCHEMA}")
         self._table = VersionedTable(store.spark, path, schema)
 
     @classmethod
@@ -42,13 +44,14 @@ class StoredTotals:
         """Catch up with the store, also with merges that a stopped run did not get to apply."""
         applied, latest = self._table.latest_version(), self.store.version()
         if applied is None:
-            opening = loan_totals(self.store.read(latest), self._group)
+            opening = with_figures(loan_totals(self.store.read(latest), self._group))
             self._table.write_snapshot(latest, opening.withColumn("version", F.lit(latest)))
             return
         for version in range(applied + 1, latest + 1):
             moved = loan_totals(self.store.movements(version), self._group, sign=F.col("sign"))
-            together = self._current().unionByName(moved.withColumn("version", F.lit(version)))
-            updated = together.groupBy(self._name).agg(F.max("version").alias("version"), *add_up_totals())
+            together = self._current().drop(*FIGURES).unionByName(moved.withColumn("version", F.lit(version)))
+            sums = together.groupBy(self._name).agg(F.max("version").alias("version"), *add_up_totals())
+            updated = with_figures(sums)
             if version % _VERSIONS_PER_SNAPSHOT == 0:
                 self._table.write_snapshot(version, updated)
             else:
@@ -57,7 +60,7 @@ class StoredTotals:
     def read(self) -> DataFrame:
         """The stored figures of every group that has loans. Loans without a group are left out."""
         groups = self._current().where(F.isnotnull(self._name) & (F.col("n_loans") > 0))
-        return groups.select(self._name, *figures_of_totals()).fillna({"total_amount": 0.0})
+        return groups.select(self._name, "n_loans", *FIGURES).fillna({"total_amount": 0.0})
 
     def _current(self) -> DataFrame:
         rows = self._table.rows()

@@ -41,11 +41,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def store_by(table: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, as a Parquet folder per value of a column, for plans that each read only one of them."""
+def stage(table: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, as Parquet. That is slower to write, but each pass then reads only the part it needs."""
     spark = table.sparkSession
     folder = scratch_folder(spark)
-    table.write.partitionBy(column).parquet(folder)
+    table.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(table.schema).parquet(escape_glob(folder))
 
 

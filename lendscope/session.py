@@ -50,7 +50,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def spread_out(scan: DataFrame) -> DataFrame:
     """Share a scan's rows among the cores if it has far fewer tasks, as that of one compressed file has.
 
-    This pays before costly work per row, such as writing. A large input is returned as it is.
+    This pays before costly work per row, such as parsing or writing CSV. A large input is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * _IDLE_FACTOR <= cores else scan

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.deliveries import header_lines
 from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
-from lendscope.scratch import materialize
+from lendscope.scratch import materialize, stage
 from lendscope.sources.csv_files import delivery_name, scan_lines
 
 
@@ -20,8 +20,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in blocks by many tasks. The line counts of its earlier blocks turn a
     line's place in its block into its number, so the lines themselves are not shuffled.
     """
-    # Materialized so that counting and numbering see the files cut into the same blocks.
-    lines = materialize(scan_lines(spark, [path]))
+    # Staged so that counting and numbering see the files cut into the same blocks.
+    lines = stage(scan_lines(spark, [path]))
     first_line = F.regexp_extract("path", r"/first_line=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
     blocks = (
         lines.groupBy("path", "block")

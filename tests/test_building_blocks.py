@@ -6,6 +6,7 @@ import random
 import statistics
 from bisect import bisect_right
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from lendscope.functions.values import round_half_even
 from lendscope.operators.cleaning import standardize
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import medians, running_totals, value_counts
-from lendscope.scratch import materialize, shared_folder
+from lendscope.scratch import materialize, shared_folder, stage
 from lendscope.session import broadcast_limit, small_table
 from tests.awkward_tables import awkward_tables
 from tests.support import frame, largest_task_share, physical_plan, records_of
@@ -137,6 +138,15 @@ def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
     assert broadcast_limit(session) == limit
 
 
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(folder.glob("*/rdd-*"))
+    kept, staged = materialize(spark.range(5)), stage(spark.range(5))
+    assert set(folder.glob("*/rdd-*")) - checkpoints
+    assert all(str(folder) in path for path in staged.inputFiles())
+    assert sorted(kept.collect()) == sorted(staged.collect()) == spark.range(5).collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

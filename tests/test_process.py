@@ -5,13 +5,14 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from lendscope import Gate, ValidationError, process_loans, save_table, score
+from lendscope import Gate, ValidationError, load_table, process_loans, save_table, score
 from lendscope.cli import SUCCESS, VALIDATION_FAILED, main
 from lendscope.plans.publish import publish_dashboard
 from lendscope.queries.processing import REDUCED_RULES
+from lendscope.session import small_table
 from lendscope.streaming.inbox import CsvInbox
 from tests.awkward_tables import awkward_tables
-from tests.support import change, changes_frame, frame, loan, three_loan_extract
+from tests.support import LINES_SCHEMA, change, changes_frame, frame, loan, records_of, three_loan_extract
 
 
 @pytest.fixture
@@ -120,3 +121,10 @@ def test_the_command_line_works_off_an_inbox_once(spark, incomplete_csv, tmp_pat
     for _ in range(2):
         assert main(["watch", incomplete_csv, table, str(tmp_path / "checkpoint")]) == SUCCESS
     assert CsvInbox(spark, incomplete_csv, table).read().count() == 3
+
+
+def test_the_command_line_restores_archived_deliveries(spark, tmp_path):
+    archive, restored = str(tmp_path / "archive.parquet"), str(tmp_path / "restored.csv")
+    save_table(small_table(spark, [("a.csv", 2, "250.5"), ("a.csv", 1, "loan_amount")], LINES_SCHEMA), archive)
+    assert main(["restore", archive, restored]) == SUCCESS
+    assert records_of(load_table(spark, restored)) == [{"loan_amount": 250.5}]
