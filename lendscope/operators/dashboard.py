@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.dates import month_label, month_of
@@ -21,11 +21,12 @@ def risk_distribution(scored: DataFrame) -> DataFrame:
     counts = scored.groupBy("risk_category").agg(
         F.count("*").alias("n_loans"), F.count_if(F.isnull("risk_score")).alias("n_unscored")
     )
-    return counts.select(
+    book = counts.agg(F.sum("n_loans").alias("n_all"), F.collect_list(F.struct(*counts.columns)).alias("categories"))
+    return book.select("n_all", F.inline("categories")).select(
         "risk_category",
         category_order(F.col("risk_category")).alias("category_order"),
         "n_loans",
-        (F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy())).alias("loan_share"),
+        (F.col("n_loans") / F.col("n_all")).alias("loan_share"),
         "n_unscored",
     )
 
