@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,9 +51,7 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(columns[0]))
 
 
-def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted values are among the sorted keys, and where those are."""
-    places = np.searchsorted(keys, wanted)
-    found = places < len(keys)
-    found[found] = keys[places[found]] == wanted[found]
-    return found, places[found]
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted values are among the keys, and where those are."""
+    places = pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()
+    return places >= 0, places[places >= 0]

@@ -19,6 +19,29 @@ def id_remainder(modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the table's."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def columns_of(table: DataFrame) -> list[Column]:
+    """A table's columns in their order, whatever characters their names have."""
+    return [table["`" + name.replace("`", "``") + "`"] for name in table.columns]
+
+
+def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join results with at most one row per ``doc_id``, leaving the documents' columns in their order.
+
+    The results grow with the corpus, so they are never broadcast. Each task hashes its part of them and streams
+    the documents past it, which spares sorting the texts.
+    """
+    added = [] if how == "left_anti" else results.drop("doc_id").columns
+    return docs.join(results.hint("shuffle_hash"), "doc_id", how).select(*columns_of(docs), *added)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents with one row per ``doc_id``, and their size, by which operators divide their work."""
@@ -34,7 +57,7 @@ class Corpus:
         ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.octet_length(text_or_empty())).alias("size"))
         [(n_documents, most_rows, n_bytes)] = ids.agg(F.count("*"), F.max("n"), F.sum("size")).collect()
         if n_documents and most_rows > 1:
-            row = F.struct(*(docs[place] for place in range(len(docs.columns))))
+            row = F.struct(*columns_of(docs))
             greatest = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
             docs = docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
         return cls(docs, n_documents, n_bytes or 0)

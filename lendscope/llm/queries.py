@@ -6,19 +6,25 @@ vocabularies in the folder named by ``TOKENIZER_DIR``. Long results are reported
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import byte_bpe
-from lendscope.llm.corpus import text_or_empty
+from lendscope.llm import byte_bpe, language_model
+from lendscope.llm.corpus import id_remainder, text_or_empty
 from lendscope.llm.line_dedup import drop_repeated_lines
+from lendscope.llm.near_duplicates import duplicate_classes
 from lendscope.llm.packing import pack
+from lendscope.llm.perplexity import score_documents
+from lendscope.llm.quality_classifier import QualityClassifier
+from lendscope.llm.quality_rules import apply_rules, fit_rules
+from lendscope.llm.suffix_dedup import remove_repeats
 from lendscope.llm.token_counts import count_tokens
 from lendscope.llm.tokenizer_files import tokenizer_file
 from lendscope.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+LEAST_QUALITY = 0.7
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +38,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict. A quarter of the labels is held out to judge the classifier by."""
+    docs = _texts(spark, data_dir)
+    return fit_quality_classifier(docs, data_dir).score(docs).select(
+        "doc_id",
+        _label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, which is named by the smallest id in it."""
+    return duplicate_classes(_texts(spark, data_dir))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of each form."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -49,11 +71,56 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier document has."""
+    kept = remove_repeats(_texts(spark, data_dir))
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return kept.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, whether the fixed and the learned rules keep it, and which rule rejects it."""
+    docs = _texts(spark, data_dir)
+    judged = apply_rules(docs, fit_rules(docs, _training_labels(spark, data_dir)))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     return pack(_texts(spark, data_dir), tokenizer, END_ID, sequence_length=SEQUENCE_LENGTH, with_ids=False)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability and perplexity under a model of nine tenths of the corpus."""
+    docs, held_out = _texts(spark, data_dir), id_remainder(10) == 0
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The production classifier. Its only metadata is a text's size class, so no language or source is favoured."""
+    size_class = F.floor(F.log2(F.octet_length(text_or_empty()) + 1))
+    return QualityClassifier.fit(docs.select("doc_id", "text"), _training_labels(docs.sparkSession, data_dir), [size_class])
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_label_held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
+def _label_held_out() -> Column:
+    return id_remainder(4) == 2
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
