@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import owners_of, ragged_range, run_starts
-from lendscope.llm.corpus import Corpus, text_or_empty
+from lendscope.llm.corpus import Corpus, text_or_empty, unused_name
 from lendscope.llm.runtime import Workspace, prepare_workers, store
 
 _HASH = ("hash_high", "hash_low")
@@ -29,15 +29,15 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+    docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False, details: bool = True
 ) -> DataFrame:
-    """The documents without their repeated lines, with ``n_lines`` before dropping and ``n_dropped``.
+    """The documents without their repeated lines. For the arguments see ``keep_bitmaps`` and ``apply_bitmaps``.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows without an id
-    are left out, and an id that occurs twice counts and is returned once. For the arguments see ``keep_bitmaps``.
+    are left out, and an id that occurs twice counts and is returned once.
     """
     corpus = Corpus.of(docs)
-    return apply_bitmaps(corpus.docs, _keep_bitmaps(corpus, min_documents, min_chars, keep_first))
+    return apply_bitmaps(corpus.docs, _keep_bitmaps(corpus, min_documents, min_chars, keep_first), details=details)
 
 
 def keep_bitmaps(docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
@@ -56,14 +56,16 @@ def keep_bitmaps(docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1
     return _keep_bitmaps(Corpus.of(docs), min_documents, min_chars, keep_first)
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Drop the lines that ``keep_bitmaps`` marked, and add ``n_lines`` and ``n_dropped``."""
-    # The verdict travels under the name of a result column, so it cannot clash with a column that must stay.
-    verdicts = bitmaps.select("doc_id", F.struct("n_dropped", "keep_bitmap").alias("n_dropped"))
-    kept = F.arrow_udf(_kept_lines, "text string, n_lines long")(text_or_empty(), "n_dropped.keep_bitmap")
-    n_dropped = F.coalesce("n_dropped.n_dropped", F.lit(0))
-    joined = docs.drop("n_dropped").join(verdicts, "doc_id", "left")
-    return joined.withColumns({"text": kept["text"], "n_lines": kept["n_lines"], "n_dropped": n_dropped})
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, *, details: bool = True) -> DataFrame:
+    """Drop the lines that ``keep_bitmaps`` marked. The ``details`` are ``n_lines`` before that, and ``n_dropped``."""
+    prepare_workers(docs.sparkSession)
+    name = unused_name(docs, "verdict")
+    verdicts, verdict = bitmaps.select("doc_id", F.struct("n_dropped", "keep_bitmap").alias(name)), F.col(name)
+    kept = F.arrow_udf(_kept_lines, "text string, n_lines long")(text_or_empty(), verdict["keep_bitmap"])
+    columns = {"text": kept["text"]}
+    if details:
+        columns |= {"n_lines": kept["n_lines"], "n_dropped": F.coalesce(verdict["n_dropped"], F.lit(0))}
+    return docs.join(verdicts, "doc_id", "left").withColumns(columns).drop(name)
 
 
 def _keep_bitmaps(corpus: Corpus, min_documents: int, min_chars: int, keep_first: bool) -> DataFrame:
