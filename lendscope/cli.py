@@ -11,10 +11,9 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from lendscope.operators.validation import validate
 from lendscope.plans.generate import generate_book
 from lendscope.plans.loan_store import LoanStore
-from lendscope.plans.process import Gate, ValidationError, process_loans
+from lendscope.plans.process import Gate, ValidationError, process_loans, validate_input
 from lendscope.queries.catalog import all_queries
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.session import get_session
@@ -81,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("table", help="the folder that collects their scored records")
     watch.add_argument("checkpoint", help="the folder in which the job notes its progress")
     watch.add_argument("--interval", help="keep looking this often, such as '1 minute'; by default end when done")
+    watch.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted cells")
     watch.set_defaults(run=_watch)
 
     restore = commands.add_parser("restore", help="write archived deliveries back out, to process them again")
@@ -112,7 +112,7 @@ def _process(arguments: argparse.Namespace) -> int:
 
 def _validate(arguments: argparse.Namespace) -> int:
     spark = get_session()
-    validation = validate(load_table(spark, arguments.input, csv=_csv_options(arguments)), _rules(spark, arguments))
+    validation = validate_input(spark, arguments.input, _rules(spark, arguments), csv=_csv_options(arguments))
     print(json.dumps({**asdict(validation), "validation_status": validation.passed}, indent=2))
     return SUCCESS if validation.passed else VALIDATION_FAILED
 
@@ -141,7 +141,7 @@ def _merge(arguments: argparse.Namespace) -> int:
 def _watch(arguments: argparse.Namespace) -> int:
     spark = get_session()
     require_apart(spark, arguments.inbox, arguments.table, arguments.checkpoint)
-    inbox = CsvInbox(spark, arguments.inbox, arguments.table, _rules(spark, arguments))
+    inbox = CsvInbox(spark, arguments.inbox, arguments.table, _rules(spark, arguments), arguments.multi_line)
     inbox.start(StreamSettings(arguments.checkpoint, arguments.interval)).awaitTermination()
     return SUCCESS
 

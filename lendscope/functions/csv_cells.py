@@ -7,8 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One quoted or plain cell and the comma after it. Possessive quantifiers keep long cells off the stack.
-_CELL_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# Possessive quantifiers keep long cells and long lines off the stack.
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+# One quoted or plain cell and the comma after it.
+_CELL_PATTERN = rf'({_OPEN_QUOTE}"|[^,]*+),'
+_UNCLOSED_PATTERN = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line has nothing but spaces, and so is no record."""
+    return F.trim(line) == ""
+
+
+def has_unclosed_quote(line: Column) -> Column:
+    """Whether a line ends inside a quoted cell, as the first line of a record with a line break does."""
+    return line.contains('"') & line.rlike(_UNCLOSED_PATTERN)
 
 
 def split_cells(line: Column) -> Column:
@@ -17,14 +30,15 @@ def split_cells(line: Column) -> Column:
 
 
 def header_names(line: Column) -> Column:
-    """The array of column names in a header line, without outer spaces and in lower case."""
-    return F.transform(_raw_cells(line), lambda cell: F.lower(F.trim(_unquote(F.trim(cell)))))
+    """The array of column names in a header line, without outer spaces."""
+    return F.transform(_raw_cells(line), lambda cell: F.trim(_unquote(F.trim(cell))))
 
 
 def positions_of(names: Sequence[str], header: Column) -> Column:
-    """For each name, the index of the first header cell that bears it, or -1 if none does."""
-    wanted = F.lit([name.lower() for name in names])
-    return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    """For each name, the index of the first header cell that bears it in any case, or -1 if none does."""
+    wanted = F.lit([name.lower() for name in names]).cast("array<string>")
+    lowered = F.transform(header, lambda name: F.lower(name))
+    return F.transform(wanted, lambda name: (F.array_position(lowered, name) - 1).cast("int"))
 
 
 def _raw_cells(line: Column) -> Column:

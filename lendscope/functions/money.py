@@ -16,14 +16,8 @@ _DENOMINATIONS = {"huge": 2.0**52, "large": 2.0**20, "units": 1.0}
 
 
 def money_sum(amount: Column) -> Column:
-    """Aggregate: the sum of the amounts, null if there are none.
-
-    Whole cents are added apart from what is left over. Doubles add whole numbers without
-    error, so the total is exact up to 90 trillion at a fraction of the cost of a decimal sum,
-    and it neither rounds fractions of a cent nor overflows on an absurd amount.
-    """
-    cents = F.when(F.abs(amount) >= _LARGEST_IN_CENTS, 0.0).otherwise(F.rint(amount * 100.0))
-    return F.sum(cents) / 100.0 + F.sum(amount - cents / 100.0)
+    """Aggregate: the sum of the amounts, null if there are none."""
+    return sum_of(amount_terms(amount))
 
 
 def total_amount(where: Column | None = None) -> Column:
@@ -32,19 +26,50 @@ def total_amount(where: Column | None = None) -> Column:
     return F.coalesce(money_sum(amount if where is None else F.when(where, amount)), F.lit(0.0))
 
 
-def mean_in_cents(amount: Column) -> Column:
-    """Aggregate: the exact mean of the amounts, each taken at 4 decimals, rounded half-even to 2.
+class AmountTerms(NamedTuple):
+    """An amount taken apart into terms that can be added up in any order and in any number of steps.
 
-    Units and ten-thousandths are added as whole numbers, and only what is left after dividing the
-    units is rounded. So no error can move a mean onto a tie or off it.
+    Doubles add whole numbers without error. So whole cents are kept apart from what is left over, which makes
+    totals exact up to 90 trillion at a fraction of the cost of a decimal sum, and neither rounds fractions of
+    a cent nor overflows on an absurd amount. For means, the amount is taken at 4 decimals, in two whole numbers.
     """
+
+    n_amounts: Column
+    cents: Column
+    beyond_cents: Column
+    units: Column
+    ten_thousandths: Column
+
+    @classmethod
+    def stored(cls) -> AmountTerms:
+        """The terms as the columns that bear their names."""
+        return cls(*map(F.col, cls._fields))
+
+
+def amount_terms(amount: Column) -> AmountTerms:
+    """The terms of one amount."""
+    cents = F.when(F.abs(amount) >= _LARGEST_IN_CENTS, 0.0).otherwise(F.rint(amount * 100.0))
     # ``round`` goes through decimal text, so it is only called for the amounts that need it.
     taken = F.when(F.rint(amount * 1e4) / 1e4 == amount, amount).otherwise(F.round(amount, 4))
-    units, fractions = F.sum(F.rint(amount)), F.sum(F.rint((taken - F.rint(amount)) * 1e4))
-    count = F.nullif(F.count(amount), F.lit(0))
+    units = F.rint(amount)
+    ten_thousandths = F.rint((taken - units) * 1e4)
+    return AmountTerms(F.isnotnull(amount).cast("int"), cents, amount - cents / 100.0, units, ten_thousandths)
+
+
+def sum_of(terms: AmountTerms) -> Column:
+    """Aggregate: the sum of the amounts, null if there are none."""
+    return F.sum(terms.cents) / 100.0 + F.sum(terms.beyond_cents)
+
+
+def mean_in_cents(terms: AmountTerms) -> Column:
+    """Aggregate: the exact mean of the amounts, rounded half-even to 2 decimals.
+
+    Only what is left after dividing the units is rounded, so no error can move a mean onto a tie or off it.
+    """
+    units, count = F.sum(terms.units), F.nullif(F.sum(terms.n_amounts), F.lit(0))
     left_over = F.pmod(units, count)
     whole = (units - left_over) / count
-    cents = F.rint((left_over * 1e4 + fractions) / (count * 100.0))
+    cents = F.rint((left_over * 1e4 + F.sum(terms.ten_thousandths)) / (count * 100.0))
     return F.when(F.abs(whole) < _LARGEST_IN_CENTS, (whole * 100.0 + cents) / 100.0).otherwise(whole + cents / 100.0)
 
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.dates import month_label, month_of
-from lendscope.functions.money import mean_in_cents, total_amount
+from lendscope.functions.dates import month_label
+from lendscope.functions.money import AmountTerms, mean_in_cents, sum_of
 from lendscope.functions.risk import category_order
-from lendscope.operators.correlation import correlations
+from lendscope.operators.book_sums import BookSums, mean_of
 from lendscope.operators.shaping import as_rows
 from lendscope.schema import LOAN_PURPOSES
 
 
-def risk_distribution(scored: DataFrame) -> DataFrame:
+def risk_distribution(scored: DataFrame | BookSums) -> DataFrame:
     """Loans per category, their share of the book, and how many of them are there only for lack of a score."""
-    counts = scored.groupBy("risk_category").agg(
-        F.count("*").alias("n_loans"), F.count_if(F.isnull("risk_score")).alias("n_unscored")
-    )
+    categories = BookSums.of(scored).rows.groupBy("risk_category")
+    n_loans = F.sum("n_loans")
+    counts = categories.agg(n_loans.alias("n_loans"), (n_loans - F.sum("n_scores")).alias("n_unscored"))
     book = counts.agg(F.sum("n_loans").alias("n_all"), F.collect_list(F.struct(*counts.columns)).alias("categories"))
     return book.select("n_all", F.inline("categories")).select(
         "risk_category",
@@ -31,12 +31,13 @@ def risk_distribution(scored: DataFrame) -> DataFrame:
     )
 
 
-def amount_heatmap(scored: DataFrame) -> DataFrame:
+def amount_heatmap(scored: DataFrame | BookSums) -> DataFrame:
     """The mean amount and its whole-number label for every category and purpose that occur together."""
     return (
-        scored.where(F.isnotnull("loan_purpose") & F.isnotnull("loan_amount"))
+        BookSums.of(scored)
+        .rows.where(F.isnotnull("loan_purpose") & (F.col("n_amounts") > 0))
         .groupBy("risk_category", "loan_purpose")
-        .agg(F.count("*").alias("n_loans"), mean_in_cents(F.col("loan_amount")).alias("avg_amount"))
+        .agg(F.sum("n_amounts").alias("n_loans"), mean_in_cents(AmountTerms.stored()).alias("avg_amount"))
         .withColumn("amount_label", F.rint("avg_amount") + 0.0)
     )
 
@@ -49,31 +50,23 @@ def amount_pivot(scored: DataFrame, purposes: Sequence[str] = LOAN_PURPOSES) ->
     return table.toDF("risk_category", *(purpose.lower() for purpose in purposes))
 
 
-def monthly_metrics(scored: DataFrame) -> DataFrame:
+def monthly_metrics(scored: DataFrame | BookSums) -> DataFrame:
     """The amount lent, mean score and mean duration per start month."""
     return (
-        scored.where(F.isnotnull("start_date"))
-        .groupBy(month_of("start_date").alias("start_month"))
+        BookSums.of(scored)
+        .rows.where(F.isnotnull("start_month"))
+        .groupBy("start_month")
         .agg(
-            total_amount().alias("total_amount"),
-            F.avg("risk_score").alias("avg_risk_score"),
-            F.avg("loan_duration_days").alias("avg_duration_days"),
+            F.zeroifnull(sum_of(AmountTerms.stored())).alias("total_amount"),
+            mean_of("scores").alias("avg_risk_score"),
+            mean_of("durations").alias("avg_duration_days"),
         )
         .withColumn("start_month", month_label("start_month"))
     )
 
 
-# How each of the dashboard's datasets is built from a scored book, in ascending key order.
-DASHBOARD_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "risk_distribution": lambda scored: risk_distribution(scored).orderBy("risk_category"),
-    "amount_heatmap": lambda scored: amount_heatmap(scored).orderBy("risk_category", "loan_purpose"),
-    "monthly_metrics": lambda scored: monthly_metrics(scored).orderBy("start_month"),
-    "correlation": lambda scored: correlations(scored).coalesce(1).orderBy("column_x", "column_y"),
-}
-
-
 def dashboard_cells(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """All plotted values of the ``DASHBOARD_DATASETS`` as (dataset, row_label, column_label, cell_value)."""
+    """All plotted values of the four published datasets as (dataset, row_label, column_label, cell_value)."""
     layouts = {
         "risk_distribution": ("risk_category", [("count", "n_loans")]),
         "amount_heatmap": ("risk_category", [(F.col("loan_purpose"), "avg_amount")]),

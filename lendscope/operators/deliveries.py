@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.csv_cells import header_names, positions_of, split_cells
+from lendscope.functions.csv_cells import header_names, is_blank, positions_of, split_cells
 from lendscope.functions.values import INTEGER_PATTERN, any_of, named, names_where, parse_as, parse_date, parse_number
-from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
+from lendscope.operators.joins import lookup_join
 from lendscope.operators.moments import with_group_moments
+from lendscope.operators.shaping import as_rows
+from lendscope.operators.validation import NUMERICAL, REQUIRED
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import DATE_COLUMNS, LOAN_COLUMNS, LOAN_SCHEMA, NUMBER_COLUMNS
 from lendscope.scratch import materialize
@@ -35,7 +37,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     A record is ``malformed`` if it has not as many cells as its header, or a number or date cell
     that is unreadable. It is loaded all the same, with nulls for what could not be read.
     """
-    cells = _named_cells(lines, _headers(lines), LOAN_COLUMNS)
+    return typed_records(_records_with_layout(lines, _headers(lines), LOAN_COLUMNS))
+
+
+def layout_of(header: Column, names: Sequence[str]) -> list[Column]:
+    """What a record must know of its file's header to find the cells with these names."""
+    return [F.size(header).alias("_width"), positions_of(names, header).alias("_positions")]
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """The result of ``parse_records``, from record lines that have the ``layout_of`` the loan columns."""
+    cells = _named_cells(records, LOAN_COLUMNS)
     values = {f"_value_{name}": parse_as(F.col(name), LOAN_SCHEMA[name].dataType) for name in _TYPED_COLUMNS}
     unreadable = any_of(F.isnotnull(name) & F.isnull(f"_value_{name}") for name in _TYPED_COLUMNS)
     return cells.withColumns(values).select(
@@ -48,7 +60,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def unreadable_cells(lines: DataFrame) -> DataFrame:
     """Every number or date cell that loading would turn into null, with its place and its raw line."""
-    cells = _named_cells(lines, _headers(lines), _TYPED_COLUMNS).unpivot(
+    cells = _named_cells(_records_with_layout(lines, _headers(lines), _TYPED_COLUMNS), _TYPED_COLUMNS).unpivot(
         ["file_name", "line_no", "line_text"], list(_TYPED_COLUMNS), "column_name", "cell_text"
     )
     text = F.col("cell_text")
@@ -80,6 +92,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     columns = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
     return (
         columns.join(found, ["file_name", "position"], "left")
+        .withColumn("column_name", F.lower("column_name"))
         .select("file_name", (F.col("position") + 1).alias("column_no"), "column_name", "n_values", "inferred_type")
         .fillna({"n_values": 0, "inferred_type": "string"})
     )
@@ -95,7 +108,7 @@ def validate_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     values = {name: parse_as(named(name), LOAN_SCHEMA[name].dataType) for name in names if name in LOAN_COLUMNS}
     values |= {name: named(name) for name in names if name not in values}
     n_nulls = sum((F.isnull(values[name]).cast("int") for name in rules.required_fields), F.lit(0))
-    records = _named_cells(lines, headers, names).select(
+    records = _named_cells(_records_with_layout(lines, headers, names), names).select(
         "file_name",
         n_nulls.alias("_n_nulls"),
         *(parse_number(named(name)).alias(name) for name in rules.numerical_fields),
@@ -109,7 +122,7 @@ def validate_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         sum(outliers, F.lit(0).cast("bigint")).alias("n_outliers"),
     )
 
-    absent = {name: ~F.array_contains("header", name.lower()) for name in rules.required_fields}
+    absent = {name: positions_of([name], F.col("header"))[0] < 0 for name in rules.required_fields}
     n_absent = sum((condition.cast("int") for condition in absent.values()), F.lit(0))
     files = headers.join(counts, "file_name", "left").fillna(0, ["total_records", "n_nulls", "n_outliers"])
     return files.select(
@@ -122,15 +135,62 @@ def validate_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def validate_own_columns(lines: DataFrame, rules: Rules) -> DataFrame:
+    """One row per file and rule, for rules that may name any column of a delivery, in any case.
+
+    A required cell fails if it is absent or empty. A numerical one counts if it reads as a number, and fails if it
+    is an outlier in its file. ``header_name`` is the file's own spelling; without such a column the figures are null.
+    A file's ``validation_status`` is false if a required column is absent or has a failure.
+    """
+    headers, required, numerical = _headers(lines), rules.required_fields, rules.numerical_fields
+    names = list(dict.fromkeys(name.lower() for name in (*required, *numerical)))
+    if not names:
+        raise ValueError("The rules name no required or numerical field")
+    filled = {f"_filled_{index}": F.isnotnull(named(name.lower())) for index, name in enumerate(required)}
+    numbers = {f"_number_{index}": parse_number(named(name.lower())) for index, name in enumerate(numerical)}
+    records = _named_cells(_records_with_layout(lines, headers, names), names).withColumns(filled | numbers)
+    records = materialize(records.select("file_name", *filled, *numbers))
+    records, moments = with_group_moments(records, list(numbers), by="file_name")
+
+    def figures(n_values: Column, n_failed: Column, mean: Column, std_dev: Column) -> Column:
+        schema = "struct<n_values: bigint, n_failed: bigint, mean_value: double, std_dev: double>"
+        return F.struct(n_values, n_failed, mean, std_dev).cast(schema)
+
+    measures = [figures(F.count_if(name), F.count_if(~F.col(name)), F.lit(None), F.lit(None)) for name in filled]
+    for name, own in moments.items():
+        n_outliers = F.count_if(own.is_outlier(F.col(name), rules.outlier_sigmas))
+        measures.append(figures(F.count(name), n_outliers, F.max(own.mean), F.max(own.std_dev)))
+    checks = [*((REQUIRED, name) for name in required), *((NUMERICAL, name) for name in numerical)]
+    files = headers.join(records.groupBy("file_name").agg(F.array(measures).alias("figures")), "file_name", "left")
+    files = files.withColumn("positions", positions_of([name for _, name in checks], F.col("header")))
+
+    def finding(index: int) -> dict[str, Column | str]:
+        position, found = F.get("positions", index), F.get("figures", index)
+        return {
+            "rule_kind": checks[index][0],
+            "column_name": checks[index][1],
+            "header_name": F.get("header", position),
+            **{count: F.when(position >= 0, F.coalesce(found[count], F.lit(0))) for count in ("n_values", "n_failed")},
+            **{moment: found[moment] for moment in ("mean_value", "std_dev")},
+        }
+
+    findings = list(map(finding, range(len(checks))))
+    failed = any_of(~own["n_failed"].eqNullSafe(0) for own in findings[: len(required)])
+    return files.select("file_name", as_rows(findings), (~failed).alias("validation_status"))
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
-    """The files that repeat, line for line, one whose name sorts earlier. Loading both would count their loans twice.
+    """The files with the header and the records of one whose name sorts earlier. Loading both would count loans twice.
 
-    Files are compared by a 128-bit fingerprint to which each line adds its part wherever it lies, so no
-    file is gathered and no two are paired. Files with only a header are left out.
+    Blank lines and the order of the records do not matter. Files are compared by a 128-bit fingerprint to which each
+    line adds its part wherever it lies, so no file is gathered and no two are paired. Files with only a header
+    are left out.
     """
     content = ["n_lines", "fingerprint"]
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (1, 2))
-    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.array(*halves).alias("fingerprint"))
+    quarters = (F.sum(F.shiftright(F.xxhash64(F.lit(seed), "line_text"), 32)) for seed in range(4))
+    fingerprint = F.array(F.min_by(F.xxhash64("line_text"), "line_no"), *quarters)
+    written = lines.where(~is_blank(F.col("line_text")))
+    files = written.groupBy("file_name").agg(F.count("*").alias("n_lines"), fingerprint.alias("fingerprint"))
     files = materialize(files.where(F.col("n_lines") > 1))
     repeated = files.groupBy(*content).agg(F.min("file_name").alias("original_name"), F.count("*").alias("n_files"))
     copies = lookup_join(files, materialize(repeated.where(F.col("n_files") > 1)), content, "inner")
@@ -145,20 +205,17 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines that are records, each with the columns that ``files`` has for its file."""
-    placed = lookup_join(lines, files, ["file_name"], broadcast_bytes=FILE_LIST_BYTES)
-    return placed.where((F.col("line_no") > F.col("header_no")) & (F.trim("line_text") != ""))
+    placed = lookup_join(lines, files, ["file_name"])
+    return placed.where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line_text")))
 
 
-def _named_cells(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records with a text column for each name, null where the cell is absent or empty."""
-    layouts = headers.select(
-        "file_name",
-        "header_no",
-        F.size("header").alias("_width"),
-        positions_of(names, F.col("header")).alias("_positions"),
-    )
-    records = _records(lines, layouts).withColumn("_cells", split_cells(F.col("line_text")))
-    picked = records.select(
+def _records_with_layout(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    return _records(lines, headers.select("file_name", "header_no", *layout_of(F.col("header"), names)))
+
+
+def _named_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records with a text column for each name of their layout, null where the cell is absent or empty."""
+    picked = records.withColumn("_cells", split_cells(F.col("line_text"))).select(
         "file_name",
         "line_no",
         "line_text",

@@ -11,10 +11,6 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from lendscope.operators.hot_keys import SALT, HotKeys
 from lendscope.session import broadcast_limit, shuffle_partitions
 
-# The broadcast limit for tables with a row per input file, which covers some two million files.
-# It is generous because the other way shuffles every line of those files.
-FILE_LIST_BYTES = 512 * 1024**2
-
 # Spark holds its own limit against compressed files. Measured in memory, their rows are about this much larger.
 _GROWTH_IN_MEMORY = 8
 

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.money import money_sum
+from lendscope.functions.money import AmountTerms, sum_of
+from lendscope.operators.book_sums import BookSums, mean_of
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import HIGH_RISK, LOW_RISK, MEDIUM_RISK, RISK_CATEGORIES
 
 
-def summarize(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def summarize(scored: DataFrame | BookSums, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row from one scan: generation time, loan count, count per category, mean duration and total value."""
-    categories = list(dict.fromkeys([*RISK_CATEGORIES, rules.unscored_category]))
-    counts = [F.count_if(F.col("risk_category") == category) for category in categories]
-    return scored.agg(
+    categories, n_loans = list(dict.fromkeys([*RISK_CATEGORIES, rules.unscored_category])), F.col("n_loans")
+    counts = [F.zeroifnull(F.sum(F.when(F.col("risk_category") == category, n_loans))) for category in categories]
+    return BookSums.of(scored).rows.agg(
         F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-        F.count("*").alias("total_loans"),
+        F.zeroifnull(F.sum(n_loans)).alias("total_loans"),
         F.map_from_arrays(F.lit(categories), F.array(counts)).alias("risk_distribution"),
-        F.avg("loan_duration_days").alias("avg_loan_duration"),
-        money_sum(F.col("loan_amount")).alias("total_loan_value"),
+        mean_of("durations").alias("avg_loan_duration"),
+        sum_of(AmountTerms.stored()).alias("total_loan_value"),
     )
 
 

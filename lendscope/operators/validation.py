@@ -1,7 +1,8 @@
 """Validation of any table against ``Rules``: nulls in required fields, outliers in numerical ones.
 
 NaN, infinities and unreadable text in a loan's number or date columns count as null. A table
-passes unless a required field is absent or has a null; outliers are only reported.
+passes unless a required field is absent or has a null; outliers are only reported. A rule may name
+its column in any case, and a numerical field that is stored as text is read as numbers.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NullType, NumericType, StringType
 
 from lendscope.functions.values import any_of, named, names_where
-from lendscope.operators.cleaning import column_as, null_non_finite, with_loan_types
+from lendscope.operators.cleaning import column_as, null_non_finite
 from lendscope.operators.moments import table_moments
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
@@ -27,11 +28,15 @@ REQUIRED, NUMERICAL = "required_fields", "numerical_fields"
 
 @dataclass(frozen=True)
 class Validation:
-    """What a validation found. A count is None if the table lacks the column."""
+    """What a validation found. A count is None if the table lacks the column.
+
+    ``unclosed_quotes`` counts the lines of CSV input that ended inside a quoted cell. They are only reported.
+    """
 
     total_records: int
     null_counts: dict[str, int | None]
     outliers: dict[str, int | None]
+    unclosed_quotes: int = 0
 
     @property
     def failures(self) -> list[str]:
@@ -52,6 +57,7 @@ class Validation:
         checks = [("total_records", "*", self.total_records)]
         checks += [("null_count", *count) for count in self.null_counts.items()]
         checks += [("outliers", *count) for count in self.outliers.items()]
+        checks += [("unclosed_quotes", "*", self.unclosed_quotes)] if self.unclosed_quotes else []
         schema = "check_name string, column_name string, n_rows bigint, validation_status boolean"
         return small_table(spark, [(*check, self.passed) for check in checks], schema)
 
@@ -78,11 +84,12 @@ class RowChecks:
 def row_checks(table: DataFrame, rules: Rules = DEFAULT_RULES) -> RowChecks:
     """Build the row conditions. If there are numerical fields, this scans them once to find the limits."""
     table = null_non_finite(table)
-    typed = with_loan_types(table)
-    numeric = {field.name for field in typed.schema if isinstance(field.dataType, NumericType)}
-    moments = table_moments(typed, [name for name in rules.numerical_fields if name in numeric])
-    nulls = {name: F.isnull(_checked_value(table, name)) for name in rules.required_fields}
-    outliers = {name: moments[name].is_outlier(_checked_value(table, name), rules.outlier_sigmas) for name in moments}
+    numbers = {name: number for name in rules.numerical_fields if (number := _number(table, name)) is not None}
+    aliases = [f"number_{index}" for index in range(len(numbers))]
+    moments = table_moments(table.select(*numbers.values()).toDF(*aliases), aliases)
+    nulls = {name: F.isnull(_required_value(table, name)) for name in rules.required_fields}
+    sigmas = rules.outlier_sigmas
+    outliers = {name: moments[alias].is_outlier(numbers[name], sigmas) for name, alias in zip(numbers, aliases)}
     return RowChecks(table, nulls, outliers)
 
 
@@ -98,7 +105,7 @@ def validate(table: DataFrame, rules: Rules = DEFAULT_RULES) -> Validation:
 def count_failures(table: DataFrame, rules: Rules = DEFAULT_RULES) -> Validation:
     """Like ``validate``, without logging."""
     checks = row_checks(table, rules)
-    nulls = {name: condition for name, condition in checks.nulls.items() if name in table.columns}
+    nulls = {name: condition for name, condition in checks.nulls.items() if _column_for(table, name)}
     counters = map(F.count_if, [*nulls.values(), *checks.outliers.values()])
     [(total_records, *counts)] = checks.table.agg(F.count("*"), *counters).collect()
     null_counts = dict(zip(nulls, counts[: len(nulls)], strict=True))
@@ -115,8 +122,10 @@ def validate_rule_sets(table: DataFrame, entries: DataFrame) -> DataFrame:
 
     Every column is checked once in both ways, and each entry of (rule_id, rule_set, rule_kind,
     column_name) looks up its count. ``validation_status`` is that of the entry's whole set.
+    Stored entries are held to exact names, and a numerical one finds only a column with a number type.
     """
-    everything = replace(DEFAULT_RULES, required_fields=table.columns, numerical_fields=table.columns)
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    everything = replace(DEFAULT_RULES, required_fields=table.columns, numerical_fields=numeric)
     counts = count_failures(table, everything).by_rule(table.sparkSession)
     checked = entries.where(F.col("rule_kind").isin(REQUIRED, NUMERICAL)).join(
         F.broadcast(counts.select("rule_kind", "column_name", "n_failed")), ["rule_kind", "column_name"], "left"
@@ -149,7 +158,23 @@ def split_incomplete(table: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Da
     return checks.table.where(~incomplete), rejected
 
 
-def _checked_value(table: DataFrame, name: str) -> Column:
-    if name in LOAN_COLUMNS:
-        return column_as(table, name, LOAN_SCHEMA[name].dataType)
-    return named(name) if name in table.columns else F.lit(None)
+def _column_for(table: DataFrame, field: str) -> str | None:
+    """The column that a rule names: the one spelled alike, or else the first that differs only in case."""
+    if field in table.columns:
+        return field
+    return next((name for name in table.columns if name.lower() == field.lower()), None)
+
+
+def _required_value(table: DataFrame, field: str) -> Column:
+    name = _column_for(table, field)
+    if name is None:
+        return F.lit(None)
+    return column_as(table, name, LOAN_SCHEMA[name].dataType) if name in LOAN_COLUMNS else named(name)
+
+
+def _number(table: DataFrame, field: str) -> Column | None:
+    """A field as a double, or None if the table has no such column that could hold numbers."""
+    name = _column_for(table, field)
+    if name is None or not isinstance(table.schema[name].dataType, NumericType | StringType | NullType):
+        return None
+    return column_as(table, name, DoubleType())

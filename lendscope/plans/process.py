@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.scoring import score
 from lendscope.operators.validation import Validation, split_incomplete, validate
-from lendscope.plans.publish import publish_dashboard, publish_summary
+from lendscope.plans.publish import publish_reports
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.scratch import stage
 from lendscope.session import run_together, spread_out
-from lendscope.sources.csv_files import CsvOptions
+from lendscope.sources.csv_files import CsvOptions, UnclosedQuotes
 from lendscope.sources.files import CSV, PARQUET, load_table, save_json, save_table, table_format
 from lendscope.sources.paths import escape_glob, matching_paths, require_apart
 
@@ -48,6 +48,16 @@ class ProcessedBook:
     quarantine: DataFrame | None
 
 
+def validate_input(
+    spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, csv: CsvOptions | None = None
+) -> Validation:
+    """Only validate a CSV or Parquet input, with the findings that ``process_loans`` would report."""
+    quotes = UnclosedQuotes(spark)
+    table = load_table(spark, path, csv=csv, quotes=quotes)
+    validation = validate(stage(table) if table_format(path) == CSV else table, rules)
+    return replace(validation, unclosed_quotes=quotes.report(path))
+
+
 def process_loans(
     spark: SparkSession,
     input_path: str,
@@ -81,21 +91,25 @@ def process_loans(
     require_apart(spark, input_path, output_path, report_folder)
 
     # CSV is parsed only once. Where the Parquet output gets every row, that is also what is validated.
-    loans = load_table(spark, input_path, csv=csv)
+    quotes = UnclosedQuotes(spark)
+    loans = load_table(spark, input_path, csv=csv, quotes=quotes)
     validates_output = gate is Gate.WARN and output_format == PARQUET
     if input_format == CSV and not validates_output:
         loans = stage(loans)
     accepted, rejected = split_incomplete(loans, rules) if gate is Gate.QUARANTINE else (loans, None)
     scored = score(accepted, rules)
 
-    validation = validate(loans, rules) if gate is Gate.FAIL else None
+    def findings_in(parsed: DataFrame) -> Validation:
+        return replace(validate(parsed, rules), unclosed_quotes=quotes.report(input_path))
+
+    validation = findings_in(loans) if gate is Gate.FAIL else None
     if validation and not validation.passed:
         raise ValidationError(validation)
     written = save_table(spread_out(scored) if (input_format, output_format) == (PARQUET, CSV) else scored, output_path)
     logger.info("Saved the scored loans of %s to %s", input_path, output_path)
 
     def publish_validation() -> Validation:
-        findings = validation or validate(written if validates_output else loans, rules)
+        findings = validation or findings_in(written if validates_output else loans)
         save_json(findings.report(spark).coalesce(1), f"{report_folder}/validation.json")
         return findings
 
@@ -109,14 +123,13 @@ def process_loans(
         return None
 
     reported = written if output_format == PARQUET else scored
-    reports = run_together(
+    saved = run_together(
         spark,
         {
             "validation": publish_validation,
-            "summary": lambda: publish_summary(reported, f"{report_folder}/summary.json", rules),
-            "dashboard": lambda: publish_dashboard(reported, f"{report_folder}/dashboard"),
+            "reports": lambda: publish_reports(reported, report_folder, rules),
             "quarantine": publish_quarantine,
         },
     )
     logger.info("Saved the reports to %s", report_folder)
-    return ProcessedBook(loans=written, **reports)
+    return ProcessedBook(saved["validation"], written, *saved["reports"], saved["quarantine"])

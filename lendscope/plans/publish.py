@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lendscope.operators.book_sums import BookSums
 from lendscope.operators.cleaning import with_loan_types
-from lendscope.operators.dashboard import DASHBOARD_DATASETS
+from lendscope.operators.correlation import correlations
+from lendscope.operators.dashboard import amount_heatmap, monthly_metrics, risk_distribution
 from lendscope.operators.summary import summarize
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.session import run_together
 from lendscope.sources.files import save_json, save_table
 
+# The datasets that follow from the book's sums, in ascending key order. The fourth is the correlation.
+_FROM_SUMS: dict[str, Callable[[BookSums], DataFrame]] = {
+    "risk_distribution": lambda sums: risk_distribution(sums).orderBy("risk_category"),
+    "amount_heatmap": lambda sums: amount_heatmap(sums).orderBy("risk_category", "loan_purpose"),
+    "monthly_metrics": lambda sums: monthly_metrics(sums).coalesce(1).orderBy("start_month"),
+}
 
-def publish_summary(scored: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+
+class Reports(NamedTuple):
+    """A book's summary and its four dashboard datasets, as read back from their files."""
+
+    summary: DataFrame
+    dashboard: dict[str, DataFrame]
+
+
+def publish_reports(scored: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Reports:
+    """Save ``summary.json`` and ``dashboard/`` in a folder. That takes two scans, one of them for the correlation."""
+    summary = partial(publish_summary, path=f"{folder}/summary.json", rules=rules)
+    saved = _publish(scored, f"{folder}/dashboard", summary=summary)
+    return Reports(saved.pop("summary"), saved)
+
+
+def publish_summary(scored: DataFrame | BookSums, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Save the summary as one JSON record, replacing an earlier one, and return it as saved."""
-    return save_json(summarize(with_loan_types(scored, add_absent=True), rules), path)
+    return save_json(summarize(scored, rules), path)
 
 
 def publish_dashboard(scored: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -24,9 +49,24 @@ def publish_dashboard(scored: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     All four are written even for a book that lacks columns, so none is ever left over from an earlier run.
     """
-    book = with_loan_types(scored, add_absent=True)
+    return _publish(scored, folder)
+
+
+def _publish(scored: DataFrame, folder: str, **others: Callable[[BookSums], DataFrame]) -> dict[str, DataFrame]:
+    """Save the datasets, and let other reports share their scan."""
+    spark = scored.sparkSession
+
+    def save_dataset(name: str, sums: BookSums) -> DataFrame:
+        return save_table(_FROM_SUMS[name](sums), f"{folder}/{name}.parquet")
+
+    def from_sums() -> dict[str, DataFrame]:
+        sums = BookSums.of(scored).condensed()
+        reports = {name: partial(save_dataset, name) for name in _FROM_SUMS} | others
+        return run_together(spark, {name: partial(report, sums) for name, report in reports.items()})
 
-    def publish(name: str) -> DataFrame:
-        return save_table(DASHBOARD_DATASETS[name](book), f"{folder}/{name}.parquet")
+    def correlation() -> DataFrame:
+        matrix = correlations(with_loan_types(scored, add_absent=True))
+        return save_table(matrix.coalesce(1).orderBy("column_x", "column_y"), f"{folder}/correlation.parquet")
 
-    return run_together(scored.sparkSession, {name: partial(publish, name) for name in DASHBOARD_DATASETS})
+    saved = run_together(spark, {"from_sums": from_sums, "correlation": correlation})
+    return saved.pop("from_sums") | saved

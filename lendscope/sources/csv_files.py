@@ -1,32 +1,39 @@
 """Reading CSV files whose headers differ from each other.
 
-Spark binds all files of one read to a single schema by position, which silently swaps the
-columns of a file with another layout. Here Spark's reader only splits the cells, and each record
-picks its values by the header of its own file.
+Spark's CSV reader binds all files of one read to a single schema by position, which silently swaps the
+columns of a file with another layout. Here files are read as lines and split by ``split_cells``, as archived
+deliveries are, and each record picks its values by the header of its own file.
 
 A delivery is a file, or a folder ``delivery=<name>`` of parts that each start with the header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lendscope.functions.csv_cells import header_names, positions_of
+from lendscope.functions.csv_cells import has_unclosed_quote, header_names, is_blank, positions_of, split_cells
 from lendscope.functions.values import parse_as
-from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
+from lendscope.operators.joins import lookup_join
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from lendscope.scratch import materialize
 from lendscope.session import spread_out
+from lendscope.sources.text_files import read_headers, scan_lines
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _MOST_COLUMNS = 2_000
+# Spark's own reader sets aside room for this many cells, and fails on a record with more.
+_MOST_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,8 @@ class CsvOptions:
             default every column that some header names: loan columns typed, the rest as text.
         infer_types: Let Spark infer the types from the values instead. All files must then have
             the same header, and one bad cell turns its whole column into text.
-        multi_line: Allow line breaks in quoted cells. A file can then not be shared among tasks.
+        multi_line: Allow line breaks in quoted cells. Spark's CSV reader then finds the records, a file
+            cannot be shared among tasks, and only empty lines count as blank.
     """
 
     schema: StructType | None = None
@@ -50,44 +58,68 @@ class CsvOptions:
             raise ValueError("Give either a schema or infer_types, not both")
 
 
+class UnclosedQuotes:
+    """Counts, while a table is first computed, the lines that end inside a quoted cell.
+
+    Such a line mostly means that a record goes on in the next line, and that both were loaded wrongly.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.lines = spark.sparkContext.accumulator(0)
+
+    def report(self, source: str) -> int:
+        """The count so far, with a warning unless it is 0."""
+        if self.lines.value:
+            message = "%s has %d line(s) with an unclosed quote; if its cells hold line breaks, read it as multi-line"
+            logger.warning(message, source, self.lines.value)
+        return self.lines.value
+
+
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], options: CsvOptions, *, with_file_name: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    options: CsvOptions,
+    *,
+    with_file_name: bool = False,
+    quotes: UnclosedQuotes | None = None,
 ) -> DataFrame:
-    """One row per record of the files. Absent, empty and unreadable cells are null; surplus ones are ignored."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=options.multi_line, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
+    """One row per record of the files. Absent, empty and unreadable cells are null; surplus ones are ignored.
+
+    Unless records may span lines, unclosed quotes are counted. A job passes ``quotes`` to have that done as it
+    reads. Otherwise the files are searched here and now, which costs a scan, and a warning gives the count.
+    """
+    counted_later = quotes is not None and not options.infer_types
+    if not options.multi_line and not counted_later:
+        found = quotes or UnclosedQuotes(spark)
+        found.lines.add(scan_lines(spark, paths).where(has_unclosed_quote(F.col("line_text"))).count())
+        if quotes is None:
+            found.report(", ".join(paths))
+
     if options.infer_types:
-        inferred = reader.csv(list(paths), inferSchema=True, enforceSchema=False)
-        return inferred.select(delivery_name(path).alias("file_name"), "*") if with_file_name else inferred
+        inferred = _spark_reader(spark, options).csv(list(paths), inferSchema=True, enforceSchema=False)
+        file_name = delivery_name(F.col("_metadata.file_path")).alias("file_name")
+        return inferred.select(file_name, "*") if with_file_name else inferred
 
-    headers = materialize(_read_headers(spark, paths))
+    headers = read_headers(spark, paths).withColumn("header", header_names(F.col("header_text")))
     schema = _schema_of(headers) if options.schema is None else options.schema
     layouts = headers.select(
-        "path",
+        F.xxhash64("path").alias("file"),
         delivery_name(F.col("path")).alias("file_name"),
         positions_of(schema.names, F.col("header")).alias("positions"),
     )
-    [(last_position,)] = layouts.agg(F.greatest(F.max(F.array_max("positions")), F.lit(0))).collect()
-
-    # With a declared column left unread, Spark pads short lines instead of treating each as an error.
-    cells = StructType([StructField(f"cell_{index}", StringType()) for index in range(last_position + 2)])
-    records = reader.schema(cells).csv(list(paths)).select(path.alias("path"), F.array(cells.names[:-1]).alias("cells"))
+    lines = scan_lines(spark, paths).withColumn("file", F.xxhash64("path"))
+    if options.multi_line:
+        records = spread_out(_multi_line_records(_spark_reader(spark, options), paths, layouts))
+    else:
+        records = spread_out(_record_lines(lines, quotes)).withColumn("cells", split_cells(F.col("line_text")))
+
+    placed = lookup_join(records.select("file", "cells"), layouts, ["file"], keys_like=lines)
+    cells = {f"cell_{index}": F.get("cells", F.get("positions", index)) for index in range(len(schema))}
     values = [
-        parse_as(F.get("cells", F.get("positions", index)), field.dataType).alias(field.name)
-        for index, field in enumerate(schema)
+        parse_as(F.when(F.col(cell) != "", F.col(cell)), field.dataType).alias(field.name)
+        for cell, field in zip(cells, schema, strict=True)
     ]
-    placed = lookup_join(spread_out(records), layouts, ["path"], broadcast_bytes=FILE_LIST_BYTES, keys_like=records)
-    return placed.select("file_name", *values) if with_file_name else placed.select(*values)
-
-
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' lines as (path, block, place, line_text). Within a block of a file, ``place`` rises by one."""
-    return spark.read.text(list(paths), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    )
+    return placed.withColumns(cells).select(*(["file_name"] if with_file_name else []), *values)
 
 
 def delivery_name(uri: Column) -> Column:
@@ -98,19 +130,55 @@ def delivery_name(uri: Column) -> Column:
     return F.when(folder != "", F.url_decode(F.url_decode(folder))).otherwise(F.substring_index(path, "/", -1))
 
 
-def _read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's (path, header), from the line that Spark's CSV reader skips: the first that is not blank."""
-    opening = scan_lines(spark, paths).where((F.col("block") == 0) & F.col("line_text").rlike(r"[^\x00-\x20]"))
-    first_lines = opening.groupBy("path").agg(F.min_by("line_text", "place").alias("line_text"))
-    return first_lines.select("path", header_names(F.col("line_text")).alias("header"))
+def _record_lines(lines: DataFrame, quotes: UnclosedQuotes | None) -> DataFrame:
+    """(file, line_text) of the lines that are neither blank nor a header.
+
+    A header can be told from a record that repeats it only by coming first. No expression knows that without
+    a shuffle or a second scan, so the headers are taken out of the Arrow batches as they pass.
+    """
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened: set[int] = set()
+        for batch in batches:
+            candidates = np.flatnonzero(batch["in_first_block"])
+            files, firsts = np.unique(batch["file"].to_numpy()[candidates], return_index=True)
+            is_record = np.ones(len(batch), bool)
+            is_record[candidates[firsts]] = [file in opened for file in files]
+            opened.update(files)
+            if quotes is not None:
+                quotes.lines.add(batch["unclosed"].true_count)
+            yield batch.select(["file", "line_text"]).filter(is_record)
+
+    line = F.col("line_text")
+    flags = (F.col("block") == 0).alias("in_first_block"), has_unclosed_quote(line).alias("unclosed")
+    written = lines.where(~is_blank(line)).select("file", line, *flags)
+    return written.mapInArrow(without_headers, "file long, line_text string")
+
+
+def _multi_line_records(reader: DataFrameReader, paths: Sequence[str], layouts: DataFrame) -> DataFrame:
+    """(file, cells), with as many cells as any layout needs."""
+    [(last_position,)] = layouts.agg(F.greatest(F.max(F.array_max("positions")), F.lit(0))).collect()
+    # With a declared column left unread, Spark pads short records instead of treating each as an error.
+    cells = StructType([StructField(f"cell_{index}", StringType()) for index in range(last_position + 2)])
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    return reader.schema(cells).csv(list(paths)).select(file, F.array(cells.names[:-1]).alias("cells"))
+
+
+def _spark_reader(spark: SparkSession, options: CsvOptions) -> DataFrameReader:
+    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True)
+    return reader.options(multiLine=options.multi_line, maxColumns=_MOST_CELLS)
 
 
 def _schema_of(headers: DataFrame) -> StructType:
-    """The columns that the headers name, in their usual order; the loan columns if they name none."""
+    """The columns that the headers name, in their usual order; the loan columns if they name none.
+
+    A loan column gets its documented name and type. Any other is text, named as a header spells it.
+    """
     names = headers.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
-    ordered = names.groupBy("name").agg(F.avg("position").alias("position")).orderBy("position", "name")
-    found = [row.name for row in ordered.take(_MOST_COLUMNS + 1)] or LOAN_COLUMNS
+    alike = names.groupBy(F.lower("name").alias("key"))
+    columns = alike.agg(F.min("name").alias("name"), F.avg("position").alias("position"))
+    found = columns.orderBy("position", "key").take(_MOST_COLUMNS + 1)
     if len(found) > _MOST_COLUMNS:
         raise ValueError(f"The headers name more than {_MOST_COLUMNS} columns; give a schema to choose among them")
-    fields = [LOAN_SCHEMA[name] if name in LOAN_COLUMNS else StructField(name, StringType()) for name in found]
-    return StructType(fields)
+    fields = [LOAN_SCHEMA[key] if key in LOAN_COLUMNS else StructField(name, StringType()) for key, name, _ in found]
+    return StructType(fields) if fields else LOAN_SCHEMA

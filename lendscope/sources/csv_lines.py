@@ -8,40 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.deliveries import header_lines
-from lendscope.operators.joins import FILE_LIST_BYTES, lookup_join
+from lendscope.functions.csv_cells import header_names, is_blank
+from lendscope.operators.deliveries import header_lines, layout_of, typed_records
+from lendscope.operators.joins import lookup_join
+from lendscope.schema import LOAN_COLUMNS
 from lendscope.scratch import materialize, stage
-from lendscope.sources.csv_files import delivery_name, scan_lines
+from lendscope.sources.csv_files import delivery_name
+from lendscope.sources.text_files import may_be_header, scan_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read deliveries as numbered lines. Their names must be unique; a missing path fails here.
+    """Read deliveries as numbered lines. Their names must be unique; a missing path fails here."""
+    lines = _numbered_lines(spark, path).where(~(F.col("is_header") & F.col("is_later_part")))
+    return lines.select("file_name", "line_no", "line_text")
 
-    A large file is read in blocks by many tasks. The line counts of its earlier blocks turn a
-    line's place in its block into its number, so the lines themselves are not shuffled.
-    """
-    # Staged so that counting and numbering see the files cut into the same blocks.
-    lines = stage(scan_lines(spark, [path]))
-    first_line = F.regexp_extract("path", r"/first_line=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("n_lines"))
-        .withColumns({"file_name": delivery_name(F.col("path")), "first_line": F.coalesce(first_line, F.lit(1))})
-    )
-    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name", "path").orderBy("block")) - F.col("n_lines")
-    is_later_part = F.col("first_line") > F.min("first_line").over(Window.partitionBy("file_name"))
-    numbering = blocks.select(
-        "path",
-        "block",
-        "file_name",
-        F.when(is_later_part & (F.col("block") == 0), F.col("first_place")).alias("header_copy"),
-        (F.col("first_line") + lines_before - F.col("first_place")).alias("shift"),
-    )
-    return (
-        lookup_join(lines, materialize(numbering), ["path", "block"], broadcast_bytes=FILE_LIST_BYTES)
-        .where(~F.equal_null("place", "header_copy"))
-        .select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
-    )
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read deliveries as ``parse_records`` reads their archive, with the same single join that numbers the lines."""
+    return typed_records(_numbered_lines(spark, path).where(~F.col("is_header") & ~is_blank(F.col("line_text"))))
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
@@ -53,10 +37,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000)
     """
     line_no, header_no = F.col("line_no"), F.col("header_no")
     # A reader skips blank lines, and would take the first record for the header.
-    header_text = F.when(F.trim("header_text") == "", '""').otherwise(F.col("header_text"))
+    header_text = F.when(is_blank(F.col("header_text")), '""').otherwise(F.col("header_text"))
     headers = materialize(header_lines(lines).withColumn("header_text", header_text))
     record_index = F.greatest(line_no - header_no - 1, F.lit(0))
-    parts = lookup_join(lines, headers, ["file_name"], broadcast_bytes=FILE_LIST_BYTES).withColumns(
+    parts = lookup_join(lines, headers, ["file_name"]).withColumns(
         {"delivery": F.url_encode("file_name"), "first_line": header_no + record_index - record_index % lines_per_part}
     )
 
@@ -66,3 +50,34 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000)
     text = F.when(line_no == header_no, F.col("header_text")).otherwise(F.concat(opening, padding, "line_text"))
     ordered = parts.withColumn("text", text).sortWithinPartitions("delivery", "first_line", "line_no")
     ordered.select("delivery", "first_line", "text").write.partitionBy("delivery", "first_line").text(folder)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its delivery, its number there and the layout of its file.
+
+    A large file is read in blocks by many tasks. The line counts of its earlier blocks turn a line's place in
+    its block into its number, and the aggregate that counts them also finds the header.
+    """
+    # Staged so that counting and numbering see the files cut into the same blocks.
+    lines = stage(scan_lines(spark, [path]))
+    first_line = F.regexp_extract("path", r"/first_line=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    header = F.min(F.when(may_be_header(), F.struct("place", "line_text")))
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("n_lines"), header.alias("header"))
+        .withColumns({"file_name": delivery_name(F.col("path")), "first_line": F.coalesce(first_line, F.lit(1))})
+    )
+    file = Window.partitionBy("file_name", "path").orderBy("block")
+    lines_before = F.sum("n_lines").over(file) - F.col("n_lines")
+    numbering = blocks.withColumn("header_text", F.first("header.line_text").over(file)).select(
+        "path",
+        "block",
+        "file_name",
+        F.col("header.place").alias("header_place"),
+        (F.col("first_line") > F.min("first_line").over(Window.partitionBy("file_name"))).alias("is_later_part"),
+        (F.col("first_line") + lines_before - F.col("first_place")).alias("shift"),
+        *layout_of(header_names(F.col("header_text")), LOAN_COLUMNS),
+    )
+    return lookup_join(lines, materialize(numbering), ["path", "block"]).withColumns(
+        {"line_no": F.col("place") + F.col("shift"), "is_header": F.equal_null("place", "header_place")}
+    )

@@ -6,13 +6,17 @@ a folder that holds other files. It returns the table as read back from its file
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lendscope.sources.csv_files import CSV_DIALECT, CsvOptions, read_csv
-from lendscope.sources.paths import escape_glob, require_replaceable
+from lendscope.sources.csv_files import CSV_DIALECT, CsvOptions, UnclosedQuotes, read_csv
+from lendscope.sources.paths import escape_glob, is_marked, mark, require_replaceable
 
 CSV, PARQUET = FORMATS = ("csv", "parquet")
 _CODECS = {"gz": "gzip", "bz2": "bzip2", "snappy": "snappy", "lz4": "lz4", "zst": "zstd"}
+# An empty file by this name says that the records in its folder may span lines.
+_MULTI_LINE = "_MULTI_LINE"
 
 
 def table_format(path: str, file_format: str | None = None) -> str:
@@ -28,18 +32,27 @@ def table_format(path: str, file_format: str | None = None) -> str:
 
 
 def load_table(
-    spark: SparkSession, path: str, *, file_format: str | None = None, csv: CsvOptions | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    file_format: str | None = None,
+    csv: CsvOptions | None = None,
+    quotes: UnclosedQuotes | None = None,
 ) -> DataFrame:
-    """Load a file or a folder of files. A missing path fails here, not at the first action."""
+    """Load a file or a folder of files. A missing path fails here, not at the first action. See ``read_csv``."""
     if table_format(path, file_format) == PARQUET:
         return spark.read.parquet(path)
-    return read_csv(spark, [path], csv or CsvOptions())
+    options = csv or CsvOptions()
+    if is_marked(spark, path, _MULTI_LINE):
+        options = replace(options, multi_line=True)
+    return read_csv(spark, [path], options, quotes=quotes)
 
 
 def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -> DataFrame:
     """Save a table as Parquet, or as CSV with a header.
 
     CSV keeps outer spaces, quotes and line breaks in text. Only empty text comes back as null.
+    The folder is marked, so that ``load_table`` expects those line breaks.
     """
     writer = replacing_writer(table, path)
     reader = table.sparkSession.read.schema(table.schema)
@@ -50,6 +63,7 @@ def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -
     writer.options(**CSV_DIALECT).csv(
         path, compression=codec, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    mark(table.sparkSession, path, _MULTI_LINE)
     return reader.options(**CSV_DIALECT).csv(escape_glob(path), multiLine=True, lineSep="\n")
 
 

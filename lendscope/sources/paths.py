@@ -29,6 +29,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave an empty file by this name in a folder."""
+    file_system, location = _locate(spark, f"{folder}/{name}")
+    file_system.createNewFile(location)
+
+
+def is_marked(spark: SparkSession, pattern: str, name: str) -> bool:
+    """Whether a glob pattern matches a folder with such a ``mark``."""
+    file_system, location = _locate(spark, pattern)
+    folders = (status.getPath() for status in file_system.globStatus(location) or [] if status.isDirectory())
+    return any(file_system.exists(folder.suffix(f"/{name}")) for folder in folders)
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are equal or lie within each other: replacing one would destroy the other.
 

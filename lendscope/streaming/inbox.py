@@ -15,7 +15,7 @@ from lendscope.operators.scoring import score
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import LOAN_SCHEMA
 from lendscope.session import small_table
-from lendscope.sources.csv_files import CsvOptions, read_csv
+from lendscope.sources.csv_files import CsvOptions, UnclosedQuotes, read_csv
 from lendscope.sources.paths import escape_glob
 from lendscope.sources.versions import VersionedTable
 from lendscope.streaming.runtime import StreamSettings
@@ -29,13 +29,15 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 class CsvInbox:
     """Validates and scores each new file of a folder, and appends its records to a table exactly once.
 
-    Move finished files into the folder: a file is read once, whatever is written to it later.
+    Move finished files into the folder: a file is read once, whatever is written to it later. The table
+    gets the loan columns and any other required field. ``multi_line`` allows line breaks in quoted cells.
     """
 
     spark: SparkSession
     inbox_path: str
     table_path: str
     rules: Rules = DEFAULT_RULES
+    multi_line: bool = False
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start watching. The stream carries only file names, so that each file can be read by its own header."""
@@ -50,16 +52,21 @@ class CsvInbox:
         paths = [escape_glob(file.path) for file in new_files.collect()]
         if not paths:
             return
-        table = self._table()
-        records = read_csv(self.spark, paths, CsvOptions(LOAN_SCHEMA), with_file_name=True)
-        table.append(batch_id, self._scored(records))
+        table, quotes = self._table(), UnclosedQuotes(self.spark)
+        options = CsvOptions(self._columns(), multi_line=self.multi_line)
+        table.append(batch_id, self._scored(read_csv(self.spark, paths, options, with_file_name=True, quotes=quotes)))
+        quotes.report(f"Batch {batch_id} of {self.inbox_path}")
         incomplete = table.increment(batch_id).where(~F.col("is_complete")).groupBy("file_name").count()
         for file_name, n_records in sorted(incomplete.collect()):
             logger.warning("%s has %d record(s) with a null in a required field", file_name, n_records)
 
+    def _columns(self) -> StructType:
+        others = {name.lower(): name for name in self.rules.required_fields if name.lower() not in LOAN_SCHEMA.names}
+        return StructType([*LOAN_SCHEMA, *(StructField(name, StringType()) for name in others.values())])
+
     def _scored(self, records: DataFrame) -> DataFrame:
         return score(records, self.rules).withColumn("is_complete", ~any_null(self.rules.required_fields))
 
     def _table(self) -> VersionedTable:
-        no_records = small_table(self.spark, [], StructType([StructField("file_name", StringType()), *LOAN_SCHEMA]))
+        no_records = small_table(self.spark, [], StructType([StructField("file_name", StringType()), *self._columns()]))
         return VersionedTable(self.spark, self.table_path, self._scored(no_records).schema)

@@ -23,6 +23,7 @@ from lendscope.session import small_table
 
 Record = dict[str, Any]
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
+OUTCOMES_SCHEMA = "loan_id string, observed_on date, defaulted boolean"
 
 
 def loan(number: int = 1, **values: Any) -> Record:
@@ -79,6 +80,11 @@ def outcomes_frame(spark: SparkSession, outcomes: Iterable[tuple[str, bool | Non
     return small_table(spark, outcomes, "loan_id string, defaulted boolean")
 
 
+def lines_frame(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    return small_table(spark, lines, LINES_SCHEMA)
+
+
 def write_parquet(path: Path, records: Sequence[Record], schema: StructType | pa.Schema) -> None:
     arrow_schema = to_arrow_schema(schema) if isinstance(schema, StructType) else schema
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.money import Ledger, mean_in_cents, money_sum
+from lendscope.functions.money import Ledger, amount_terms, mean_in_cents, money_sum
 from lendscope.functions.values import round_half_even
 from lendscope.operators.cleaning import standardize
 from lendscope.operators.joins import lookup_join
@@ -94,7 +94,7 @@ def test_money_sums_are_exact(spark, amounts, total):
     ],
 )
 def test_the_mean_in_cents_rounds_only_true_ties_to_even(spark, amounts, mean):
-    assert numbers(spark, amounts).agg(mean_in_cents(F.col("x"))).first()[0] == mean
+    assert numbers(spark, amounts).agg(mean_in_cents(amount_terms(F.col("x")))).first()[0] == mean
 
 
 def test_the_mean_in_cents_equals_decimal_arithmetic(spark):
@@ -104,7 +104,7 @@ def test_the_mean_in_cents_equals_decimal_arithmetic(spark):
         for decimals in draw.choices([2, 3, 5], k=3_000)
     ]
     table = small_table(spark, [(i, x) for i, group in enumerate(groups) for x in group], "i int, x double")
-    means = [mean for _, mean in sorted(table.groupBy("i").agg(mean_in_cents(F.col("x"))).collect())]
+    means = [mean for _, mean in sorted(table.groupBy("i").agg(mean_in_cents(amount_terms(F.col("x")))).collect())]
     taken = [[Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for x in group] for group in groups]
     assert means == [float((sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for group in taken]
 

@@ -85,6 +85,7 @@ def test_csv_keeps_any_text(spark, tmp_path):
     path = str(tmp_path / "loans.csv")
     assert_same_records(records_of(save_table(frame(spark, loans), path)), loans)
     assert_same_records(records_of(load_table(spark, path, csv=CsvOptions(multi_line=True))), loans)
+    assert_same_records(records_of(load_table(spark, path)), loans)
 
 
 def test_a_csv_table_has_the_columns_that_its_headers_name(spark, tmp_path):
@@ -102,10 +103,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_records(
         records_of(read_csv(spark, [str(tmp_path)], CsvOptions(), with_file_name=True)),
         [
-            {"file_name": "a b+c.csv", "loan_amount": 1.0, "start_date": date(2024, 1, 2), "note": None},
-            {"file_name": "a b+c.csv", "loan_amount": None, "start_date": None, "note": None},
-            {"file_name": "b.csv.gz", "loan_amount": 2.0, "start_date": date(2024, 3, 4), "note": "hi"},
-            {"file_name": "b.csv.gz", "loan_amount": None, "start_date": None, "note": "short"},
+            {"file_name": "a b+c.csv", "loan_amount": 1.0, "start_date": date(2024, 1, 2), "Note": None},
+            {"file_name": "a b+c.csv", "loan_amount": None, "start_date": None, "Note": None},
+            {"file_name": "b.csv.gz", "loan_amount": 2.0, "start_date": date(2024, 3, 4), "Note": "hi"},
+            {"file_name": "b.csv.gz", "loan_amount": None, "start_date": None, "Note": "short"},
         ],
     )
 
