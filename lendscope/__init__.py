@@ -10,6 +10,7 @@ from lendscope.session import get_session
 from lendscope.sources.csv_files import CsvOptions
 from lendscope.sources.files import load_table, save_table
 from lendscope.sources.rule_files import load_rules
+from lendscope.sources.versions import read_published
 
 __all__ = [
     "DEFAULT_RULES",
@@ -25,6 +26,7 @@ __all__ = [
     "load_rules",
     "load_table",
     "process_loans",
+    "read_published",
     "save_table",
     "score",
     "summarize",

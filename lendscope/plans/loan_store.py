@@ -4,11 +4,15 @@ Changes fall all over the book, so rewriting the files they touch would rewrite
 instead appends only the changes that win, each naming the version whose rows it replaces. Readers
 skip replaced rows, and ``compact`` drops them for good. Deletes stay as markers, which is what
 keeps a late, older change from bringing a loan back.
+
+The book lies in hash buckets of the loan id, each sorted by it, so a small batch reads only its loans' buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +23,16 @@ from lendscope.operators.scoring import SCORE_COLUMNS, score
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from lendscope.scratch import materialize
-from lendscope.sources.versions import VersionedTable
+from lendscope.sources.paths import escape_glob, mark, matching_paths
+from lendscope.sources.versions import BUCKET, VersionedTable
 
 OPENING_VERSION = 0
 
+_ROWS_PER_BUCKET = 4_000_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
+# The name of an empty file in the store, before its number of buckets.
+_BUCKETS_MARK = "_BUCKETS_"
+
 _ADDED_COLUMNS = (
     "risk_score double, risk_category string, loan_duration_days int,"
     " update_id bigint, changed_at timestamp, deleted boolean, version int, replaces int"
@@ -30,11 +40,17 @@ _ADDED_COLUMNS = (
 
 
 class LoanStore:
-    """The scored book at ``path``. Open it with the same rules every time; there may be one writer at a time."""
+    """The scored book at ``path``. Open it with the same rules every time; there may be one writer at a time.
+
+    After every ``compact_every`` merges the store compacts itself, which bounds the folders that a reader opens.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, compact_every: int = 100
+    ) -> None:
         self.spark = spark
         self.rules = rules
+        self.compact_every = compact_every
         self._table = VersionedTable(spark, path, StructType([*LOAN_SCHEMA, *StructType.fromDDL(_ADDED_COLUMNS)]))
 
     def create(self, book: DataFrame) -> None:
@@ -47,8 +63,10 @@ class LoanStore:
             "replaces": F.lit(None).cast("int"),
         }
         if self._table.latest_version() is None:
+            n_buckets = min(max(math.ceil(book.count() / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+            mark(self.spark, self._table.path, f"{_BUCKETS_MARK}{n_buckets}")
             scored = score(with_loan_types(book, add_absent=True), self.rules)
-            self._table.write_snapshot(OPENING_VERSION, scored.withColumns(bookkeeping))
+            self._write_snapshot(OPENING_VERSION, scored.withColumns(bookkeeping))
 
     def version(self) -> int:
         """The number of merges that have changed something."""
@@ -65,7 +83,9 @@ class LoanStore:
             winners = materialize(self._newer_than_stored(winners.drop("replaces")))
         if not winners.isEmpty():
             rows = score(winners, self.rules).withColumns({"deleted": is_delete(), "version": F.lit(version)})
-            self._table.append(version, rows)
+            self._table.append(version, rows.drop(BUCKET))
+            if version - self._table.latest_snapshot() >= self.compact_every:
+                self.compact()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The book now or as of a version, with each changed loan's winning ``update_id``."""
@@ -74,21 +94,39 @@ class LoanStore:
     def movements(self, version: int) -> DataFrame:
         """The rows that a merge put into the book (``sign`` 1) and those that it took out (-1)."""
         added = self._table.increment(version)
-        removed = _replaced_by(self._table.rows(version - 1), added, "left_semi")
+        removed = _replaced_by(self._table.rows(version - 1, buckets=self._buckets_of(added)), added, "left_semi")
         rows = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
         return rows.where(~F.col("deleted")).select(*LOAN_COLUMNS, *SCORE_COLUMNS, "sign")
 
     def compact(self) -> None:
-        """Rewrite the book without its replaced rows. Worth doing when many merges have slowed reading down."""
+        """Rewrite the book without its replaced rows. Earlier versions stay readable until their folders go."""
         version = self.version()
-        self._table.write_snapshot(version, self._current_rows(version))
+        self._write_snapshot(version, self._current_rows(version))
+
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        # Rebalancing splits the bucket of an id that has a large part of all rows.
+        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        self._table.write_snapshot(version, bucketed.sortWithinPartitions(BUCKET, "loan_id"))
+
+    def _n_buckets(self) -> int:
+        """A store from before there were buckets has one."""
+        marks = matching_paths(self.spark, f"{escape_glob(self._table.path)}/{_BUCKETS_MARK}*")
+        return max((int(path.rpartition("_")[2]) for path in marks), default=1)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("loan_id"), self._n_buckets())
+
+    def _buckets_of(self, changes: DataFrame) -> list[int] | None:
+        """The buckets that changes fall in, or None if they fall in all."""
+        buckets = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
+        return buckets if len(buckets) < self._n_buckets() else None
 
     def _newer_than_stored(self, latest: DataFrame) -> DataFrame:
         """The changes that beat their loan's stored one, each with the version that it ``replaces``.
 
         Stored changes are narrowed to the batch's loans first, so a small batch shuffles little of a large store.
         """
-        changed = self._table.rows().where(F.isnotnull("update_id"))
+        changed = self._table.rows(buckets=self._buckets_of(latest)).where(F.isnotnull("update_id"))
         stored = (
             lookup_join(changed, latest.select("loan_id"), ["loan_id"], "left_semi")
             .groupBy("loan_id")
@@ -103,7 +141,7 @@ class LoanStore:
 
     def _current_rows(self, version: int | None) -> DataFrame:
         version = self.version() if version is None else version
-        return _replaced_by(self._table.rows(version), self._table.rows(version, with_snapshot=False), "left_anti")
+        return _replaced_by(self._table.rows(version), self._table.rows(version, buckets=()), "left_anti")
 
 
 def _replaced_by(rows: DataFrame, merged: DataFrame, how: str) -> DataFrame:

@@ -17,6 +17,7 @@ from lendscope.queries.inputs import delivery_folder
 from lendscope.scratch import scratch_folder
 from lendscope.sources.files import save_table
 from lendscope.sources.tables import read_table, table_path
+from lendscope.sources.versions import read_published
 from lendscope.streaming import feed
 from lendscope.streaming.inbox import CsvInbox
 from lendscope.streaming.runtime import StreamSettings
@@ -81,28 +82,30 @@ def stream_csv_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed as a stream; returns the table with each change once."""
-    return _work_off_feed(spark, data_dir, feed.score_changes)
+    return spark.read.parquet(_work_off_feed(spark, data_dir, feed.score_changes))
 
 
 def stream_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed as a stream; returns the stored report of its quality per day."""
-    return _work_off_feed(spark, data_dir, feed.validate_by_day)
+    return read_published(spark, _work_off_feed(spark, data_dir, feed.validate_by_day))
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed against the book's outlier limits as a stream; returns the stored alerts."""
-    return _work_off_feed(spark, data_dir, partial(feed.alert_on_outliers, book=read_table(spark, data_dir, "loans")))
+    job = partial(feed.alert_on_outliers, book=read_table(spark, data_dir, "loans"))
+    return spark.read.parquet(_work_off_feed(spark, data_dir, job))
 
 
 def stream_rolling_originations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow new lending as a stream; returns the stored seven-day windows."""
-    return _work_off_feed(spark, data_dir, feed.track_originations)
+    return read_published(spark, _work_off_feed(spark, data_dir, feed.track_originations))
 
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the book as a stream; returns the last published summary per category."""
     totals = StoredTotals.by_category(_new_store(spark, data_dir), f"{scratch_folder(spark)}/category_totals")
-    return _work_off_feed(spark, data_dir, partial(feed.keep_book_live, totals=totals)).drop("avg_risk_score")
+    summary_path = _work_off_feed(spark, data_dir, partial(feed.keep_book_live, totals=totals))
+    return read_published(spark, summary_path).drop("avg_risk_score")
 
 
 def _new_store(spark: SparkSession, data_dir: str) -> LoanStore:
@@ -113,10 +116,10 @@ def _new_store(spark: SparkSession, data_dir: str) -> LoanStore:
 
 def _work_off_feed(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, StreamSettings], StreamingQuery]
-) -> DataFrame:
-    """Run a streaming job until it has caught up with the feed, and read the table that it keeps."""
+) -> str:
+    """Run a streaming job until it has caught up with the feed, and return the path of what it keeps."""
     folder = scratch_folder(spark)
     settings = StreamSettings(f"{folder}/checkpoint")
     stream = feed.read_feed(spark, table_path(data_dir, "loan_updates"), settings)
     job(stream, f"{folder}/table", settings).awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return f"{folder}/table"

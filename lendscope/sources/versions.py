@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,28 @@ from pyspark.sql.types import StructType
 from lendscope.session import small_table
 from lendscope.sources.paths import escape_glob, matching_paths
 
+BUCKET = "bucket"
+
 _SNAPSHOT, _INCREMENT = "snapshot", "increment"
 
 
+def publish_version(report: DataFrame, path: str, version: int) -> None:
+    """Replace a report without a moment in which it is missing or partial. Repeating a version does nothing."""
+    VersionedTable(report.sparkSession, path, report.schema).write_snapshot(version, report)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version that ``publish_version`` has written.
+
+    Raises:
+        FileNotFoundError: If there is none yet.
+    """
+    version = VersionedTable(spark, path, StructType()).latest_snapshot()
+    if version is None:
+        raise FileNotFoundError(f"No report has been published at {path}")
+    return spark.read.parquet(escape_glob(f"{path}/{_SNAPSHOT}-{version}"))
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Folders ``increment-<n>`` with the rows that version n adds, and ``snapshot-<n>`` with all rows up to n.
@@ -30,28 +50,35 @@ class VersionedTable:
         """The highest complete version, or None if nothing has been written."""
         return max(self._versions("*"), default=None)
 
+    def latest_snapshot(self) -> int | None:
+        """The highest version with a complete snapshot, if there is one."""
+        return max(self._versions(_SNAPSHOT), default=None)
+
     def append(self, version: int, rows: DataFrame) -> None:
         """Write a version's rows, unless an earlier attempt already completed it."""
         self._write(_INCREMENT, version, rows)
 
     def write_snapshot(self, version: int, rows: DataFrame) -> None:
-        """Write rows that stand in for all versions up to this one."""
+        """Write rows that stand in for all versions up to this one, in a folder per ``BUCKET`` if they have one."""
         self._write(_SNAPSHOT, version, rows)
 
     def increment(self, version: int) -> DataFrame:
         """The rows that one version added."""
         return self._read([self._folder(_INCREMENT, version)])
 
-    def rows(self, up_to: int | None = None, *, with_snapshot: bool = True) -> DataFrame:
-        """The newest snapshot and the increments after it, as of a version or else as of now."""
+    def rows(self, up_to: int | None = None, *, buckets: Collection[int] | None = None) -> DataFrame:
+        """The newest snapshot, or some of its buckets, and the increments after it; as of a version or of now."""
         snapshots, increments = (
             [version for version in self._versions(kind) if up_to is None or version <= up_to]
             for kind in (_SNAPSHOT, _INCREMENT)
         )
         covered = max(snapshots, default=-1)
         folders = [self._folder(_INCREMENT, version) for version in increments if version > covered]
-        if snapshots and with_snapshot:
-            folders.append(self._folder(_SNAPSHOT, covered))
+        snapshot = self._folder(_SNAPSHOT, covered)
+        if snapshots and buckets is None:
+            folders.append(snapshot)
+        elif snapshots and buckets:
+            folders += matching_paths(self.spark, f"{escape_glob(snapshot)}/{BUCKET}={{{','.join(map(str, buckets))}}}")
         return self._read(folders)
 
     def _folder(self, kind: str, version: int) -> str:
@@ -63,10 +90,11 @@ class VersionedTable:
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         if not self._versions(kind, version):
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
+            buckets = [BUCKET] if BUCKET in rows.columns else []
+            writer = rows.select(*self.schema.names, *buckets).write.partitionBy(buckets).mode("overwrite")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(kind, version))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)

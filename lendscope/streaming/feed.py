@@ -1,6 +1,7 @@
 """Jobs that follow the feed of loan changes.
 
 They set no watermark: a change counts however late it comes, and only once however often it comes.
+The reports that they keep current are read with ``read_published``.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from lendscope.operators.scoring import SCORE_COLUMNS, score
 from lendscope.plans.stored_totals import StoredTotals
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.schema import CHANGE_SCHEMA, HIGH_RISK
-from lendscope.sources.files import PARQUET, save_table
 from lendscope.sources.paths import as_pattern
+from lendscope.sources.versions import publish_version
 from lendscope.streaming.runtime import StreamSettings
 
 LATE_AFTER_HOURS = 24
@@ -124,7 +125,7 @@ def keep_book_live(
 
     def publish() -> None:
         totals.refresh()
-        save_table(totals.read(), summary_path, file_format=PARQUET)
+        publish_version(totals.read(), summary_path, totals.store.version())
 
     def apply_batch(changes: DataFrame, _batch_id: int) -> None:
         totals.store.merge(changes)

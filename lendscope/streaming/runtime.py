@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from lendscope.sources.files import PARQUET, save_table
+from lendscope.scratch import materialize
+from lendscope.sources.versions import publish_version
 
 # Changes may be redelivered after any delay, so their ids are kept for good, and that belongs on disk.
 _STATE_SETTINGS = {
@@ -51,12 +52,13 @@ class StreamSettings:
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
 
     def keep_current(self, report: DataFrame, path: str) -> StreamingQuery:
-        """Replace a Parquet table by a small aggregate after every batch. A stopped write is repeated on resuming."""
+        """Publish a small aggregate after every batch. ``read_published`` always finds a complete one."""
 
-        def replace_table(table: DataFrame, _batch_id: int) -> None:
-            save_table(table.repartition(1), path, file_format=PARQUET)
+        def publish(table: DataFrame, batch_id: int) -> None:
+            # Computed even if this batch was published before a stop, since that is what commits the stream's state.
+            publish_version(materialize(table).coalesce(1), path, batch_id)
 
-        return self._start(report.sparkSession, report.writeStream.outputMode("complete").foreachBatch(replace_table))
+        return self._start(report.sparkSession, report.writeStream.outputMode("complete").foreachBatch(publish))
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every batch to a function, which must tolerate getting the last one again after a stop."""

@@ -78,6 +78,24 @@ def test_a_merge_that_stopped_while_writing_is_invisible_and_can_be_repeated(sto
     assert winners(store) == [(0, None), (2, None), (3, None), (4, 2)]
 
 
+def test_one_change_reads_only_the_bucket_of_its_loan(spark, tmp_path):
+    store = LoanStore(spark, str(tmp_path / "store"))
+    store.create(frame(spark, map(loan, reversed(range(200)))))
+    totals = StoredTotals.by_month(store, str(tmp_path / "months"))
+    totals.refresh()
+
+    paths = tmp_path.glob("store/*/bucket=*/part-*")
+    files = {path: pq.ParquetFile(path).read()["loan_id"].to_pylist() for path in paths}
+    assert len(files) == 8 and all(ids == sorted(ids) for ids in files.values())
+    for path, ids in files.items():
+        if loan(7)["loan_id"] not in ids:
+            path.write_text("Made unreadable for the test, so that opening it would fail the job.")
+    for update_id, start in enumerate([MARCH, MAY]):
+        merge(store, change(update_id, "update", "2025-01-05", 7, start_date=start))
+        totals.refresh()
+    assert dict(totals.read().select("start_month", "n_loans").collect()) == {"2023-01": 199, "2023-05": 1}
+
+
 def test_a_store_must_be_created_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         LoanStore(spark, str(tmp_path)).read()

@@ -6,12 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendscope.plans.loan_store import LoanStore
 from lendscope.plans.stored_totals import StoredTotals
 from lendscope.queries.sql import expected_results_sql
 from lendscope.schema import CHANGE_SCHEMA, LOAN_COLUMNS
 from lendscope.sources.tables import read_table
+from lendscope.sources.versions import publish_version, read_published
 from lendscope.streaming import feed
 from lendscope.streaming.inbox import CsvInbox
 from lendscope.streaming.runtime import StreamSettings
@@ -27,7 +29,7 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 def keep_summary_live(stream, path, settings, book):
-    store = LoanStore(stream.sparkSession, f"{path}_store")
+    store = LoanStore(stream.sparkSession, f"{path}_store", compact_every=2)
     store.create(book)
     return feed.keep_book_live(stream, path, settings, StoredTotals.by_category(store, f"{path}_totals"))
 
@@ -59,7 +61,23 @@ def test_a_resumed_stream_neither_loses_nor_doubles_changes(spark, tmp_path, nam
     deliver_and_run(2)
 
     expected = run_sql(expected_results_sql()[name], data_dir)
-    assert_same_table(spark.read.parquet(str(tmp_path / "output")).select(expected.column_names).toArrow(), expected)
+    output, appends = str(tmp_path / "output"), name in ("stream_score_updates", "stream_outlier_alerts")
+    table = spark.read.parquet(output) if appends else read_published(spark, output)
+    assert_same_table(table.select(expected.column_names).toArrow(), expected)
+    if name == "stream_live_summary":
+        assert (tmp_path / "output_store/snapshot-2/_SUCCESS").exists()
+
+
+def test_an_interrupted_publish_leaves_the_previous_report_readable(spark, tmp_path):
+    path = str(tmp_path / "report")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, path)
+    publish_version(spark.range(3), path, 0)
+    with pytest.raises(Exception, match="stopped halfway"):
+        publish_version(spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped halfway").isNull()), path, 1)
+    assert read_published(spark, path).count() == 3
+    publish_version(spark.range(100), path, 1)
+    assert read_published(spark, path).count() == 100
 
 
 def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
@@ -74,7 +92,7 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark,
         metrics = [operator.customMetrics for batch in query.recentProgress for operator in batch.stateOperators]
     finally:
         query.stop()
-    [day] = spark.read.parquet(str(tmp_path / "days")).collect()
+    [day] = read_published(spark, str(tmp_path / "days")).collect()
     assert (day.n_received, day.n_changes) == (2, 1)
     assert any(name.startswith("rocksdb") for name in metrics[0])
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
