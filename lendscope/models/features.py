@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -12,10 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.values import in_domain
-from lendscope.schema import LABELS
-
-# Source systems write these in place of an unknown date.
-EARLY_PLACEHOLDER, LATE_PLACEHOLDER = date(1970, 1, 1), date(2099, 12, 31)
+from lendscope.schema import EARLY_PLACEHOLDER, LABELS, LATE_PLACEHOLDER
 
 LOAN_FEATURES = (
     "credit_score",

@@ -12,20 +12,23 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.features import all_in_domain
 from lendscope.operators.backtest import with_outcomes
 from lendscope.operators.cleaning import null_non_finite
-from lendscope.operators.moments import Covariance, is_singular
+from lendscope.operators.moments import is_singular
 from lendscope.rules import DEFAULT_RULES
 from lendscope.scratch import cached
 from lendscope.session import small_table
 
-_MOST_PASSES = 80
+# A fit takes about eight passes, and two more for each factor of e by which one value dwarfs all others.
+_MOST_PASSES = 1_000
 # Newton's method squares its error, so after a step this small the rest is rounding.
 _LAST_STEP = 1e-6
+# A step that harms no row by more than this, against its own size, harms none but for rounding.
+_NO_HARM = 1e-9
 
 
 @dataclass(frozen=True)
@@ -47,50 +50,65 @@ class FittedWeights:
 def fit_risk_weights(
     loans: DataFrame, outcomes: DataFrame, factors: Sequence[str] = DEFAULT_RULES.weighted_fields
 ) -> FittedWeights:
-    """Fit on the decided loans whose factors lie in their documented ranges. A higher sum means a likelier default."""
+    """Fit on the decided loans whose factors lie in their documented ranges. A higher sum means a likelier default.
+
+    Raises:
+        ArithmeticError: If the fit can neither be finished nor shown to have no optimum.
+    """
     usable = null_non_finite(loans.select("loan_id", *factors)).where(all_in_domain(factors))
     with cached(with_outcomes(usable, outcomes, "inner").drop("loan_id")) as training:
-        spread = Covariance.of(training, factors)
-        if is_singular(spread.correlations):
-            return FittedWeights(factors, spread.n_rows)
-        scales = zip(factors, spread.means.tolist(), spread.deviations.tolist(), strict=True)
-        terms = [F.lit(1.0), *((F.col(name) - mean) / deviation for name, mean, deviation in scales)]
+        five_numbers = (F.percentile_approx(name, [0.0, 0.25, 0.5, 0.75, 1.0]) for name in factors)
+        [(n_rows, *summaries)] = training.agg(F.count("*"), *five_numbers).collect()
+        if not n_rows or any(summary[0] == summary[-1] for summary in summaries):
+            return FittedWeights(factors, n_rows)
+
+        # Centred on its mean, a factor with one absurd value would be all but constant in every other row.
+        least, lower, centres, upper, greatest = np.array(summaries, dtype=float).T
+        scales = np.where(upper > lower, upper - lower, np.minimum(greatest - least, np.abs(centres) + 1))
+        terms = [(F.col(name) - float(centre)) / float(scale) for name, centre, scale in zip(factors, centres, scales)]
         side = F.when(F.col("defaulted"), 1.0).otherwise(-1.0)
-        fitted = _maximize_likelihood(training.select(*((side * term).alias(f"x{i}") for i, term in enumerate(terms))))
+        signed_terms = training.select(*((side * term).alias(f"x{i}") for i, term in enumerate([1.0, *terms])))
+        fitted = _maximize_likelihood(signed_terms, extents=np.append(1, (greatest - least) / scales))
     if fitted is None:
-        return FittedWeights(factors, spread.n_rows)
-    slopes = fitted[1:] / spread.deviations
-    intercept = float(fitted[0] - slopes @ spread.means)
-    return FittedWeights(factors, spread.n_rows, intercept, dict(zip(factors, slopes.tolist(), strict=True)))
+        return FittedWeights(factors, n_rows)
+    slopes = fitted[1:] / scales
+    return FittedWeights(factors, n_rows, float(fitted[0] - slopes @ centres), dict(zip(factors, slopes.tolist())))
 
 
 class _Slope(NamedTuple):
-    """The negative log-likelihood at a point, with its gradient negated and its second derivatives."""
+    """The negative log-likelihood at a point, with its gradient negated and its second derivatives.
+
+    ``worst_change`` is the least amount by which the step that led there has moved a row to its right side.
+    """
 
     loss: float
     descent: np.ndarray
     curvature: np.ndarray
+    worst_change: float
 
 
-def _maximize_likelihood(signed_terms: DataFrame) -> np.ndarray | None:
-    """The best coefficients for rows whose terms are negated where the loan did not default."""
+def _maximize_likelihood(signed_terms: DataFrame, extents: np.ndarray) -> np.ndarray | None:
+    """The best coefficients for terms of about these extents, which are negated where the loan did not default."""
     measure = _SlopeMeter(signed_terms)
-    point, step = np.zeros(len(signed_terms.columns)), np.zeros(len(signed_terms.columns))
+    point, step = np.zeros(len(extents)), np.zeros(len(extents))
     least_loss = math.inf
     for _ in range(_MOST_PASSES):
-        slope = measure(point + step)
+        slope = measure(point + step, step)
         if slope.loss > least_loss * (1 + 1e-12):
             step /= 2
             continue
+        if not np.isfinite(slope.curvature).all():
+            raise ArithmeticError("A factor has values too large to fit weights to")
         point, least_loss = point + step, slope.loss
         scale = np.sqrt(np.diag(slope.curvature))
-        # A single row on the wrong side would cost log 2, so a smaller loss proves that none is.
-        if slope.loss < math.log(2) or not scale.all() or is_singular(slope.curvature / np.outer(scale, scale)):
+        # A single row on the wrong side would cost log 2, and a step that harms no row could be repeated for ever.
+        separated = slope.loss < math.log(2) or slope.worst_change > -_NO_HARM * np.abs(step).max()
+        if separated or not scale.all() or is_singular(slope.curvature / np.outer(scale, scale)):
             return None
-        step = np.linalg.solve(slope.curvature, slope.descent)
-        if np.all(np.abs(step) <= _LAST_STEP * np.maximum(np.abs(point), 1)):
+        step = np.linalg.solve(slope.curvature / np.outer(scale, scale), slope.descent / scale) / scale
+        if np.all(np.abs(step) <= _LAST_STEP * np.maximum(np.abs(point), 1 / extents)):
             return point + step
-    return None
+    raise ArithmeticError(f"The weights have not converged in {_MOST_PASSES} passes")
 
 
 class _SlopeMeter:
@@ -99,7 +117,11 @@ class _SlopeMeter:
     def __init__(self, signed_terms: DataFrame) -> None:
         self._rows = signed_terms
         terms = list(map(F.col, signed_terms.columns))
-        self._margin = sum(term * F.get("coefficients", index) for index, term in enumerate(terms))
+
+        def weighted_by(vector: str) -> Column:
+            return sum(term * F.get(vector, index) for index, term in enumerate(terms))
+
+        self._margin = weighted_by("coefficients")
         self._upper = np.triu_indices(len(terms))
 
         # Written with exp(-|margin|), which neither overflows nor rounds a small probability to 0.
@@ -114,11 +136,13 @@ class _SlopeMeter:
             F.sum("loss"),
             F.array(*(F.sum(F.col("miss") * term) for term in terms)),
             F.array(*(F.sum(F.col("doubt") * terms[i] * terms[j]) for i, j in zip(*self._upper, strict=True))),
+            F.min(weighted_by("step")),
         ]
 
-    def __call__(self, coefficients: np.ndarray) -> _Slope:
-        rows = self._rows.withColumn("coefficients", F.lit(coefficients.tolist())).withColumn("margin", self._margin)
-        [(loss, descent, upper)] = rows.withColumns(self._per_row).agg(*self._sums).collect()
+    def __call__(self, coefficients: np.ndarray, step: np.ndarray) -> _Slope:
+        rows = self._rows.withColumns({"coefficients": F.lit(coefficients.tolist()), "step": F.lit(step.tolist())})
+        rows = rows.withColumn("margin", self._margin).withColumns(self._per_row)
+        [(loss, descent, upper, worst_change)] = rows.agg(*self._sums).collect()
         curvature = np.zeros((len(descent), len(descent)))
         curvature[self._upper] = curvature.T[self._upper] = upper
-        return _Slope(loss, np.array(descent), curvature)
+        return _Slope(loss, np.array(descent), curvature, worst_change)

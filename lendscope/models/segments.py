@@ -22,20 +22,28 @@ SEGMENT_AXES = ("credit_score", "debt_to_income_ratio", "payment_history_score",
 # The grid has this many cells to each side of the mean, so at most 17**4 in all.
 _CELLS_PER_SIDE = 8
 _RESTARTS = 20
-_MOST_PASSES = 50
+# Lloyd's method always settles, mostly in a pass or two. This only turns an endless loop into an error.
+_MOST_PASSES = 1_000
 _SETTLED_SHARE = 0.99
 
 
-def segment_loans(loans: DataFrame, n_segments: int = 5, seed: int = 42) -> DataFrame:
-    """Each loan's (loan_id, segment, squared_distance to the segment's mean), if its four axes are in range.
-
-    The axes are standardized, the amount as its logarithm. No segment is empty if there are enough distinct loans.
-    """
+def standardized_points(loans: DataFrame) -> DataFrame:
+    """(loan_id, ``SEGMENT_AXES``) of the loans whose axes are in range: standardized, the amount as its logarithm."""
     values = null_non_finite(loans.select("loan_id", *SEGMENT_AXES)).where(all_in_domain(SEGMENT_AXES))
     values = materialize(values.withColumn("loan_amount", F.log("loan_amount")))
     moments = table_moments(values, SEGMENT_AXES)
-    points = values.withColumns({name: moments[name].z_score(F.col(name)) for name in SEGMENT_AXES})
+    return values.withColumns({name: moments[name].z_score(F.col(name)) for name in SEGMENT_AXES})
+
 
+def segment_loans(loans: DataFrame, n_segments: int = 5, seed: int = 42) -> DataFrame:
+    """(loan_id, segment, squared_distance to the segment's mean) for each of the ``standardized_points``.
+
+    No segment is empty if there are enough distinct loans.
+
+    Raises:
+        RuntimeError: If the segments do not settle.
+    """
+    points = standardized_points(loans)
     cells, weights = _grid(points)
     if not len(cells):
         return points.select("loan_id", F.lit(1).alias("segment"), F.lit(0.0).alias("squared_distance"))
@@ -86,9 +94,9 @@ def _settle(points: DataFrame, centres: np.ndarray, n_segments: int) -> tuple[np
             continue
         next_means, settled_share = _segment_means(points, means, centres)
         if len(means) == len(centres) and settled_share >= _SETTLED_SHARE:
-            break
+            return centres, means
         centres, means = means, next_means
-    return centres, means
+    raise RuntimeError(f"The segments have not settled in {_MOST_PASSES} passes")
 
 
 def _segment_means(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:

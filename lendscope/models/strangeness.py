@@ -14,21 +14,20 @@ from dataclasses import dataclass
 from itertools import accumulate, combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.values import in_domain
 from lendscope.operators.cleaning import null_non_finite
+from lendscope.operators.ordering import running_totals
 from lendscope.operators.shaping import with_buckets
 from lendscope.schema import ID_FORMATS, LABELS, RANGES
+from lendscope.scratch import stage
 
 Pair = tuple[str, str]
 
 # So many loans of a level count as much as the book-wide shares in judging what goes with it.
 _PRIOR_LOANS = 20
-# Strangeness grows only with the logarithm of the book's size and stays below 300. So in steps this
-# fine there are at most 300,000 values to rank, and the records themselves need no sorting.
-_STEPS_PER_UNIT = 1_000
 
 
 @dataclass(frozen=True)
@@ -52,22 +51,19 @@ def rank_by_strangeness(loans: DataFrame) -> DataFrame:
     all_penalties = F.lit(np.concatenate([link.penalties.ravel() for link in tree]))
     cells = _cells([(link.parent, link.field) for link in tree], n_levels)
     penalties = F.col("_penalties")
-    steps = F.rint(F.sqrt(F.aggregate(penalties, F.lit(0.0), lambda x, y: x + y)) * _STEPS_PER_UNIT).cast("int")
+    strangest = F.array_position(penalties, F.array_max(penalties)).cast("int")
     judged = (
         levelled.select(*loans.columns, cells.alias("_cells"))
         .withColumn("_penalties", F.transform("_cells", lambda cell: F.get(all_penalties, cell)))
-        .withColumn("_steps", steps)
-    )
-
-    rank = F.sum("count").over(Window.orderBy(F.desc("_steps"))) - F.col("count") + 1
-    ranks = judged.groupBy("_steps").count().select("_steps", rank.alias("strangeness_rank"))
-    strangest = F.array_position(penalties, F.array_max(penalties)).cast("int")
-    return judged.join(F.broadcast(ranks), "_steps", "left").select(
-        *loans.columns,
-        (F.col("_steps") / _STEPS_PER_UNIT).alias("strangeness"),
-        "strangeness_rank",
-        F.element_at(F.lit([link.field for link in tree]), strangest).alias("strangest_field"),
+        .select(
+            *loans.columns,
+            F.sqrt(F.aggregate(penalties, F.lit(0.0), lambda x, y: x + y)).alias("strangeness"),
+            F.element_at(F.lit([link.field for link in tree]), strangest).alias("strangest_field"),
+        )
     )
+    ranked = running_totals(stage(judged).withColumn("records", F.lit(1)), "strangeness", ["records"])
+    rank = F.col("total_records") - F.col("running_records") + 1
+    return ranked.select(*loans.columns, "strangeness", rank.alias("strangeness_rank"), "strangest_field")
 
 
 def _with_levels(loans: DataFrame) -> tuple[DataFrame, dict[str, int]]:

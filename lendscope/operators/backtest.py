@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.dates import months_apart
 from lendscope.functions.money import total_amount
-from lendscope.functions.values import clip
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals
 from lendscope.operators.scoring import weighted_column
 from lendscope.operators.shaping import one_row_per_name
 from lendscope.rules import DEFAULT_RULES, Rules
+from lendscope.schema import EARLY_PLACEHOLDER, LATE_PLACEHOLDER
 from lendscope.scratch import materialize
 
-# Keeps the cutoff of an absurd score within a bigint.
-_LARGEST_CUTOFF = 9e18
+UNKNOWN_VINTAGE = "unknown"
 
 
 def with_outcomes(
@@ -50,18 +49,25 @@ def vintage_curves(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     A plain default rate flatters young loans, which have had less time to default. Here a sound loan counts
     only up to its last review, so quarters can be compared at equal age. Outcomes from before the start are left out.
+
+    A loan counts once, from the earliest real start date of its rows. Loans with only missing or placeholder
+    starts have no age. They make up one row, ``UNKNOWN_VINTAGE``, with their plain default rate.
     """
     start, observed = F.col("start_date"), F.col("observed_on")
+    real_start = F.when((start > EARLY_PLACEHOLDER) & (start < LATE_PLACEHOLDER), start)
     exits = (
-        with_outcomes(loans, outcomes, "inner", ["defaulted", "observed_on"])
-        .where(observed >= start)
+        loans.groupBy("loan_id")
+        .agg(F.min(real_start).alias("start_date"))
+        .join(outcomes.where(F.isnotnull("defaulted")), "loan_id")
+        .where(F.isnull(start) | (observed >= start))
         .groupBy(F.trunc(start, "quarter").alias("quarter"), months_apart(start, observed).alias("months_on_book"))
         .agg(F.count("*").alias("n_exits"), F.count_if("defaulted").alias("n_defaults"))
     )
     vintage = Window.partitionBy("quarter")
     survival = F.product(1 - F.col("n_defaults") / F.col("n_at_risk")).over(vintage.orderBy("months_on_book"))
+    label = F.format_string("%04d-Q%d", F.year("quarter"), F.quarter("quarter"))
     return exits.withColumn("n_at_risk", F.sum("n_exits").over(vintage.orderBy(F.desc("months_on_book")))).select(
-        F.format_string("%04d-Q%d", F.year("quarter"), F.quarter("quarter")).alias("start_quarter"),
+        F.nvl2("quarter", label, F.lit(UNKNOWN_VINTAGE)).alias("start_quarter"),
         "months_on_book",
         "n_at_risk",
         "n_defaults",
@@ -97,20 +103,26 @@ def discrimination(scored: DataFrame, outcomes: DataFrame, rules: Rules = DEFAUL
 
 
 def cutoff_tradeoff(scored: DataFrame, outcomes: DataFrame, step: int = 10) -> DataFrame:
-    """For each multiple of ``step`` that could be a threshold: the loans, amount and default rate at or below it."""
+    """For each multiple of ``step`` that could be a threshold: the loans, amount and default rate at or below it.
+
+    The job fails on a score so absurd that no bigint can hold its cutoff.
+    """
+    score = F.col("risk_score")
+    too_large = F.raise_error(F.format_string("No bigint can hold the cutoff for a risk score of %s", score))
     # Rounded up to a whole number first: dividing a double by the step could round it onto a cutoff.
-    whole = F.ceil(clip(F.col("risk_score"), -_LARGEST_CUTOFF, _LARGEST_CUTOFF))
+    whole = F.when((score >= -(2.0**63)) & (score < 2.0**63), F.ceil(score)).otherwise(too_large)
     bands = (
         with_outcomes(scored.where(F.isnotnull("risk_score")), outcomes)
-        .groupBy((whole + F.pmod(-whole, step)).alias("cutoff"))
+        .groupBy((whole + F.pmod(-(whole % step), step)).alias("cutoff"))
         .agg(
+            F.max(score).alias("top_score"),
             F.count("*").alias("loans"),
             total_amount().alias("lent"),
             F.count("defaulted").alias("labelled"),
             F.count_if("defaulted").alias("defaults"),
         )
     )
-    return running_totals(materialize(bands), "cutoff", ["loans", "lent", "labelled", "defaults"]).select(
+    return running_totals(materialize(bands), "top_score", ["loans", "lent", "labelled", "defaults"]).select(
         "cutoff",
         F.col("running_loans").alias("n_loans"),
         (F.col("running_loans") / F.col("total_loans")).alias("loan_share"),

@@ -16,21 +16,22 @@ def feed_faults(book: DataFrame, changes: DataFrame) -> DataFrame:
     """The (loan_id, faults) of each loan whose changes cannot be its whole and true story.
 
     Merging accepts all of these changes, so only this shows that a source system loses or misdates some.
+    Changes are in the order in which merging ranks them: by ``changed_at``, and then by ``update_id``.
     The book's ids go through the same aggregate as the changes, which spares a join.
     """
-    changed_at, in_book = F.col("changed_at"), F.col("in_book")
+    precedence, in_book = F.struct("changed_at", "update_id"), F.col("in_book")
     loans = (
         changes.unionByName(book.select("loan_id"), allowMissingColumns=True)
         .where(F.isnotnull("loan_id"))
         .groupBy("loan_id")
         .agg(
             F.bool_or(F.isnull("update_id")).alias("in_book"),
-            F.min(changed_at).alias("first_change"),
-            F.min(F.when(is_insert(), changed_at)).alias("first_insert"),
-            F.min(F.when(is_delete(), changed_at)).alias("first_delete"),
-            F.max(F.when(~is_delete(), changed_at)).alias("last_version"),
+            F.min(precedence).alias("first_change"),
+            F.min(F.when(is_insert(), precedence)).alias("first_insert"),
+            F.min(F.when(is_delete(), precedence)).alias("first_delete"),
+            F.max(F.when(~is_delete(), precedence)).alias("last_version"),
             varies(F.when(is_insert(), F.col("update_id"))).alias("several_inserts"),
-            F.bool_or(F.col("received_at") < changed_at).alias("came_early"),
+            F.bool_or(F.col("received_at") < F.col("changed_at")).alias("came_early"),
         )
     )
     faults = {

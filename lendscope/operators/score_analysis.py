@@ -16,6 +16,7 @@ from lendscope.rules import DEFAULT_RULES, Rules
 
 # Added to every bin of the stability index, so that an empty bin has a finite logarithm.
 _BIN_PSEUDO_COUNT = 0.5
+_BUCKETS_PER_PLACE = 4
 
 
 def percentile_ranks(scored: DataFrame) -> DataFrame:
@@ -32,11 +33,22 @@ def percentile_ranks(scored: DataFrame) -> DataFrame:
 
 
 def riskiest_by_month(scored: DataFrame, list_length: int = 20) -> DataFrame:
-    """The loans with the highest scores of each start month. Each task keeps only its own top before the shuffle."""
+    """The loans with the highest scores of each start month.
+
+    A first scan takes the highest score in each of a few hash buckets of a month's ids. Different buckets hold
+    different loans, so the list cannot end below the ``list_length``-th of those, and only rows that reach it
+    are shuffled. The bounds are broadcast: a row per month of the calendar.
+    """
+    score, month = F.col("risk_score"), month_of("start_date").alias("month")
+    usable = scored.where(~any_null(["loan_id", "start_date", "risk_score"])).select(month, "loan_id", score)
+    bucket = F.pmod(F.xxhash64("loan_id"), _BUCKETS_PER_PLACE * list_length)
+    bound = F.get(F.sort_array(F.collect_list("best"), asc=False), list_length - 1)
+    bounds = usable.groupBy("month", bucket).agg(F.max(score).alias("best")).groupBy("month").agg(bound.alias("bound"))
     highest = (
-        scored.where(~any_null(["loan_id", "start_date", "risk_score"]))
-        .groupBy(month_of("start_date").alias("month"), "loan_id")
-        .agg(F.max("risk_score").alias("risk_score"))
+        usable.join(F.broadcast(bounds), "month")
+        .where(F.isnull("bound") | (score >= F.col("bound")))
+        .groupBy("month", "loan_id")
+        .agg(F.max(score).alias("risk_score"))
     )
     position = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("risk_score"), "loan_id"))
     listed = highest.withColumn("list_position", position).where(F.col("list_position") <= list_length)

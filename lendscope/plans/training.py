@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendscope.models.default_probability import predict_defaults, train_default_model
 from lendscope.models.risk_weights import FittedWeights, fit_risk_weights
 from lendscope.operators.duplicates import single_row_loans
+from lendscope.operators.scoring import score
 from lendscope.rules import DEFAULT_RULES, Rules
 from lendscope.sources.rule_files import save_rules
 
@@ -20,18 +21,25 @@ logger = logging.getLogger(__name__)
 
 
 def publish_fitted_rules(
-    loans: DataFrame, outcomes: DataFrame, rules_path: str, rules: Rules = DEFAULT_RULES
+    loans: DataFrame,
+    outcomes: DataFrame,
+    rules_path: str,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    shares_up_to: tuple[float, float] = (0.5, 0.8),
 ) -> FittedWeights:
     """Fit the rules' weights to the outcomes and save rules that ``load_rules`` reads and scoring accepts.
 
-    Scores from the new weights are on another scale, so review the thresholds before using the categories.
-    If the outcomes do not determine the weights, nothing is saved.
+    The new scores are on another scale, so the rules get new thresholds too: by default those that make about half
+    of the scored loans Low Risk and a fifth High Risk. If the outcomes do not determine the weights, nothing is saved.
     """
     fitted = fit_risk_weights(loans, outcomes, rules.weighted_fields)
     if fitted.weights is None:
         logger.warning("The %d decided loans do not determine finite weights; no rules saved", fitted.n_rows)
     else:
-        save_rules(loans.sparkSession, replace(rules, risk_weights=fitted.weights), rules_path)
+        rules = replace(rules, risk_weights=fitted.weights)
+        [(thresholds,)] = score(loans, rules).agg(F.percentile_approx("risk_score", list(shares_up_to))).collect()
+        save_rules(loans.sparkSession, replace(rules, risk_thresholds=thresholds), rules_path)
     return fitted
 
 

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators import cleaning, consolidation, deliveries, duplicates
+from lendscope.plans.delivery_checks import check_deliveries
+from lendscope.plans.master_book import publish_master_book
 from lendscope.queries.inputs import delivery_folder
+from lendscope.rules import Rules
 from lendscope.scratch import scratch_folder
-from lendscope.sources.csv_lines import read_lines
+from lendscope.sources.csv_lines import read_records
 from lendscope.sources.files import save_table
 from lendscope.sources.tables import read_table
 
+# Rules as a sender would write them, in its own spelling and with two columns that only its files have.
+SENDER_RULES = Rules(
+    required_fields=("LOAN_ID", "Branch_No"),
+    numerical_fields=("LOAN_AMOUNT", "Branch_No", "officer_note"),
+)
+
 
 def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV files as one typed table, each with its file, its line and whether it is malformed."""
-    return deliveries.parse_records(read_lines(spark, delivery_folder(spark, data_dir)))
+    return read_records(spark, delivery_folder(spark, data_dir))
 
 
 def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,12 @@ def validate_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.validate_files(read_table(spark, data_dir, "loan_csv_lines"))
 
 
+def validate_csv_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery checked by rules that name the sender's own columns, with a row per file and rule."""
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    return check_deliveries(lines, f"{scratch_folder(spark)}/checks.parquet", SENDER_RULES)
+
+
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that were sent again under another name, each with the name of the original."""
     return deliveries.resent_files(read_table(spark, data_dir, "loan_csv_lines"))
@@ -50,14 +65,25 @@ def dedupe_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one table that takes each loan from the book, or else the deliveries, or else the older extract."""
-    sources = {
-        "book": read_table(spark, data_dir, "loans"),
-        "csv": deliveries.parse_records(read_table(spark, data_dir, "loan_csv_lines")),
-        "legacy": read_table(spark, data_dir, "legacy_loans"),
-    }
-    return save_table(consolidation.combine_sources(sources), f"{scratch_folder(spark)}/combined.parquet")
+    combined = consolidation.combine_sources(_sources(spark, data_dir))
+    return save_table(combined, f"{scratch_folder(spark)}/combined.parquet")
+
+
+def build_master_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one current, scored row per loan from all sources and the feed, with an account of every input row."""
+    changes = read_table(spark, data_dir, "loan_updates")
+    return publish_master_book(changes, _sources(spark, data_dir), scratch_folder(spark)).loans
 
 
 def reconcile_legacy_with_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loan of the older extract reached the book, and which of its fields changed on the way."""
     return consolidation.reconcile(read_table(spark, data_dir, "legacy_loans"), read_table(spark, data_dir, "loans"))
+
+
+def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables that hold loans, the most trusted first."""
+    return {
+        "book": read_table(spark, data_dir, "loans"),
+        "csv": deliveries.parse_records(read_table(spark, data_dir, "loan_csv_lines")),
+        "legacy": read_table(spark, data_dir, "legacy_loans"),
+    }

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.models import default_probability, regressions, scorecard, segments, strangeness, thresholds
-from lendscope.operators.duplicates import single_row_loans
+from lendscope.models import comparables, default_probability, regressions, scorecard, segments, strangeness, thresholds
+from lendscope.operators.duplicates import keep_most_complete, single_row_loans
 from lendscope.plans.training import forecast_defaults, publish_fitted_rules
 from lendscope.queries.inputs import scored_book
-from lendscope.scratch import scratch_folder
+from lendscope.scratch import scratch_folder, stage
 from lendscope.sources.tables import read_table
 
 # Loans from this day on are scored; the earlier ones are learned from.
@@ -61,13 +61,13 @@ def loan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A points scorecard learned from the observed defaults, with one row per band of each field."""
-    loans = single_row_loans(read_table(spark, data_dir, "loans"))
+    loans = _one_row_per_loan(spark, data_dir)
     return scorecard.learn_scorecard(loans, read_table(spark, data_dir, "loan_outcomes")).report(spark)
 
 
 def scorecard_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's points on that scorecard, and the fields that cost it the most, to explain a decision."""
-    loans = single_row_loans(read_table(spark, data_dir, "loans"))
+    loans = _one_row_per_loan(spark, data_dir)
     card = scorecard.learn_scorecard(loans, read_table(spark, data_dir, "loan_outcomes"))
     return card.apply(loans).select("loan_id", "scorecard_points", "default_probability", "reasons")
 
@@ -75,3 +75,13 @@ def scorecard_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_loan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the book, ranked by how strange its numbers, dates and labels are together."""
     return strangeness.rank_by_strangeness(read_table(spark, data_dir, "loans"))
+
+
+def comparable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each loan without a known outcome, the five most similar loans that have one, as evidence for its review."""
+    outcomes = read_table(spark, data_dir, "loan_outcomes")
+    return comparables.find_comparables(_one_row_per_loan(spark, data_dir), outcomes)
+
+
+def _one_row_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(keep_most_complete(read_table(spark, data_dir, "loans")).drop("n_rows"))

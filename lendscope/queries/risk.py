@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.operators import backtest, rescoring, score_analysis
+from lendscope.models.portfolio_loss import loss_distribution
+from lendscope.operators import backtest, provisions, rescoring, score_analysis
+from lendscope.plans.provisioning import publish_provisions
 from lendscope.queries.inputs import scored_book
+from lendscope.scratch import scratch_folder
 from lendscope.sources.tables import read_table
 
+REPORTING_DAY = date(2024, 12, 31)
+
 
 def risk_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored loan's rank, percentile and decile in the book."""
@@ -65,3 +72,15 @@ def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How defaults build up over the life of each start quarter's loans, comparable at equal age."""
     return backtest.vintage_curves(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_outcomes"))
+
+
+def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every running loan's exposure, default probability and expected loss, for a year and for its life."""
+    loans, outcomes = read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_outcomes")
+    return publish_provisions(loans, outcomes, REPORTING_DAY, scratch_folder(spark)).loans
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the running book loses in one bad year out of 10, 100 and 1,000, per category and overall."""
+    loans, outcomes = read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_outcomes")
+    return loss_distribution(provisions.expected_losses(provisions.observe(loans, outcomes, REPORTING_DAY)))

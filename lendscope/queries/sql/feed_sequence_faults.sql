@@ -4,10 +4,14 @@ judged AS (
     SELECT loan_id, change_type, received_at < changed_at AS came_early,
         EXISTS (FROM loans WHERE loans.loan_id = feed.loan_id) AS in_book,
         (SELECT count(*) FROM inserts WHERE inserts.loan_id = feed.loan_id) AS n_inserts,
-        EXISTS (FROM inserts WHERE inserts.loan_id = feed.loan_id AND inserts.changed_at <= feed.changed_at) AS inserted,
+        EXISTS (
+            FROM inserts WHERE inserts.loan_id = feed.loan_id
+                AND (inserts.changed_at, inserts.update_id) <= (feed.changed_at, feed.update_id)
+        ) AS inserted,
         EXISTS (
             FROM feed AS other
-            WHERE other.loan_id = feed.loan_id AND other.change_type = 'delete' AND other.changed_at < feed.changed_at
+            WHERE other.loan_id = feed.loan_id AND other.change_type = 'delete'
+                AND (other.changed_at, other.update_id) < (feed.changed_at, feed.update_id)
         ) AS deleted
     FROM feed WHERE loan_id IS NOT NULL
 )

@@ -20,6 +20,7 @@ from lendscope.models.segments import SEGMENT_AXES, segment_loans
 from lendscope.models.strangeness import rank_by_strangeness
 from lendscope.models.thresholds import natural_bands
 from lendscope.plans.training import forecast_defaults, publish_fitted_rules
+from lendscope.queries.modelling import binned_scorecard, scorecard_reason_codes
 from lendscope.schema import LOAN_PURPOSES
 from lendscope.scratch import materialize
 from lendscope.session import small_table
@@ -65,14 +66,15 @@ def outcomes_of(spark, table: pd.DataFrame):
 
 
 class TestRiskWeights:
-    @pytest.mark.parametrize("largest_amount", [1e5, 1e12])
-    def test_the_likelihood_is_at_its_peak(self, spark, book, largest_amount):
+    @pytest.mark.parametrize(("largest_amount", "defaulted"), [(1e5, True), (1e12, True), (1e15, True), (1e15, False)])
+    def test_the_likelihood_is_at_its_peak(self, spark, book, largest_amount, defaulted):
         book = book.copy()
-        book.loc[book.defaulted.idxmax(), "loan_amount"] = largest_amount
+        book.loc[(book.defaulted == defaulted).idxmax(), "loan_amount"] = largest_amount
         fitted = fit_risk_weights(loans_of(spark, book), outcomes_of(spark, book))
         terms = np.column_stack([np.ones(len(book)), book[FACTORS]])
         log_odds = terms @ [fitted.intercept, *fitted.weights.values()]
-        residuals = book.defaulted - (1 + np.tanh(log_odds / 2)) / 2
+        side = np.where(book.defaulted, 1, -1)
+        residuals = side * np.exp(-np.logaddexp(0, side * log_odds))
         assert fitted.n_rows == len(book)
         assert residuals @ terms / np.median(terms, axis=0) == pytest.approx(0, abs=1e-6)
 
@@ -81,6 +83,13 @@ class TestRiskWeights:
         fitted = publish_fitted_rules(loans_of(spark, book[:500]), outcomes_of(spark, book), path)
         scored = score(frame(spark, [loan()]), load_rules(spark, path)).first()
         assert scored.risk_score == pytest.approx(sum(loan()[name] * weight for name, weight in fitted.weights.items()))
+        categories = score(loans_of(spark, book), load_rules(spark, path)).groupBy("risk_category").count().collect()
+        assert dict(categories) == pytest.approx({"Low Risk": 4_000, "Medium Risk": 2_400, "High Risk": 1_600}, abs=400)
+
+    def test_running_out_of_passes_is_an_error(self, spark, book, monkeypatch):
+        monkeypatch.setattr("lendscope.models.risk_weights._MOST_PASSES", 2)
+        with pytest.raises(ArithmeticError, match="not converged"):
+            fit_risk_weights(loans_of(spark, book[:300]), outcomes_of(spark, book))
 
     @pytest.mark.parametrize(
         "change",
@@ -246,6 +255,11 @@ class TestSegments:
         assert (distances.argmin(axis=1) == own).mean() >= 0.98
         assert found.squared_distance.sum() <= 1.1 * self.best_of_many_runs(points) + 1e-12
 
+    def test_unsettled_segments_are_an_error(self, spark, book, monkeypatch):
+        monkeypatch.setattr("lendscope.models.segments._MOST_PASSES", 0)
+        with pytest.raises(RuntimeError, match="not settled"):
+            segment_loans(loans_of(spark, book[:30]))
+
 
 class TestScorecard:
     @pytest.fixture(scope="class")
@@ -273,6 +287,13 @@ class TestScorecard:
         assert area_under_curve(-scored.scorecard_points[held_out.index], held_out.defaulted) > baseline + 0.02
         assert scored.default_probability.mean() == pytest.approx(held_out.defaulted.mean(), abs=0.02)
 
+    def test_the_queries_cover_loans_with_repeated_rows(self, spark, data_root):
+        data_dir = str(data_root / "sf0.001")
+        loan_ids = sorted(pd.read_parquet(f"{data_dir}/loans.parquet").loan_id.dropna().unique())
+        assert sorted(row.loan_id for row in scorecard_reason_codes(spark, data_dir).collect()) == loan_ids
+        decided = pd.read_parquet(f"{data_dir}/loan_outcomes.parquet").dropna().loan_id.isin(loan_ids).sum()
+        assert set(binned_scorecard(spark, data_dir).toArrow().to_pandas().groupby("field").n_loans.sum()) == {decided}
+
     def test_reasons_are_the_fields_that_cost_a_loan_the_most_points(self, spark, book, card):
         def holds(band, value) -> bool:
             if isinstance(value, str) or band.label == "missing or invalid":
@@ -304,6 +325,7 @@ def test_planted_errors_rank_among_the_strangest_records(spark, book):
     ranked = rank_by_strangeness(in_memory).toArrow().to_pandas().set_index("loan_id")
 
     assert list(ranked.strangeness_rank) == list(ranked.strangeness.rank(method="min", ascending=False))
+    assert ranked.strangeness.nunique() > ranked.strangeness.round(3).nunique()
     found = ranked.loc[[row["loan_id"] for row in planted]]
     assert found.strangeness_rank.max() < 0.02 * len(book)
     assert list(found.strangest_field[:3]) == ["loan_amount", "loan_duration_days", "loan_purpose"]
