@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering with reduced-error pruning (Fürnkranz and Widmer, 1994; Cohen, 1995)."""
+"""Decision lists learned by sequential covering with reduced-error pruning (Fürnkranz and Widmer, 1994)."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def _grow(measures: Mapping[str, np.ndarray], wanted: np.ndarray) -> list[Condit
     """Add the condition with the greatest information gain until only wanted examples are left, or none gains."""
     conditions = []
     while not wanted.all():
-        candidates = [_best_cut(name, values, above, wanted) for name, values in measures.items() for above in (True, False)]
+        candidates = (_best_cut(name, measures[name], above, wanted) for name in measures for above in (True, False))
         gain, _, condition = max(candidates, key=lambda candidate: candidate[:2])
         if gain <= 1e-9:
             break
@@ -110,7 +110,8 @@ def _readable_between(low: float, high: float) -> float:
     """The number with the fewest digits near the middle of a gap."""
     middle = (low + high) / 2
     shortened = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next((number for number in shortened if abs(number - middle) < (high - low) / 4 and number < high), float(low))
+    near = (number for number in shortened if abs(number - middle) < (high - low) / 4 and number < high)
+    return next(near, float(low))
 
 
 def _all_hold(conditions: Sequence[Condition], measures: Mapping[str, Values]) -> Values:

@@ -21,7 +21,11 @@ _SECTION_END_BELOW = "2"
 
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add ``fingerprint``, the root in hex, and ``tree``. Every row is answered; a null text has the empty one's."""
-    fields = let(merkle_tree(text_or_empty()), lambda tree: F.struct(tree["hash"].alias("fingerprint"), tree.alias("tree")))
+
+    def columns(tree: Column) -> Column:
+        return F.struct(tree["hash"].alias("fingerprint"), tree.alias("tree"))
+
+    fields = let(merkle_tree(text_or_empty()), columns)
     return with_fields(docs, fields)
 
 
@@ -66,7 +70,8 @@ def edited_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
 
     new = sections(after.join(before, ["doc_id", "fingerprint"], "left_anti"))
     old = sections(before.join(after, ["doc_id", "fingerprint"], "left_anti"))
-    edited = paragraphs(new.join(old, ["doc_id", "hash"], "left_anti")).join(paragraphs(old), ["doc_id", "hash"], "left_anti")
+    node = ["doc_id", "hash"]
+    edited = paragraphs(new.join(old, node, "left_anti")).join(paragraphs(old), node, "left_anti")
     return edited.select("doc_id", (F.col("first") + F.col("place")).alias("paragraph"))
 
 

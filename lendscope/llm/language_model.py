@@ -147,7 +147,8 @@ def train(docs: DataFrame, settings: Settings = Settings(), *, part_bytes: int =
             [parent_customers] = totals(seated, "n_tables")
 
             reseat = partial(grid.reseat_slice, sweep, _Parent(parent_customers, parent_tables, n_words))
-            weighed = workspace.store(exchange(reseat, routes, only(seated, _TABLES), only(weighed, _WORD_SUMS)), "kind")
+            weighing = exchange(reseat, routes, only(seated, _TABLES), only(weighed, _WORD_SUMS))
+            weighed = workspace.store(weighing, "kind")
             [parent_tables] = totals(weighed, "n_tables")
             if sweep > settings.burn_in:
                 deferred = parent.new_table_mass(parent_tables) / (parent.strength + parent_customers)

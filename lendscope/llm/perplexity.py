@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from lendscope.llm.arrays import find, owners_of
 from lendscope.llm.blocks import document_blocks
 from lendscope.llm.corpus import Corpus
-from lendscope.llm.language_model import FREQUENT_PAIRS, FREQUENT_WORDS, PAIRS, WORDS, LanguageModel, pair_keys, tokens_of
+from lendscope.llm.language_model import (
+    FREQUENT_PAIRS,
+    FREQUENT_WORDS,
+    PAIRS,
+    WORDS,
+    LanguageModel,
+    pair_keys,
+    tokens_of,
+)
 from lendscope.llm.packets import PACKETS, PART_BYTES, Layout, gather, only, part_of_document, part_of_hash, within_part
 from lendscope.llm.runtime import prepare_workers
 
@@ -97,8 +105,9 @@ def score_documents(
         yield pa.record_batch([doc_ids, *sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     copies = F.explode(F.sequence(F.col("part") * n_copies, (F.col("part") + 1) * n_copies - 1))
-    asked = corpus.texts.mapInArrow(ask, PACKETS).unionByName(only(model.packets, WORDS, PAIRS).withColumn("part", copies))
-    sums = gather(gather(asked, answer), total, "doc_id long, n_tokens double, n_known double, base double, score double")
+    others = only(model.packets, WORDS, PAIRS).withColumn("part", copies)
+    answers = gather(corpus.texts.mapInArrow(ask, PACKETS).unionByName(others), answer)
+    sums = gather(answers, total, "doc_id long, n_tokens double, n_known double, base double, score double")
 
     n_tokens = F.col("n_tokens")
     unknown_base = math.log10(smoothing / (model.n_tokens + smoothing * (model.n_words + 1)))

@@ -56,11 +56,12 @@ class QualityClassifier:
             max_rows: At most this many labelled documents are chosen, and their features collected.
         """
         prepare_workers(docs.sparkSession)
-        described = F.arrow_udf(_describe, "features array<int>, values array<float>")(text_or_empty(), _hashed(metadata))
+        describe = F.arrow_udf(_describe, "features array<int>, values array<float>")
+        described = describe(text_or_empty(), _hashed(metadata))
         sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", described.alias("row"))
         table = sample.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
         features, values = (table[name].combine_chunks() for name in ("features", "values"))
-        rows = SparseRows(features.value_lengths().to_numpy(), features.flatten().to_numpy(), np.array(values.flatten()))
+        rows = SparseRows(*map(np.array, (features.value_lengths(), features.flatten(), values.flatten())))
 
         statistics = rows.values[_places_of_statistics(rows)] if len(table) else np.zeros((1, _N_STATISTICS))
         means, deviations = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
@@ -141,7 +142,8 @@ def _statistics(block: TextBlock, words: np.ndarray, n_words: np.ndarray) -> np.
         repeats.append(n_words - np.bincount(_count_per_row(keys, n_words, 1 << 36)[0], minlength=len(block)))
 
     shares = np.column_stack([characters / np.maximum(n_bytes, 1)[:, np.newaxis], *(n / at_least_one for n in repeats)])
-    return np.column_stack([np.sqrt(shares), np.log1p(n_words), (1 + n_words) ** -0.5, np.log1p(n_bytes / at_least_one)])
+    sizes = np.log1p(n_words), (1 + n_words) ** -0.5, np.log1p(n_bytes / at_least_one)
+    return np.column_stack([np.sqrt(shares), *sizes])
 
 
 def _count_per_row(keys: np.ndarray, sizes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -111,11 +111,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """The production classifier. Its only metadata is a text's size class, so no language or source is favoured."""
     size_class = F.floor(F.log2(F.octet_length(text_or_empty()) + 1))
-    return QualityClassifier.fit(docs.select("doc_id", "text"), _training_labels(docs.sparkSession, data_dir), [size_class])
+    labels = _training_labels(docs.sparkSession, data_dir)
+    return QualityClassifier.fit(docs.select("doc_id", "text"), labels, [size_class])
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~_label_held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~_label_held_out())
+    return labels.select("doc_id", F.col("quality").alias("label"))
 
 
 def _label_held_out() -> Column:

@@ -2,40 +2,26 @@
 
 from __future__ import annotations
 
-import threading
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-import lendscope
 from lendscope.llm.blocks import BLOCK_BYTES
 from lendscope.scratch import scratch_folder, stage
 from lendscope.sources.paths import escape_glob
+from lendscope.workers import ship_library
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and have texts reach Python in small batches unless the session sets a size."""
+    """Send the library to the executors, and have texts reach Python in small batches unless a size is set."""
+    ship_library(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(BLOCK_BYTES))
 
-    package = Path(lendscope.__file__).parent
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
-    with _SHIPPING:
-        if package.is_dir() and not archive.exists():
-            archive.parent.mkdir(exist_ok=True)
-            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
-                for module in package.rglob("*.py"):
-                    files.write(module, module.relative_to(package.parent))
-            spark.sparkContext.addPyFile(str(archive))
-
 
 def store(table: DataFrame, *partition_by: str) -> DataFrame:
     """Write a table to the shared folder, free the shuffle files that led to it, and read it back."""

@@ -65,7 +65,8 @@ def remove_repeats(
     removed = F.coalesce(name, F.array().cast(SPAN_LIST))
     columns = {"text": F.arrow_udf(_text_without, "string")(text_or_empty(), removed)}
     if details:
-        columns |= {"removed_spans": removed, "kept_bytes": F.arrow_udf(_bytes_without, "binary")(text_or_empty(), removed)}
+        kept_bytes = F.arrow_udf(_bytes_without, "binary")(text_or_empty(), removed)
+        columns |= {"removed_spans": removed, "kept_bytes": kept_bytes}
     return attach(corpus.docs, spans).withColumns(columns).drop(name)
 
 
@@ -125,7 +126,8 @@ class _SuffixSearch:
         contexts = _as_matrix(contexts)
 
         # Suffixes that are equal with their whole contexts have all their windows in common.
-        ranks = multikey_ranks(np.hstack([contexts[:, reach:], contexts[:, :reach], _as_matrix(least), _as_matrix(most)]))
+        from_anchor, before_anchor = contexts[:, reach:], contexts[:, :reach]
+        ranks = multikey_ranks(np.hstack([from_anchor, before_anchor, _as_matrix(least), _as_matrix(most)]))
         later = _in_later_document(ranks, doc_ids)
         removed = [(doc_ids[later], (positions - most)[later], (positions - least + size)[later])]
 

@@ -67,7 +67,8 @@ def _n_repeat_words(words: Column) -> Column:
 
     def repeated(in_order: Column) -> Column:
         def equals_neighbour(own: Column, place: Column) -> Column:
-            return (own["hash"] == F.get(in_order, place - 1)["hash"]) | (own["hash"] == F.get(in_order, place + 1)["hash"])
+            before, after = F.get(in_order, place - 1), F.get(in_order, place + 1)
+            return (own["hash"] == before["hash"]) | (own["hash"] == after["hash"])
 
         return F.filter(in_order, equals_neighbour)
 

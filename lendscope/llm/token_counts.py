@@ -105,7 +105,8 @@ def _frequent_lengths(docs: DataFrame, definition: Broadcast, entries: int, samp
             for rows in block_slices(batch["text"]):
                 block = TextBlock.of(batch["text"][rows])
                 more = pa.Table.from_struct_array(block.pieces(np.flatnonzero(tokenizer.cuts(block))).value_counts())
-                sums = pa.concat_tables([seen, more]).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+                together = pa.concat_tables([seen, more]).group_by("values", use_threads=False)
+                sums = together.aggregate([("counts", "sum")])
                 seen = sums.rename_columns({"counts_sum": "counts"}).sort_by([("counts", "descending")])[:entries]
         pieces = seen["values"].combine_chunks()
         block = TextBlock.of(pieces)

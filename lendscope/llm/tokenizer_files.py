@@ -103,7 +103,7 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
             return False
         if splits == [_WORD_SPLIT] and matched_as_written and all(step in _WORD_NORMALIZERS for step in normalizers):
             return True
-    raise ValueError("Only byte-level tokenizers in the style of GPT-2 and word-level ones in that of CLIP are supported")
+    raise ValueError("Only byte-level tokenizers like GPT-2's and word-level ones like CLIP's are supported")
 
 
 def _steps(component: object | None, list_name: str) -> list[dict]:

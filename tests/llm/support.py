@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Mapping
+from hashlib import sha256
 from itertools import accumulate, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +58,22 @@ def tricky_texts(n_texts: int) -> list[str]:
 def labelled_texts(n_texts: int, seed: int) -> list[tuple[int, str, int]]:
     """Rows of id, text and label: a quarter junk with label 0, and prose with label 1."""
     rng = random.Random(seed)
-    return [(n, junk(rng), 0) if rng.random() < 0.25 else (n, prose(rng, rng.randint(12, 30)), 1) for n in range(n_texts)]
+    is_good = [rng.random() >= 0.25 for _ in range(n_texts)]
+    return [(n, prose(rng, rng.randint(12, 30)) if good else junk(rng), int(good)) for n, good in enumerate(is_good)]
+
+
+def merkle_root(text: str | None) -> str:
+    """A text's fingerprint, in plain Python."""
+
+    def digest(*lines: str) -> str:
+        return sha256("\n".join(lines).encode()).hexdigest()
+
+    sections = [[]]
+    for line in (text or "").split("\n"):
+        sections[-1].append(digest("clauses", *map(digest, re.split("(?<=[.,;:!?]) ", line))))
+        if not line or sections[-1][-1][0] in "01":
+            sections.append([])
+    return digest("sections", *(digest("paragraphs", *section) for section in sections if section))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -1,38 +1,32 @@
 from __future__ import annotations
 
 import random
-import re
-from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from lendscope.llm.fingerprints import edited_paragraphs, fingerprint, likeness, merkle_tree
 from lendscope.session import small_table
-from tests.llm.support import assert_columns_survive, by_id, documents, prose, tricky_texts, with_clashing_columns
+from tests.llm.support import (
+    assert_columns_survive,
+    by_id,
+    documents,
+    merkle_root,
+    prose,
+    tricky_texts,
+    with_clashing_columns,
+)
 from tests.support import physical_plan, records_of
 
 LINES = [f"Paragraph {number} starts, goes on. It ends as {number}." for number in range(200)]
 
 
-def root_by_brute_force(text: str | None) -> str:
-    def digest(*lines: str) -> str:
-        return sha256("\n".join(lines).encode()).hexdigest()
-
-    sections = [[]]
-    for line in (text or "").split("\n"):
-        sections[-1].append(digest("clauses", *map(digest, re.split("(?<=[.,;:!?]) ", line))))
-        if not line or sections[-1][-1][0] in "01":
-            sections.append([])
-    return digest("sections", *(digest("paragraphs", *section) for section in sections if section))
-
-
 def test_roots_equal_brute_force_and_are_equal_exactly_for_equal_texts(spark):
     texts = [*tricky_texts(400), None, "", "\n", "a. b", "a.  b", "a.\nb", "a.b", "a. ", prose(random.Random(0), 8000)]
     rows = [*enumerate(texts), (None, "a. b"), (0, texts[0])]
     result = fingerprint(with_clashing_columns(documents(spark, rows)).withColumn("tree", F.lit("replaced")))
     records = records_of(result)
     assert len(records) == len(rows)
-    assert [row["fingerprint"] for row in records] == [root_by_brute_force(row["text"]) for row in records]
+    assert [row["fingerprint"] for row in records] == [merkle_root(row["text"]) for row in records]
     assert len({row["fingerprint"] for row in records}) == len({text or "" for text in texts})
     assert_columns_survive(records)
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
@@ -43,7 +37,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     text, other = prose(rng, 80), prose(rng, 100)
     pairs = [(text, text[:kept] + other[: len(text) - kept]) for kept in (len(text) * n // 4 for n in (4, 3, 2, 1, 0))]
     table = small_table(spark, [*pairs, (None, ""), ("a. b.", "b. a.")], "one string, other string")
-    found = [value for (value,) in table.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other")))).collect()]
+    trees = (merkle_tree(F.col(name)) for name in table.columns)
+    found = [value for (value,) in table.select(likeness(*trees)).collect()]
     assert [round(4 * value) for value in found[:5]] == [4, 3, 2, 1, 0]
     assert (found[0], found[4], found[5]) == (1, 0, 1) and 0.5 < found[6] < 1
 
@@ -58,4 +53,5 @@ def test_differing_branches_locate_the_edits(spark):
     edited = [*LINES[:3], "Inserted.", *LINES[3:150], LINES[150].replace("goes", "went"), *LINES[152:]]
     before = documents(spark, [(1, "\n".join(LINES)), (2, "same"), (3, "gone"), (5, None)])
     after = documents(spark, [(1, "\n".join(edited)), (2, "same"), (4, "all\nnew"), (5, "")])
-    assert sorted(edited_paragraphs(fingerprint(before), fingerprint(after)).collect()) == [(1, 3), (1, 151), (4, 0), (4, 1)]
+    found = edited_paragraphs(fingerprint(before), fingerprint(after))
+    assert sorted(found.collect()) == [(1, 3), (1, 151), (4, 0), (4, 1)]

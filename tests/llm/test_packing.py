@@ -25,7 +25,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, length,
     texts |= {-7: prose(rng, 600)} | {1000 + n: "the same text" for n in range(200)}
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(str(path))
-    wanted = {doc_id: [*library.encode(text or "", add_special_tokens=False).ids, END] for doc_id, text in texts.items()}
+    wanted = {doc_id: [*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, END] for doc_id in texts}
 
     packed = pack(with_odd_rows(spark, texts), path, END, sequence_length=length, n_sizes=n_sizes)
     rebuilt, by_sequence = defaultdict(list), defaultdict(list)
@@ -78,4 +78,5 @@ def test_the_knapsack_equals_brute_force(seed):
     worth, pattern = best_pattern(sizes, prices, 23)
     assert pattern @ sizes <= 23
     assert pattern @ prices == pytest.approx(worth)
-    assert worth == pytest.approx(max(prices @ counts for counts in product(range(8), repeat=4) if sizes @ counts <= 23))
+    fillings = (counts for counts in product(range(8), repeat=4) if sizes @ counts <= 23)
+    assert worth == pytest.approx(max(prices @ counts for counts in fillings))

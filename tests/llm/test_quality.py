@@ -53,7 +53,8 @@ def test_the_classifier_tells_held_out_prose_from_junk(spark, classifier):
 def test_every_row_gets_a_score_that_depends_only_on_its_text(spark, classifier):
     texts = [*tricky_texts(50), "", "word", prose(random.Random(0), 8000)]
     rows = [*enumerate(texts), *((None, text) for text in texts), (1000, None)]
-    scored = records_of(classifier.score(with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("old"))))
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("replaced"))
+    scored = records_of(classifier.score(docs))
     assert len(scored) == len(rows) and all(0 <= row["score"] <= 1 for row in scored)
     assert len({(row["text"] or "", row["score"]) for row in scored}) == len(set(texts))
     assert_columns_survive(scored)
@@ -61,7 +62,8 @@ def test_every_row_gets_a_score_that_depends_only_on_its_text(spark, classifier)
 
 def test_the_classifier_learns_from_words_and_metadata_together(spark):
     """A word is good in one source and bad in the other, which no model without interactions can learn."""
-    docs = documents(spark, [(n, ["red", "tan"][n // 2 % 2]) for n in range(200)]).withColumn("source", F.col("doc_id") % 2)
+    docs = documents(spark, [(n, ["red", "tan"][n // 2 % 2]) for n in range(200)])
+    docs = docs.withColumn("source", F.col("doc_id") % 2)
     wanted = {n: (n ^ n // 2) % 2 for n in range(200)}
     scored = by_id(QualityClassifier.fit(docs, labels(spark, wanted.items()), ["source"]).score(docs))
     assert {doc_id: round(row["score"]) for doc_id, row in scored.items()} == wanted
@@ -84,8 +86,10 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     machine = FactorisationMachine(rng.normal(0, 0.3, 20), rng.normal(0, 0.3, (4, 20)))
     features, values = rng.permutation(20)[:9], rng.normal(size=9)
     pairs = combinations(zip(features, values), 2)
-    logit = machine.weights[features] @ values + sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in pairs)
-    assert machine.probabilities(SparseRows(np.array([9]), features, values)) == pytest.approx([1 / (1 + np.exp(-logit))])
+    logit = machine.weights[features] @ values
+    logit += sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in pairs)
+    [probability] = machine.probabilities(SparseRows(np.array([9]), features, values))
+    assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
 def counts_by_brute_force(text: str | None) -> dict:
@@ -107,7 +111,8 @@ def counts_by_brute_force(text: str | None) -> dict:
 def test_statistics_equal_brute_force(spark):
     rng = random.Random(3)
     half_repeated = " ".join(["x"] * 25 + [str(n) for n in range(25)])
-    texts = [*tricky_texts(300), *(junk(rng) for _ in range(20)), prose(rng, 8000), None, "a a a", "a a a a", "a\n \n \na\na "]
+    texts = [*tricky_texts(300), *(junk(rng) for _ in range(20)), prose(rng, 8000), None]
+    texts += ["a a a", "a a a a", "a\n \n \na\na "]
     rows = [*enumerate([*texts, half_repeated, f"x {half_repeated}"]), (None, "no id"), (0, texts[0])]
     judged = records_of(apply_rules(with_clashing_columns(documents(spark, rows)).withColumn("N_Words", F.lit(-1)), ()))
     assert len(judged) == len(rows)

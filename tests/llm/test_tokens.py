@@ -48,7 +48,9 @@ def vocabulary() -> byte_bpe.Vocabulary:
     return byte_bpe.load_vocabulary(tokenizer_file(RANKS).read_bytes())
 
 
-@pytest.mark.parametrize(("name", "entries"), [("word_bpe_49k.json", 200_000), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 50)])
+@pytest.mark.parametrize(
+    ("name", "entries"), [("word_bpe_49k.json", 200_000), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 50)]
+)
 def test_counts_equal_the_librarys_whatever_the_table_holds(spark, rows, name, entries):
     docs = with_clashing_columns(documents(spark, rows)).withColumn("n_tokens", F.lit("replaced"))
     counted = records_of(count_tokens(docs, tokenizer_file(name), table_entries=entries))
