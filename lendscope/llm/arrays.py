@@ -55,3 +55,9 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values are among the keys, and where those are."""
     places = pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()
     return places >= 0, places[places >= 0]
+
+
+def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of consecutive groups of values as Arrow binaries, without copying."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendscope.llm.arrays import mix, offsets_of, ragged_range, run_starts
+from lendscope.llm.arrays import binaries, mix, offsets_of, ragged_range, run_starts
 
 BLOCK_BYTES = 4 * 1024**2
 
@@ -91,8 +91,7 @@ class TextBlock:
 
     def pieces(self, cuts: np.ndarray) -> pa.Array:
         """The byte strings between ascending positions, without copying."""
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.padded)]
-        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return binaries(self.padded, cuts)
 
 
 def block_slices(texts: pa.Array) -> Iterator[slice]:

@@ -26,7 +26,18 @@ from pyspark.sql import DataFrame
 from lendscope.llm.arrays import mix
 from lendscope.llm.blocks import TextBlock, document_blocks
 from lendscope.llm.corpus import Corpus
-from lendscope.llm.packets import PACKETS, PART_BYTES, Layout, gather, only, part_of_hash, tally, totals, within_part
+from lendscope.llm.packets import (
+    PACKETS,
+    PART_BYTES,
+    Layout,
+    gather,
+    gather_in_batches,
+    only,
+    part_of_hash,
+    tally,
+    totals,
+    within_part,
+)
 from lendscope.llm.runtime import Workspace, prepare_workers, store
 from lendscope.llm.seating import PitmanYor
 
@@ -53,6 +64,7 @@ _WORD_SUMS = Layout("word_sums", context_tables=np.uint64, seated_share=np.float
 # Both the token that ends a text and the context in which the next one starts.
 _BOUNDARY = np.uint64(0)
 _DISH = np.uint64(1)
+_COUNTS_BEFORE_MERGING = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -133,7 +145,8 @@ def train(docs: DataFrame, settings: Settings = Settings(), *, part_bytes: int =
         return gather(reduce(DataFrame.unionByName, sources), step)
 
     with Workspace(spark) as workspace:
-        tiles = workspace.store(exchange(grid.open_tile, corpus.texts.mapInArrow(grid.count_pairs, PACKETS)), "kind")
+        counts = corpus.texts.mapInArrow(grid.count_pairs, PACKETS)
+        tiles = workspace.store(gather_in_batches(counts, grid.open_tile), "kind")
         n_tokens, n_cells = totals(tiles, "n_tokens", _CELLS.kind)
         slices = workspace.store(exchange(partial(grid.open_slice, n_cells), only(tiles, _ENTRIES, _TABLES)), "kind")
         [n_words] = totals(slices, _VOCABULARY.kind)
@@ -193,18 +206,24 @@ class _Grid:
             row, column = (part_of_hash(keys, self.n_parts) // self.side for keys in (contexts, dishes))
             yield _COUNTS.scatter(row * self.side + column, contexts, dishes | _DISH, counts)
 
-    def open_tile(self, tile: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Add up the counts, and start with one table for each pair."""
-        contexts, dishes, counts = _COUNTS.read(packets)
-        entries, index = np.unique(np.concatenate([contexts.view(np.uint64), dishes]), return_inverse=True)
-        pairs, cell = np.unique(index[: len(counts)] * len(entries) + index[len(counts) :], return_inverse=True)
-        context, dish = np.divmod(pairs, len(entries))
-        customers = np.bincount(cell, counts)
+    def open_tile(self, tile: int, batches: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        """Add up the counts, and start with one table for each pair.
+
+        The tiles of a frequent word get the same pairs from every block, so counts are merged as they arrive.
+        """
+        held, room = [], _COUNTS_BEFORE_MERGING
+        for packets in batches:
+            contexts, dishes, counts = _COUNTS.read(packets)
+            held.append((contexts.view(np.uint64), dishes, counts))
+            if (room := room - len(counts)) < 0:
+                entries, context, dish, customers = _merge_counts(held)
+                held, room = [(entries[context], entries[dish], customers)], max(_COUNTS_BEFORE_MERGING, len(dish))
+        entries, context, dish, customers = _merge_counts(held)
 
         homes = part_of_hash(entries, self.n_parts)
         yield _CELLS.send(tile, context, dish, customers)
         yield _ENTRIES.scatter(homes, entries, _per_entry(context, dish, customers), sender=tile)
-        yield _TABLES.scatter(homes, _per_entry(context, dish, np.ones(len(pairs))), sender=tile)
+        yield _TABLES.scatter(homes, _per_entry(context, dish, np.ones(len(dish))), sender=tile)
         yield tally("n_tokens", int(customers.sum()))
 
     def open_slice(self, n_cells: int, own: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -276,6 +295,14 @@ class _Grid:
         yield PAIRS.scatter(part_of_hash(keys[rare], self.n_parts), within_part(keys[rare]), scores[rare], sender=tile)
 
 
+def _merge_counts(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The sorted entries, and for each distinct pair the places of its two entries and its count."""
+    contexts, dishes, counts = map(np.concatenate, zip(*held))
+    entries, index = np.unique(np.concatenate([contexts, dishes]), return_inverse=True)
+    pairs, cell = np.unique(index[: len(counts)] * len(entries) + index[len(counts) :], return_inverse=True)
+    return entries, *np.divmod(pairs, len(entries)), np.bincount(cell, counts)
+
+
 def _per_entry(context: np.ndarray, dish: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The sums of the cells' values for each entry of their tile."""
     return np.bincount(np.concatenate([context, dish]), np.tile(values, 2))

@@ -3,6 +3,9 @@
 As a Spark row, a hash with a document id takes about 30 bytes and a microsecond. Here a task groups its records
 by the part that is to receive them and sends each group as one row, a packet, at about 6 bytes a record.
 Spark shuffles the packets by ``part``, and one call of a function then sees all packets of a part.
+
+With very many parts, a task has only a few records for each. Those are sent uncompressed and without a Python
+loop, so that packets never cost much more than rows would.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import mix, offsets_of, runs
+from lendscope.llm.arrays import binaries, mix, offsets_of, runs
+from lendscope.llm.blocks import TextBlock
 
-PACKETS = "kind string, part long, sender long, size long, data binary"
+PACKETS = "kind string, part long, sender long, size long, compressed boolean, data binary"
 
 # A part that stems from this much text holds about a million words, and needs some 100 MB to be processed.
 PART_BYTES = 8 * 1024**2
 
+_RECORDS_WORTH_COMPRESSING = 32
+
 
 class Layout:
     """One kind of record: its name and the numpy type of each field.
@@ -34,25 +40,22 @@ class Layout:
 
     def __init__(self, kind: str, **fields: DTypeLike) -> None:
         self.kind = kind
-        self.types = [np.dtype(dtype) for dtype in fields.values()]
+        self._record = np.dtype(list(fields.items()))
+        self._types = [np.dtype(dtype) for dtype in fields.values()]
 
     def scatter(self, parts: np.ndarray, *columns: np.ndarray, sender: int = 0) -> pa.RecordBatch:
         """Send each record to its part. Records keep their order."""
         order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
         parts = parts[order]
         firsts, sizes = runs(parts)
-        fields = [_planes(np.asarray(values, dtype)[order], firsts) for values, dtype in zip(columns, self.types)]
-        compressor = zstandard.ZstdCompressor(level=1)
-        data = []
-        for first, size in zip(firsts.tolist(), sizes.tolist()):
-            stream = compressor.compressobj(size * sum(dtype.itemsize for dtype in self.types))
-            chunks = [
-                stream.compress(plane[first : first + size]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-                for planes in fields
-                for plane in planes
-            ]
-            data.append(b"".join([*chunks, stream.flush()]))
-        return _packets(self.kind, parts[firsts], sender, sizes, data)
+        in_order = (np.asarray(values, dtype)[order] for values, dtype in zip(columns, self._types, strict=True))
+        compressed = len(parts) >= _RECORDS_WORTH_COMPRESSING * len(sizes)
+        if compressed:
+            data = self._compress(in_order, firsts, sizes)
+        else:
+            records = np.rec.fromarrays(list(in_order), self._record)
+            data = binaries(np.asarray(records).view(np.uint8), offsets_of(sizes) * self._record.itemsize)
+        return _packets(self.kind, parts[firsts], sender, sizes, compressed, data)
 
     def send(self, part: int, *columns: np.ndarray) -> pa.RecordBatch:
         """Send all records to one part."""
@@ -61,17 +64,14 @@ class Layout:
     def read(self, packets: pa.Table) -> list[np.ndarray]:
         """The columns of all records of this kind, by ascending sender."""
         own = self._own(packets)
-        sizes = own["size"].to_numpy()
-        offsets = offsets_of(sizes)
-        fields = [_empty_planes(dtype, offsets[-1]) for dtype in self.types]
-        decompressor = zstandard.ZstdDecompressor()
-        for first, size, data in zip(offsets.tolist(), sizes.tolist(), own["data"]):
-            raw, place = decompressor.decompress(data.as_buffer()), 0
-            for planes in fields:
-                target = planes[:, first : first + size]
-                target[:] = np.frombuffer(raw, planes.dtype, target.size, place).reshape(target.shape)
-                place += target.nbytes
-        return [_values(planes, dtype, sizes) for planes, dtype in zip(fields, self.types)]
+        unpacked, plain = self._decompress(own.filter(own["compressed"])), own.filter(pc.invert(own["compressed"]))
+        if not len(plain):
+            return unpacked
+        compressed = np.repeat(own["compressed"].to_numpy(), own["size"].to_numpy())
+        records = np.empty(len(compressed), self._record)
+        records[compressed] = np.rec.fromarrays(unpacked, self._record)
+        records[~compressed] = TextBlock.of(plain["data"].combine_chunks()).data.view(self._record)
+        return [records[name].copy() for name in self._record.names]
 
     def senders(self, packets: pa.Table) -> np.ndarray:
         """The sender of each record that ``read`` returns."""
@@ -81,10 +81,33 @@ class Layout:
     def _own(self, packets: pa.Table) -> pa.Table:
         return packets.filter(pc.equal(packets["kind"], self.kind)).sort_by("sender")
 
+    def _compress(self, columns: Iterable[np.ndarray], firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        planes = [plane for values in columns for plane in _planes(values, firsts)]
+        compressor, data = zstandard.ZstdCompressor(level=1), []
+        for first, size in zip(firsts.tolist(), sizes.tolist()):
+            stream, chunks = compressor.compressobj(size * self._record.itemsize), []
+            for plane in planes:
+                chunks += stream.compress(plane[first : first + size]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            data.append(b"".join([*chunks, stream.flush()]))
+        return pa.array(data, pa.binary())
+
+    def _decompress(self, packets: pa.Table) -> list[np.ndarray]:
+        sizes = packets["size"].to_numpy()
+        offsets = offsets_of(sizes)
+        fields = [_empty_planes(dtype, offsets[-1]) for dtype in self._types]
+        decompressor = zstandard.ZstdDecompressor()
+        for first, size, data in zip(offsets.tolist(), sizes.tolist(), packets["data"]):
+            raw, place = decompressor.decompress(data.as_buffer()), 0
+            for planes in fields:
+                target = planes[:, first : first + size]
+                target[:] = np.frombuffer(raw, planes.dtype, target.size, place).reshape(target.shape)
+                place += target.nbytes
+        return [_values(planes, dtype, sizes) for planes, dtype in zip(fields, self._types)]
+
 
 def tally(kind: str, amount: int) -> pa.RecordBatch:
     """A packet without records, which only adds to the ``totals`` of its kind."""
-    return _packets(kind, [0], 0, [amount], [b""])
+    return _packets(kind, [0], 0, [amount], False, pa.array([b""]))
 
 
 def totals(packets: DataFrame, *kinds: str) -> list[int]:
@@ -102,9 +125,16 @@ def gather(
     packets: DataFrame, function: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: str = PACKETS
 ) -> DataFrame:
     """Shuffle packets to their parts, and call ``function(part, its packets)`` for each."""
+    return gather_in_batches(packets, lambda part, batches: function(part, pa.concat_tables(batches)), schema)
+
+
+def gather_in_batches(
+    packets: DataFrame, function: Callable[[int, Iterator[pa.Table]], Iterable[pa.RecordBatch]], schema: str = PACKETS
+) -> DataFrame:
+    """Like ``gather``, for a function that reduces a part's packets as they come instead of holding them all."""
 
     def receive(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(key[0].as_py(), pa.Table.from_batches(batches))
+        yield from function(key[0].as_py(), (pa.Table.from_batches([batch]) for batch in batches))
 
     return packets.groupBy("part").applyInArrow(receive, schema)
 
@@ -124,14 +154,17 @@ def within_part(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes) >> np.uint64(24)
 
 
-def _packets(kind: str, parts: Sequence[int], sender: int, sizes: Sequence[int], data: list[bytes]) -> pa.RecordBatch:
+def _packets(
+    kind: str, parts: Sequence[int], sender: int, sizes: Sequence[int], compressed: bool, data: pa.Array
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "kind": pa.array([kind] * len(data), pa.string()),
+            "kind": pa.repeat(kind, len(data)),
             "part": pa.array(parts, pa.int64()),
-            "sender": pa.array([sender] * len(data), pa.int64()),
+            "sender": pa.repeat(sender, len(data)),
             "size": pa.array(sizes, pa.int64()),
-            "data": pa.array(data, pa.binary()),
+            "compressed": pa.repeat(compressed, len(data)),
+            "data": data.cast(pa.binary()),
         }
     )
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import find, mix, offsets_of, owners_of, ragged_range, runs
+from lendscope.llm.arrays import binaries, find, mix, offsets_of, owners_of, ragged_range, runs
 from lendscope.llm.blocks import TextBlock, document_blocks
 from lendscope.llm.corpus import Corpus
 from lendscope.llm.packets import PACKETS, Layout, gather, part_of_document, part_of_hash, within_part
@@ -104,8 +104,7 @@ def tf_idf_vectors(corpus: Corpus, n_words: int, idf_floor: float, least_shared:
         order = np.lexsort((entries, doc_ids))
         firsts, sizes = runs(doc_ids[order])
         doc_ids = doc_ids[order[firsts]]
-        buffers = [None, pa.py_buffer(8 * offsets_of(sizes)), pa.py_buffer(entries[order])]
-        vectors = pa.Array.from_buffers(pa.large_binary(), len(doc_ids), buffers).cast(pa.binary())
+        vectors = binaries(entries[order], offsets_of(sizes)).cast(pa.binary())
         shared = np.add.reduceat(Vectors.of(vectors).weights, firsts)
 
         owners, weights = _PRIVATE.read(packets)

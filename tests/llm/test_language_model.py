@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lendscope.llm.language_model import Settings, train
+from lendscope.llm.language_model import Settings, _Grid, train
 from lendscope.llm.perplexity import score_documents
 from lendscope.llm.seating import PitmanYor
 from tests.llm.support import WORDS, by_id, documents, tricky_texts, with_odd_rows, words
@@ -84,6 +85,15 @@ def test_scores_follow_the_predictive_formula_where_only_one_seating_is_possible
         assert scores[doc_id]["score"] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_a_tile_gets_the_same_counts_if_it_merges_them_as_they_arrive(monkeypatch, training_texts):
+    grid, texts = _Grid(Settings(), side=1), [text or "" for text in training_texts.values()]
+    blocks = [pa.record_batch({"doc_id": [0], "text": [text]}) for text in texts]
+    batches = [pa.Table.from_batches([packets]) for packets in grid.count_pairs(iter(blocks))]
+    at_once = list(grid.open_tile(0, iter(batches)))
+    monkeypatch.setattr("lendscope.llm.language_model._COUNTS_BEFORE_MERGING", 100)
+    assert list(grid.open_tile(0, iter(batches))) == at_once
+
+
 def table_distribution(customers: int, discount: float, weight: float) -> np.ndarray:
     """Seat one customer after another, summing the weights of all seatings by their number of tables."""
     log_odds = np.array([-np.inf, 0.0])

@@ -11,14 +11,15 @@ from lendscope.sources.paths import matching_paths
 from tests.llm.support import tricky_texts
 
 
-def test_records_reach_their_part_unchanged_and_in_order():
+def test_records_reach_their_part_unchanged_and_in_order_whether_compressed_or_not():
     rng, layout = np.random.default_rng(0), Layout("all", a=np.int64, b=np.uint64, c=np.float32, d=np.bool_, e="S3")
     extremes = [np.iinfo(np.int64).min, -1, 0, 5, np.iinfo(np.int64).max]
     columns = [rng.choice(extremes, 500), rng.integers(2**64, size=500, dtype=np.uint64), rng.random(500, np.float32)]
     columns += [rng.random(500) < 0.5, rng.choice([b"", b"a\0b", b"\xff"], 500)]
     parts = rng.choice([0, 3, 70_000], 500)
-    halves = [layout.scatter(parts[at], *(c[at] for c in columns), sender=at.start) for at in np.s_[250:, 0:250]]
-    packets = pa.Table.from_batches([*halves, Layout("other", a=np.int64).send(3, np.arange(9))])
+    sent = [layout.scatter(parts[at], *(c[at] for c in columns), sender=at.start) for at in np.s_[250:, 0:230, 230:250]]
+    assert [batch["compressed"].true_count for batch in sent] == [3, 3, 0]
+    packets = pa.Table.from_batches([*sent, Layout("other", a=np.int64).send(3, np.arange(9))])
     for part in (0, 1, 3, 70_000):
         received = layout.read(packets.filter(packets["part"].to_numpy() == part))
         assert [column.tolist() for column in received] == [column[parts == part].tolist() for column in columns]
