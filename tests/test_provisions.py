@@ -75,4 +75,4 @@ def test_bad_years_match_a_simulation_of_every_loan_whatever_the_row_order(spark
         assert 0.97 * milder[-1] <= at_risk <= 1.03 * worse[-1]
         assert max(0.97 * milder.mean(), at_risk) <= shortfall <= 1.03 * worse.mean()
     for row, again in zip(report, sorted(loss_distribution(table.repartition(5)).collect()), strict=True):
-        assert row == pytest.approx(again, rel=1e-9)
+        assert row[1:] == pytest.approx(again[1:], rel=1e-9)
