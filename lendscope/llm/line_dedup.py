@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import owners_of, ragged_range, run_starts
-from lendscope.llm.corpus import Corpus, text_or_empty, unused_name
+from lendscope.llm.corpus import Corpus, attach, text_or_empty, unused_name
 from lendscope.llm.runtime import Workspace, prepare_workers, store
 
 _HASH = ("hash_high", "hash_low")
@@ -40,7 +40,9 @@ def drop_repeated_lines(
     return apply_bitmaps(corpus.docs, _keep_bitmaps(corpus, min_documents, min_chars, keep_first), details=details)
 
 
-def keep_bitmaps(docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+) -> DataFrame:
     """(doc_id, n_dropped, keep_bitmap) for each document that loses a line.
 
     Texts are split at line feeds. Lines are compared by a 128-bit hash of their key: the line without ASCII white
@@ -65,7 +67,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, *, details: bool = True)
     columns = {"text": kept["text"]}
     if details:
         columns |= {"n_lines": kept["n_lines"], "n_dropped": F.coalesce(verdict["n_dropped"], F.lit(0))}
-    return docs.join(verdicts, "doc_id", "left").withColumns(columns).drop(name)
+    return attach(docs, verdicts).withColumns(columns).drop(name)
 
 
 def _keep_bitmaps(corpus: Corpus, min_documents: int, min_chars: int, keep_first: bool) -> DataFrame:
@@ -81,8 +83,9 @@ def _keep_bitmaps(corpus: Corpus, min_documents: int, min_chars: int, keep_first
         found = workspace.store(in_order.mapInArrow(scan, f"{_LINES}, settled boolean"))
 
         dropped = found.where("settled").unionByName(_settle(found.where("not settled"), min_documents, keep_first))
-        positions = dropped.groupBy("doc_id").agg(F.count("*").alias("n_dropped"), F.collect_list("position").alias("at"))
-        return store(positions.select("doc_id", "n_dropped", F.arrow_udf(_bitmaps, "binary")("at").alias("keep_bitmap")))
+        positions = dropped.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+        bitmap = F.arrow_udf(_bitmaps, "binary")("positions").alias("keep_bitmap")
+        return store(positions.select("doc_id", F.size("positions").cast("long").alias("n_dropped"), bitmap))
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
