@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.arrays import offsets_of
 from lendscope.llm.blocks import TextBlock, map_blocks
 from lendscope.llm.corpus import text_or_empty
+from lendscope.llm.expressions import with_fields
 from lendscope.llm.perfect_hash import PerfectHash
 from lendscope.llm.pre_tokens import PreTokenCache, byte_level_cuts, encode_pieces
 from lendscope.llm.runtime import prepare_workers
@@ -43,7 +44,7 @@ def encode(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     def encoded(texts: pa.Array) -> pa.Array:
         return map_blocks(texts, load_vocabulary(ranks.value).encode)
 
-    return docs.withColumn("ids", encoded(text_or_empty()))
+    return with_fields(docs, F.struct(encoded(text_or_empty()).alias("ids")))
 
 
 def decode(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
