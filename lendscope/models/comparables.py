@@ -64,7 +64,7 @@ def find_comparables(
 
     undecided = stage(_with_cells(points.where(F.isnull("defaulted")), cells, own=True))
     at_home = stage(_ask(undecided, decided, n_comparables, loans_per_cell))
-    reach = at_home.withColumn("radius", F.array_max("answers.distance") + 2 * _JITTER).drop("answers")
+    reach = at_home.withColumn("radius", F.zeroifnull(F.array_max("answers.distance")) + 2 * _JITTER).drop("answers")
     away = _ask(stage(_with_cells(reach, cells, own=False)), decided, n_comparables, loans_per_cell)
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("answers"))), 1, n_comparables)

@@ -41,7 +41,9 @@ class BookSums:
     def condensed(self) -> BookSums:
         """Scan the book now, and keep one row for each combination of keys."""
         sums = (F.sum(name).alias(name) for name in self.rows.columns if name not in _KEYS)
-        return BookSums(materialize(self.rows.groupBy(*_KEYS).agg(*sums)))
+        cells = materialize(self.rows.groupBy(*_KEYS).agg(*sums))
+        # If Spark has put them in one partition anyway, saying so spares every report its shuffles.
+        return BookSums(cells.coalesce(1) if cells.rdd.getNumPartitions() == 1 else cells)
 
 
 def mean_of(name: str) -> Column:

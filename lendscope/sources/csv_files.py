@@ -23,7 +23,7 @@ from lendscope.functions.csv_cells import has_unclosed_quote, header_names, is_b
 from lendscope.functions.values import parse_as
 from lendscope.operators.joins import lookup_join
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from lendscope.session import spread_out
+from lendscope.session import run_together, spread_out
 from lendscope.sources.text_files import read_headers, scan_lines
 
 logger = logging.getLogger(__name__)
@@ -100,14 +100,16 @@ def read_csv(
         file_name = delivery_name(F.col("_metadata.file_path")).alias("file_name")
         return inferred.select(file_name, "*") if with_file_name else inferred
 
-    headers = read_headers(spark, paths).withColumn("header", header_names(F.col("header_text")))
+    steps = {"lines": lambda: scan_lines(spark, paths), "headers": lambda: read_headers(spark, paths)}
+    listed = run_together(spark, steps)
+    lines = listed["lines"].withColumn("file", F.xxhash64("path"))
+    headers = listed["headers"].withColumn("header", header_names(F.col("header_text")))
     schema = _schema_of(headers) if options.schema is None else options.schema
     layouts = headers.select(
         F.xxhash64("path").alias("file"),
         delivery_name(F.col("path")).alias("file_name"),
         positions_of(schema.names, F.col("header")).alias("positions"),
     )
-    lines = scan_lines(spark, paths).withColumn("file", F.xxhash64("path"))
     if options.multi_line:
         records = spread_out(_multi_line_records(_spark_reader(spark, options), paths, layouts))
     else:
@@ -136,6 +138,7 @@ def _record_lines(lines: DataFrame, quotes: UnclosedQuotes | None) -> DataFrame:
     A header can be told from a record that repeats it only by coming first. No expression knows that without
     a shuffle or a second scan, so the headers are taken out of the Arrow batches as they pass.
     """
+    unclosed = quotes and quotes.lines
 
     def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened: set[int] = set()
@@ -145,8 +148,8 @@ def _record_lines(lines: DataFrame, quotes: UnclosedQuotes | None) -> DataFrame:
             is_record = np.ones(len(batch), bool)
             is_record[candidates[firsts]] = [file in opened for file in files]
             opened.update(files)
-            if quotes is not None:
-                quotes.lines.add(batch["unclosed"].true_count)
+            if unclosed is not None:
+                unclosed.add(batch["unclosed"].true_count)
             yield batch.select(["file", "line_text"]).filter(is_record)
 
     line = F.col("line_text")

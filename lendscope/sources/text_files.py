@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.csv_cells import is_blank
 from lendscope.scratch import materialize
-from lendscope.workers import ship_library
 
 # The compressed formats that Spark reads but that cannot be peeked into.
 _HADOOP_SUFFIXES = (".deflate", ".lz4", ".snappy", ".gzip", ".zstd")
@@ -41,29 +40,32 @@ def read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Tasks open the files and read only as far as the header. If only Spark can reach the store or undo the
     compression, the headers are picked from a scan of the files instead.
     """
-    ship_library(spark)
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    uris = files.select(F.col("_metadata.file_path").alias("path"))
-    peeked = uris.mapInArrow(_peek, "path string, header_text string")
-    headers = materialize(peeked)
+    headers = materialize(_with_peeked_header(files.select(F.col("_metadata.file_path").alias("path"))))
     if headers.where(F.isnull("header_text")).count() == 0:
         return headers
     opening = scan_lines(spark, paths).where(may_be_header())
     return materialize(opening.groupBy("path").agg(F.min_by("line_text", "place").alias("header_text")))
 
 
-def _peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("header_text", pa.array(map(_header_of, batch["path"].to_pylist()), pa.string()))
+def _with_peeked_header(files: DataFrame) -> DataFrame:
+    """Add ``header_text``: empty if the file has none, and null if it cannot be opened from Python.
 
+    The functions are local so that they travel with the job, and workers need not load the library.
+    """
 
-def _header_of(uri: str) -> str | None:
-    """A file's header; empty if it has none, and None if the file cannot be opened from Python."""
-    if uri.endswith(_HADOOP_SUFFIXES):
-        return None
-    try:
-        store, path = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@"))
-        with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
-            return next((line.rstrip("\n") for line in lines if line.strip(" \n")), "")
-    except (OSError, pa.ArrowException):
-        return None
+    def header_of(uri: str) -> str | None:
+        if uri.endswith(_HADOOP_SUFFIXES):
+            return None
+        try:
+            store, path = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@"))
+            with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
+                return next((line.rstrip("\n") for line in lines if line.strip(" \n")), "")
+        except (OSError, pa.ArrowException):
+            return None
+
+    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("header_text", pa.array(map(header_of, batch["path"].to_pylist()), pa.string()))
+
+    return files.mapInArrow(peek, "path string, header_text string")

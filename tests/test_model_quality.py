@@ -8,8 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lendscope import load_rules, score
+from lendscope.plans.training import publish_fitted_rules
 from lendscope.queries import modelling
-from tests.support import area_under_curve
+from lendscope.sources.tables import read_table
+from tests.support import area_under_curve, frame, loan, outcomes_frame
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +52,13 @@ def test_the_strangest_records_are_those_with_impossible_values(spark, data_dir)
     rows = modelling.unusual_loan_detection(spark, str(data_dir)).toArrow().to_pandas()
     impossible = (rows.loan_amount <= 0) | (rows.credit_score > 850) | (rows.debt_to_income_ratio > 1)
     assert area_under_curve(rows.strangeness, impossible) > 0.95
+
+
+def test_learned_rules_fit_despite_an_absurd_amount_and_use_all_three_categories(spark, data_dir, tmp_path):
+    absurd, path = loan(loan_id="ABSURD", loan_amount=1e15), str(tmp_path / "rules.json")
+    loans = read_table(spark, str(data_dir), "loans").unionByName(frame(spark, [absurd]))
+    outcomes = read_table(spark, str(data_dir), "loan_outcomes").drop("observed_on")
+    assert publish_fitted_rules(loans, outcomes.unionByName(outcomes_frame(spark, [("ABSURD", True)])), path).weights
+    scored = score(loans, load_rules(spark, path)).where("risk_score IS NOT NULL").toArrow().to_pandas()
+    shares = scored.risk_category.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({"Low Risk": 0.5, "Medium Risk": 0.3, "High Risk": 0.2}, abs=0.01)

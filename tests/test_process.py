@@ -5,14 +5,25 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from lendscope import Gate, ValidationError, load_table, process_loans, save_table, score
+from lendscope import Gate, ValidationError, load_table, process_loans, save_table, score, summarize
 from lendscope.cli import SUCCESS, VALIDATION_FAILED, main
+from lendscope.operators.book_sums import BookSums
+from lendscope.operators.dashboard import amount_heatmap, monthly_metrics, risk_distribution
 from lendscope.plans.publish import publish_dashboard
 from lendscope.queries.processing import REDUCED_RULES
 from lendscope.session import small_table
 from lendscope.streaming.inbox import CsvInbox
 from tests.awkward_tables import awkward_tables
-from tests.support import LINES_SCHEMA, change, changes_frame, frame, loan, records_of, three_loan_extract
+from tests.support import (
+    LINES_SCHEMA,
+    assert_same_records,
+    change,
+    changes_frame,
+    frame,
+    loan,
+    records_of,
+    three_loan_extract,
+)
 
 
 @pytest.fixture
@@ -84,6 +95,15 @@ def test_dashboard_tables_are_written_in_key_order(strained_spark, tmp_path):
         assert keys == sorted(keys)
 
 
+def test_the_summary_and_three_datasets_need_only_one_scan_of_the_book(spark, tmp_path):
+    book = score(save_table(frame(spark, awkward_tables()["loans"]), str(tmp_path / "book.parquet")))
+    sums = BookSums.of(book).condensed()
+    for report in (summarize, risk_distribution, amount_heatmap, monthly_metrics):
+        shared, direct = (report(source).drop("timestamp") for source in (sums, book))
+        assert direct.inputFiles() and not shared.inputFiles()
+        assert_same_records(records_of(shared), records_of(direct))
+
+
 def test_the_command_line_generates_and_processes_a_book(spark, tmp_path, capsys):
     raw, rules = str(tmp_path / "raw.csv"), tmp_path / "rules.json"
     rules.write_text('{"risk_weights": {"interest_rate": 1}}')
