@@ -9,7 +9,7 @@ from lendscope.llm.runtime import Workspace, store
 from lendscope.operators.joins import fixed_width_bytes, lookup_join
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_tasks: int) -> DataFrame:
     """(doc_id, class_id) for each linked document but the smallest of its component, whose id is the ``class_id``.
 
     In every pass each document takes its smallest neighbour as its parent. The link to the parent moves on to the
@@ -18,24 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Args:
         links: Two columns of ids, in any direction and with any repeats.
+        n_tasks: The most tasks, and so files, among which the links of a pass are divided.
     """
     high, low, parent = F.col("high"), F.col("low"), F.col("parent")
     with Workspace(links.sparkSession) as workspace:
-        edges = workspace.store(_edges(links, links[0], links[1], F.lit(True)))
+        edges = workspace.store(_edges(links, links[0], links[1], F.lit(True)).coalesce(n_tasks))
         while True:
             [(n_edges, n_moved)] = edges.agg(F.count("*"), F.count_if("moved")).collect()
             if not n_moved:
                 return store(edges.select(high.alias("doc_id"), low.alias("class_id")))
 
-            parents = workspace.store(edges.groupBy(high).agg(F.min(low).alias("parent")))
+            parents = edges.groupBy(high).agg(F.min(low).alias("parent"))
             joins = {"lookup_bytes": fixed_width_bytes(n_edges, 2), "keys_like": edges}
             placed = lookup_join(edges, parents, ["high"], **joins)
             placed = lookup_join(placed, parents.toDF("low", "beyond"), ["low"], **joins)
             moved = (low != parent) | F.isnotnull("beyond")
             following = _edges(placed, F.when(low == parent, high).otherwise(parent), F.coalesce("beyond", low), moved)
-            edges, replaced = workspace.store(following), edges
+            edges, replaced = workspace.store(following.coalesce(n_tasks)), edges
             workspace.discard(replaced)
-            workspace.discard(parents)
 
 
 def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:

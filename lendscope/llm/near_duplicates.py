@@ -8,6 +8,7 @@
 4. In a cell, everyone is compared with the pivot by exact weighted Jaccard similarity, which settles most.
    Only those that it does not link are compared with the others, and then visit the group's other cells.
    So no link within a bucket is lost, yet no pairs are listed, only the links that join something new.
+   The work is linear in a group's size, times its number of such strays.
 5. The classes are the connected components of those links.
 """
 
@@ -30,9 +31,12 @@ from lendscope.llm.packets import PART_BYTES, gather
 from lendscope.llm.runtime import Workspace, prepare_workers
 from lendscope.llm.shingles import Vectors, tf_idf_vectors
 from lendscope.llm.weighted_minhash import band_keys, weighted_samples
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.joins import fixed_width_bytes, lookup_join
 
 _CELLS_PER_PART = 8
+# A task that handles only the ids and band keys of documents can take this many.
+_IDS_PER_TASK = 100_000
+_LABELS = "pivot long, n_cells long, doc_id long, size int, label long"
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,9 @@ class Similarity:
             raise ValueError("shingle_words, n_bands and band_samples must be at least 1")
 
 
-def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), *, part_bytes: int = PART_BYTES) -> DataFrame:
+def duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id that a chain of near duplicates connects it with.
 
     Texts with the same words always share a class, so all null and empty texts form one. A text shorter than a
@@ -81,25 +87,113 @@ def drop_near_duplicates(
 
 
 def _duplicates(corpus: Corpus, similarity: Similarity, part_bytes: int) -> DataFrame:
-    spark = corpus.docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(corpus.docs.sparkSession)
+    with Workspace(corpus.docs.sparkSession) as workspace:
+        search = _Search(corpus, similarity, part_bytes, workspace)
+        originals, copies = search.originals_and_copies()
+        return connected_components(copies.unionByName(search.verified_links(originals)), search.n_id_tasks)
 
-    @F.arrow_udf("array<long>")
-    def sketch(doc_ids: pa.Array, vectors: pa.Array, private_weights: pa.Array) -> pa.Array:
-        return _sketch(similarity, doc_ids, vectors, private_weights)
 
-    with Workspace(spark) as workspace:
-        vectors = tf_idf_vectors(corpus, similarity.shingle_words, similarity.idf_floor, similarity.threshold, part_bytes)
-        content = F.when(F.col("private_weight") == 0, F.sha2("vector", 256)).otherwise(F.col("doc_id").cast("string"))
-        stored = workspace.store(vectors.withColumn("content", content))
+@dataclass(frozen=True)
+class _Search:
+    """The steps of the search. Each gets only as many tasks, and so writes only as many files, as its data needs."""
+
+    corpus: Corpus
+    similarity: Similarity
+    part_bytes: int
+    workspace: Workspace
+
+    @property
+    def n_id_tasks(self) -> int:
+        return self.corpus.n_documents // _IDS_PER_TASK + 1
 
-        firsts = stored.groupBy("content").agg(F.min(F.struct(*vectors.columns)).alias("row")).select("content", "row.*")
-        originals = workspace.store(firsts.withColumn("bands", sketch("doc_id", "vector", "private_weight")))
+    @property
+    def cell_bytes(self) -> float:
+        return self.part_bytes / _CELLS_PER_PART
 
-        original_ids = originals.select("content", F.col("doc_id").alias("label"))
-        copies = lookup_join(stored.select("doc_id", "content"), original_ids, ["content"]).drop("content")
-        similar = _verified_links(originals, similarity.threshold, part_bytes / _CELLS_PER_PART, workspace)
-        return connected_components(copies.unionByName(similar))
+    def originals_and_copies(self) -> tuple[DataFrame, DataFrame]:
+        """The first document of each distinct vector with its ``bands``, and links (doc_id, label) to those."""
+        rule = self.similarity
+
+        @F.arrow_udf("array<long>")
+        def sketch(doc_ids: pa.Array, vectors: pa.Array, private_weights: pa.Array) -> pa.Array:
+            return _sketch(rule, doc_ids, vectors, private_weights)
+
+        vectors = tf_idf_vectors(self.corpus, rule.shingle_words, rule.idf_floor, rule.threshold, self.part_bytes)
+        content = F.when(F.col("private_weight") == 0, F.sha2("vector", 256)).otherwise(F.col("doc_id").cast("string"))
+        stored = self.workspace.store(vectors.withColumn("content", content))
+        originals = self.workspace.store(
+            stored.groupBy("content")
+            .agg(F.min(F.struct(*vectors.columns)).alias("row"))
+            .select("content", "row.*")
+            .coalesce(self.corpus.n_parts(self.part_bytes))
+            .withColumn("bands", sketch("doc_id", "vector", "private_weight"))
+        )
+        labels = originals.select("content", F.col("doc_id").alias("label"))
+        copies = lookup_join(stored.select("doc_id", "content"), labels, ["content"])
+        return originals.drop("content"), copies.drop("content")
+
+    def verified_links(self, originals: DataFrame) -> DataFrame:
+        """(doc_id, label): enough links to connect all similar documents that share a band."""
+        pivot, n_cells, n_parties = F.col("pivot"), F.col("n_cells"), F.col("n_parties")
+        home, all_cells = F.pmod(F.xxhash64("doc_id"), n_cells), F.sequence(F.lit(0), n_cells - 1)
+
+        members = self._groups(originals)
+        sizes = members.groupBy(pivot).agg(self._n_cells().alias("n_cells"), F.sum("size").alias("load"))
+        cells = F.when(F.col("doc_id") == pivot, all_cells).otherwise(F.array(home))
+        labels = self._in_cells(originals, members, sizes, cells, F.lit(False), _Cell.link_members)
+        if labels is None:
+            return members.select("doc_id", pivot.alias("label"))
+
+        # The strays of a divided group travel in parties of bounded size, and each party meets a copy of each cell.
+        divided = labels.where((n_cells > 1) & (F.col("doc_id") != pivot))
+        is_stray, party = F.col("label") != pivot, F.pmod(F.xxhash64(pivot, "doc_id"), n_parties)
+        load = F.max(n_cells) * (F.sum("size") + self._n_cells() * self.cell_bytes)
+        sizes = divided.where(is_stray).groupBy(pivot).agg(self._n_cells().alias("n_parties"), load.alias("load"))
+        hosting = F.sequence(home * n_parties, (home + 1) * n_parties - 1)
+        visiting = F.transform(F.array_remove(all_cells, home), lambda cell: cell * n_parties + party)
+        cells = F.when(is_stray, F.concat(hosting, visiting)).otherwise(hosting)
+        more = self._in_cells(originals, divided, sizes, cells, F.expr("cell div n_parties") != home, _Cell.link_guests)
+        return (labels if more is None else labels.unionByName(more)).select("doc_id", "label")
+
+    def _in_cells(
+        self,
+        originals: DataFrame,
+        members: DataFrame,
+        sizes: DataFrame,
+        cells: Column,
+        is_guest: Column,
+        action: Callable[[_Cell], None],
+    ) -> DataFrame | None:
+        """Send the members of the groups in ``sizes`` to their cells, and return their new labels, if there are any."""
+        [(n_groups, load)] = sizes.agg(F.count("*"), F.sum("load")).collect()
+        if not n_groups:
+            return None
+        sized = lookup_join(members, sizes, ["pivot"], "inner", lookup_bytes=fixed_width_bytes(n_groups, 3))
+        placed = (
+            originals.drop("bands")
+            .join(sized.hint("shuffle_hash"), "doc_id")
+            .withColumn("cell", F.explode(cells))
+            .withColumn("guest", is_guest)
+            .withColumn("part", F.pmod(F.xxhash64("pivot", "cell"), math.ceil(load / self.cell_bytes)))
+        )
+        return self.workspace.store(gather(placed, partial(_each_cell, action, self.similarity.threshold), _LABELS))
+
+    def _n_cells(self) -> Column:
+        """Aggregate: how many cells the vectors fill."""
+        return F.ceil(F.sum("size") / self.cell_bytes)
+
+    def _groups(self, originals: DataFrame) -> DataFrame:
+        """(pivot, doc_id, size of its vector, label): the members of all buckets with the same pivot, each once."""
+        size = F.octet_length("vector")
+        rarity = (F.col("shared_weight") + F.col("private_weight")) / size
+        banded = originals.select("doc_id", size.alias("size"), rarity.alias("rarity"), "bands")
+        banded = banded.withColumn("band", F.explode("bands")).drop("bands")
+        typical = F.min(F.struct("rarity", "doc_id"))["doc_id"]
+        pivots = banded.groupBy("band").agg(typical.alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+        members = lookup_join(banded, self.workspace.store(pivots.coalesce(self.n_id_tasks)), ["band"], "inner")
+        members = members.select("pivot", "doc_id", "size").distinct().coalesce(self.n_id_tasks)
+        return self.workspace.store(members).withColumn("label", F.col("doc_id"))
 
 
 def _sketch(similarity: Similarity, doc_ids: pa.Array, vectors: pa.Array, private_weights: pa.Array) -> pa.Array:
@@ -113,42 +207,6 @@ def _sketch(similarity: Similarity, doc_ids: pa.Array, vectors: pa.Array, privat
     return pa.array(list(band_keys(samples, similarity.n_bands).view(np.int64)), pa.list_(pa.int64()))
 
 
-def _verified_links(originals: DataFrame, threshold: float, cell_bytes: float, workspace: Workspace) -> DataFrame:
-    """(doc_id, label): enough links to connect all similar documents that share a band."""
-    members = _groups(originals, workspace)
-    sizes = workspace.store(members.groupBy("pivot").agg(F.sum("size").alias("group_size")))
-    [(all_bytes, largest_group)] = sizes.agg(F.sum("group_size"), F.max("group_size")).collect()
-    n_parts = math.ceil((all_bytes or 1) / cell_bytes)
-    vectors = originals.drop("content", "bands")
-
-    def in_cells(rows: DataFrame, everywhere: Column, action: Callable[[_Cell], None]) -> DataFrame:
-        home = F.pmod(F.xxhash64("doc_id"), "n_cells")
-        cells = F.when(everywhere, F.sequence(F.lit(0), F.col("n_cells") - 1)).otherwise(F.array(home))
-        placed = vectors.join(rows.hint("shuffle_hash"), "doc_id").withColumn("cell", F.explode(cells))
-        placed = placed.withColumns({"guest": F.col("cell") != home, "part": F.pmod(F.xxhash64("pivot", "cell"), n_parts)})
-        return gather(placed, partial(_each_cell, action, threshold), "pivot long, n_cells long, doc_id long, label long")
-
-    n_cells = F.ceil(F.col("group_size") / cell_bytes).alias("n_cells")
-    alone = lookup_join(members, sizes, ["pivot"]).select("pivot", n_cells, "doc_id", F.col("doc_id").alias("label"))
-    links = workspace.store(in_cells(alone, F.col("doc_id") == F.col("pivot"), _Cell.link_members).distinct())
-    if (largest_group or 0) > cell_bytes:
-        strays = F.col("label") != F.col("pivot")
-        links = links.unionByName(in_cells(links.where(F.col("n_cells") > 1), strays, _Cell.link_guests))
-    return links.select("doc_id", "label")
-
-
-def _groups(originals: DataFrame, workspace: Workspace) -> DataFrame:
-    """(pivot, doc_id, size of its vector): the members of all buckets that have the same pivot, each once."""
-    size = F.octet_length("vector")
-    rarity = (F.col("shared_weight") + F.col("private_weight")) / size
-    banded = originals.select("doc_id", size.alias("size"), rarity.alias("rarity"), "bands")
-    banded = banded.withColumn("band", F.explode("bands")).drop("bands")
-    typical = F.min(F.struct("rarity", "doc_id"))["doc_id"]
-    pivots = banded.groupBy("band").agg(typical.alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = lookup_join(banded, workspace.store(pivots), ["band"], "inner")
-    return workspace.store(members.select("pivot", "doc_id", "size").distinct())
-
-
 class _Cell:
     """Some documents of one group, with labels that are equal for those known to be connected."""
 
@@ -193,4 +251,4 @@ def _each_cell(action: Callable[[_Cell], None], threshold: float, _: int, part:
         cell = _Cell(rows.slice(first, size), threshold)
         action(cell)
         labels.append(cell.labels)
-    yield rows.select(["pivot", "n_cells", "doc_id"]).append_column("label", pa.array(np.concatenate(labels)))
+    yield rows.select(["pivot", "n_cells", "doc_id", "size"]).append_column("label", pa.array(np.concatenate(labels)))

@@ -70,7 +70,8 @@ def test_classes_equal_brute_force_when_groups_are_split_and_shingles_are_hot(st
 
 def test_the_first_document_of_each_class_stays(spark, texts):
     kept = by_id(drop_near_duplicates(with_odd_rows(spark, texts)))
-    assert {doc_id: row["text"] for doc_id, row in kept.items()} == {first: texts[first] for first in brute_force(texts).values()}
+    assert kept.keys() == set(brute_force(texts).values())
+    assert all(row["text"] == texts[doc_id] for doc_id, row in kept.items())
     assert_columns_survive(kept.values())
 
 
@@ -89,7 +90,7 @@ def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(0).sample(range(100), 100)
     links = [*pairwise(path), *((500, leaf) for leaf in range(200, 300)), (7, 7), (600, 600), (500, 200)]
     wanted = classes_of({end for link in links for end in link}, links)
-    found = connected_components(small_table(spark, links, "one long, other long"))
+    found = connected_components(small_table(spark, links, "one long, other long"), n_tasks=2)
     assert dict(found.collect()) == {doc_id: first for doc_id, first in wanted.items() if doc_id != first}
 
 
