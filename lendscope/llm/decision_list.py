@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering with reduced-error pruning (Fürnkranz and Widmer, 1994)."""
+"""Decision lists learned by sequential covering with reduced-error pruning (Cohen, 1995)."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 Values = TypeVar("Values", np.ndarray, Column)
 
+# Costs are counted in right matches. A wrong match is final, whereas a later rule can make up for a miss.
+_COST_OF_WRONG_MATCH = 3
+_COST_OF_CONDITION = 2
+_SPLITS_PER_RULE = 8
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -54,35 +59,45 @@ def first_match(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column
 def learn_rules(measures: Mapping[str, np.ndarray], wanted: np.ndarray) -> tuple[Rule, ...]:
     """Rules that match the wanted examples, each learned from the examples that no earlier rule matches.
 
-    A rule is grown on two thirds of them, and cut back to the conditions that do best on the last third.
-    Learning ends with the first rule that is not right more often than wrong, there and overall.
+    A rule is grown on two thirds of them, and cut back to the conditions that do best on the other third. Of several
+    such splits the best rule is taken. Learning ends when no rule is worth its wrong matches and its conditions.
 
     Args:
-        measures: The examples' values, by name, in random order.
+        measures: The examples' values, by name.
         wanted: Which examples the rules should match.
     """
-    rules = []
-    while wanted.any():
-        checking = np.zeros(len(wanted), bool)
-        checking[np.argsort(~wanted, kind="stable")[2::3]] = True
-        grown = _grow(_take(measures, ~checking), wanted[~checking])
-        if not grown:
-            break
-        matches = [_all_hold(grown[:length], measures) for length in range(1, len(grown) + 1)]
-        margins = [np.where(wanted, 1, -1)[matched & checking].sum() for matched in matches]
-        precise = [length for length, matched in enumerate(matches) if wanted[matched].mean() > 0.5]
-        best = max(precise, key=margins.__getitem__, default=None)
-        if best is None or margins[best] <= 0:
-            break
-        rules.append(Rule(tuple(grown[: best + 1]), int(matches[best].sum()), int(wanted[matches[best]].sum())))
-        measures, wanted = _take(measures, ~matches[best]), wanted[~matches[best]]
-    return tuple(rules)
+    rules, random = [], np.random.default_rng(0)
+    while True:
+        proposals = filter(None, (_grow_and_prune(measures, wanted, random) for _ in range(_SPLITS_PER_RULE)))
+        gains = {own: _worth(wanted[_all_hold(own, measures)]) - _COST_OF_CONDITION * len(own) for own in proposals}
+        best = max(gains, key=gains.get, default=None)
+        if best is None or gains[best] <= 0:
+            return tuple(rules)
+        matched = _all_hold(best, measures)
+        rules.append(Rule(best, int(matched.sum()), int(wanted[matched].sum())))
+        measures, wanted = _take(measures, ~matched), wanted[~matched]
+
+
+def _grow_and_prune(
+    measures: Mapping[str, np.ndarray], wanted: np.ndarray, random: np.random.Generator
+) -> tuple[Condition, ...]:
+    """A rule's conditions, or none if it is of no worth on the examples that it was not grown on."""
+    checking = np.zeros(len(wanted), bool)
+    checking[np.lexsort((random.random(len(wanted)), ~wanted))[::3]] = True
+    grown = _grow(_take(measures, ~checking), wanted[~checking])
+    worth = [_worth(wanted[_all_hold(grown[: last + 1], measures) & checking]) for last in range(len(grown))]
+    tightest = {(condition.measure, condition.above): condition for condition in grown[: np.argmax([0, *worth])]}
+    return tuple(tightest.values())
+
+
+def _worth(right: np.ndarray) -> int:
+    return right.sum() - _COST_OF_WRONG_MATCH * (~right).sum()
 
 
 def _grow(measures: Mapping[str, np.ndarray], wanted: np.ndarray) -> list[Condition]:
     """Add the condition with the greatest information gain until only wanted examples are left, or none gains."""
     conditions = []
-    while not wanted.all():
+    while wanted.any() and not wanted.all():
         candidates = (_best_cut(name, measures[name], above, wanted) for name in measures for above in (True, False))
         gain, _, condition = max(candidates, key=lambda candidate: candidate[:2])
         if gain <= 1e-9:

@@ -52,7 +52,6 @@ def measures() -> dict[str, Column]:
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "exclamations_per_word": ratio("n_exclamations", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
-        "words_per_line": ratio("n_words", "n_lines"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
     }
