@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +61,8 @@ class QualityClassifier:
         described = describe(text_or_empty(), _hashed(metadata))
         sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", described.alias("row"))
         table = sample.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
-        features, values = (table[name].combine_chunks() for name in ("features", "values"))
-        rows = SparseRows(*map(np.array, (features.value_lengths(), features.flatten(), values.flatten())))
+        features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
+        rows = SparseRows(pc.list_value_length(table["features"]).to_numpy(), features, values.copy())
 
         statistics = rows.values[_places_of_statistics(rows)] if len(table) else np.zeros((1, _N_STATISTICS))
         means, deviations = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
