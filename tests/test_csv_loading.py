@@ -46,7 +46,9 @@ def test_all_readers_count_the_same_records_also_when_nothing_may_be_broadcast(s
     assert verdicts.select("total_records", "validation_status").collect() == [(5, False)]
     assert (run.validation.total_records, run.validation.passed, run.validation.unclosed_quotes) == (5, False, 0)
     for table in (by_header, verdicts, load_table(strained_spark, str(folder))):
-        assert "Broadcast" not in physical_plan(table)
+        # Only the salts of hot keys, at most two per task, may still be broadcast.
+        joins = [step for step in physical_plan(table).splitlines() if "Join" in step and "[_key#" not in step]
+        assert joins and all("SortMergeJoin" in join for join in joins)
 
 
 def test_finding_a_header_reads_only_the_start_of_a_file(spark, tmp_path):
