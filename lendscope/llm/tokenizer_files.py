@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -25,6 +26,10 @@ _WORD_NORMALIZERS = (
 )
 _PIECES_PER_CALL = 4096
 
+# A byte-level vocabulary spells a printable byte as its Latin-1 character, and the others as those from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary in a folder, by default the one named in ``TOKENIZER_DIR``."""
@@ -41,7 +46,7 @@ def read_definition(path: str | Path) -> str:
         ValueError: If the tokenizer is not of a kind whose pre-tokens can be encoded one by one.
     """
     definition = Path(path).read_text("utf-8")
-    load_tokenizer(definition)
+    _drops_white_space(definition)
     return definition
 
 
@@ -59,9 +64,10 @@ class PiecewiseTokenizer:
         self._library.no_padding()
         self._library.no_truncation()
         self._specials = [token.content.encode() for token in self._library.get_added_tokens_decoder().values()]
-        self._cuts = word_cuts if _drops_white_space(self._library) else byte_level_cuts
-        self._ids = PreTokenCache(self._encode_each)
-        self._lengths = PreTokenCache(lambda pieces: [len(ids) // 4 for ids in self._encode_each(pieces)])
+        by_words = _drops_white_space(definition)
+        self._cuts, encode = (word_cuts, self._encode_texts) if by_words else (byte_level_cuts, self._encode_pre_tokens)
+        self._ids = PreTokenCache(encode)
+        self._lengths = PreTokenCache(lambda pieces: [len(ids) // 4 for ids in encode(pieces)])
 
     def cuts(self, block: TextBlock) -> np.ndarray:
         """Flags for the positions between pre-tokens. A text with a special token's string in it stays whole."""
@@ -82,7 +88,19 @@ class PiecewiseTokenizer:
         """The ids of each text."""
         return encode_pieces(block, self.cuts(block), lambda pieces: pa.array(self._ids.get(pieces), pa.large_binary()))
 
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_pre_tokens(self, pieces: list[bytes]) -> list[bytes]:
+        """Byte-level pieces are final, so they can go straight to the library's model, which halves the cost."""
+        tokenize, packed = self._library.model.tokenize, []
+        whole_texts = {piece for special in self._specials for piece in pieces if special in piece}
+        for piece in pieces:
+            if piece in whole_texts:
+                packed += self._encode_texts([piece])
+            else:
+                ids = [token.id for token in tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+                packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        return packed
+
+    def _encode_texts(self, pieces: list[bytes]) -> list[bytes]:
         packed = []
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             words = [piece.decode(errors="replace") for piece in pieces[first : first + _PIECES_PER_CALL]]
@@ -93,21 +111,19 @@ class PiecewiseTokenizer:
         return packed
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
+def _drops_white_space(definition: str) -> bool:
     """Tell word-level tokenizers from byte-level ones, and refuse all others."""
-    normalizers = _steps(tokenizer.normalizer, "normalizers")
-    *splits, last = _steps(tokenizer.pre_tokenizer, "pretokenizers") or [{"type": None}]
-    matched_as_written = not any(token.normalized for token in tokenizer.get_added_tokens_decoder().values())
+    settings = json.loads(definition)
+    normalizers = _steps(settings["normalizer"], "normalizers")
+    *splits, last = _steps(settings["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    matched_as_written = not any(token["normalized"] for token in settings["added_tokens"])
     if last["type"] == "ByteLevel" and not last["add_prefix_space"]:
-        if last["use_regex"] and not splits and not normalizers:
+        if last.get("use_regex", True) and not splits and not normalizers:
             return False
         if splits == [_WORD_SPLIT] and matched_as_written and all(step in _WORD_NORMALIZERS for step in normalizers):
             return True
     raise ValueError("Only byte-level tokenizers like GPT-2's and word-level ones like CLIP's are supported")
 
 
-def _steps(component: object | None, list_name: str) -> list[dict]:
-    if component is None:
-        return []
-    settings = json.loads(component.__getstate__())
-    return settings.get(list_name, [settings])
+def _steps(component: dict | None, list_name: str) -> list[dict]:
+    return component.get(list_name, [component]) if component else []
