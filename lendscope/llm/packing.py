@@ -29,8 +29,10 @@ from lendscope.session import small_table
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _SLOTS = "_size long, _first_rank long, _end_rank long, _per_sequence long, _first_sequence long"
 
-# The pieces of one size are ranked in this many groups, so that no task has to sort all of a frequent size.
-_RANK_GROUPS = 1024
+# The pieces of one size are ranked in groups, so that no task has to sort all of a frequent size.
+# Groups are hashed to tasks, which evens out only if they are small.
+_PIECES_PER_GROUP = 50
+_MOST_GROUPS = 4_096
 
 
 def pack(
@@ -45,8 +47,8 @@ def pack(
     """One row per piece of a document, with the sequence that it goes into.
 
     A document is its tokens followed by ``end_id``, so a null or empty text is a piece of one token. Rows without
-    an id are left out, and an id that occurs twice is packed once. Pieces of equal size are ranked by a hash of
-    their id, so the result does not depend on the order or partitioning of the rows.
+    an id are left out, and an id that occurs twice is packed once. Pieces of equal size are ranked by
+    their id and its hash, so the result does not depend on the order or partitioning of the rows.
 
     Args:
         docs: The documents.
@@ -66,12 +68,12 @@ def pack(
     pieces = store(_cut(Corpus.of(docs), tokenizer_path, end_id, sequence_length, with_ids))
     sized = pieces.withColumn("_size", F.ceil(F.col("length") * n_sizes / sequence_length))
 
-    plan = cutting_plan(dict(sized.groupBy("_size").count().collect()), n_sizes)
-    slots = small_table(spark, _slots(plan), _SLOTS)
+    histogram = dict(sized.groupBy("_size").count().collect())
+    slots = small_table(spark, _slots(cutting_plan(histogram, n_sizes)), _SLOTS)
     rank = F.col("_rank")
     before = Window.partitionBy("sequence_id").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _with_rank(sized)
+        _with_rank(sized, histogram)
         .join(F.broadcast(slots), "_size")
         .where((F.col("_first_rank") <= rank) & (rank < F.col("_end_rank")))
         .withColumn("sequence_id", F.expr("_first_sequence + (_rank - _first_rank) div _per_sequence"))
@@ -127,9 +129,11 @@ def _cut(corpus: Corpus, tokenizer_path: str | Path, end_id: int, sequence_lengt
     return corpus.texts.mapInArrow(cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)
 
 
-def _with_rank(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. At most ``n_sizes * _RANK_GROUPS`` counts are broadcast."""
-    grouped = sized.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_GROUPS)))
+def _with_rank(sized: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each size from 0. At most ``_MOST_GROUPS`` counts per size are broadcast."""
+    counts = np.array([histogram.get(size, 0) for size in range(max(histogram, default=0) + 1)])
+    n_groups = F.get(F.lit(np.minimum(counts // _PIECES_PER_GROUP + 1, _MOST_GROUPS)), F.col("_size").cast("int"))
+    grouped = sized.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), n_groups))
     so_far = F.sum("count").over(Window.partitionBy("_size").orderBy("_group"))
     earlier = grouped.groupBy("_size", "_group").count().withColumn("_earlier", so_far - F.col("count")).drop("count")
     in_group = F.row_number().over(Window.partitionBy("_size", "_group").orderBy("doc_id", "start"))
