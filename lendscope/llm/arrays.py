@@ -51,6 +51,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(columns[0]))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's place among them. Only the distinct ones are sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    in_order, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return in_order, places.take(encoded.indices.to_numpy())
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values are among the keys, and where those are."""
     places = pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendscope.llm.arrays import mix
+from lendscope.llm.arrays import distinct, mix
 from lendscope.llm.blocks import TextBlock, document_blocks
 from lendscope.llm.corpus import Corpus
 from lendscope.llm.packets import (
@@ -200,7 +200,7 @@ class _Grid:
 
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in document_blocks(batches):
-            words, tokens = np.unique(tokens_of(block)[1], return_inverse=True)
+            words, tokens = distinct(tokens_of(block)[1])
             pairs, counts = np.unique(np.roll(tokens, 1) * len(words) + tokens, return_counts=True)
             contexts, dishes = (words[index] for index in np.divmod(pairs, len(words)))
             row, column = (part_of_hash(keys, self.n_parts) // self.side for keys in (contexts, dishes))
@@ -229,7 +229,7 @@ class _Grid:
     def open_slice(self, n_cells: int, own: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
         """Note which tile asks for which entry. A word's slots are an even one as context and the next as dish."""
         entries, customers = _ENTRIES.read(packets)
-        entries, slots = np.unique(entries.view(np.uint64), return_inverse=True)
+        entries, slots = distinct(entries.view(np.uint64))
         tiles, tables = _ENTRIES.senders(packets), np.bincount(slots, *_TABLES.read(packets))
         yield _VOCABULARY.send(own, entries[0::2], np.bincount(slots, customers)[0::2])
         yield _ROUTES.send(own, tiles, slots)
@@ -298,7 +298,7 @@ class _Grid:
 def _merge_counts(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
     """The sorted entries, and for each distinct pair the places of its two entries and its count."""
     contexts, dishes, counts = map(np.concatenate, zip(*held))
-    entries, index = np.unique(np.concatenate([contexts, dishes]), return_inverse=True)
+    entries, index = distinct(np.concatenate([contexts, dishes]))
     pairs, cell = np.unique(index[: len(counts)] * len(entries) + index[len(counts) :], return_inverse=True)
     return entries, *np.divmod(pairs, len(entries)), np.bincount(cell, counts)
 

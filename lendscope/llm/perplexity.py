@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import find, owners_of
+from lendscope.llm.arrays import distinct, find, owners_of
 from lendscope.llm.blocks import document_blocks
 from lendscope.llm.corpus import Corpus
 from lendscope.llm.language_model import (
@@ -92,7 +92,7 @@ def score_documents(
         known, word_at = find(words, asked_words)
         seen, pair_at = find(pairs.view(np.uint64), asked_pairs)
 
-        doc_ids, rows = np.unique(np.concatenate([word_owners[known], pair_owners[seen]]), return_inverse=True)
+        doc_ids, rows = distinct(np.concatenate([word_owners[known], pair_owners[seen]]))
         n_known, base, score = add_up(len(doc_ids), rows[: len(word_at)], counts[word_at], word_scores[word_at])
         score = score + np.bincount(rows[len(word_at) :], pair_scores[pair_at], len(doc_ids))
         yield _SUMS.scatter(part_of_document(doc_ids, n_parts), doc_ids, np.zeros(len(doc_ids)), n_known, base, score)
@@ -100,7 +100,7 @@ def score_documents(
 
     def total(_: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
         owners, *columns = _SUMS.read(packets)
-        doc_ids, rows = np.unique(owners, return_inverse=True)
+        doc_ids, rows = distinct(owners)
         sums = [np.bincount(rows, column) for column in columns]
         yield pa.record_batch([doc_ids, *sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
