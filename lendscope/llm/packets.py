@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import binaries, mix, offsets_of, runs
 from lendscope.llm.blocks import TextBlock
+from lendscope.session import shuffle_partitions
 
 PACKETS = "kind string, part long, sender long, size long, compressed boolean, data binary"
 
@@ -136,7 +137,10 @@ def gather_in_batches(
     def receive(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(key[0].as_py(), (pa.Table.from_batches([batch]) for batch in batches))
 
-    return packets.groupBy("part").applyInArrow(receive, schema)
+    # Parts are dealt out in turn. Hashing them would give some tasks several and others none.
+    numbered = packets.withColumn("part", F.col("part").cast("int"))
+    dealt = numbered.repartitionById(shuffle_partitions(packets.sparkSession), "part")
+    return dealt.groupBy("part").applyInArrow(receive, schema)
 
 
 def part_of_hash(hashes: np.ndarray, n_parts: int) -> np.ndarray:

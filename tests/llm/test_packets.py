@@ -3,12 +3,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from lendscope.llm.blocks import TextBlock, block_slices
-from lendscope.llm.packets import Layout, part_of_hash, within_part
-from lendscope.llm.runtime import Workspace, store
+from lendscope.llm.packets import Layout, gather, part_of_hash, within_part
+from lendscope.llm.runtime import Workspace, prepare_workers, store
 from lendscope.sources.paths import matching_paths
 from tests.llm.support import tricky_texts
+from tests.support import physical_plan
 
 
 def test_records_reach_their_part_unchanged_and_in_order_whether_compressed_or_not():
@@ -25,6 +27,16 @@ def test_records_reach_their_part_unchanged_and_in_order_whether_compressed_or_n
         assert [column.tolist() for column in received] == [column[parts == part].tolist() for column in columns]
 
 
+def test_parts_are_dealt_evenly_in_a_single_shuffle(spark):
+    def task_of(part: int, _: pa.Table) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"task": [TaskContext.get().partitionId()]})]
+
+    prepare_workers(spark)
+    tasks = gather(spark.range(16).toDF("part"), task_of, "task long")
+    assert physical_plan(tasks).count("Exchange") == 1
+    assert sorted(task for (task,) in tasks.collect()) == sorted([*range(8)] * 2)
+
+
 def test_a_hash_with_its_document_takes_under_six_bytes():
     hashes = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
     layout, doc_ids = Layout("keys", key=np.uint64, doc_id=np.int64), 10**12 + np.arange(200_000) // 500
