@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import offsets_of
+from lendscope.llm.arrays import binaries, offsets_of
 from lendscope.llm.blocks import TextBlock, map_blocks
 from lendscope.llm.corpus import text_or_empty
 from lendscope.llm.expressions import with_fields
@@ -58,15 +58,24 @@ def decode(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
+def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+    """``encode`` and then ``decode`` within one worker, to check a vocabulary on a corpus with half the memory.
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        buffers = [None, pa.py_buffer(4 * _list_offsets(lists)), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+    ranks = _share(docs, ranks_path)
+
+    def there_and_back(block: TextBlock) -> pa.Array:
+        vocabulary = load_vocabulary(ranks.value)
+        ids = vocabulary.encode(block)
+        packed = binaries(ids.flatten().to_numpy().astype("<u4"), _list_offsets(ids)).cast(pa.binary())
+        return pa.StructArray.from_arrays([packed, vocabulary.decode(ids)], ["packed_ids", "decoded"])
+
+    @F.arrow_udf("packed_ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        return map_blocks(texts, there_and_back)
 
-    return packed(ids)
+    return with_fields(docs, both(text_or_empty()))
 
 
 @lru_cache(maxsize=1)

@@ -56,11 +56,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of each form."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -22,7 +22,7 @@ from lendscope.llm.blocks import TextBlock
 from lendscope.llm.perfect_hash import PerfectHash
 from lendscope.llm.pre_tokens import BYTE_LEVEL_PATTERN, PreTokenCache, byte_level_cuts
 from lendscope.llm.token_counts import LengthTable, count_tokens
-from lendscope.llm.tokenizer_files import read_definition, tokenizer_file
+from lendscope.llm.tokenizer_files import load_tokenizer, read_definition, tokenizer_file
 from tests.llm.support import assert_columns_survive, documents, prose, tricky_texts, with_clashing_columns
 from tests.support import physical_plan, records_of
 
@@ -70,14 +70,17 @@ def test_counting_and_encoding_shuffle_nothing(spark, data_root):
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, rows, library_encoding):
     encoded = byte_bpe.encode(with_clashing_columns(documents(spark, rows)), tokenizer_file(RANKS))
-    result = records_of(byte_bpe.decode(encoded, tokenizer_file(RANKS)).withColumn("raw", byte_bpe.ids_as_bytes("ids")))
+    result = records_of(byte_bpe.decode(encoded, tokenizer_file(RANKS)))
     assert len(result) == len(rows)
     for row in result:
         assert row["ids"] == library_encoding.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
-        assert row["raw"] == np.array(row["ids"], "<u4").tobytes()
     assert_columns_survive(result)
 
+    for row in records_of(byte_bpe.round_trip(encoded, tokenizer_file(RANKS))):
+        assert row["packed_ids"] == np.array(row["ids"], "<u4").tobytes()
+        assert row["decoded"] == (row["text"] or "").encode()
+
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(), max_size=5))
@@ -86,6 +89,14 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library_encoding, t
     assert ids.to_pylist() == [library_encoding.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_piece_by_piece_equals_encoding_whole_texts(name):
+    texts = [*tricky_texts(3000), *(f"a{chr(code_point)}. " for code_point in [*range(0x300), 0x2028, 0x10FFFF])]
+    ids = load_tokenizer(read_definition(tokenizer_file(name))).encode(TextBlock.of(pa.array(texts)))
+    library = Tokenizer.from_file(str(tokenizer_file(name)))
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_pre_tokens_are_the_matches_of_the_pattern():
     texts = tricky_texts(5000)
     block = TextBlock.of(pa.array(texts))
