@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mappings do for header names, and loading those of ICU takes seconds in every JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The JVM never compiles a longer method, which makes parsing a wide CSV three times as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,7 +23,7 @@ from lendscope.functions.csv_cells import has_unclosed_quote, header_names, is_b
 from lendscope.functions.values import parse_as
 from lendscope.operators.joins import lookup_join
 from lendscope.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from lendscope.session import run_together, spread_out
+from lendscope.session import broadcast_limit, spread_out
 from lendscope.sources.text_files import read_headers, scan_lines
 
 logger = logging.getLogger(__name__)
@@ -85,13 +85,14 @@ def read_csv(
 ) -> DataFrame:
     """One row per record of the files. Absent, empty and unreadable cells are null; surplus ones are ignored.
 
-    Unless records may span lines, unclosed quotes are counted. A job passes ``quotes`` to have that done as it
-    reads. Otherwise the files are searched here and now, which costs a scan, and a warning gives the count.
+    Unless records may span lines, unclosed quotes are counted. A job passes ``quotes`` to have that done as it reads
+    a large input. Otherwise the files are searched here and now, which costs a scan, and a warning gives the count.
     """
-    counted_later = quotes is not None and not options.infer_types
-    if not options.multi_line and not counted_later:
+    lines = scan_lines(spark, paths)
+    is_small = _bytes_in_files(lines) <= broadcast_limit(spark)
+    if not options.multi_line and (quotes is None or is_small or options.infer_types):
         found = quotes or UnclosedQuotes(spark)
-        found.lines.add(scan_lines(spark, paths).where(has_unclosed_quote(F.col("line_text"))).count())
+        found.lines.add(lines.where(has_unclosed_quote(F.col("line_text"))).count())
         if quotes is None:
             found.report(", ".join(paths))
 
@@ -100,28 +101,17 @@ def read_csv(
         file_name = delivery_name(F.col("_metadata.file_path")).alias("file_name")
         return inferred.select(file_name, "*") if with_file_name else inferred
 
-    steps = {"lines": lambda: scan_lines(spark, paths), "headers": lambda: read_headers(spark, paths)}
-    listed = run_together(spark, steps)
-    lines = listed["lines"].withColumn("file", F.xxhash64("path"))
-    headers = listed["headers"].withColumn("header", header_names(F.col("header_text")))
-    schema = _schema_of(headers) if options.schema is None else options.schema
-    layouts = headers.select(
-        F.xxhash64("path").alias("file"),
-        delivery_name(F.col("path")).alias("file_name"),
-        positions_of(schema.names, F.col("header")).alias("positions"),
-    )
-    if options.multi_line:
-        records = spread_out(_multi_line_records(_spark_reader(spark, options), paths, layouts))
+    if is_small and not options.multi_line:
+        schema, records = _records_by_window(lines, options)
     else:
-        records = spread_out(_record_lines(lines, quotes)).withColumn("cells", split_cells(F.col("line_text")))
+        schema, records = _records_by_join(lines, paths, options, quotes)
+
+    def value(index: int, field: StructField) -> Column:
+        cell = F.get("cells", F.get("positions", index))
+        return F.when(cell != "", cell) if field.dataType == StringType() else parse_as(cell, field.dataType)
 
-    placed = lookup_join(records.select("file", "cells"), layouts, ["file"], keys_like=lines)
-    cells = {f"cell_{index}": F.get("cells", F.get("positions", index)) for index in range(len(schema))}
-    values = [
-        parse_as(F.when(F.col(cell) != "", F.col(cell)), field.dataType).alias(field.name)
-        for cell, field in zip(cells, schema, strict=True)
-    ]
-    return placed.withColumns(cells).select(*(["file_name"] if with_file_name else []), *values)
+    values = (value(index, field).alias(field.name) for index, field in enumerate(schema))
+    return records.select(*(["file_name"] if with_file_name else []), *values)
 
 
 def delivery_name(uri: Column) -> Column:
@@ -132,6 +122,44 @@ def delivery_name(uri: Column) -> Column:
     return F.when(folder != "", F.url_decode(F.url_decode(folder))).otherwise(F.substring_index(path, "/", -1))
 
 
+def _bytes_in_files(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+
+
+def _layout(schema: StructType, header_text: Column) -> list[Column]:
+    """What the records of a file need to know of it: its delivery, and the positions of the schema's columns."""
+    positions = positions_of(schema.names, header_names(header_text))
+    return [delivery_name(F.col("path")).alias("file_name"), positions.alias("positions")]
+
+
+def _records_by_window(lines: DataFrame, options: CsvOptions) -> tuple[StructType, DataFrame]:
+    """The schema, and each record's ``cells`` with its layout, for an input small enough to be broadcast.
+
+    Shuffling so few lines by file is quicker than the separate steps that spare a large input any shuffle.
+    """
+    line, file = F.col("line_text"), Window.partitionBy("path").orderBy("block", "place")
+    written = lines.where(~is_blank(line)).withColumn("is_header", F.row_number().over(file) == 1)
+    schema = options.schema or _schema_of(written.where("is_header").select(line.alias("header_text")))
+    layout = F.first(F.when(F.col("is_header"), F.struct(_layout(schema, line)))).over(file)
+    records = written.withColumn("layout", layout).where(~F.col("is_header"))
+    return schema, records.select("layout.*", split_cells(line).alias("cells"))
+
+
+def _records_by_join(
+    lines: DataFrame, paths: Sequence[str], options: CsvOptions, quotes: UnclosedQuotes | None
+) -> tuple[StructType, DataFrame]:
+    """The same for an input of any size: the headers are read on their own and joined to the records."""
+    spark, lines = lines.sparkSession, lines.withColumn("file", F.xxhash64("path"))
+    headers = read_headers(spark, paths)
+    schema = options.schema or _schema_of(headers)
+    layouts = headers.select(F.xxhash64("path").alias("file"), *_layout(schema, F.col("header_text")))
+    if options.multi_line:
+        records = spread_out(_multi_line_records(_spark_reader(spark, options), paths, layouts))
+    else:
+        records = spread_out(_record_lines(lines, quotes)).withColumn("cells", split_cells(F.col("line_text")))
+    return schema, lookup_join(records.select("file", "cells"), layouts, ["file"], keys_like=lines)
+
+
 def _record_lines(lines: DataFrame, quotes: UnclosedQuotes | None) -> DataFrame:
     """(file, line_text) of the lines that are neither blank nor a header.
 
@@ -177,8 +205,8 @@ def _schema_of(headers: DataFrame) -> StructType:
 
     A loan column gets its documented name and type. Any other is text, named as a header spells it.
     """
-    names = headers.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
-    alike = names.groupBy(F.lower("name").alias("key"))
+    names = headers.select(F.posexplode(header_names(F.col("header_text"))).alias("position", "name"))
+    alike = names.where(F.col("name") != "").groupBy(F.lower("name").alias("key"))
     columns = alike.agg(F.min("name").alias("name"), F.avg("position").alias("position"))
     found = columns.orderBy("position", "key").take(_MOST_COLUMNS + 1)
     if len(found) > _MOST_COLUMNS:

@@ -42,6 +42,12 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["spark", "strained_spark"])
+def any_spark(request) -> SparkSession:
+    """Both sessions in turn, for code whose plan depends on the size of its input."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the tables at each scale."""

@@ -30,22 +30,28 @@ HEADER, RECORD = csv_line(LOAN_COLUMNS), csv_line(loan().values())
 TWO_LINE_RECORD = RECORD.replace("EDUCATION", '"school\nfees"')
 
 
-def test_all_readers_count_the_same_records_also_when_nothing_may_be_broadcast(strained_spark, tmp_path):
+def test_all_readers_count_the_same_records(any_spark, tmp_path):
     folder = tmp_path / "inbox.csv"
     folder.mkdir()
     wide, quoted_and_wide = RECORD + ",x" * 21_000, RECORD + ',"x"' * 21_000
     (folder / "a.csv").write_text("\n".join([HEADER, "\t", "", "  ", RECORD, wide, quoted_and_wide, HEADER]))
 
-    run = process_loans(strained_spark, str(folder), str(tmp_path / "out.parquet"))
-    inbox = CsvInbox(strained_spark, str(folder), str(tmp_path / "table"))
+    run = process_loans(any_spark, str(folder), str(tmp_path / "out.parquet"))
+    inbox = CsvInbox(any_spark, str(folder), str(tmp_path / "table"))
     inbox.start(StreamSettings(str(tmp_path / "checkpoint"))).awaitTermination()
-    by_header = read_records(strained_spark, str(folder))
+    by_header = read_records(any_spark, str(folder))
     for table in (run.loans, inbox.read(), by_header):
         assert sorted(row.loan_id for row in table.collect()) == ["\t", *["LOAN00000001"] * 3, "loan_id"]
-    verdicts = validate_files(read_lines(strained_spark, str(folder)))
+    verdicts = validate_files(read_lines(any_spark, str(folder)))
     assert verdicts.select("total_records", "validation_status").collect() == [(5, False)]
     assert (run.validation.total_records, run.validation.passed, run.validation.unclosed_quotes) == (5, False, 0)
-    for table in (by_header, verdicts, load_table(strained_spark, str(folder))):
+
+
+def test_tables_with_a_row_per_file_obey_the_sessions_broadcast_limit(strained_spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text(f"{HEADER}\n{RECORD}")
+    for read in (load_table, read_records, lambda *source: validate_files(read_lines(*source))):
+        table = read(strained_spark, str(path))
         # Only the salts of hot keys, at most two per task, may still be broadcast.
         joins = [step for step in physical_plan(table).splitlines() if "Join" in step and "[_key#" not in step]
         assert joins and all("SortMergeJoin" in join for join in joins)
@@ -78,16 +84,16 @@ def test_only_a_line_that_ends_inside_a_quoted_cell_is_unclosed(spark):
     assert dict(table.select("line", has_unclosed_quote(F.col("line"))).collect()) == lines
 
 
-def test_unclosed_quotes_are_counted_in_a_warning_and_in_the_report(spark, tmp_path, caplog):
+def test_unclosed_quotes_are_counted_in_a_warning_and_in_the_report(any_spark, tmp_path, caplog):
     path = tmp_path / "foreign.csv"
     path.write_text("\n".join([HEADER, TWO_LINE_RECORD, RECORD, TWO_LINE_RECORD]))
-    assert load_table(spark, str(path), csv=CsvOptions(multi_line=True)).count() == 3
+    assert load_table(any_spark, str(path), csv=CsvOptions(multi_line=True)).count() == 3
     assert "unclosed" not in caplog.text
 
-    load_table(spark, str(path))
-    assert process_loans(spark, str(path), str(tmp_path / "out.parquet")).validation.unclosed_quotes == 2
+    load_table(any_spark, str(path))
+    assert process_loans(any_spark, str(path), str(tmp_path / "out.parquet")).validation.unclosed_quotes == 2
     assert caplog.text.count("2 line(s) with an unclosed quote") == 2
-    report = spark.read.json(str(tmp_path / "out.parquet.reports/validation.json"))
+    report = any_spark.read.json(str(tmp_path / "out.parquet.reports/validation.json"))
     assert report.where("check_name = 'unclosed_quotes'").first().n_rows == 2
 
 

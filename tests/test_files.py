@@ -97,11 +97,11 @@ def test_a_csv_table_has_the_columns_that_its_headers_name(spark, tmp_path):
     assert (dict(declared.dtypes)["credit_score"], dict(inferred.dtypes)["credit_score"]) == ("double", "int")
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(any_spark, tmp_path):
     (tmp_path / "a b+c.csv").write_bytes(b"\xef\xbb\xbfloan_amount,start_date\r\n1,2024-01-02\r\nn/a,2024-02-30,9\r\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'\n"Note", START_DATE ,Loan_Amount\nhi,2024-03-04, 2. \nshort'))
     assert_same_records(
-        records_of(read_csv(spark, [str(tmp_path)], CsvOptions(), with_file_name=True)),
+        records_of(read_csv(any_spark, [str(tmp_path)], CsvOptions(), with_file_name=True)),
         [
             {"file_name": "a b+c.csv", "loan_amount": 1.0, "start_date": date(2024, 1, 2), "Note": None},
             {"file_name": "a b+c.csv", "loan_amount": None, "start_date": None, "Note": None},
