@@ -1,25 +1,26 @@
 """For each undecided loan, the decided loans nearest to it in amount and borrower quality.
 
-A k-d tree over a sample cuts the space into cells with about equally many decided loans. Each undecided loan is
-first answered within its own cell. That bounds how far away its neighbours can be, and only if another cell lies
-within that distance is it asked there too. So the result is exact, and no pairs are formed but the answers.
+A k-d tree over a sample cuts the space into cells with about equally many decided loans. An undecided loan's own cell
+bounds how far away its neighbours can be. If another cell lies within that distance, the loan visits it and borrows
+the nearer loans for its own cell, where its list is then made. So the result is exact, and no pairs are formed but the
+answers. Those are the bulk of the data, and are neither shuffled nor stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.models.kd_tree import KdTree, nearest
 from lendscope.models.segments import SEGMENT_AXES, standardized_points
-from lendscope.operators.backtest import with_outcomes
+from lendscope.operators.hot_keys import reduce_per_key
 from lendscope.scratch import stage
+from lendscope.session import tasks_for
 from lendscope.workers import ship_library
 
 _SAMPLES_PER_CELL = 16
@@ -27,6 +28,9 @@ _SAMPLES_PER_CELL = 16
 _MOST_SAMPLES = 2_000_000
 # Loans are placed in cells by their point moved by up to this much, so that equal values do not unbalance the cells.
 _JITTER = 1e-12
+_SPOT = [f"{axis}_moved" for axis in SEGMENT_AXES]
+_UNIT, _HOME = ["cell", "copy"], ["home_cell", "home_copy"]
+_POINT = ", ".join(f"{axis} double" for axis in SEGMENT_AXES)
 _ANSWERS = "array<struct<distance: double, comparable_id: string, defaulted: boolean>>"
 
 
@@ -43,69 +47,120 @@ def find_comparables(
     """
     spark = loans.sparkSession
     ship_library(spark)
-    spot = [F.col(axis) + F.xxhash64("loan_id", F.lit(axis)) * (_JITTER / 2**63) for axis in SEGMENT_AXES]
-    points = with_outcomes(standardized_points(loans), outcomes).select(
-        "loan_id",
-        "defaulted",
-        F.array(*SEGMENT_AXES).alias("point"),
-        F.array(spot).alias("spot"),
-        F.lit(0.0).alias("radius"),
-    )
-    # However many decided loans share a point, no list needs more of them than its length.
-    nth_at_point = F.row_number().over(Window.partitionBy(F.xxhash64("point")).orderBy("loan_id"))
-    decided = points.where(F.isnotnull("defaulted")).withColumn("nth", nth_at_point)
-    decided = stage(decided.where(F.col("nth") <= n_comparables).drop("nth"))
+    # Both sides have one row per loan, so a plain join is safe, and leaves loans that are grouped by id where they are.
+    labels = outcomes.where(F.isnotnull("defaulted")).select("loan_id", "defaulted")
+    points = standardized_points(loans.join(labels.hint("merge"), "loan_id", "left"), "defaulted")
+    decided = stage(_first_at_each_point(points.where(F.isnotnull("defaulted")), n_comparables))
 
     per_cell = max(_SAMPLES_PER_CELL, n_comparables)
     share = min(1.0, per_cell / loans_per_cell, _MOST_SAMPLES / max(decided.count(), 1))
-    tree, _ = KdTree.of(_matrix(decided.select("spot").sample(share, seed=0).toArrow()["spot"]), per_cell)
-    cells = spark.sparkContext.broadcast(tree)
-    decided = _with_cells(decided, cells, own=True)
-
-    undecided = stage(_with_cells(points.where(F.isnull("defaulted")), cells, own=True))
-    at_home = stage(_ask(undecided, decided, n_comparables, loans_per_cell))
-    reach = at_home.withColumn("radius", F.zeroifnull(F.array_max("answers.distance")) + 2 * _JITTER).drop("answers")
-    away = _ask(stage(_with_cells(reach, cells, own=False)), decided, n_comparables, loans_per_cell)
-
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("answers"))), 1, n_comparables)
-    lists = at_home.unionByName(away).groupBy("loan_id").agg(best.alias("answers"))
-    return lists.select("loan_id", F.posexplode("answers")).select(
+    sample = _with_spots(decided.sample(share, seed=0)).select(*_SPOT).toArrow()
+    cells = spark.sparkContext.broadcast(KdTree.of(_matrix(sample, _SPOT), per_cell)[0])
+    undecided = stage(_with_own_cell(points.where(F.isnull("defaulted")).drop("defaulted"), cells))
+    n_tasks = tasks_for(undecided, decided)
+
+    asking, known = _in_units(undecided, _with_own_cell(decided, cells), loans_per_cell)
+    visits = stage(_visits(asking, known, cells, n_comparables, n_tasks))
+    visitors, hosts = _in_units(visits, _with_own_cell(decided, cells), loans_per_cell)
+    borrowed = _borrow(visitors, hosts, n_comparables, tasks_for(visits, decided))
+    lists = _answer(asking, known.unionByName(borrowed), n_comparables, n_tasks)
+    return lists.select("loan_id", F.posexplode(F.sort_array("answers"))).select(
         "loan_id", (F.col("pos") + 1).alias("list_position"), "col.comparable_id", "col.distance", "col.defaulted"
     )
 
 
-def _with_cells(points: DataFrame, cells: Broadcast, own: bool) -> DataFrame:
-    """Each row with its own ``cell``, or else once for each other cell within its ``radius``."""
+def _first_at_each_point(decided: DataFrame, n_comparables: int) -> DataFrame:
+    """However many decided loans share a point, no list needs more of them than its length."""
+    nth = F.row_number().over(Window.partitionBy("point").orderBy("loan_id"))
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("nth", nth).where(F.col("nth") <= n_comparables).drop("point", "nth")
+
+    return reduce_per_key(decided.withColumn("point", F.xxhash64(*SEGMENT_AXES)), ["point"], first)
+
+
+def _with_spots(points: DataFrame) -> DataFrame:
+    moved = (F.col(axis) + F.xxhash64("loan_id", F.lit(axis)) * (_JITTER / 2**63) for axis in SEGMENT_AXES)
+    return points.withColumns(dict(zip(_SPOT, moved, strict=True)))
+
 
+def _with_own_cell(points: DataFrame, cells: Broadcast) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spots = _matrix(batch["spot"])
-            rows, leaves = cells.value.leaves_within(spots, batch["radius"].to_numpy())
-            wanted = (leaves == cells.value.leaves_of(spots)[rows]) == own
-            yield batch.take(rows[wanted]).append_column("cell", pa.array(leaves[wanted]))
+            leaves = cells.value.leaves_of(_matrix(batch, _SPOT))
+            yield batch.drop_columns(_SPOT).append_column("cell", pa.array(leaves))
+
+    return _with_spots(points).mapInArrow(place, points.withColumn("cell", F.lit(None).cast("long")).schema)
+
+
+def _in_units(undecided: DataFrame, decided: DataFrame, loans_per_cell: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``copy`` of their cell. A cell asked very often is copied; one count per cell is broadcast."""
+    copies = F.broadcast(undecided.groupBy("cell").agg(F.ceil(F.count("*") / (4 * loans_per_cell)).alias("n_copies")))
+    asking = undecided.join(copies, "cell").withColumn("copy", F.pmod(F.xxhash64(*undecided.columns), "n_copies"))
+    known = decided.join(copies, "cell").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    return asking.drop("n_copies"), known.drop("n_copies")
+
 
-    return points.mapInArrow(place, points.withColumn("cell", F.lit(None).cast("long")).schema)
+def _visits(asking: DataFrame, known: DataFrame, cells: Broadcast, n_comparables: int, n_tasks: int) -> DataFrame:
+    """Each asked point, once for each other ``cell`` within the ``radius`` that its own cell leaves open."""
 
+    def plan(asked: pa.Table, own: pa.Table) -> pa.Table:
+        points, firsts = np.unique(_matrix(asked), axis=0, return_index=True)
+        radii = np.full(len(points), np.inf)
+        if len(own) >= n_comparables:
+            radii = nearest(_matrix(own), points, n_comparables)[1].max(axis=1, initial=0.0)
+        rows, leaves = cells.value.leaves_within(points, radii + 2 * _JITTER)
+        is_other = leaves != asked["cell"].to_numpy()[firsts[rows]]
+        rows, leaves = rows[is_other], leaves[is_other]
+        visitors = asked.take(firsts[rows]).rename_columns([*_HOME, *SEGMENT_AXES])
+        return visitors.append_column("radius", pa.array(radii[rows])).append_column("cell", pa.array(leaves))
 
-def _ask(undecided: DataFrame, decided: DataFrame, n_comparables: int, loans_per_cell: int) -> DataFrame:
-    """The ``answers`` of each row's cell. A cell asked very often is copied; one count per cell is broadcast."""
+    asking, known = (side.select(*_UNIT, *SEGMENT_AXES).repartition(n_tasks, *_UNIT) for side in (asking, known))
+    schema = f"home_cell long, home_copy long, {_POINT}, radius double, cell long"
+    return asking.groupBy(*_UNIT).cogroup(known.groupBy(*_UNIT)).applyInArrow(plan, schema)
 
-    def answer(asking: pa.Table, known: pa.Table) -> pa.Table:
-        found, distances = np.empty((len(asking), 0), np.int64), np.empty(0)
-        if len(known):
-            found, distances = nearest(_matrix(known["point"]), _matrix(asking["point"]), n_comparables)
-        fields = (known[name].combine_chunks().take(found.ravel()) for name in ("loan_id", "defaulted"))
+
+def _borrow(visitors: DataFrame, hosts: DataFrame, n_comparables: int, n_tasks: int) -> DataFrame:
+    """The decided loans that would improve a visitor's list, under the ``cell`` and ``copy`` that it came from."""
+
+    def lend(asked: pa.Table, own: pa.Table) -> pa.Table:
+        found, distances = _search(asked, own, n_comparables)
+        rows, places = np.nonzero(distances < asked["radius"].to_numpy()[:, np.newaxis])
+        wanted = asked.select(_HOME).take(rows).append_column("row", pa.array(found[rows, places]))
+        wanted = wanted.group_by(wanted.column_names, use_threads=False).aggregate([])
+        lent = own.select(["loan_id", *SEGMENT_AXES, "defaulted"]).take(wanted["row"])
+        return lent.append_column("cell", wanted["home_cell"]).append_column("copy", wanted["home_copy"])
+
+    visitors, hosts = visitors.repartition(n_tasks, *_UNIT), _in_order(hosts.repartition(n_tasks, *_UNIT))
+    schema = f"loan_id string, {_POINT}, defaulted boolean, cell long, copy long"
+    return visitors.groupBy(*_UNIT).cogroup(hosts.groupBy(*_UNIT)).applyInArrow(lend, schema)
+
+
+def _answer(asking: DataFrame, known: DataFrame, n_comparables: int, n_tasks: int) -> DataFrame:
+    """(loan_id, answers) from the decided loans of each unit. One that was lent by several copies counts once."""
+
+    def answer(asked: pa.Table, own: pa.Table) -> pa.Table:
+        found, distances = _search(asked, own, n_comparables)
+        fields = (own[name].combine_chunks().take(found.ravel()) for name in ("loan_id", "defaulted"))
         answers = pa.StructArray.from_arrays([distances.ravel(), *fields], ["distance", "comparable_id", "defaulted"])
         offsets = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-        lists = pa.ListArray.from_arrays(offsets, answers)
-        return asking.select(["loan_id", "point", "spot"]).append_column("answers", lists)
+        return asked.select(["loan_id"]).append_column("answers", pa.ListArray.from_arrays(offsets, answers))
 
-    copies = F.broadcast(undecided.groupBy("cell").agg(F.ceil(F.count("*") / (4 * loans_per_cell)).alias("n_copies")))
-    asking = undecided.join(copies, "cell").withColumn("copy", F.pmod(F.xxhash64("loan_id"), "n_copies"))
-    known = decided.join(copies, "cell").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    cells = asking.drop("n_copies").groupBy("cell", "copy").cogroup(known.drop("n_copies").groupBy("cell", "copy"))
-    return cells.applyInArrow(answer, f"loan_id string, point array<double>, spot array<double>, answers {_ANSWERS}")
+    asking, known = asking.repartition(n_tasks, *_UNIT), _in_order(known.repartition(n_tasks, *_UNIT).distinct())
+    units = asking.groupBy(*_UNIT).cogroup(known.groupBy(*_UNIT))
+    return units.applyInArrow(answer, f"loan_id string, answers {_ANSWERS}")
+
+
+def _in_order(known: DataFrame) -> DataFrame:
+    """The order of a unit's loans decides ties, so it must not be the order in which they happen to arrive."""
+    return known.sortWithinPartitions(*_UNIT, F.xxhash64(*SEGMENT_AXES), "loan_id")
+
+
+def _search(asking: pa.Table, known: pa.Table, n_comparables: int) -> tuple[np.ndarray, np.ndarray]:
+    if not len(known):
+        return np.empty((len(asking), 0), np.int64), np.empty((len(asking), 0))
+    return nearest(_matrix(known), _matrix(asking), n_comparables)
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(points), dtype=float).reshape(-1, len(SEGMENT_AXES))
+def _matrix(points: pa.Table | pa.RecordBatch, axes: Sequence[str] = SEGMENT_AXES) -> np.ndarray:
+    return np.column_stack([points[axis].to_numpy() for axis in axes])

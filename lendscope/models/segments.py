@@ -27,9 +27,12 @@ _MOST_PASSES = 1_000
 _SETTLED_SHARE = 0.99
 
 
-def standardized_points(loans: DataFrame) -> DataFrame:
-    """(loan_id, ``SEGMENT_AXES``) of the loans whose axes are in range: standardized, the amount as its logarithm."""
-    values = null_non_finite(loans.select("loan_id", *SEGMENT_AXES)).where(all_in_domain(SEGMENT_AXES))
+def standardized_points(loans: DataFrame, *carried: str) -> DataFrame:
+    """(loan_id, ``SEGMENT_AXES``) of the loans whose axes are in range: standardized, the amount as its logarithm.
+
+    The ``carried`` columns follow as they are.
+    """
+    values = null_non_finite(loans.select("loan_id", *SEGMENT_AXES, *carried)).where(all_in_domain(SEGMENT_AXES))
     values = materialize(values.withColumn("loan_amount", F.log("loan_amount")))
     moments = table_moments(values, SEGMENT_AXES)
     return values.withColumns({name: moments[name].z_score(F.col(name)) for name in SEGMENT_AXES})

@@ -80,7 +80,7 @@ def unusual_loan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each loan without a known outcome, the five most similar loans that have one, as evidence for its review."""
     outcomes = read_table(spark, data_dir, "loan_outcomes")
-    return comparables.find_comparables(_one_row_per_loan(spark, data_dir), outcomes)
+    return comparables.find_comparables(keep_most_complete(read_table(spark, data_dir, "loans")), outcomes)
 
 
 def _one_row_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def any_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Tasks that are sized by their rows get a thousand each, so that a small table needs many."""
+    monkeypatch.setattr("lendscope.session._ROWS_PER_TASK", 1_000, raising=False)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the tables at each scale."""

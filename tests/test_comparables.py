@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +10,7 @@ import pytest
 from lendscope.models.comparables import find_comparables
 from lendscope.models.kd_tree import nearest
 from lendscope.models.segments import SEGMENT_AXES
+from lendscope.scratch import shared_folder
 from tests.support import frame, loan, outcomes_frame
 
 
@@ -49,3 +53,19 @@ def test_lists_equal_brute_force_when_a_third_of_the_loans_are_alike(spark, n_de
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(gaps, axis=1))
     assert list(found.defaulted) == [outcomes[name] for name in found.comparable_id]
     assert not found.duplicated(["loan_id", "comparable_id"]).any()
+
+
+def test_long_lists_are_exact_across_cells_without_being_stored(spark):
+    amounts = np.random.default_rng(2).lognormal(7, 1, 2_000)
+    book = [loan(number, loan_amount=amount) for number, amount in enumerate(amounts)]
+    known = outcomes_frame(spark, [(row["loan_id"], False) for row in book[:1_000]])
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.glob("run-*/*.parquet"))
+    found = find_comparables(frame(spark, book), known, 40, loans_per_cell=200).toArrow()
+
+    points = (np.log(amounts) / np.log(amounts).std(ddof=1))[:, np.newaxis]
+    least = np.sort(all_distances(points[:1_000], points[1_000:]))[:, :40]
+    distances = found.sort_by([("loan_id", "ascending"), ("list_position", "ascending")])["distance"].to_numpy()
+    assert distances == pytest.approx(least.ravel())
+    stored = sum(file.stat().st_size for file in set(folder.glob("run-*/*.parquet")) - earlier)
+    assert 0 < stored < distances.nbytes / 2

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.operators.duplicates import keep_most_complete
 from lendscope.operators.hot_keys import SALT, HotKeys
 from lendscope.queries.catalog import all_queries
 from lendscope.queries.sql import expected_results_sql
@@ -43,3 +44,11 @@ def test_a_pooled_account_is_shared_among_tasks_and_still_counted_exactly(strain
     result = all_queries()[name](strained_spark, str(pooled_book))
     assert_same_table(result.toArrow(), run_sql(expected_results_sql()[name], pooled_book))
     assert largest_task_share(result) < 0.6
+
+
+def test_deduplication_takes_more_tasks_for_more_loans_and_counts_a_hot_id_once(spark, small_tasks):
+    number = F.col("id")
+    loan_id = F.when(number < 10_000, number.cast("string")).otherwise("UNKNOWN")
+    kept = keep_most_complete(spark.range(20_000).select(loan_id.alias("loan_id"), number.alias("loan_amount")))
+    assert sorted(kept.collect()) == sorted([*((str(n), n, 1) for n in range(10_000)), ("UNKNOWN", 10_000, 10_000)])
+    assert largest_task_share(kept) < 0.1
