@@ -19,6 +19,7 @@ from lendscope.operators.ordering import running_totals
 from lendscope.operators.shaping import as_rows, window_per_id, with_overall_category
 from lendscope.schema import HIGH_RISK
 from lendscope.scratch import materialize
+from lendscope.session import tasks_for
 
 _BOOKING = ["loan_id", "customer_id", "loan_amount", "start_date", "end_date"]
 _OPEN_AMOUNT = Ledger("open_amount")
@@ -78,10 +79,11 @@ def open_loans_at_origination(loans: DataFrame) -> DataFrame:
     """
     is_booking = ~any_null(_BOOKING) & (F.col("loan_amount") > 0) & (F.col("end_date") > F.col("start_date"))
     rows = null_non_finite(loans.select(_BOOKING)).where(is_booking)
-    pooled, ordinary = HotKeys.of(rows, ["customer_id"]).split(rows)
+    n_tasks = tasks_for(loans)
+    pooled, ordinary = HotKeys.of(rows, ["customer_id"], n_tasks).split(rows)
 
     # An ordinary customer fits in a task, so one shuffle does for both its repeats and its balance.
-    of_ordinary = _balances_at_starts(_moves(ordinary.repartition("customer_id").distinct()))
+    of_ordinary = _balances_at_starts(_moves(ordinary.repartition(n_tasks, "customer_id").distinct()))
 
     pooled = materialize(pooled.distinct())
     days = _moves(pooled).groupBy("customer_id", "day", "is_start").agg(*(F.sum(name).alias(name) for name in _BALANCE))

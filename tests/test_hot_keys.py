@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.operators.customers import open_loans_at_origination
 from lendscope.operators.duplicates import keep_most_complete
 from lendscope.operators.hot_keys import SALT, HotKeys
 from lendscope.queries.catalog import all_queries
@@ -52,3 +53,17 @@ def test_deduplication_takes_more_tasks_for_more_loans_and_counts_a_hot_id_once(
     kept = keep_most_complete(spark.range(20_000).select(loan_id.alias("loan_id"), number.alias("loan_amount")))
     assert sorted(kept.collect()) == sorted([*((str(n), n, 1) for n in range(10_000)), ("UNKNOWN", 10_000, 10_000)])
     assert largest_task_share(kept) < 0.1
+
+
+def test_open_loans_take_more_tasks_for_more_bookings(spark, small_tasks):
+    loans = spark.range(20_000).selectExpr(
+        "string(id) AS loan_id",
+        "string(if(id < 10000, id div 2, -1)) AS customer_id",
+        "100d AS loan_amount",
+        "date_from_unix_date(int(id % 2)) AS start_date",
+        "date_from_unix_date(30) AS end_date",
+    )
+    result = open_loans_at_origination(loans)
+    balances = result.groupBy("open_loans", "open_amount").count()
+    assert sorted(balances.collect()) == [(0, 0.0, 10_000), (1, 100.0, 5_000), (5_000, 500_000.0, 5_000)]
+    assert largest_task_share(result.where("customer_id != '-1'")) < 0.1
