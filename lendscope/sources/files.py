@@ -17,6 +17,8 @@ CSV, PARQUET = FORMATS = ("csv", "parquet")
 _CODECS = {"gz": "gzip", "bz2": "bzip2", "snappy": "snappy", "lz4": "lz4", "zst": "zstd"}
 # An empty file by this name says that the records in its folder may span lines.
 _MULTI_LINE = "_MULTI_LINE"
+# Such a file is read whole by one task. This many scored loans take about 17 MB.
+_RECORDS_PER_CSV_FILE = 100_000
 
 
 def table_format(path: str, file_format: str | None = None) -> str:
@@ -52,7 +54,8 @@ def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -
     """Save a table as Parquet, or as CSV with a header.
 
     CSV keeps outer spaces, quotes and line breaks in text. Only empty text comes back as null.
-    The folder is marked, so that ``load_table`` expects those line breaks.
+    The folder is marked, so that ``load_table`` expects those line breaks. As they keep tasks from sharing a file,
+    files are kept short, unless the session sets its own ``spark.sql.files.maxRecordsPerFile``.
     """
     writer = replacing_writer(table, path)
     reader = table.sparkSession.read.schema(table.schema)
@@ -60,7 +63,8 @@ def save_table(table: DataFrame, path: str, *, file_format: str | None = None) -
     if table_format(path, file_format) == PARQUET:
         writer.parquet(path, compression=codec)
         return reader.parquet(escape_glob(path))
-    writer.options(**CSV_DIALECT).csv(
+    per_file = max(int(table.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")), 0) or _RECORDS_PER_CSV_FILE
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=per_file).csv(
         path, compression=codec, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     mark(table.sparkSession, path, _MULTI_LINE)

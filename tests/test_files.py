@@ -155,3 +155,11 @@ def test_json_records_have_plain_dates_and_explicit_nulls(spark, tmp_path):
     assert records_of(save_json(frame(spark, [record]), str(tmp_path / "a[1].json"))) == [record]
     [part] = (tmp_path / "a[1].json").glob("part-*")
     assert json.loads(part.read_text()) == record | {"start_date": "2023-01-15", "end_date": "2024-01-15"}
+
+
+def test_csv_that_one_task_wrote_is_read_back_by_several(strained_spark, tmp_path):
+    rows = strained_spark.range(250_000, numPartitions=1).selectExpr("id", "concat('a', chr(10), id) AS note")
+    saved = save_table(rows, f"{tmp_path}/notes.csv").selectExpr("*", "spark_partition_id() AS task")
+    found = saved.toArrow().to_pandas()
+    assert sorted(zip(found.id, found.note)) == [(number, f"a\n{number}") for number in range(250_000)]
+    assert found.task.value_counts().max() <= 100_000
