@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.operators.changes import is_delete
 from lendscope.operators.cleaning import standardize, with_loan_types
 from lendscope.operators.duplicates import by_completeness
+from lendscope.operators.hot_keys import reduce_per_key
 from lendscope.operators.shaping import aggregate_to_rows
 from lendscope.schema import ID_FORMATS, LOAN_COLUMNS
 from lendscope.scratch import stage
@@ -33,7 +34,8 @@ class Mastering:
     @classmethod
     def of(cls, changes: DataFrame, sources: Mapping[str, DataFrame]) -> Mastering:
         """Gather the feed, each change once, and the sources, which are given best first."""
-        rows = changes.dropDuplicates(["update_id"]).withColumn("rank", F.lit(0))
+        rows = reduce_per_key(changes, ["update_id"], lambda sent: sent.dropDuplicates(["update_id"]))
+        rows = rows.withColumn("rank", F.lit(0))
         for rank, table in enumerate(sources.values(), 1):
             typed = with_loan_types(table, add_absent=True).select(*LOAN_COLUMNS, F.lit(rank).alias("rank"))
             rows = rows.unionByName(typed, allowMissingColumns=True)
@@ -43,8 +45,9 @@ class Mastering:
         deleted = F.coalesce(is_delete(), F.lit(False)).alias("deleted")
         preference = F.struct("rank", *latest_first, by_completeness(LOAN_COLUMNS[1:]).alias("row"), deleted)
         rows_by_source = F.array(*(F.count_if(F.col("rank") == rank) for rank in range(len(names))))
-        loans = gathered.where(_has_loan_id()).groupBy("loan_id")
-        winners = loans.agg(F.min(preference).alias("best"), rows_by_source.alias("rows_by_source"))
+        figures = F.min(preference).alias("best"), rows_by_source.alias("rows_by_source")
+        accepted = gathered.where(_has_loan_id())
+        winners = reduce_per_key(accepted, ["loan_id"], lambda loans: loans.groupBy("loan_id").agg(*figures))
         values = (f"best.row.{name}" for name in LOAN_COLUMNS[1:])
         winners = winners.select("loan_id", *values, "best.rank", "best.deleted", "rows_by_source")
         return cls(names, gathered, stage(winners))

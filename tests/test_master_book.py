@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from lendscope.operators.mastering import Mastering
 from lendscope.plans.master_book import publish_master_book
 from tests.support import change, changes_frame, frame, loan, three_loan_extract
 
@@ -34,3 +35,14 @@ def test_each_loan_comes_from_its_best_source_and_every_row_is_accounted_for(spa
     ]
     assert not master.validation.passed and "payment_frequency has 1 null(s)" in caplog.text
     assert (master.reports.summary.first().total_loans, len(master.reports.dashboard)) == (3, 4)
+
+
+def test_winners_are_chosen_by_more_tasks_for_more_loans_and_a_busy_loan_has_one(spark, small_tasks):
+    book = spark.range(20_000).selectExpr("concat('LOAN', id) AS loan_id")
+    changes = [change(number, "update", "2025-01-01", loan_amount=float(number)) for number in range(3_000)]
+    mastering = Mastering.of(changes_frame(spark, changes + changes[:1] * 3_000), {"book": book})
+
+    assert mastering.loans().count() == 20_000
+    busy = mastering.loans().where("n_rows > 1").select("loan_id", "source_name", "loan_amount", "n_rows")
+    assert busy.collect() == [("LOAN00000001", "feed", 2_999.0, 3_001)]
+    assert max(n_rows for _, n_rows in mastering.winners.groupBy("_metadata.file_path").count().collect()) < 1_500
